@@ -1,0 +1,33 @@
+"""Feeding a stored table to streaming jobs, to backfill them from history."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dialframe.operators.ordering import assign_ids
+from dialframe.operators.staging import concurrently
+from dialframe.sources.files import Location, work_folder
+from dialframe.streaming.job import StreamJob
+
+
+def replay(rows: DataFrame, *jobs: StreamJob, deliveries: int = 3) -> None:
+    """Deliver all rows to the jobs in stored order, in equal parts.
+
+    The jobs stop after each delivery and resume from their saved progress, as they would under a scheduler.
+    """
+    spark = rows.sparkSession
+    root = Location(spark, work_folder(spark, "replay"))
+    pending, inbox = root / "pending", root / "inbox"
+    numbered, total = assign_ids(rows, "_number", after=0)
+    delivery = F.expr(f"(_number - 1) * {deliveries} div {max(total, 1)}")
+    numbered.select(*rows.columns, delivery.alias("delivery")).write.partitionBy("delivery").parquet(pending.path)
+
+    inbox.make_folder()
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
+    for name in sorted(pending.children(), key=lambda folder: int(folder.partition("=")[2])):
+        if not (pending / name).publish_as(inbox / name.partition("=")[2]):
+            raise OSError(f"Could not deliver {name} to {inbox.path}")
+        concurrently(spark, *(partial(job.catch_up, stream) for job in jobs))
