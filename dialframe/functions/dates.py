@@ -31,7 +31,9 @@ def latest_change(*moments: Column | str) -> Column:
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """The time between two instants. ``timestamp_diff`` would apply the clock changes of the session's zone."""
+    seconds = (_column(end) - _column(start)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def floor_minutes(moment: Column | str, minutes: int) -> Column:

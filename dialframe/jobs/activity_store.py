@@ -46,7 +46,11 @@ class Layout:
 
     def ranges(self) -> list[tuple[str, date]]:
         """Each range's table and first day, in order."""
-        return [(table, date.fromisoformat(start)) for table, entry in sorted(self._tables.items()) for start in entry["starts"]]
+        return [
+            (table, date.fromisoformat(start))
+            for table, entry in sorted(self._tables.items())
+            for start in entry["starts"]
+        ]
 
     def add(self, table: str, unit: str, starts: Iterable[date]) -> None:
         new = {start.isoformat() for start in starts}
@@ -82,7 +86,8 @@ class ActivityStore:
 
     def ranges(self) -> DataFrame:
         """``table_name`` and ``period_start`` of every range."""
-        return self._ranges(Layout(self.warehouse.snapshot()))
+        ranges = Layout(self.warehouse.snapshot()).ranges()
+        return literal_rows(self.warehouse.spark, ranges, "table_name string, period_start date")
 
     def extend_forward(self, table: str, periods: int, unit: str, anchor: date) -> None:
         """Make sure of that many ranges from the anchor's period onwards."""
@@ -152,7 +157,9 @@ class ActivityStore:
         overlapping = {
             (table, first.isoformat())
             for table, first in layout.ranges()
-            if max(start, datetime.combine(first, time())) < min(end, datetime.combine(layout.end(table, first), time()))
+            if max(start, datetime.combine(first, time())) < min(
+                end, datetime.combine(layout.end(table, first), time())
+            )
         }
         return snapshot.read(ACTIVITY, overlapping).where(in_range("ts", start, end))
 
@@ -163,9 +170,6 @@ class ActivityStore:
     def _units(self, layout: Layout) -> dict[str, str]:
         return {table: horizon.unit for table, horizon in self._policy.items()} | layout.units
 
-    def _ranges(self, layout: Layout) -> DataFrame:
-        return literal_rows(self.warehouse.spark, layout.ranges(), "table_name string, period_start date")
-
     def _cover(self, layout: Layout, anchor: date) -> None:
         for table, horizon in self._policy.items():
             steps = [*range(horizon.forward), *range(0, -horizon.backward, -1)]
@@ -173,27 +177,25 @@ class ActivityStore:
 
     def _place(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Add each row's ``period_start``, and a ``reject_reason`` unless that period has a range."""
-        ranges = layout.ranges()
-        oldest, newest = dict(reversed(ranges)), dict(ranges)
-        limits = [(table, oldest[table], newest[table]) for table in newest]
-        units = self._units(layout)
+        units, ranges = self._units(layout), layout.ranges()
+        starts = [(table, [start for name, start in ranges if name == table]) for table in units]
+        tables = literal_rows(self.warehouse.spark, starts, "table_name string, starts array<date>")
         reason = (
-            F.when(F.isnull("table_name") | ~F.col("table_name").isin(*units), "unknown_table")
+            F.when(F.isnull("starts"), "unknown_table")
             .when(F.isnull("ts"), "no_time")
-            .when(F.col("period_start") < F.col("oldest"), "too_old")
-            .when(F.col("period_start") > F.col("newest"), "too_new")
-            .when(F.isnull("has_range"), "no_range")
-        )
-        return (
-            with_period(rows, units)
-            .join(literal_rows(self.warehouse.spark, limits, "table_name string, oldest date, newest date"), "table_name", "left")
-            .join(self._ranges(layout).withColumn("has_range", F.lit(True)), list(PERIOD), "left")
-            .select(*rows.columns, "period_start", reason.alias("reject_reason"))
+            .when(F.array_contains("starts", F.col("period_start")), None)
+            .when(F.col("period_start") < F.array_min("starts"), "too_old")
+            .when(F.col("period_start") > F.array_max("starts"), "too_new")
+            .otherwise("no_range")
         )
+        placed = with_period(rows, units).join(tables, "table_name", "left")
+        return placed.select(*rows.columns, "period_start", reason.alias("reject_reason"))
 
     def _expire(self, transaction: Transaction, tables: list[str], cutoff: date) -> list[str]:
         layout = Layout(transaction)
-        expired = [(table, start) for table, start in layout.ranges() if table in tables and layout.end(table, start) <= cutoff]
+        expired = [
+            (table, start) for table, start in layout.ranges() if table in tables and layout.end(table, start) <= cutoff
+        ]
         transaction.drop(ACTIVITY, {(table, start.isoformat()) for table, start in expired})
         for table, start in expired:
             layout.remove(table, start)

@@ -59,7 +59,9 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
             stored = transaction.read(LATEST_ANSWERS).select(*_PAIR, recency().alias("stored"))
             offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
             newer = offered.where(F.isnull("stored") | (recency() > F.col("stored")))
-            transaction.append(LATEST_ANSWERS, newer.withColumn("origin", F.when(F.isnull("stored"), new_pair).otherwise("updated")))
+            transaction.append(
+                LATEST_ANSWERS, newer.withColumn("origin", F.when(F.isnull("stored"), new_pair).otherwise("updated"))
+            )
             transaction.compact(LATEST_ANSWERS)
 
         def quarantine() -> None:

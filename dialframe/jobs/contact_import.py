@@ -98,7 +98,9 @@ def status_lines(outcomes: DataFrame) -> DataFrame:
     ]
     steps = outcomes.select("*", F.posexplode(F.array("failure", *lines)).alias("step", "message"))
     load_id = F.when(F.col("step") == 4, F.col("load_id"))
-    return steps.where((F.col("step") == 0) == F.isnotnull("failure")).select("dj_id", "step", "message", load_id.alias("load_id"))
+    return steps.where((F.col("step") == 0) == F.isnotnull("failure")).select(
+        "dj_id", "step", "message", load_id.alias("load_id")
+    )
 
 
 class ContactImporter:
@@ -136,7 +138,9 @@ class ContactImporter:
 
     def import_follow_up(self, run: Run, job: int, contacts: DataFrame) -> DataFrame:
         """Import ready contacts, one per ``phone``, with their ``timezone_id`` and contact fields, into one job."""
-        return self._once(run, OUTCOMES, partial(self._import_numbers, run, contacts.withColumn("dj_id", F.lit(job).cast("bigint"))))
+        return self._once(
+            run, OUTCOMES, partial(self._import_numbers, run, contacts.withColumn("dj_id", F.lit(job).cast("bigint")))
+        )
 
     def backfill(self, run: Run, job: Job = ALL_JOBS) -> DataFrame:
         """Add the records of a series of uploads as if each had been imported in turn; return a row per upload."""
@@ -169,7 +173,9 @@ class ContactImporter:
     def _import_lists(self, run: Run, job: Job, transaction: Transaction) -> None:
         tables, records = self._tables, transaction.read(RECORDS)
         staged = of_job(tables.staged.dropna(subset="dj_id"), job)
-        screened, barred_id = self._screen(resolve_zones(drop_known_phones(staged, records, tables.jobs), tables.code_book))
+        screened, barred_id = self._screen(
+            resolve_zones(drop_known_phones(staged, records, tables.jobs), tables.code_book)
+        )
         survivors = with_new_ids(transaction, screened, "dj_record_id")
 
         jobs = staged if job == ALL_JOBS else literal_rows(tables.spark, [(job,)], "dj_id bigint")
@@ -185,7 +191,9 @@ class ContactImporter:
         )
         self._progress("records written")
 
-        payload = contacts.select(*JOB_PHONE, "dj_record_id", "load_id", "cause_codes_id", "timezone_id", *CONTACT_FIELDS)
+        payload = contacts.select(
+            *JOB_PHONE, "dj_record_id", "load_id", "cause_codes_id", "timezone_id", *CONTACT_FIELDS
+        )
         append_details(transaction, attach_payload(payload), run.as_of)
         self._progress("details written")
 
@@ -207,7 +215,9 @@ class ContactImporter:
         self, transaction: Transaction, run: Run, jobs: DataFrame, survivors: DataFrame, ambiguous: Column
     ) -> DataFrame:
         """Store each job's outcome, and the loads and records of those that succeed. Returns their contacts."""
-        totals = survivors.groupBy("dj_id").agg(F.count("*").alias("survivors"), F.bool_or(ambiguous).alias("ambiguous"))
+        totals = survivors.groupBy("dj_id").agg(
+            F.count("*").alias("survivors"), F.bool_or(ambiguous).alias("ambiguous")
+        )
         failure = F.when(F.isnull("survivors"), NOTHING_TO_IMPORT).when(F.col("ambiguous"), AMBIGUOUS_ZONE)
         judged = with_production(jobs.select("dj_id").distinct(), self._tables.jobs).join(totals, "dj_id", "left")
         outcomes = with_new_ids(transaction, judged.withColumn("failure", failure), "load_id").withColumns(
@@ -218,7 +228,9 @@ class ContactImporter:
         concurrently(
             self._tables.spark,
             partial(transaction.append, OUTCOMES, run.stamp(outcomes)),
-            partial(append_loads, transaction, loads, F.lit(run.description), F.coalesce(F.lit(run.countload), "survivors")),
+            partial(
+                append_loads, transaction, loads, F.lit(run.description), F.coalesce(F.lit(run.countload), "survivors")
+            ),
             partial(append_records, transaction, contacts, run.as_of),
         )
         return contacts
@@ -234,7 +246,9 @@ class ContactImporter:
         )
 
         def store_records() -> None:
-            append_records(transaction, with_new_ids(transaction, marked.where(~F.col("dropped")), "dj_record_id"), run.as_of)
+            append_records(
+                transaction, with_new_ids(transaction, marked.where(~F.col("dropped")), "dj_record_id"), run.as_of
+            )
 
         def store_loads() -> None:
             loads = with_new_ids(transaction, uploads.where(F.col("records_added") > 0), "load_id")
@@ -242,8 +256,13 @@ class ContactImporter:
             append_loads(transaction, loads, overview, F.coalesce(F.lit(run.countload), "records_added"))
 
         def store_report() -> None:
-            in_turn = running_sums(uploads, ["dj_id"], [F.asc_nulls_last("staged_at")], number=F.lit(1), added=F.col("records_added"))
-            figures = {"upload_number": F.col("number").cast("int"), "records_after": F.zeroifnull("count") + F.col("added")}
+            in_turn = running_sums(
+                uploads, ["dj_id"], [F.asc_nulls_last("staged_at")], number=F.lit(1), added=F.col("records_added")
+            )
+            figures = {
+                "upload_number": F.col("number").cast("int"),
+                "records_after": F.zeroifnull("count") + F.col("added"),
+            }
             report = join_summary(in_turn, records.groupBy("dj_id").count(), ["dj_id"], "left").withColumns(figures)
             transaction.append(UPLOADS, run.stamp(report))
 

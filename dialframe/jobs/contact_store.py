@@ -45,11 +45,10 @@ def adopt(warehouse: Warehouse, tables: Tables, *stored: Table) -> Warehouse:
         return tables[table.name].agg(*greatest).first().asDict()
 
     with warehouse.transaction() as transaction:
-        adopted = transaction.properties.setdefault("adopted", [])
         for table in stored:
-            if table.name in adopted or transaction.folders(table):
+            if table in adopted(transaction) or transaction.folders(table):
                 raise ValueError(f"The warehouse already holds {table.name}")
-            adopted.append(table.name)
+            transaction.properties.setdefault("adopted", []).append(table.name)
         copies = [partial(transaction.append, table, tables[table.name]) for table in stored]
         results = concurrently(tables.spark, *copies, *(partial(greatest_ids, table) for table in stored))
         last_ids = transaction.properties.setdefault("last_ids", {})
@@ -58,10 +57,14 @@ def adopt(warehouse: Warehouse, tables: Tables, *stored: Table) -> Warehouse:
     return warehouse
 
 
+def adopted(snapshot: Snapshot) -> list[Table]:
+    """The input tables that the warehouse has taken over."""
+    return [table for table in (RECORDS, DETAILS, ANSWERS) if table.name in snapshot.properties.get("adopted", [])]
+
+
 def as_stored(tables: Tables, snapshot: Snapshot) -> Tables:
     """The input tables, with the warehouse's working copies in the place of those that it adopted."""
-    adopted = snapshot.properties.get("adopted", [])
-    return tables.replace(**{table.name: snapshot.read(table) for table in (RECORDS, DETAILS, ANSWERS) if table.name in adopted})
+    return tables.replace(**{table.name: snapshot.read(table) for table in adopted(snapshot)})
 
 
 def last_id(snapshot: Snapshot, kind: str) -> int:
@@ -88,7 +91,12 @@ def append_records(transaction: Transaction, contacts: DataFrame, as_of: datetim
 
 def append_details(transaction: Transaction, contacts: DataFrame, as_of: datetime) -> DataFrame:
     """Store live details with new ids, due at the time of the run and under its month."""
-    values = {"id": F.col(RESPONDENT), "archive": F.lit(False), "callafterdate": instant(as_of), "load_month": _load_month(as_of)}
+    values = {
+        "id": F.col(RESPONDENT),
+        "archive": F.lit(False),
+        "callafterdate": instant(as_of),
+        "load_month": _load_month(as_of),
+    }
     return transaction.append(DETAILS, with_new_ids(transaction, contacts, RESPONDENT).withColumns(values))
 
 

@@ -12,7 +12,7 @@ from dialframe.functions.dates import instant
 from dialframe.operators.exports import EXPORT_WIDTH, answer_lists, collapsed_export, labelled_export, legend
 from dialframe.operators.joins import broadcast_if_small, mark_matching
 from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, answers_to, questionnaires, respondent_jobs
-from dialframe.operators.staging import concurrently, literal_rows, stage
+from dialframe.operators.staging import concurrently, literal_rows
 from dialframe.sources.csv_files import read_options, write_csv
 from dialframe.sources.files import Location, work_folder
 from dialframe.sources.tables import Tables
@@ -26,7 +26,9 @@ ANSWER_LISTS = Table("answer_list", f"{_LISTS}, modifydate timestamp_ntz, refres
 def positional_table(width: int = EXPORT_WIDTH) -> Table:
     """The stored positional export of that width, with one folder per job."""
     slots = ", ".join(f"q{number} string" for number in range(1, width + 1))
-    return Table(f"answers_{width}_wide", f"dj_id bigint, {RESPONDENT} bigint, {slots}, modifydate timestamp_ntz", ("dj_id",))
+    return Table(
+        f"answers_{width}_wide", f"dj_id bigint, {RESPONDENT} bigint, {slots}, modifydate timestamp_ntz", ("dj_id",)
+    )
 
 
 def store_positional(warehouse: Warehouse, tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
@@ -73,7 +75,7 @@ def read_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_answer_lists(warehouse: Warehouse, tables: Tables, complete_until: datetime) -> None:
     """Build the export of answer lists from answers that are complete up to ``complete_until``, excluded."""
-    lists = answer_lists(respondent_jobs(tables), broadcast_if_small(questionnaires(tables)), tables.answers)
+    lists = answer_lists(respondent_jobs(tables), questionnaires(tables), tables.answers)
     with warehouse.transaction() as transaction:
         transaction.replace(ANSWER_LISTS, lists.withColumn("refreshed", F.lit(False)))
         transaction.properties["answer_lists_until"] = complete_until.isoformat()
@@ -89,7 +91,7 @@ def refresh_answer_lists(
     """
     with warehouse.transaction() as transaction:
         reached = datetime.fromisoformat(transaction.properties["answer_lists_until"])
-        questions = broadcast_if_small(questionnaires(tables))
+        questions = questionnaires(tables)
         arrived = tables.answers.where(F.col("createdate") >= instant(reached))
         if late_answers is not None:
             arrived = arrived.unionByName(late_answers)
@@ -97,6 +99,8 @@ def refresh_answer_lists(
         asked = mark_matching(asked, answers_to(asked, questions, arrived), [RESPONDENT], "answered")
         asked = mark_matching(asked, questions.where(F.col("modifydate") >= instant(reached)), ["app_id"], "edited")
         changed = broadcast_if_small(asked.where("answered OR edited").drop("answered", "edited"))
-        transaction.append(ANSWER_LISTS, answer_lists(changed, questions, tables.answers).withColumn("refreshed", F.lit(True)))
+        transaction.append(
+            ANSWER_LISTS, answer_lists(changed, questions, tables.answers).withColumn("refreshed", F.lit(True))
+        )
         transaction.compact(ANSWER_LISTS)
         transaction.properties["answer_lists_until"] = max(reached, complete_until).isoformat()

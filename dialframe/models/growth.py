@@ -13,7 +13,9 @@ from dialframe.operators.periods import POLICY, nth_period
 from dialframe.operators.staging import literal_rows
 
 
-def forecast(activity: DataFrame, anchor: date, history: int = 36, ahead: int = 12, tables: Collection[str] = POLICY) -> DataFrame:
+def forecast(
+    activity: DataFrame, anchor: date, history: int = 36, ahead: int = 12, tables: Collection[str] = POLICY
+) -> DataFrame:
     """Extend each table's least-squares line through the ``history`` full months before the anchor's month.
 
     With months counted from the middle of the history, the line needs only two sums over the rows, and months without

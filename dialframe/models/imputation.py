@@ -20,7 +20,7 @@ RATINGS = ("sat1", "sat2", "sat3", "sat4", "sat5")
 def rating_sheets(tables: Tables, sort_order: int = 3) -> DataFrame:
     """Each respondent with answers: its ``rating`` at that place, if any, and its other latest answers as ``clues``."""
     asked = respondents(tables).select(RESPONDENT, "app_id", "load_month")
-    latest = keep_latest(answers_to(asked, broadcast_if_small(questionnaires(tables)), tables.answers), "load_month", "sort_order")
+    latest = keep_latest(answers_to(asked, questionnaires(tables), tables.answers), "load_month", "sort_order")
     rates = F.col("sort_order").eqNullSafe(sort_order)
     last_word = F.max(F.when(rates, recency()))["answer"]
     clue = F.when(~rates & F.isnotnull("answer"), F.xxhash64("question_id", "answer"))
@@ -45,12 +45,19 @@ def impute(training: DataFrame, sheets: DataFrame, prior_weight: float = 5.0, mi
     totals = rated.agg(*_rating_counts()).first()
     prior = {rating: (totals[rating] + 1) / (sum(totals) + len(RATINGS)) for rating in RATINGS}
 
-    counts = rated.select("rating", F.explode("clues").alias("clue")).groupBy("clue").agg(F.count("*").alias("seen"), *_rating_counts())
+    counts = (
+        rated.select("rating", F.explode("clues").alias("clue"))
+        .groupBy("clue")
+        .agg(F.count("*").alias("seen"), *_rating_counts())
+    )
     lifts = (F.log((F.col(r) / prior[r] + prior_weight) / (F.col("seen") + prior_weight)).alias(r) for r in RATINGS)
     model = broadcast_if_small(counts.where(F.col("seen") >= min_support).select("clue", *lifts))
 
     clues = sheets.select(RESPONDENT, "rating", F.explode_outer("clues").alias("clue")).join(model, "clue", "left")
-    odds = (F.struct((F.zeroifnull(F.sum(r)) + F.log(F.lit(prior[r]))).alias("odds"), F.lit(r).alias("tag")) for r in RATINGS)
+    odds = (
+        F.struct((F.zeroifnull(F.sum(r)) + F.log(F.lit(prior[r]))).alias("odds"), F.lit(r).alias("tag"))
+        for r in RATINGS
+    )
     return clues.groupBy(RESPONDENT, "rating").agg(F.greatest(*odds)["tag"].alias("predicted"))
 
 

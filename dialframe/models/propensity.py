@@ -48,7 +48,9 @@ def train(calls: DataFrame, shrinkage: float = 5.0) -> PipelineModel:
     cells = hasher.transform(counted.unionByName(prior, allowMissingColumns=True))
     cells = stage(cells.select("features", "count", F.col("completed").cast("double").alias("label")))
     total = cells.agg(F.sum("count")).first()[0]
-    regression = LogisticRegression(weightCol="count", regParam=shrinkage / total, standardization=False, maxIter=40, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=shrinkage / total, standardization=False, maxIter=40, tol=1e-4
+    )
     return PipelineModel([hasher, regression.fit(cells)])
 
 

@@ -7,6 +7,7 @@ all sums are integers, so the result doesn't depend on how the rows are split.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dialframe.operators.joins import broadcast_if_small
 from dialframe.operators.respondents import RESPONDENT, coded_answers
-from dialframe.operators.staging import stage
+from dialframe.operators.staging import stage, stage_as_table
 from dialframe.session import shuffle_partitions
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table
@@ -22,7 +23,8 @@ from dialframe.sources.warehouse import Table
 logger = logging.getLogger(__name__)
 
 SEGMENT_PROFILES = Table(
-    "segment_profile", "app_id bigint, segment int, segment_size bigint, question_id bigint, answer string, share double"
+    "segment_profile",
+    "app_id bigint, segment int, segment_size bigint, question_id bigint, answer string, share double",
 )
 
 # Every vector is counted under this option as well, so that its counts are the segments' sizes.
@@ -60,39 +62,29 @@ def _fit(vectors: DataFrame, segments: int, seed: int, tolerance: float, max_ite
     """Lloyd's iteration from a random split. ``nearest`` is where a vector would go next; settled apps stay put."""
     start = (F.pmod(F.xxhash64(F.lit(seed), "vector"), segments) + 1).cast("int")
     vectors = stage(vectors.withColumns({"segment": F.lit(0), "nearest": start}))
+    next_means, settled = _next_means(segments), F.isnull("moving")
+    step = {
+        "segment": F.when(settled, F.col("segment")).otherwise(F.col("nearest")),
+        "nearest": F.when(settled, F.col("segment")).otherwise(_nearest(segments)),
+    }
     for _ in range(max_iterations):
-        means = broadcast_if_small(_next_means(vectors, segments).where(F.col("moving") > tolerance))
+        means = stage_as_table(next_means(vectors).where(F.col("moving") > tolerance))
         if means.isEmpty():
             break
-        settled = F.isnull("moving")
-        step = {
-            "segment": F.when(settled, F.col("segment")).otherwise(F.col("nearest")),
-            "nearest": F.when(settled, F.col("segment")).otherwise(_nearest(segments)),
-        }
         vectors = stage(vectors.join(means, "app_id", "left").withColumns(step).select(*vectors.columns))
     else:
         logger.warning("Segments had not settled after %d iterations", max_iterations)
     return vectors
 
 
-def _next_means(vectors: DataFrame, segments: int) -> DataFrame:
-    """Per app: the share of respondents that is ``moving``, and each segment's mean and squared norm once they have."""
+def _next_means(segments: int) -> Callable[[DataFrame], DataFrame]:
+    """Gives, per app, the share of respondents that is ``moving``, and the new means and squared norms."""
     numbers = range(1, segments + 1)
+    everyone = F.col("counts")[_EVERYONE]
 
     def weight_if(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("weight")).otherwise(0))
 
-    counts = (
-        vectors.withColumn("option", F.explode(F.array_prepend("vector", _EVERYONE)))
-        .groupBy("app_id", "option")
-        .agg(
-            weight_if(F.col("nearest") != F.col("segment")).alias("moved"),
-            *(weight_if(F.col("nearest") == n).alias(f"count_{n}") for n in numbers),
-        )
-    )
-    table = counts.groupBy("app_id").agg(F.sort_array(F.collect_list(F.struct(*counts.columns[1:]))).alias("counts"))
-    everyone = F.col("counts")[_EVERYONE]
-
     def mean(name: str) -> Column:
         # An emptied segment gets the zero vector as its mean, from where it picks up the shortest interviews.
         return F.transform(F.col("counts")[name], lambda count: count / F.greatest(everyone[name], F.lit(1)))
@@ -100,16 +92,31 @@ def _next_means(vectors: DataFrame, segments: int) -> DataFrame:
     def norm(name: str) -> Column:
         return F.aggregate(F.slice(name, 2, F.size(name)), F.lit(0.0), lambda total, share: total + share * share)
 
-    moving = everyone["moved"] / sum(everyone[f"count_{n}"] for n in numbers)
-    means = table.select("app_id", moving.alias("moving"), *(mean(f"count_{n}").alias(f"mean_{n}") for n in numbers))
-    return means.withColumns({f"norm_{n}": norm(f"mean_{n}") for n in numbers})
+    option = F.explode(F.array_prepend("vector", _EVERYONE))
+    counts = {"moved": weight_if(F.col("nearest") != F.col("segment"))}
+    counts |= {f"count_{n}": weight_if(F.col("nearest") == n) for n in numbers}
+    per_option = F.struct("option", *(count.alias(name) for name, count in counts.items())).alias("counts")
+    moving = (everyone["moved"] / sum(everyone[f"count_{n}"] for n in numbers)).alias("moving")
+    means = [mean(f"count_{n}").alias(f"mean_{n}") for n in numbers]
+    norms = {f"norm_{n}": norm(f"mean_{n}") for n in numbers}
+    return lambda vectors: (
+        vectors.withColumn("option", option)
+        .groupBy("app_id", "option")
+        .agg(per_option)
+        .groupBy("app_id")
+        .agg(F.sort_array(F.collect_list("counts")).alias("counts"))
+        .select("app_id", moving, *means)
+        .withColumns(norms)
+    )
 
 
 def _nearest(segments: int) -> Column:
     """The segment at the least squared distance. The vector's own norm is the same for all, and is left out."""
 
     def distance(number: int) -> Column:
-        return F.aggregate("vector", F.col(f"norm_{number}"), lambda total, option: total - 2 * F.col(f"mean_{number}")[option])
+        return F.aggregate(
+            "vector", F.col(f"norm_{number}"), lambda total, option: total - 2 * F.col(f"mean_{number}")[option]
+        )
 
     ranked = (F.struct(distance(n).alias("distance"), F.lit(n).alias("segment")) for n in range(1, segments + 1))
     return F.array_min(F.array(*ranked))["segment"]
@@ -120,4 +127,6 @@ def _profiles(vectors: DataFrame, options: DataFrame) -> DataFrame:
     counts = counts.groupBy("app_id", "segment", "option").agg(F.sum("weight").alias("respondents"))
     sized = counts.withColumn("segment_size", F.max("respondents").over(Window.partitionBy("app_id", "segment")))
     share = F.col("respondents") / F.col("segment_size")
-    return sized.join(options, ["app_id", "option"]).select("app_id", "segment", "segment_size", "question_id", "answer", share.alias("share"))
+    return sized.join(options, ["app_id", "option"]).select(
+        "app_id", "segment", "segment_size", "question_id", "answer", share.alias("share")
+    )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR
@@ -43,7 +43,10 @@ def find_themes(
     counted = tables.answers.groupBy("question_id", "answer").agg(F.count("*").alias("answer_rows"))
     prose = translate(stage(counted.where(F.col("answer").rlike(_PROSE_PATTERN))), tables.dictionary)
     answers = prose.where(F.col("answer_text") == F.col("answer")).select(*counted.columns)
-    parts = answers.withColumn("clause", F.explode(F.split(F.lower("answer"), _CLAUSE_BREAK))).withColumn("clause", F.trim("clause"))
+    parts = (
+        answers.withColumn("clause", F.explode(F.split(F.lower("answer"), _CLAUSE_BREAK)))
+        .withColumn("clause", F.trim("clause"))
+    )
     # A hash stands in for the answer, which would otherwise be copied once per clause.
     text_id = F.sha2("answer", 256).alias("text_id")
     parts = stage(parts.select("question_id", text_id, "answer_rows", "clause").distinct())
@@ -55,25 +58,46 @@ def find_themes(
 
     lexicon = _lexicon(clauses, vocabulary_size, min_lift, min_words)
     votes = clauses.withColumn("word", F.explode("words")).select("clause", "weight", "word").join(lexicon, "word")
-    themed = stage(votes.groupBy("clause", "weight").agg(F.mode("theme", deterministic=True).alias("theme"), F.count("*").alias("hits")))
+    themed = stage(
+        votes.groupBy("clause", "weight").agg(
+            F.mode("theme", deterministic=True).alias("theme"), F.count("*").alias("hits")
+        )
+    )
 
     keywords = F.slice(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], 1, 5)
     labels = themed.groupBy("theme").agg(F.max(F.struct("weight", "clause"))["clause"].alias("label"))
-    catalogue = stage(labels.join(lexicon.groupBy("theme").agg(F.array_join(keywords, ", ").alias("keywords")), "theme"))
-
-    evidence = parts.join(themed, "clause").groupBy("question_id", "text_id", "theme").agg((-F.sum("hits")).alias("weakness"))
+    catalogue = stage(
+        labels.join(lexicon.groupBy("theme").agg(F.array_join(keywords, ", ").alias("keywords")), "theme")
+    )
+
+    evidence = (
+        parts.join(themed, "clause")
+        .groupBy("question_id", "text_id", "theme")
+        .agg((-F.sum("hits")).alias("weakness"))
+    )
     strongest_first = F.sort_array(F.collect_list(F.struct("weakness", "theme")))["theme"]
     found = evidence.drop("question_id").distinct().groupBy("text_id").agg(strongest_first.alias("themes"))
     tags = F.array_join(F.transform("themes", lambda theme: F.concat(F.lit("theme"), theme)), TOKEN_SEPARATOR)
-    coded = answers.select("*", text_id).join(found, "text_id", "left").withColumns({"theme": F.col("themes")[0], "tags": tags})
-    return Themes(catalogue, coded.join(catalogue, "theme", "left").select(*answers.columns, *catalogue.columns, "tags"))
+    coded = (
+        answers.select("*", text_id)
+        .join(found, "text_id", "left")
+        .withColumns({"theme": F.col("themes")[0], "tags": tags})
+    )
+    return Themes(
+        catalogue, coded.join(catalogue, "theme", "left").select(*answers.columns, *catalogue.columns, "tags")
+    )
 
 
 def _lexicon(clauses: DataFrame, vocabulary_size: int, min_lift: float, min_words: int) -> DataFrame:
     """The ``theme`` and frequency ``rank`` of each word that belongs to one."""
     spark = clauses.sparkSession
     placed = clauses.select("weight", "words", F.posexplode("words").alias("place", "word"))
-    frequent = placed.groupBy("word").agg(F.sum("weight").alias("uses")).orderBy(F.desc("uses"), "word").head(vocabulary_size)
+    frequent = (
+        placed.groupBy("word")
+        .agg(F.sum("weight").alias("uses"))
+        .orderBy(F.desc("uses"), "word")
+        .head(vocabulary_size)
+    )
     vocabulary = literal_rows(spark, [(row.word, rank) for rank, row in enumerate(frequent)], "word string, rank int")
 
     neighbours = placed.select("weight", "word", F.explode(F.slice("words", F.col("place") + 2, 2)).alias("next"))

@@ -63,12 +63,19 @@ def resolve_zones(
     Adds the number of ``matches``, and the ``timezone_id`` and ``zone`` of the only match or else of the default zone.
     """
     known = zones(code_book)
-    spelled = known.withColumn("timezone", F.explode(F.array_distinct(F.array("zone", "utc_offset")))).dropna(subset="timezone")
+    spelled = (
+        known.withColumn("timezone", F.explode(F.array_distinct(F.array("zone", "utc_offset"))))
+        .dropna(subset="timezone")
+    )
     unspelled = known.where((F.col("zone") == default_zone) | (F.col("utc_offset") == default_offset))
     lookup = (
         spelled.unionByName(unspelled, allowMissingColumns=True)
         .groupBy("timezone")
-        .agg(F.count("*").cast("int").alias("matches"), F.min("timezone_id").alias("timezone_id"), F.min("zone").alias("zone"))
+        .agg(
+            F.count("*").cast("int").alias("matches"),
+            F.min("timezone_id").alias("timezone_id"),
+            F.min("zone").alias("zone"),
+        )
     )
     default_id = known.where(F.col("zone") == default_zone).agg(F.min("timezone_id")).scalar()
     only = F.col("matches") == 1
@@ -87,4 +94,6 @@ def zone_report(staged: DataFrame, code_book: DataFrame) -> DataFrame:
     matches = F.col("matches")
     outcome = F.when(matches == 0, "default").when(matches == 1, "matched").otherwise("ambiguous")
     zone = F.when(matches <= 1, F.col("zone"))
-    return resolve_zones(spellings, code_book).select(*spellings.columns, matches, outcome.alias("outcome"), zone.alias("zone"))
+    return resolve_zones(spellings, code_book).select(
+        *spellings.columns, matches, outcome.alias("outcome"), zone.alias("zone")
+    )

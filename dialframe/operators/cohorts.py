@@ -27,6 +27,7 @@ from dialframe.operators.respondents import (
     live_jobs,
     live_questions,
     once_per_link,
+    only_to,
     questionnaires,
     respondent_jobs,
     respondents,
@@ -115,7 +116,9 @@ def questions_at(tables: Tables, sort_order: int) -> DataFrame:
 def answer_distribution(rows: DataFrame) -> DataFrame:
     """Count long rows by job, wording and answer. Unanswered rows form a group whose count is 0."""
     return rows.groupBy("dj_id", "descr", "answer").agg(
-        F.min("question_id").alias("id"), F.max("sort_order").alias("q_number"), F.count("answer").alias("answers_count")
+        F.min("question_id").alias("id"), F.max("sort_order").alias("q_number"), F.count("answer").alias(
+            "answers_count"
+        )
     )
 
 
@@ -142,8 +145,8 @@ def answer_stats(tables: Tables, job: Job, show: int, condition: str, filters: s
 
     members = cohort(tables, condition, resolved, job).where(F.lit(not ambiguous_labels))
     asked = broadcast_if_small(members.select(RESPONDENT, "dj_id", "app_id"))
-    shown = broadcast_if_small(once_per_link(questions_at(tables, show)))
-    counts = answer_distribution(attach_answers(asked, shown, tables.answers))
+    shown = once_per_link(questions_at(tables, show))
+    counts = answer_distribution(attach_answers(asked, shown, only_to(shown, tables.answers)))
     named = stage(with_answer_name(counts, tables.dictionary))
 
     if ambiguous_labels:
@@ -172,16 +175,23 @@ def answer_requests(tables: Tables, requests: DataFrame, places: Sequence[int] =
     tags = [f"tag_{number}" for number in range(1, len(places) + 1)]
     request = ["set_operator", *tags]
     operation = F.regexp_extract(F.lower("set_operator"), CONDITION_PATTERN, 1)
-    reason = F.when(reduce(operator.or_, map(is_blank, request)), MISSING_ARGUMENT).when(operation == "", "Unknown operator")
+    reason = (
+        F.when(reduce(operator.or_, map(is_blank, request)), MISSING_ARGUMENT)
+        .when(operation == "", "Unknown operator")
+    )
     checked = requests.select(*request).distinct().withColumn("reason", reason)
 
-    wanted = F.array(*(F.struct(F.lit(p).alias("sort_order"), F.col(t).alias("answer")) for p, t in zip(places, tags, strict=True)))
+    wanted = F.array(
+        *(F.struct(F.lit(p).alias("sort_order"), F.col(t).alias("answer")) for p, t in zip(places, tags, strict=True))
+    )
     filters = checked.where(F.isnull("reason")).select(*request, F.posexplode(wanted).alias("number", "filter"))
     profiles = stage(_profiles(tables, filters.select("filter.*").distinct()))
 
     sizes = profiles.groupBy("dj_id", "profile").agg(F.count("*").alias("respondents"))
     met = [F.array_contains("numbers", number) for number in range(len(places))]
-    joins_cohort = F.coalesce(*(F.when(operation == name, is_member(name, met)) for name in ("intersect", "union", "except")))
+    joins_cohort = F.coalesce(
+        *(F.when(operation == name, is_member(name, met)) for name in ("intersect", "union", "except"))
+    )
     cohorts = stage(
         sizes.withColumn("filter", F.explode("profile"))
         .join(filters, "filter")
@@ -189,7 +199,8 @@ def answer_requests(tables: Tables, requests: DataFrame, places: Sequence[int] =
         .agg(F.collect_set("number").alias("numbers"))
         .where(joins_cohort)
     )
-    shown = answers_to(profiles, broadcast_if_small(questions_at(tables, show)), tables.answers.dropna(subset="answer"))
+    questions = questions_at(tables, show)
+    shown = answers_to(profiles, questions, only_to(questions, tables.answers.dropna(subset="answer")))
     counts = (
         join_summary(shown.groupBy("dj_id", "profile", "answer").count(), cohorts, ["dj_id", "profile"])
         .groupBy("dj_id", *request, "answer")
@@ -201,7 +212,9 @@ def answer_requests(tables: Tables, requests: DataFrame, places: Sequence[int] =
 
 def _profiles(tables: Tables, filters: DataFrame) -> DataFrame:
     """The respondents that meet any of the filters, with the sorted ``profile`` of those they meet."""
-    wanted = broadcast_if_small(live_questions(tables).join(filters, "sort_order").select("question_id", *filters.columns))
+    wanted = broadcast_if_small(
+        live_questions(tables).join(filters, "sort_order").select("question_id", *filters.columns)
+    )
     profile = F.sort_array(F.collect_set(F.struct("sort_order", "answer")))
     met = tables.answers.join(wanted, ["question_id", "answer"]).groupBy(RESPONDENT).agg(profile.alias("profile"))
     return respondent_jobs(tables).join(met, RESPONDENT)

@@ -2,38 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.operators.staging import stage
+from dialframe.operators.staging import stage_and_measure, stage_as_table
+
+
+def _rank(end: str, seed: int) -> Column:
+    return F.xxhash64(end, F.lit(seed))
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
+def _distinct_links(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stage(ordered.where(F.col("a") != F.col("b")).distinct())
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Redraw whatever is connected within one Arrow batch as a star around its node of least rank.
+
+    This acts as a combiner: it changes no component, but a chain that lies within a batch contracts in one pass.
+    """
+
+    def redraw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            rank = np.empty(len(ends.dictionary), dtype=np.int64)
+            rank[ends.indices] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+            by_rank = np.argsort(rank)
+            a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+            hub = np.arange(len(rank))
+            while not np.array_equal(hub[a], hub[b]):
+                np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
+                while not np.array_equal(hub, hub[hub]):
+                    hub = hub[hub]
+            nodes, spokes = ends.dictionary.take(by_rank), np.flatnonzero(hub != np.arange(len(hub)))
+            yield pa.record_batch({"a": nodes.take(spokes), "b": nodes.take(hub[spokes])})
+
+    ranked = edges.withColumns({f"rank_{end}": _rank(end, seed) for end in "ab"})
+    return ranked.mapInArrow(redraw, edges.schema.toNullable())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: whichever of it and its neighbours has the least hash."""
-    first = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("leader")) for end in "ab"))
+    """Each node's ``leader``: whichever of it and its neighbours has the least rank."""
+    first = F.least(*(F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("leader")) for end in "ab"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("offer"))
-    return stage(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")))
+    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that an edge ``(a, b)`` links to another one, named by one of its nodes.
 
-    Each pass merges every node into its leader. That shrinks the graph by a constant factor in expectation, so a
-    chain of n nodes takes about log n passes, and a hub costs no more than a minimum over its edges.
+    Each pass ranks the nodes at random and merges every node into its leader. That shrinks the graph by a constant
+    factor in expectation, so a chain of n nodes takes about log n passes, and a hub is one partial aggregate.
     """
-    edges = _proper_edges(edges)
     passes = []
-    while not passes or not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
+    while True:
+        seed = len(passes)
+        edges, remaining = stage_and_measure(_as_stars(_distinct_links(edges), seed), F.count("*"))
+        if passes and not remaining:
+            break
+        leaders = stage_as_table(_leaders(edges, seed))
         passes.append(leaders)
         for end in "ab":
-            edges = edges.join(leaders.withColumnRenamed("node", end), end).withColumn(end, F.col("leader")).drop("leader")
-        edges = _proper_edges(edges)
+            led = edges.join(leaders.withColumnRenamed("node", end), end)
+            edges = led.withColumn(end, F.col("leader")).drop("leader")
 
     components = passes.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(passes):

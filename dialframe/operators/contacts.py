@@ -124,7 +124,9 @@ def linked_numbers(tables: Tables) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "phone")
     linked = stage(mark_matching(components, tables.black_list, ["phone"], "listed"))
     groups = linked.groupBy("component").agg(
-        F.min("phone").alias("group_phone"), F.count("*").alias("group_size"), F.count_if("listed").alias("listed_in_group")
+        F.min("phone").alias("group_phone"), F.count("*").alias("group_size"), F.count_if("listed").alias(
+            "listed_in_group"
+        )
     )
     grouped = join_summary(linked.drop("listed"), groups, ["component"]).drop("component")
     numbers = records.select("phone").union(details.select("dop4")).distinct()

@@ -36,12 +36,14 @@ def translations(answers: DataFrame, dictionary: DataFrame) -> DataFrame:
     return label_tokens(answers, dictionary).groupBy("answer").agg(text.alias("answer_text"))
 
 
-def translate(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+def translate(rows: DataFrame, dictionary: DataFrame, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add ``answer_text``: the labels of the answer's tags, or the answer itself if none has one.
 
-    Only the tags and the distinct multi-choice answers are translated; the rows look their text up.
+    Only the tags and the distinct multi-choice answers are translated; the rows look their text up. If
+    ``rows`` is costly to compute, name the table that its answers are ``drawn_from`` to have them found there.
     """
-    multi_choice = rows.select("answer").where(F.col("answer").contains(TOKEN_SEPARATOR))
+    source = rows if drawn_from is None else drawn_from
+    multi_choice = source.select("answer").where(F.col("answer").contains(TOKEN_SEPARATOR))
     known = translations(multi_choice.union(dictionary.select("tag")), dictionary)
     translated = rows.join(broadcast_if_small(known), "answer", "left")
     return translated.select(*rows.columns, F.coalesce("answer_text", "answer").alias("answer_text"))

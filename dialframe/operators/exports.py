@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.functions.dates import latest_change
 from dialframe.operators.dictionary import translate
 from dialframe.operators.joins import broadcast_if_small
-from dialframe.operators.ordering import Order, large_groups, number_small_groups
+from dialframe.operators.ordering import assign_ids, large_groups, number_rows
 from dialframe.operators.respondents import (
     ALL_JOBS,
     RESPONDENT,
@@ -23,103 +21,134 @@ from dialframe.operators.respondents import (
     questionnaires,
     respondent_jobs,
 )
-from dialframe.operators.staging import stage
+from dialframe.operators.staging import union_all
 from dialframe.sources.tables import Tables
 
 # Answer columns in the positional export.
 EXPORT_WIDTH = 20
 
-
-def pivot_by_position(rows: DataFrame, keys: Sequence[str], order: Order, value: str, width: int) -> DataFrame:
-    """One row per key, with its first ``width`` values in the columns ``q1``, ``q2``, ..., padded with nulls.
-
-    Spark applies the limit before the shuffle as well, so a key with very many rows doesn't burden one task.
-    """
-    if width < 1:
-        raise ValueError("The width must be at least 1")
-    numbered = rows.withColumn("_slot", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    slots = F.sort_array(F.collect_list(F.struct("_slot", value)))[value]
-    packed = numbered.where(F.col("_slot") <= width).groupBy(*keys).agg(slots.alias("_values"))
-    return packed.select(*keys, *(F.get("_values", index).alias(f"q{index + 1}") for index in range(width)))
+# The order in which a respondent's rows fill the columns, nulls last.
+_SLOT_ORDER = ("export_rank", "createdate", "answer")
 
 
-def export_questions(tables: Tables) -> DataFrame:
-    """The questionnaires, once per link. ``export_rank`` orders the named questions, which alone take a column."""
-    named = F.isnotnull("name")
-    order = Window.partitionBy("app_id").orderBy(named.desc(), F.asc_nulls_last("sort_order"), "qnumber", "question_id")
-    ranked = questionnaires(tables).withColumn("export_rank", F.when(named, F.row_number().over(order)))
-    return broadcast_if_small(once_per_link(ranked))
-
+def long_rows(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
+    """One row per respondent, question link and answer; an unanswered question gives one row with a null answer."""
+    return attach_answers(respondent_jobs(tables, job), once_per_link(questionnaires(tables)), tables.answers)
 
-def slot_order() -> list[Column]:
-    """The order in which a respondent's rows fill the columns."""
-    return [F.asc_nulls_last(name) for name in ("export_rank", "createdate", "answer")]
 
+def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
+    """The long rows with their ``slot`` and ``modifydate``. An unnamed question takes no slot.
 
-def long_rows(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
-    """One row per respondent, question link and answer; an unanswered question gives one row with a null answer."""
-    rows = attach_answers(respondent_jobs(tables, job), export_questions(tables), tables.answers)
-    return rows.withColumn("modifydate", latest_change("createdate", "modifydate"))
+    Each row also has its respondent's ``leading`` answers, the first ``width``, and its ``last_change``. Respondents
+    with too many answers for one task are numbered across tasks; all others take a single shuffle.
+    """
+    if width < 1:
+        raise ValueError("The width must be at least 1")
+    asked, questions, answers = respondent_jobs(tables, job), questionnaires(tables), tables.answers
+    links = once_per_link(questions).withColumn("named", F.isnotnull("name"))
+    if job != ALL_JOBS:
+        answers = answers.join(asked, RESPONDENT, "left_semi")
+    large = large_groups(answers, [RESPONDENT])
+    if large is None:
+        rows = _number_in_place(asked, links, answers, width)
+    else:
+        rows = union_all(
+            number(asked.join(large, RESPONDENT, how), links, answers.join(large, RESPONDENT, how), width)
+            for number, how in [(_number_in_place, "left_anti"), (_number_across_tasks, "left_semi")]
+        )
+    described = rows.join(questions, ["app_id", "export_rank"])
+    return described.withColumns(
+        {
+            "slot": F.when(F.isnotnull("name"), F.col("position").cast("int")),
+            "modifydate": latest_change("createdate", "modifydate"),
+        }
+    )
 
 
-def long_export(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
-    """The long rows with their question's wording and their ``slot``, which is null for an unnamed question."""
-    rows = long_rows(tables, job).select(
-        "dj_id", RESPONDENT, "question_id", "qnumber", "export_rank", "createdate", "answer", "modifydate"
+def _entry(createdate: Column, answer: Column) -> Column:
+    """A long row as a struct that sorts in slot order."""
+    nulls_last = [
+        F.isnull(createdate).alias("undated"),
+        createdate.alias("createdate"),
+        F.isnull(answer).alias("blank"),
+    ]
+    return F.struct("export_rank", *nulls_last, answer.alias("answer"), "named")
+
+
+def _number_in_place(asked: DataFrame, links: DataFrame, answers: DataFrame, width: int) -> DataFrame:
+    """Gather each respondent's answers, fill in the skipped questions from its empty form, and sort the sheet."""
+    keys = [RESPONDENT, "dj_id", "app_id"]
+    given = asked.join(answers.hint("merge"), RESPONDENT, "left").join(links, ["app_id", "question_id"], "left")
+    entry = F.when(F.isnotnull("export_rank"), _entry(F.col("createdate"), F.col("answer")))
+    skipped_entry = _entry(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("string"))
+    forms = links.groupBy("app_id").agg(
+        F.collect_list(skipped_entry).alias("form"), F.max("modifydate").alias("edited_at")
     )
-    numbered = number_small_groups(rows, [RESPONDENT], slot_order(), large_groups(tables.answers, [RESPONDENT]))
-    # The wording joins after the numbering, which keeps it out of the shuffle.
-    wording = tables.questions.select(F.col("id").alias("question_id"), "name", "descr", "sort_order")
-    slot = F.when(F.isnotnull("export_rank"), F.col("position").cast("int"))
-    return numbered.join(wording, "question_id").select(
-        "dj_id", RESPONDENT, *wording.columns, "qnumber", "answer", "modifydate", slot.alias("slot")
+    skipped = F.filter("form", lambda blank: ~F.array_contains("answered", blank["export_rank"]))
+    sheets = (
+        given.groupBy(*keys)
+        .agg(F.collect_list(entry).alias("given"), F.collect_list(entry)["export_rank"].alias("answered"))
+        .join(forms, "app_id")
+        .select(
+            *keys,
+            F.sort_array(F.concat("given", skipped)).alias("sheet"),
+            latest_change(F.array_max("given.createdate"), "edited_at").alias("last_change"),
+        )
     )
+    leading = F.transform(F.slice("sheet", 1, width), lambda row: F.when(row["named"], row["answer"]))
+    rows = sheets.withColumn("leading", leading).select("*", F.posexplode_outer("sheet").alias("index", "row"))
+    order = (f"row.{name}" for name in _SLOT_ORDER)
+    return rows.select(*keys, *order, (F.col("index") + 1).alias("position"), "leading", "last_change")
+
+
+def _number_across_tasks(asked: DataFrame, links: DataFrame, answers: DataFrame, width: int) -> DataFrame:
+    """The same result for respondents of any size. Equal rows get an id first, so that they can be split too."""
+    columns = [RESPONDENT, "dj_id", "app_id", *_SLOT_ORDER]
+    rows, _ = assign_ids(attach_answers(asked, links, answers).select(*columns, "named", "modifydate"), "copy", after=0)
+    numbered = number_rows(rows, [RESPONDENT], [*map(F.asc_nulls_last, _SLOT_ORDER), "copy"])
+    shown = F.when(F.col("named") & (F.col("position") <= width), F.struct("position", "answer"))
+    summary = numbered.groupBy(RESPONDENT).agg(
+        F.sort_array(F.collect_list(shown))["answer"].alias("leading"),
+        F.max(latest_change("createdate", "modifydate")).alias("last_change"),
+    )
+    return numbered.select(*columns, "position").join(broadcast_if_small(summary), RESPONDENT)
 
 
-def answer_columns(rows: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
-    """Pivot long rows into one row per respondent that has a named question."""
-    named = rows.where(F.isnotnull("export_rank"))
-    return pivot_by_position(named, ["dj_id", RESPONDENT], slot_order(), "answer", width)
+def _answer_columns(width: int) -> list[Column]:
+    return [F.get("leading", index).alias(f"q{index + 1}") for index in range(width)]
 
 
-def widen(rows: DataFrame, width: int = EXPORT_WIDTH) -> DataFrame:
-    """Give each long row its respondent's answer columns, and keep only the row's ``modifydate``."""
-    # Joining on the id as text shuffles both sides afresh, which lets Spark split a respondent with many rows.
-    as_text = F.col(RESPONDENT).cast("string")
-    dates = rows.select("dj_id", as_text.alias(RESPONDENT), "modifydate")
-    return answer_columns(rows, width).withColumn(RESPONDENT, as_text).join(dates, ["dj_id", RESPONDENT])
+def long_export(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
+    """One row per respondent, question link and answer, with the question's wording and the row's ``slot``."""
+    question = ["question_id", "name", "descr", "sort_order", "qnumber"]
+    return slotted_rows(tables, job).select("dj_id", RESPONDENT, *question, "answer", "modifydate", "slot")
 
 
 def wide_export(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
-    """Each respondent's answer columns, repeated once per long row with that row's ``modifydate``.
+    """Each respondent's first answers as ``q1``, ``q2``, ..., repeated per long row with that row's ``modifydate``.
 
     A column is a position, not a question: a repeated answer pushes the later ones to the right.
     """
-    return widen(long_rows(tables, job), width)
+    rows = slotted_rows(tables, job, width).where("exported")
+    return rows.select("dj_id", F.col(RESPONDENT).cast("string"), *_answer_columns(width), "modifydate")
 
 
 def collapsed_export(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
     """Each respondent's answer columns once, with its latest ``modifydate``."""
-    rows = long_rows(tables, job)
-    dates = rows.groupBy("dj_id", RESPONDENT).agg(F.max("modifydate").alias("modifydate"))
-    return answer_columns(rows, width).join(dates, ["dj_id", RESPONDENT])
+    rows = slotted_rows(tables, job, width).where(F.col("slot") == 1)
+    return rows.select("dj_id", RESPONDENT, *_answer_columns(width), F.col("last_change").alias("modifydate"))
 
 
 def shift_audit(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
     """The respondents whose positional export misleads, because repeats shift columns or answers fall off the end."""
-    keys = ["dj_id", RESPONDENT]
-    rows = long_rows(tables, job).where(F.isnotnull("export_rank"))
-    per_question = rows.groupBy(*keys, "export_rank").agg(F.count("*").alias("slots"), F.count("answer").alias("given"))
-    totals = per_question.groupBy(*keys).agg(
-        F.sum(F.col("slots") - 1).cast("int").alias("surplus_slots"),
-        # Every question before the first repeated one holds exactly one slot.
-        F.min(F.when(F.col("slots") > 1, F.col("export_rank") + 1)).alias("first_surplus_slot"),
-        F.sum("given").alias("given"),
+    # Without repeats a question's slot equals its rank, so the difference counts the repeats so far.
+    repeats = F.col("slot") - F.col("export_rank")
+    rows = slotted_rows(tables, job).where(F.isnotnull("slot"))
+    audit = rows.groupBy("dj_id", RESPONDENT).agg(
+        F.max(repeats).alias("surplus_slots"),
+        F.min(F.when(repeats > 0, F.col("slot"))).alias("first_surplus_slot"),
+        F.count(F.when(F.col("slot") > width, F.col("answer"))).cast("int").alias("lost_answers"),
     )
-    slot = F.row_number().over(Window.partitionBy(*keys).orderBy(*slot_order()))
-    shown = rows.withColumn("slot", slot).where(F.col("slot") <= width).groupBy(*keys).agg(F.count("answer").alias("shown"))
-    lost = (F.col("given") - F.col("shown")).cast("int")
-    audit = totals.join(shown, keys).select(*keys, "surplus_slots", "first_surplus_slot", lost.alias("lost_answers"))
     return audit.where((F.col("surplus_slots") > 0) | (F.col("lost_answers") > 0))
 
 
@@ -131,12 +160,12 @@ def legend(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
 
 def labelled_export(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """``answers`` holds the translated latest answer to each of the job's questions, for respondents with any."""
-    latest = translate(stage(latest_answers(tables, job).drop("createdate", "sort_order")), tables.dictionary)
+    latest = translate(latest_answers(tables, job), tables.dictionary, drawn_from=tables.answers)
     by_place = F.map_from_entries(F.collect_list(F.struct("place", "answer_text")))
-    packed = latest.groupBy("dj_id", RESPONDENT, "app_id").agg(by_place.alias("by_place"))
+    packed = latest.groupBy(RESPONDENT, "dj_id", "app_id").agg(by_place.alias("by_place"))
     lengths = questionnaires(tables).groupBy("app_id").agg(F.max("place").alias("length"))
     answers = F.transform(F.sequence(F.lit(1), "length"), lambda place: F.col("by_place")[place])
-    return packed.join(broadcast_if_small(lengths), "app_id").select("dj_id", RESPONDENT, answers.alias("answers"))
+    return packed.join(lengths, "app_id").select("dj_id", RESPONDENT, answers.alias("answers"))
 
 
 def answer_lists(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:

@@ -38,7 +38,11 @@ def quality_flags(tables: Tables, job: Job = ALL_JOBS, rush_factor: int = 3, min
     middle = ranked.where(F.col("position") == F.shiftright(F.col("group_size") + 1, 1))
     medians = middle.select("dj_id", F.col("duration_micros").alias("job_median_micros"))
     uniform = (F.count_distinct("question_id") >= min_ratings) & (F.min("answer") == F.max("answer"))
-    ratings = tables.answers.where(F.col("answer").isin(*AGREEMENT_TAGS)).groupBy(RESPONDENT).agg(uniform.alias("uniform"))
+    ratings = (
+        tables.answers.where(F.col("answer").isin(*AGREEMENT_TAGS))
+        .groupBy(RESPONDENT)
+        .agg(uniform.alias("uniform"))
+    )
     return join_summary(ranked.join(ratings, RESPONDENT, "left"), medians, ["dj_id"]).select(
         *timed.columns,
         "job_median_micros",
@@ -54,7 +58,9 @@ def duration_percentiles(
     timed = respondent_jobs(tables, job).join(_durations(tables.answers), RESPONDENT)
     estimates = F.percentile_approx(F.col("duration_micros") / 1e6, [p / 100 for p in percentiles], accuracy)
     summary = timed.groupBy("dj_id").agg(F.count("*").alias("interviews"), estimates.alias("seconds"))
-    return summary.select("dj_id", "interviews", *(F.col("seconds")[i].alias(f"p{p}") for i, p in enumerate(percentiles)))
+    return summary.select(
+        "dj_id", "interviews", *(F.col("seconds")[i].alias(f"p{p}") for i, p in enumerate(percentiles))
+    )
 
 
 def recheck_sample(tables: Tables, share: float = 0.1, seed: int = 0, job: Job = ALL_JOBS) -> DataFrame:
@@ -84,7 +90,11 @@ def merge_sittings(spans: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     Spans that start in the same gap-sized stretch of the clock always join. Merging those first leaves the window at
     most one row per stretch, however many answers the respondent has.
     """
-    merged = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("answer_rows").alias("answer_rows")]
+    merged = [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("answer_rows").alias("answer_rows"),
+    ]
     stretches = spans.groupBy(RESPONDENT, floor_minutes("first_at", gap_minutes)).agg(*merged)
     in_order = Window.partitionBy(RESPONDENT).orderBy("first_at")
     pause = micros_between(F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), "first_at")

@@ -7,26 +7,33 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.operators.staging import stage
+from dialframe.operators.staging import stage_and_measure
 
-MAX_BROADCAST_SETTING = "spark.dialframe.maxBroadcastBytes"
-_DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative where broadcasts are switched off."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows, measured as text, are few enough to be copied to every executor."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
 
+def is_small(*tables: DataFrame) -> bool:
+    """Whether stored tables together are within the broadcast limit, by Spark's own statistics. Runs no job."""
+    size = sum(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for table in tables)
+    return size <= _broadcast_limit(tables[0])
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a lookup once and mark it for broadcast if its measured size allows; a larger one joins by shuffle.
+
+def broadcast_if_bounded(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if the ``sources`` that bound its rows are small; otherwise it joins by shuffle.
 
     Spark estimates a join's size as the product of its inputs, so on its own it would shuffle a fact table to meet
     a lookup that was joined together from small tables.
     """
-    staged = stage(rows)
-    return F.broadcast(staged) if is_small(staged) else staged
+    return F.broadcast(lookup) if is_small(*sources) else lookup
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Stage rows and mark them for broadcast if their measured size allows; otherwise they join by shuffle."""
+    staged, size = stage_and_measure(rows, F.sum(F.octet_length(F.struct("*").cast("string"))))
+    return F.broadcast(staged) if size <= _broadcast_limit(rows) else staged
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

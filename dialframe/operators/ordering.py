@@ -6,14 +6,14 @@ spans many *slices*. Each slice is worked on alone, and only one subtotal per gr
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.operators.joins import broadcast_if_small, join_summary
-from dialframe.operators.staging import literal_rows, stage
+from dialframe.operators.staging import stage
 
 LARGE_GROUP_SETTING = "spark.dialframe.largeGroupRows"
 _DEFAULT_LARGE_GROUP_ROWS = 10_000
@@ -36,11 +36,13 @@ def assign_ids(rows: DataFrame, name: str, after: int) -> tuple[DataFrame, int]:
     The rows are staged, so an id stays with its row however often the result is read.
     """
     pinned = _pin(rows)
-    slices = sorted(pinned.groupBy("_slice").agg(F.min("_index"), F.count("*")).collect())
-    used = list(accumulate((size for _, _, size in slices), initial=after))
-    shifts = [(number, last + 1 - first_index) for (number, first_index, _), last in zip(slices, used, strict=False)]
-    numbered = pinned.join(literal_rows(rows.sparkSession, shifts, "_slice int, _shift bigint"), "_slice")
-    return numbered.withColumn(name, F.col("_index") + F.col("_shift")).drop("_slice", "_index", "_shift"), used[-1]
+    shifts, last = {}, after
+    for number, first_index, size in sorted(pinned.groupBy("_slice").agg(F.min("_index"), F.count("*")).collect()):
+        shifts[number] = last + 1 - first_index
+        last += size
+    by_slice = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_slice), "array<bigint>")[F.col("_slice")]
+    return pinned.withColumn(name, F.col("_index") + shift).drop("_slice", "_index"), last
 
 
 def number_rows(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
@@ -77,21 +79,8 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The non-null keys with too many rows for a window, or None if there are none."""
     limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
     sizes = rows.select(*keys).dropna().groupBy(*keys).count()
-    large = stage(sizes.where(F.col("count") > limit).select(*keys))
-    return None if large.isEmpty() else broadcast_if_small(large)
-
-
-def number_small_groups(rows: DataFrame, within: Sequence[str], order: Order, large: DataFrame | None) -> DataFrame:
-    """Add each row's ``position`` where nearly all groups are small: by window, and by slices for the ``large`` ones.
-
-    Equal rows take consecutive positions, and may themselves be too many for one task.
-    """
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
-    if large is None:
-        return rows.withColumn("position", position)
-    copies = stage(rows.join(large, large.columns, "left_semi").withColumn("_copy", F.monotonically_increasing_id()))
-    sliced = number_rows(copies, within, [*order, "_copy"]).drop("_copy", "group_size")
-    return rows.join(large, large.columns, "left_anti").withColumn("position", position).unionByName(sliced)
+    large = broadcast_if_small(sizes.where(F.col("count") > limit).select(*keys))
+    return None if large.isEmpty() else large
 
 
 def with_previous(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import question_number
-from dialframe.operators.joins import broadcast_if_small
+from dialframe.operators.joins import broadcast_if_bounded, broadcast_if_small
 from dialframe.sources.tables import Tables
 
 ALL_JOBS = "all"
@@ -55,16 +55,22 @@ def respondent_jobs(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
 
 
 def questionnaires(tables: Tables) -> DataFrame:
-    """One row per questionnaire and live question, with the question's columns.
+    """One row per questionnaire and live question, with the question's columns and how often it is linked, ``links``.
 
-    ``links`` says how often the question is linked to the questionnaire, and ``place`` ranks it, from 1, by
-    ``sort_order`` and id.
+    ``place`` ranks a questionnaire's questions from 1, by ``sort_order`` and id. ``export_rank`` does so in the order
+    of the positional export, unnamed questions last. A questionnaire without a named question isn't ``exported``.
     """
-    links = tables.question_links.dropna().groupBy("app_id", "question_id").agg(F.count("*").alias("links"))
-    in_order = Window.partitionBy("app_id").orderBy(F.asc_nulls_last("sort_order"), "question_id")
-    return links.join(live_questions(tables), "question_id").withColumns(
-        {"qnumber": question_number("name"), "place": F.row_number().over(in_order)}
+    form, named, sort_order = Window.partitionBy("app_id"), F.isnotnull("name"), F.asc_nulls_last("sort_order")
+    links = tables.question_links.dropna().repartition("app_id").groupBy("app_id", "question_id")
+    questions = links.agg(F.count("*").alias("links")).join(live_questions(tables), "question_id")
+    ranked = questions.withColumn("qnumber", question_number("name")).withColumns(
+        {
+            "place": F.row_number().over(form.orderBy(sort_order, "question_id")),
+            "export_rank": F.row_number().over(form.orderBy(named.desc(), sort_order, "qnumber", "question_id")),
+            "exported": F.bool_or(named).over(form),
+        }
     )
+    return broadcast_if_bounded(ranked, tables.question_links, tables.questions)
 
 
 def once_per_link(rows: DataFrame) -> DataFrame:
@@ -72,10 +78,15 @@ def once_per_link(rows: DataFrame) -> DataFrame:
     return rows.withColumn("links", F.explode(F.sequence(F.lit(1), "links"))).drop("links")
 
 
+def only_to(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """The answers to a few questions, to thin the table out before it is shuffled."""
+    return answers.join(questions.select("question_id"), "question_id", "left_semi")
+
+
 def answers_to(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
     """The answer rows of the ``asked`` respondents to the ``questions`` of their own questionnaire."""
-    relevant = answers.join(questions.select("question_id"), "question_id", "left_semi")
-    return relevant.join(asked, RESPONDENT).join(questions, ["app_id", "question_id"])
+    # The answers are the largest table and must never be the broadcast side. A broadcast of ``asked`` still wins.
+    return answers.hint("merge").join(asked, RESPONDENT).join(questions, ["app_id", "question_id"])
 
 
 def attach_answers(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -85,15 +96,15 @@ def attach_answers(asked: DataFrame, questions: DataFrame, answers: DataFrame) -
     never shuffled, and a respondent with very many answers can be split, which an outer join's optional side can't.
     """
     given = answers_to(asked, questions, answers)
-    answered = given.groupBy("dj_id", RESPONDENT).agg(F.collect_set("question_id").alias("_answered"))
-    grid = asked.join(answered, ["dj_id", RESPONDENT], "left").join(questions, "app_id")
+    answered = given.groupBy(RESPONDENT).agg(F.collect_set("question_id").alias("_answered"))
+    grid = asked.join(answered, RESPONDENT, "left").join(questions, "app_id")
     skipped = grid.where(F.isnull("_answered") | ~F.array_contains("_answered", F.col("question_id")))
     return given.unionByName(skipped.drop("_answered"), allowMissingColumns=True)
 
 
 def given_answers(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """The respondents' answer rows to their own job's questions, with the job and the question's columns."""
-    return answers_to(respondent_jobs(tables, job), broadcast_if_small(questionnaires(tables)), tables.answers)
+    return answers_to(respondent_jobs(tables, job), questionnaires(tables), tables.answers)
 
 
 def recency() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dialframe.operators.blacklist import Blacklist
 from dialframe.operators.cohorts import Filter, cohort
-from dialframe.operators.joins import delete_matching, join_summary, mark_matching
+from dialframe.operators.joins import broadcast_if_small, delete_matching, join_summary, mark_matching
 from dialframe.operators.respondents import RESPONDENT
 from dialframe.session import shuffle_partitions
 from dialframe.sources.schemas import CONTACT_FIELDS
@@ -53,7 +53,8 @@ def attach_payload(contacts: DataFrame) -> DataFrame:
     """
     tasks = shuffle_partitions(contacts.sparkSession)
     contacts = contacts.dropna(subset="phone")
-    lanes = contacts.groupBy(*JOB_PHONE).agg(F.least(F.count("*"), F.lit(4 * tasks)).alias("_lanes")).where("_lanes > 1")
+    lane_count = F.least(F.count("*"), F.lit(4 * tasks))
+    lanes = broadcast_if_small(contacts.groupBy(*JOB_PHONE).agg(lane_count.alias("_lanes")).where("_lanes > 1"))
     repeated = join_summary(contacts, lanes, JOB_PHONE)
     records = repeated.select(*JOB_PHONE, "dj_record_id", F.pmod(F.hash("dj_record_id"), "_lanes").alias("_lane"))
     payloads = repeated.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))).drop("dj_record_id")

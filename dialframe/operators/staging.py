@@ -8,10 +8,10 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dialframe.sources.files import shared_folder
+from dialframe.sources.files import shared_folder, work_folder
 from dialframe.sources.schemas import parse
 
 _MAX_CONCURRENT_JOBS = 8
@@ -26,6 +26,24 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Stage rows as Parquet, which gives Spark their true size.
+
+    Loops need this. A checkpoint keeps the size estimate of its plan, every self-join squares that estimate, and
+    after some twenty passes planning drowns in the arithmetic.
+    """
+    folder = work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Stage rows, and compute a count or sum over them on the way."""
+    # An ``Observation`` object would leave the session unserialisable in Spark 4.1, which breaks MLlib's models.
+    observed = rows.observe("staged", measure)
+    return stage(observed), observed._jdf.queryExecution().observedMetrics().apply("staged").get(0) or 0
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -50,7 +50,9 @@ def toplines(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     question = ["dj_id", "question_id"]
     counts = _count_respondents(latest_answers(tables, job).dropna(subset="answer"), *question, "answer")
     # An open question has as many answers as respondents but only few distinct counts, so those are ranked instead.
-    ties = counts.groupBy(*question, "respondents").agg(F.count("*").alias("answers"), F.sum("respondents").alias("given"))
+    ties = counts.groupBy(*question, "respondents").agg(
+        F.count("*").alias("answers"), F.sum("respondents").alias("given")
+    )
     at_least_as_common = F.sum("answers").over(Window.partitionBy(*question).orderBy(F.desc("respondents")))
     ranks = ties.select(
         *question,
@@ -84,7 +86,7 @@ def _pair_counts(answers: DataFrame, *keys: str) -> DataFrame:
     A respondent has one answer per question, so the questionnaire's length bounds its combinations. They are counted
     in the task that forms them; only the counts are shuffled.
     """
-    sheets = answers.groupBy(*keys, RESPONDENT).agg(
+    sheets = answers.groupBy(RESPONDENT, *keys).agg(
         F.sort_array(F.collect_list(F.struct("question_id", "answer"))).alias("sheet")
     )
     second = sheets.select(*keys, "sheet", F.posexplode("sheet").alias("earlier", "b"))
@@ -99,7 +101,10 @@ def _pair_counts(answers: DataFrame, *keys: str) -> DataFrame:
 
 def crosstabs(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """Every pair of a job's questions cross-tabulated, with each cell's share of its row and of its column."""
-    shares = {f"share_of_{side}": F.col("respondents") / _total("respondents", "dj_id", *_PAIR, f"answer_{side}") for side in "ab"}
+    shares = {
+        f"share_of_{side}": F.col("respondents") / _total("respondents", "dj_id", *_PAIR, f"answer_{side}")
+        for side in "ab"
+    }
     return _pair_counts(coded_answers(tables, job), "dj_id").withColumns(shares)
 
 
@@ -135,7 +140,10 @@ def compare_cohort(tables: Tables, filters: Sequence[Filter], job: Job = ALL_JOB
     """Compare those whose latest answers meet all filters with the job's other respondents, by a two-sample z-test."""
     question = ["dj_id", "question_id"]
     sheet = Window.partitionBy(RESPONDENT)
-    met = [F.bool_or(F.col("sort_order").eqNullSafe(f.sort_order) & (F.col("answer") == f.tag)).over(sheet) for f in filters]
+    met = [
+        F.bool_or(F.col("sort_order").eqNullSafe(f.sort_order) & (F.col("answer") == f.tag)).over(sheet)
+        for f in filters
+    ]
     counts = (
         coded_answers(tables, job)
         .withColumn("member", is_member("intersect", met))
@@ -156,7 +164,7 @@ def dropoff(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """For each place of a job's questionnaire: who answered it, got at least that far, and stopped there."""
     place = ["dj_id", "sort_order"]
     answered = given_answers(tables, job).dropna(subset=["answer", "sort_order"])
-    starters = answered.groupBy("dj_id", RESPONDENT).agg(F.collect_set("sort_order").alias("places"))
+    starters = answered.groupBy(RESPONDENT, "dj_id").agg(F.collect_set("sort_order").alias("places"))
     counts = (
         starters.select("dj_id", F.array_max("places").alias("furthest"), F.explode("places").alias("sort_order"))
         .groupBy(*place)
@@ -176,7 +184,9 @@ def trend(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     counts = _count_respondents(dated, "question_id", "month_start", "answer").repartition("question_id")
 
     def three_months(*keys: str) -> Column:
-        return F.sum("respondents").over(Window.partitionBy(*keys).orderBy(month_number("month_start")).rangeBetween(-2, 0))
+        return F.sum("respondents").over(
+            Window.partitionBy(*keys).orderBy(month_number("month_start")).rangeBetween(-2, 0)
+        )
 
     return counts.withColumns(
         {

@@ -11,7 +11,7 @@ from dialframe.operators.codes import DONE, with_status
 from dialframe.operators.joins import join_summary
 from dialframe.operators.ordering import large_groups
 from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, respondents
-from dialframe.operators.staging import stage
+from dialframe.operators.staging import stage, stage_as_table
 from dialframe.sources.tables import Tables
 
 
@@ -20,11 +20,13 @@ def _sum_by_window(cells: DataFrame, column: str, keys: list[str], name: str) ->
 
 
 def _sum_by_join(cells: DataFrame, column: str, keys: list[str], name: str) -> DataFrame:
-    cells = stage(cells.drop(name))
+    cells = stage_as_table(cells.drop(name))
     return join_summary(cells, cells.groupBy(*keys).agg(F.sum(column).alias(name)), keys)
 
 
-def rake(tables: Tables, margins: Sequence[str] = ("dop2", "dop3"), iterations: int = 10, job: Job = ALL_JOBS) -> DataFrame:
+def rake(
+    tables: Tables, margins: Sequence[str] = ("dop2", "dop3"), iterations: int = 10, job: Job = ALL_JOBS
+) -> DataFrame:
     """Weight each complete by iterative proportional fitting on the ``margins``, to a mean of 1 per job.
 
     Completes with equal margin values get equal weights, so the fitting runs on one cell per combination. Normally a
@@ -33,7 +35,9 @@ def rake(tables: Tables, margins: Sequence[str] = ("dop2", "dop3"), iterations:
     cell = ["dj_id", *margins]
     contacts = with_status(respondents(tables, job), tables.code_book)
     contacts = stage(contacts.select(RESPONDENT, *cell, F.col("status").eqNullSafe(DONE).alias("complete")))
-    cells = stage(contacts.groupBy(*cell).agg(F.count("*").alias("contacts"), F.count_if("complete").alias("completes")))
+    cells = stage(
+        contacts.groupBy(*cell).agg(F.count("*").alias("contacts"), F.count_if("complete").alias("completes"))
+    )
     with_sum = _sum_by_join
     if large_groups(cells, ["dj_id"]) is None:
         cells, with_sum = cells.repartition("dj_id"), _sum_by_window

@@ -28,7 +28,8 @@ SELECT * EXCLUDE (answer), (SELECT min(coalesce(rus_text, tag)) FROM question_an
          AS answer_name, answer
 FROM counts
 WHERE dj_id NOT IN (SELECT dj_id FROM counts WHERE (SELECT count(*) FROM question_answer_locale WHERE tag = answer) > 1)
-  AND NOT EXISTS (SELECT 1 FROM question_answer_locale WHERE rus_text IN ({labels}) GROUP BY rus_text HAVING count(*) > 1)
+  AND NOT EXISTS (
+    SELECT 1 FROM question_answer_locale WHERE rus_text IN ({labels}) GROUP BY rus_text HAVING count(*) > 1)
 """
 
 

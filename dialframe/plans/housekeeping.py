@@ -57,7 +57,8 @@ SELECT 1 AS attempt, count(user_id) AS source_rows, true AS succeeded, count(use
        1::BIGINT AS log_rows
 FROM stat_activity
 UNION ALL
-SELECT 2, count(*), count(*) = count(user_id), count(user_id) * if(count(*) = count(user_id), 2, 1), 2 FROM stat_activity
+SELECT 2, count(*), count(*) = count(user_id), count(user_id) * if(count(*) = count(user_id), 2, 1), 2
+FROM stat_activity
 """
 
 

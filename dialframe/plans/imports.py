@@ -174,7 +174,9 @@ def cohort_recontact_import(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: tables.jobs.select("id").union(tables.records.select("dj_id")).agg(F.max("id")).first()[0] or 0,
     )
     importer = ContactImporter(warehouse, tables)
-    added = importer.contacts_of(importer.import_follow_up(Run("Dissatisfied respondents", as_of=NOW), last_job + 1, contacts))
+    added = importer.contacts_of(
+        importer.import_follow_up(Run("Dissatisfied respondents", as_of=NOW), last_job + 1, contacts)
+    )
     traced = added.join(contacts.select("phone", "source_id", "sources"), "phone")
     return traced.select("id", "phone", "source_id", "sources", "status", "timezone_id", *CONTACT_FIELDS)
 
@@ -232,7 +234,8 @@ def append_by_load_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 APPEND_BY_LOAD_MONTH_SQL = """
 SELECT name || '_' || month(loaded) || '_' || year(loaded) AS month_table,
-       date_trunc('month', loaded)::DATE AS load_month, count(*) AS row_count, count(*) FILTER (appended) AS appended_rows
+       date_trunc('month', loaded)::DATE AS load_month, count(*) AS row_count,
+       count(*) FILTER (appended) AS appended_rows
 FROM (SELECT 'dj_record' AS name, load_month AS loaded, false AS appended FROM dj_record
       UNION ALL SELECT 'dj_record_ext', load_month, false FROM dj_record_ext
       UNION ALL SELECT 'dj_record', DATE '2024-02-01', true FROM import_phones WHERE dj_id IS NOT NULL)

@@ -30,7 +30,9 @@ def completion_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = Location(spark, work_folder(spark, "propensity"))
     model = propensity.train(calls.where(~held_out))
     scored = stage(propensity.score(model, calls.where(held_out)))
-    concurrently(spark, lambda: model.save((folder / "model").path), lambda: _report_quality(folder, propensity.quality(scored)))
+    concurrently(
+        spark, lambda: model.save((folder / "model").path), lambda: _report_quality(folder, propensity.quality(scored))
+    )
     return scored
 
 
@@ -69,7 +71,8 @@ def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ANSWER_VECTORS_SQL = f"""{ANSWERS_SQL}
-SELECT dj_record_ext_id, app_id, list(question_id || '=' || answer ORDER BY question_id) AS options FROM coded GROUP BY ALL
+SELECT dj_record_ext_id, app_id, list(question_id || '=' || answer ORDER BY question_id) AS options
+FROM coded GROUP BY ALL
 """
 
 

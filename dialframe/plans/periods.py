@@ -125,13 +125,16 @@ def late_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = count_by_period(store.merge(rows.where(received < instant(datetime(2023, 11, 1)))), "rows_before")
     delivery = rows.where(F.isnull(received) | (received >= instant(datetime(2023, 10, 25))))
     added = count_by_period(store.merge(delivery), "rows_added")
-    merged = _side_by_side(store.period_sizes("rows_after"), before, added, count_by_period(in_periods(delivery), "delivered"))
+    merged = _side_by_side(
+        store.period_sizes("rows_after"), before, added, count_by_period(in_periods(delivery), "delivered")
+    )
     skipped = F.col("delivered") - F.col("rows_added")
     return merged.select(part_name(), "rows_before", "rows_added", skipped.alias("rows_skipped"), "rows_after")
 
 
 LATE_ACTIVITY_MERGE_SQL = f"""{PERIODS_SQL}
-SELECT part_name, count(*) FILTER (received_at < DATE '2023-11-01') AS rows_before, count(*) - rows_before AS rows_added,
+SELECT part_name, count(*) FILTER (received_at < DATE '2023-11-01') AS rows_before,
+       count(*) - rows_before AS rows_added,
        count(*) FILTER (received_at >= DATE '2023-10-25' AND received_at < DATE '2023-11-01') AS rows_skipped,
        count(*) AS rows_after
 FROM placed GROUP BY part_name
@@ -176,7 +179,8 @@ PARTITION_GROWTH_FORECAST_SQL = f"""{PERIODS_SQL}, history AS (
     WHERE a.table_name = u.table_name AND date_trunc('month', ts) = DATE '2021-01-01' + to_months(number::INT)) AS size
   FROM units u, range(36) months(number)
 ), lines AS (
-  SELECT table_name, regr_slope(size, number) AS slope, regr_intercept(size, number) AS intercept FROM history GROUP BY ALL
+  SELECT table_name, regr_slope(size, number) AS slope, regr_intercept(size, number) AS intercept
+  FROM history GROUP BY ALL
 )
 SELECT table_name, (DATE '2021-01-01' + to_months(number::INT))::DATE AS month_start,
        greatest(intercept + slope * number, 0) AS forecast_rows, slope AS monthly_growth

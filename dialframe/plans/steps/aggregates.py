@@ -57,7 +57,7 @@ CONCAT_LABELS_SQL = f"{ANSWERS_SQL} FROM translated"
 
 def pivot_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's first twenty answers, side by side."""
-    return exports.answer_columns(exports.long_rows(Tables(spark, data_dir)))
+    return exports.collapsed_export(Tables(spark, data_dir)).drop("modifydate")
 
 
 PIVOT_BY_POSITION_SQL = f"{PIVOTED_SQL} FROM pivoted"
@@ -65,7 +65,11 @@ PIVOT_BY_POSITION_SQL = f"{PIVOTED_SQL} FROM pivoted"
 
 def number_answer_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export column that each answer takes."""
-    return exports.long_export(Tables(spark, data_dir)).dropna(subset="slot").select(RESPONDENT, "question_id", "answer", "slot")
+    return (
+        exports.long_export(Tables(spark, data_dir))
+        .dropna(subset="slot")
+        .select(RESPONDENT, "question_id", "answer", "slot")
+    )
 
 
 NUMBER_ANSWER_SLOTS_SQL = f"{ANSWERS_SQL} SELECT dj_record_ext_id, question_id, answer, slot FROM slots"

@@ -22,7 +22,9 @@ def _answers_with_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number in the name of each answer's question."""
-    return _answers_with_questions(spark, data_dir).select(RESPONDENT, "name", text.question_number("name").alias("qnumber"))
+    return _answers_with_questions(spark, data_dir).select(
+        RESPONDENT, "name", text.question_number("name").alias("qnumber")
+    )
 
 
 QUESTION_NUMBER_SQL = f"""
@@ -44,7 +46,9 @@ SELECT dj_record_ext_id, question_id, greatest(createdate, modifydate) AS change
 
 def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every answer, with its position from 0."""
-    return Tables(spark, data_dir).answers.select(RESPONDENT, "question_id", F.posexplode(text.tokens("answer")).alias("place", "token"))
+    return Tables(spark, data_dir).answers.select(
+        RESPONDENT, "question_id", F.posexplode(text.tokens("answer")).alias("place", "token")
+    )
 
 
 SPLIT_TOKENS_SQL = """
@@ -55,10 +59,14 @@ FROM (SELECT *, string_split(answer, ';') AS parts FROM question_answer)
 
 def nth_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second choice in each answer, if it has one."""
-    return Tables(spark, data_dir).answers.select(RESPONDENT, "question_id", text.nth_token("answer", 1).alias("second_choice"))
+    return Tables(spark, data_dir).answers.select(
+        RESPONDENT, "question_id", text.nth_token("answer", 1).alias("second_choice")
+    )
 
 
-NTH_TOKEN_SQL = "SELECT dj_record_ext_id, question_id, string_split(answer, ';')[2] AS second_choice FROM question_answer"
+NTH_TOKEN_SQL = """
+SELECT dj_record_ext_id, question_id, string_split(answer, ';')[2] AS second_choice FROM question_answer
+"""
 
 
 def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +93,22 @@ FROM question_answer
 def concat_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log call as one line: ``complete`` is null if a part is, while ``available`` skips null parts."""
     parts = ["message_log", F.lit(" | "), "comment_log"]
-    return Tables(spark, data_dir).log_calls.select(F.concat(*parts).alias("complete"), F.concat_ws("", *parts).alias("available"))
+    return Tables(spark, data_dir).log_calls.select(
+        F.concat(*parts).alias("complete"), F.concat_ws("", *parts).alias("available")
+    )
 
 
 CONCAT_TEXT_SQL = """
-SELECT message_log || ' | ' || comment_log AS complete, concat(message_log, ' | ', comment_log) AS available FROM log_calls
+SELECT message_log || ' | ' || comment_log AS complete, concat(message_log, ' | ', comment_log) AS available
+FROM log_calls
 """
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's region without outer spaces, and whether it is blank."""
-    return Tables(spark, data_dir).details.select("id", F.trim("dop2").alias("region"), text.is_blank("dop2").alias("blank"))
+    return Tables(spark, data_dir).details.select(
+        "id", F.trim("dop2").alias("region"), text.is_blank("dop2").alias("blank")
+    )
 
 
 TRIM_TEXT_SQL = "SELECT id, trim(dop2, ' ') AS region, coalesce(region, '') = '' AS blank FROM dj_record_ext"
@@ -153,7 +166,9 @@ FROM stat_activity
 
 def shift_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity row's date, moved by the months of its period."""
-    return Tables(spark, data_dir).activity.select("id", dates.shift_months("ts", F.col("shift_by.months")).alias("shifted"))
+    return Tables(spark, data_dir).activity.select(
+        "id", dates.shift_months("ts", F.col("shift_by.months")).alias("shifted")
+    )
 
 
 SHIFT_MONTHS_SQL = "SELECT id, (ts + to_months(shift_by.months))::DATE AS shifted FROM stat_activity"
@@ -170,7 +185,11 @@ STAMP_RUN_TIME_SQL = f"SELECT dj_id, phone, {NOW_SQL} AS callafterdate FROM impo
 def regex_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record's number matches any barred pattern."""
     tables = Tables(spark, data_dir)
-    return Blacklist(tables.black_list).with_templates(tables.records).select("id", (F.size("templates") > 0).alias("matched"))
+    return (
+        Blacklist(tables.black_list)
+        .with_templates(tables.records)
+        .select("id", (F.size("templates") > 0).alias("matched"))
+    )
 
 
 REGEX_MATCH_SQL = f"""{CONTACTS_SQL}

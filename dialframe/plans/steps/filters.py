@@ -41,7 +41,8 @@ def filter_by_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILTER_BY_PARAMS_SQL = """
-SELECT a.* FROM question_answer a JOIN question ON id = question_id WHERE NOT archive AND sort_order = 1 AND answer = 'yes'
+SELECT a.* FROM question_answer a JOIN question ON id = question_id
+WHERE NOT archive AND sort_order = 1 AND answer = 'yes'
 """
 
 

@@ -10,7 +10,7 @@ from dialframe.operators.blacklist import Blacklist
 from dialframe.operators.cohorts import cohort
 from dialframe.operators.joins import keep_matching
 from dialframe.operators.ordering import assign_ids
-from dialframe.operators.respondents import RESPONDENT, respondent_jobs
+from dialframe.operators.respondents import RESPONDENT, once_per_link, questionnaires, respondent_jobs
 from dialframe.operators.screening import JOB_PHONE
 from dialframe.plans.common import ANSWERS_SQL, CONTACTS_SQL, YES_THEN_NO, said_sql
 from dialframe.plans.exports import PIVOTED_SQL
@@ -21,7 +21,11 @@ from dialframe.sources.tables import Tables
 def respondent_question_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent with every question link of its job."""
     tables = Tables(spark, data_dir)
-    return respondent_jobs(tables).join(exports.export_questions(tables), "app_id").select("dj_id", RESPONDENT, "question_id")
+    return (
+        respondent_jobs(tables)
+        .join(once_per_link(questionnaires(tables)), "app_id")
+        .select("dj_id", RESPONDENT, "question_id")
+    )
 
 
 RESPONDENT_QUESTION_GRID_SQL = f"""{ANSWERS_SQL}
@@ -126,7 +130,11 @@ LEFT JOIN question_answer_locale ON tag = answer GROUP BY ALL
 def lookup_answer_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text that exports show, with the tag that it would select if used as a cohort label."""
     tables = Tables(spark, data_dir)
-    shown = dictionary.translate(tables.answers, tables.dictionary).select(F.col("answer_text").alias("label")).distinct()
+    shown = (
+        dictionary.translate(tables.answers, tables.dictionary)
+        .select(F.col("answer_text").alias("label"))
+        .distinct()
+    )
     return dictionary.with_tag(shown, tables.dictionary)
 
 

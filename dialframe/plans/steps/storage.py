@@ -116,8 +116,12 @@ def update_from_join(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = working_copy(tables, DETAILS)
     with warehouse.transaction() as transaction:
-        listed = with_record(transaction.read(DETAILS), joins.keep_matching(tables.records, tables.black_list, ["phone"]))
-        contact_store.update_details(transaction, listed, cause_codes_id=status_ids(tables.code_book, BLACK_LIST)[BLACK_LIST])
+        listed = with_record(
+            transaction.read(DETAILS), joins.keep_matching(tables.records, tables.black_list, ["phone"])
+        )
+        contact_store.update_details(
+            transaction, listed, cause_codes_id=status_ids(tables.code_book, BLACK_LIST)[BLACK_LIST]
+        )
     return warehouse.read(DETAILS).select("id", "cause_codes_id")
 
 

@@ -192,7 +192,8 @@ _RAKING_STEPS = "".join(
 
 RAKE_WEIGHTS_SQL = f"""{ANSWERS_SQL}, step_0 AS (
   SELECT dj_record_ext_id, dj_id, dop2, dop3, 1::DOUBLE AS weight,
-         count(*) OVER (PARTITION BY dj_id, dop2) AS target_dop2, count(*) OVER (PARTITION BY dj_id, dop3) AS target_dop3
+         count(*) OVER (PARTITION BY dj_id, dop2) AS target_dop2,
+         count(*) OVER (PARTITION BY dj_id, dop3) AS target_dop3
   FROM respondents QUALIFY status = 'DONE'
 ){_RAKING_STEPS}
 SELECT dj_record_ext_id, dj_id, dop2, dop3, weight / avg(weight) OVER (PARTITION BY dj_id) AS weight FROM step_20

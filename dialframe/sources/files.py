@@ -34,12 +34,15 @@ class Location:
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def children(self) -> list[str]:
-        """Sorted names in this folder, without the hidden ones that Spark skips too."""
+    def children(self, depth: int = 1) -> list[str]:
+        """The sorted relative paths that lie ``depth`` levels down, without the hidden ones that Spark skips too."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        entries = self._path
+        for _ in range(depth):
+            entries = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(entries))
+        paths = (entry.toString().split("/")[-depth:] for entry in entries)
+        return sorted("/".join(names) for names in paths if not any(name.startswith((".", "_")) for name in names))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -147,17 +147,14 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         # Write ids sort in the order of writing; the random part keeps a retry apart from a stopped attempt.
-        folders = [f"{_WRITE}={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:12]}"]
-        base = self._root / table.name
-        rows = table.conform(rows)
-        if table.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet((base / folders[0]).path)
-        for _ in table.partition_by:
-            folders = [f"{folder}/{child}" for folder in folders for child in (base / folder).children()]
-        # A write without rows leaves the table as it is.
-        return folders if table.partition_by or not self._scan(table, folders).isEmpty() else []
+        write = f"{_WRITE}={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:12]}"
+        target, rows = self._root / table.name / write, table.conform(rows)
+        if not table.partition_by:
+            rows.write.parquet(target.path)
+            return [] if self._scan(table, [write]).isEmpty() else [write]
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(target.path)
+        return [f"{write}/{partition}" for partition in target.children(len(table.partition_by))]
 
     def to_json(self) -> str:
         tables = {name: folders for name, folders in self._folders.items() if folders}
@@ -199,9 +196,8 @@ class Warehouse:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Paths of dropped, replaced and never published folders, for the storage's clean-up to reclaim."""
-        base, folders = self.root / table.name, [""]
-        for _ in (_WRITE, *table.partition_by):
-            folders = [f"{folder}/{child}".lstrip("/") for folder in folders for child in (base / folder).children()]
+        base = self.root / table.name
+        folders = base.children(1 + len(table.partition_by))
         return [(base / folder).path for folder in sorted(set(folders) - set(self.snapshot().folders(table)))]
 
     def _latest(self) -> tuple[int, str]:

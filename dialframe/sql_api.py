@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialframe.functions.text import TOKEN_SEPARATOR
 from dialframe.operators.cohorts import CONDITION_PATTERN, MISSING_ARGUMENT
 from dialframe.operators.dictionary import LABEL_SEPARATOR, tag_labels
-from dialframe.operators.exports import long_rows, widen
+from dialframe.operators.exports import long_rows, wide_export
 from dialframe.operators.joins import is_small
 from dialframe.operators.respondents import ALL_JOBS, live_questions
 from dialframe.sources.remote import RemoteView, job_counters
@@ -23,25 +23,21 @@ _LABEL_BUCKETS = 16
 _TOKENS = f"array_distinct(split(answer, '{TOKEN_SEPARATOR}'))"
 _OF_JOB = f"(job = '{ALL_JOBS}' OR dj_id = try_cast(job AS BIGINT))"
 
-_TRANSLATE_WITH = f"""
-dialframe_translate_with(answer STRING, buckets MAP<INT, MAP<STRING, STRING>>) RETURNS STRING
+_TRANSLATE_BY_MAP = f"""
+translate_answer(answer STRING) RETURNS STRING
 RETURN coalesce(
   aggregate(
-    transform({_TOKENS}, tag -> buckets[pmod(hash(tag), {_LABEL_BUCKETS})][tag]),
+    transform({_TOKENS}, tag -> {{buckets}}[pmod(hash(tag), {_LABEL_BUCKETS})][tag]),
     CAST(NULL AS STRING),
     (text, labels) -> coalesce(concat(text, '{LABEL_SEPARATOR}', labels), text, labels)),
   answer)
 """
 
-_TRANSLATE_BY_MAP = """
-translate_answer(answer STRING) RETURNS STRING
-RETURN dialframe_translate_with(answer, (SELECT buckets FROM dialframe_label_map))
-"""
-
 _TRANSLATE_BY_JOIN = f"""
 translate_answer(answer STRING) RETURNS STRING
 RETURN coalesce(
-  (SELECT if(count(*) > 0, array_join(sort_array(collect_list(struct(place, labels))).labels, '{LABEL_SEPARATOR}'), NULL)
+  (SELECT if(count(*) > 0,
+             array_join(sort_array(collect_list(struct(place, labels))).labels, '{LABEL_SEPARATOR}'), NULL)
    FROM posexplode({_TOKENS}) AS tokens(place, token) JOIN dialframe_labels ON tag = token),
   answer)
 """
@@ -70,11 +66,13 @@ RETURN SELECT * FROM dialframe_counters WHERE {_OF_JOB}
 
 _SET_OPERATOR = f"regexp_extract(lower(condition), r'{CONDITION_PATTERN}', 1)"
 
-_ARGUMENTS_HOLD = f"""
-CASE WHEN show IS NULL OR (trim(job) != '' AND trim(condition) != '' AND trim(filters) != '' AND trim(labels) != '') IS NOT TRUE
+# Bad arguments fold this condition into an error, and good ones into a filter that Spark pushes down.
+_IS_SHOWN = f"""
+CASE WHEN show IS NULL
+       OR (trim(job) != '' AND trim(condition) != '' AND trim(filters) != '' AND trim(labels) != '') IS NOT TRUE
      THEN raise_error('{MISSING_ARGUMENT}')
      WHEN {_SET_OPERATOR} = '' THEN raise_error('The condition must be intersect, union or except')
-     ELSE {_OF_JOB} END
+     ELSE {_OF_JOB} AND sort_order = show END
 """
 
 _COHORT_STATS = f"""
@@ -95,7 +93,7 @@ RETURN WITH wanted AS (
 ), counts AS (
   SELECT min(question_id) AS id, dj_id, descr, max(sort_order) AS q_number, count(answer) AS answers_count, answer
   FROM dialframe_long_rows LEFT SEMI JOIN members USING (dj_record_ext_id)
-  WHERE CASE WHEN {_ARGUMENTS_HOLD} THEN sort_order = show END
+  WHERE {_IS_SHOWN}
   GROUP BY dj_id, descr, answer
 ), named AS (
   SELECT * FROM counts LEFT JOIN (
@@ -122,9 +120,10 @@ def register_scalar_functions(tables: Tables) -> None:
     if is_small(tables.dictionary):
         entries = F.map_from_entries(F.collect_list(F.struct("tag", "labels")))
         buckets = labels.groupBy(F.pmod(F.hash("tag"), _LABEL_BUCKETS).alias("bucket")).agg(entries.alias("entries"))
-        label_map = buckets.agg(F.map_from_entries(F.collect_list(F.struct("bucket", "entries"))).alias("buckets"))
-        label_map.createOrReplaceTempView("dialframe_label_map")
-        _create(tables.spark, _TRANSLATE_WITH, _TRANSLATE_BY_MAP)
+        as_json = buckets.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("bucket", "entries"))))).first()[0]
+        # Written in hex, no tag or label can be taken for SQL. Spark folds the expression into one constant.
+        literal = f"from_json(CAST(X'{as_json.encode().hex()}' AS STRING), 'map<string, map<string, string>>')"
+        _create(tables.spark, _TRANSLATE_BY_MAP.format(buckets=f"CAST({literal} AS MAP<INT, MAP<STRING, STRING>>)"))
     else:
         labels.createOrReplaceTempView("dialframe_labels")
         _create(tables.spark, _TRANSLATE_BY_JOIN)
@@ -133,11 +132,10 @@ def register_scalar_functions(tables: Tables) -> None:
 
 def register_table_functions(tables: Tables, remote: RemoteView | None = None) -> None:
     """Register ``survey_export(job)``, ``cohort_stats(job, show, condition, filters, labels)`` and, given its source,
-    ``job_counters(job)``. ``job`` is an id or ``'all'``. The questionnaires are read now, everything else per call.
+    ``job_counters(job)``. ``job`` is an id or ``'all'``.
     """
-    rows = long_rows(tables)
-    rows.createOrReplaceTempView("dialframe_long_rows")
-    widen(rows).createOrReplaceTempView("dialframe_export")
+    long_rows(tables).createOrReplaceTempView("dialframe_long_rows")
+    wide_export(tables).createOrReplaceTempView("dialframe_export")
     tables.dictionary.createOrReplaceTempView("dialframe_dictionary")
     tables.answers.join(live_questions(tables), "question_id").createOrReplaceTempView("dialframe_placed_answers")
     _create(tables.spark, _SURVEY_EXPORT, _COHORT_STATS)

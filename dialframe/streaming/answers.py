@@ -13,7 +13,14 @@ from dialframe.functions.text import is_blank
 from dialframe.operators.cohorts import Filter, filter_flags, flag_names, is_member, questions_at
 from dialframe.operators.interviews import SESSION_GAP_MINUTES, answer_spans, merge_sittings
 from dialframe.operators.joins import broadcast_if_small, join_summary
-from dialframe.operators.respondents import RESPONDENT, answers_to, keep_latest, questionnaires, respondent_jobs
+from dialframe.operators.respondents import (
+    RESPONDENT,
+    answers_to,
+    keep_latest,
+    only_to,
+    questionnaires,
+    respondent_jobs,
+)
 from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table, Transaction, Warehouse
@@ -33,9 +40,13 @@ ANSWER_SHEETS = Table(
     key=(RESPONDENT,),
 )
 SITTINGS = Table(
-    "sitting", f"{RESPONDENT} bigint, first_at timestamp_ntz, last_at timestamp_ntz, answer_rows bigint", key=(RESPONDENT,)
+    "sitting", f"{RESPONDENT} bigint, first_at timestamp_ntz, last_at timestamp_ntz, answer_rows bigint", key=(
+        RESPONDENT,
+    )
+)
+COHORT_EVIDENCE = Table(
+    "cohort_evidence", f"{RESPONDENT} bigint, dj_id bigint, met array<boolean>, answer string, copies bigint"
 )
-COHORT_EVIDENCE = Table("cohort_evidence", f"{RESPONDENT} bigint, dj_id bigint, met array<boolean>, answer string, copies bigint")
 COHORT_COUNTS = Table(
     "cohort_count",
     f"dj_id bigint, answer string, {', '.join(f'{name} bigint' for name in _COHORT_COUNTS)}",
@@ -93,7 +104,7 @@ class RespondentAnswers(WarehouseStream):
     def __init__(self, warehouse: Warehouse, tables: Tables):
         super().__init__(warehouse)
         self._respondents = broadcast_if_small(respondent_jobs(tables))
-        self._questions = broadcast_if_small(questionnaires(tables))
+        self._questions = questionnaires(tables)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
         sheets = _stored_for(transaction, ANSWER_SHEETS, batch)
@@ -147,7 +158,7 @@ class CohortCounts(WarehouseStream):
         self._tables = tables
         self._filters = filters
         self._respondents = broadcast_if_small(respondent_jobs(tables))
-        self._shown = broadcast_if_small(questions_at(tables, show))
+        self._shown = questions_at(tables, show)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
         arrived = stage(self._evidence(batch))
@@ -170,8 +181,10 @@ class CohortCounts(WarehouseStream):
     def _evidence(self, batch: DataFrame) -> DataFrame:
         """The filters that the batch's respondents meet, and their counted shown answers."""
         flags = filter_flags(self._tables.replace(question_answer=batch), self._filters)
-        met = self._respondents.join(flags, RESPONDENT).select(RESPONDENT, "dj_id", F.array(*flag_names(self._filters)).alias("met"))
-        shown = answers_to(self._respondents, self._shown, batch.dropna(subset="answer"))
+        met = self._respondents.join(flags, RESPONDENT).select(
+            RESPONDENT, "dj_id", F.array(*flag_names(self._filters)).alias("met")
+        )
+        shown = answers_to(self._respondents, self._shown, only_to(self._shown, batch.dropna(subset="answer")))
         counted = shown.groupBy(RESPONDENT, "dj_id", "answer").agg(F.count("*").alias("copies"))
         return met.unionByName(counted, allowMissingColumns=True)
 
@@ -184,4 +197,7 @@ class CohortCounts(WarehouseStream):
             (is_member(operation, met).cast("int") * F.col("sign") * F.col("copies")).alias(name)
             for name, operation in _COHORT_COUNTS.items()
         )
-        return join_summary(states.dropna(subset="answer"), flags, [RESPONDENT, "sign"]).select("dj_id", "answer", *counts)
+        return (
+            join_summary(states.dropna(subset="answer"), flags, [RESPONDENT, "sign"])
+            .select("dj_id", "answer", *counts)
+        )

@@ -56,7 +56,9 @@ class ContactStaging(WarehouseStream):
             .otherwise("staged")
         )
         values = {name: F.when(parsed, F.col(name)) for name in parse(_STAGED).names}
-        lines = stage(mark_matching(batch, self._jobs, ["dj_id"], "known_job").withColumns({**values, "verdict": verdict}))
+        lines = stage(
+            mark_matching(batch, self._jobs, ["dj_id"], "known_job").withColumns({**values, "verdict": verdict})
+        )
         accepted = F.col("verdict") == "staged"
         concurrently(
             self.warehouse.spark,

@@ -12,7 +12,9 @@ from dialframe.sources.warehouse import Table, Transaction
 from dialframe.streaming.job import StreamJob, WarehouseStream
 
 FAILURE_RATES = Table(
-    "failure_rate", "window_start timestamp_ntz, calls bigint, failures bigint, failure_rate double", key=("window_start",)
+    "failure_rate", "window_start timestamp_ntz, calls bigint, failures bigint, failure_rate double", key=(
+        "window_start",
+    )
 )
 
 

@@ -30,7 +30,9 @@ def assert_same(result: DataFrame | pa.Table, database: duckdb.DuckDBPyConnectio
     inexact = [f'"{name}"' for name, kind in zip(actual.columns, actual.types, strict=True) if str(kind) == "DOUBLE"]
     exact = ", ".join(f'"{name}"' for name in actual.columns if f'"{name}"' not in inexact)
     surplus, missing = (
-        database.sql(f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} ORDER BY ALL LIMIT 3").fetchall()
+        database.sql(
+            f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} ORDER BY ALL LIMIT 3"
+        ).fetchall()
         for one, other in [("actual", "expected"), ("expected", "actual")]
     )
     assert not surplus and not missing, f"unexpected rows: {surplus}; missing rows: {missing}"
