@@ -92,10 +92,17 @@ def count_by_period(rows: DataFrame, name: str = "row_count") -> DataFrame:
     return rows.groupBy(*PERIOD).agg(F.count("*").alias(name))
 
 
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The periods of ``first``, with the columns of the others; a missing count is 0."""
+    for other in others:
+        first = first.join(other, list(PERIOD), "left")
+    return first.fillna(0)
+
+
 def fill_of_ranges(ranges: DataFrame, rows: DataFrame, units: Units = UNITS) -> DataFrame:
     """How many rows fall in each range, empty ranges included."""
-    counted = ranges.join(count_by_period(in_periods(rows, units)), list(PERIOD), "left")
-    return counted.select(part_name(units), *PERIOD, end_of_period(units), F.zeroifnull("row_count").alias("row_count"))
+    counted = side_by_side(ranges, count_by_period(in_periods(rows, units)))
+    return counted.select(part_name(units), *PERIOD, end_of_period(units), "row_count")
 
 
 def describe_periods(rows: DataFrame, units: Units = UNITS) -> DataFrame:

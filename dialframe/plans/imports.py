@@ -89,7 +89,7 @@ def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the import between its writes, restart it, repeat it, and count what readers saw."""
     tables = Tables(spark, data_dir)
     warehouse, log = working_copy(tables, RECORDS, DETAILS), EventLog(spark, work_folder(spark, "log"))
-    run = Run("Staged contact lists", as_of=NOW)
+    run = Run("Staged contact lists", as_of=NOW, run_id=f"lists-{NOW:%Y-%m-%d}")
     before = warehouse.snapshot()
     with suppress(_Stopped):
         ContactImporter(warehouse, tables, log, progress=_stop_after_records).import_lists(run)

@@ -11,7 +11,7 @@ from dialframe.functions.dates import instant, shift
 from dialframe.jobs.activity_store import ActivityStore
 from dialframe.models import growth
 from dialframe.operators import periods
-from dialframe.operators.periods import MONTHLY, PERIOD, POLICY, count_by_period, in_periods, part_name
+from dialframe.operators.periods import MONTHLY, PERIOD, POLICY, count_by_period, in_periods, part_name, side_by_side
 from dialframe.plans.common import NOW, NOW_SQL, PERIODS_SQL, TODAY
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Warehouse
@@ -21,13 +21,6 @@ def _new_store(spark: SparkSession) -> ActivityStore:
     return ActivityStore(Warehouse.scratch(spark, "activity"))
 
 
-def _side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
-    """The periods of ``first``, with the columns of the others; a missing count is 0."""
-    for other in others:
-        first = first.join(other, list(PERIOD), "left")
-    return first.fillna(0)
-
-
 def _ranges_sql(direction: int, months: int, years: int) -> str:
     return f"""{PERIODS_SQL}, ranges AS (
   SELECT table_name, unit, (DATE '2024-01-01' + to_months({direction} * step * months))::DATE AS period_start,
@@ -83,7 +76,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ActivityStore(Warehouse.scratch(spark, "activity"), monthly)
     before = count_by_period(store.merge(Tables(spark, data_dir).activity), "rows_before")
     dropped = [name for table in monthly for name in store.expire(table, TODAY)]
-    compared = _side_by_side(before, store.period_sizes("rows_after"))
+    compared = side_by_side(before, store.period_sizes("rows_after"))
     return compared.select(part_name(), part_name().isin(dropped).alias("dropped"), "rows_before", "rows_after")
 
 
@@ -103,7 +96,7 @@ def partition_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     last_ranges = store.ranges().withColumn("at_last", F.lit(True))
     at_first, at_last = F.col("at_first"), F.col("at_last")
     state = F.when(at_first & at_last, "kept").when(at_first, "expired").when(at_last, "admitted").otherwise("rejected")
-    fates = _side_by_side(count_by_period(rows), first_ranges, last_ranges, store.period_sizes("stored_rows"))
+    fates = side_by_side(count_by_period(rows), first_ranges, last_ranges, store.period_sizes("stored_rows"))
     return fates.select(*PERIOD, state.alias("state"), "row_count", "stored_rows")
 
 
@@ -119,28 +112,6 @@ GROUP BY ALL
 """
 
 
-def late_activity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store what had arrived by November 2023, then merge everything from a week before that date onwards."""
-    store, rows, received = _new_store(spark), Tables(spark, data_dir).activity, F.col("received_at")
-    before = count_by_period(store.merge(rows.where(received < instant(datetime(2023, 11, 1)))), "rows_before")
-    delivery = rows.where(F.isnull(received) | (received >= instant(datetime(2023, 10, 25))))
-    added = count_by_period(store.merge(delivery), "rows_added")
-    merged = _side_by_side(
-        store.period_sizes("rows_after"), before, added, count_by_period(in_periods(delivery), "delivered")
-    )
-    skipped = F.col("delivered") - F.col("rows_added")
-    return merged.select(part_name(), "rows_before", "rows_added", skipped.alias("rows_skipped"), "rows_after")
-
-
-LATE_ACTIVITY_MERGE_SQL = f"""{PERIODS_SQL}
-SELECT part_name, count(*) FILTER (received_at < DATE '2023-11-01') AS rows_before,
-       count(*) - rows_before AS rows_added,
-       count(*) FILTER (received_at >= DATE '2023-10-25' AND received_at < DATE '2023-11-01') AS rows_skipped,
-       count(*) AS rows_after
-FROM placed GROUP BY part_name
-"""
-
-
 def list_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's periods in order, with their size, time span and gaps."""
     return periods.describe_periods(Tables(spark, data_dir).activity)

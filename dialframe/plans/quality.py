@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dialframe.functions.dates import instant
 from dialframe.jobs import answer_store
 from dialframe.operators import dictionary, guards, integrity
 from dialframe.plans.common import ANSWERS_SQL
@@ -51,26 +47,6 @@ LEFT JOIN dj j ON j.id = dj_id
 """
 
 
-def latest_answers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the answers up to mid-2023, then the later ones, then the first ones again, into the current answers."""
-    warehouse, answers = Warehouse.scratch(spark, "answers"), Tables(spark, data_dir).answers
-    later = F.col("createdate") >= instant(datetime(2023, 7, 1))
-    early = answers.where(F.isnull("createdate") | ~later)
-    for batch in (early, answers.where(later), early):
-        answer_store.merge_latest(warehouse, batch)
-    return warehouse.read(answer_store.LATEST_ANSWERS)
-
-
-LATEST_ANSWERS_UPSERT_SQL = """
-SELECT * EXCLUDE (later),
-       CASE WHEN bool_and(later) OVER pair THEN 'inserted' WHEN later THEN 'updated' ELSE 'first' END AS origin
-FROM (SELECT *, coalesce(createdate >= DATE '2023-07-01', false) AS later FROM question_answer
-      WHERE dj_record_ext_id IS NOT NULL AND question_id IS NOT NULL)
-WINDOW pair AS (PARTITION BY dj_record_ext_id, question_id)
-QUALIFY row_number() OVER (pair ORDER BY createdate DESC NULLS LAST, answer DESC NULLS LAST) = 1
-"""
-
-
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer codes in use or in the dictionary, and what is wrong with their entries."""
     tables = Tables(spark, data_dir)

@@ -138,16 +138,24 @@ class Transaction(Snapshot):
         if partitions:
             self.replace(table, change(self.read(table, partitions)), partitions)
 
-    def compact(self, table: Table, max_folders: int = 32) -> None:
-        """Merge the folders of each partition that has collected more than ``max_folders`` writes."""
-        counts = Counter(_partition_of(folder) for folder in self.folders(table))
-        crowded = {partition for partition, folders in counts.items() if folders > max_folders}
-        if crowded:
-            self.replace(table, self.read(table, crowded), crowded)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def compact(self, table: Table, max_folders: int = 16) -> None:
+        """Merge the small writes of each partition that has collected more than ``max_folders`` of them.
+
+        Merged folders form the next tier and are only merged with each other, so a row is rewritten a logarithmic
+        number of times however long a stream runs.
+        """
+        for tier in itertools.count():
+            peers = [folder for folder in self.folders(table) if folder.partition("/")[0].endswith(f"-t{tier}")]
+            counts = Counter(map(_partition_of, peers))
+            crowded = {folder for folder in peers if counts[_partition_of(folder)] > max_folders}
+            if not crowded:
+                return
+            merged = self._write(table, self._scan(table, sorted(crowded)), tier + 1)
+            self._folders[table.name] = [folder for folder in self.folders(table) if folder not in crowded] + merged
+
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> list[str]:
         # Write ids sort in the order of writing; the random part keeps a retry apart from a stopped attempt.
-        write = f"{_WRITE}={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:12]}"
+        write = f"{_WRITE}={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:12]}-t{tier}"
         target, rows = self._root / table.name / write, table.conform(rows)
         if not table.partition_by:
             rows.write.parquet(target.path)
@@ -168,6 +176,7 @@ class Warehouse:
         self.spark = configure(spark)
         self.root = Location(spark, root)
         self._snapshots = self.root / "_snapshots"
+        self._seen = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -191,7 +200,7 @@ class Warehouse:
         if transaction.to_json() != before:
             draft = self._snapshots / f"_draft-{uuid.uuid4().hex}"
             draft.write_text(transaction.to_json())
-            if not draft.publish_as(self._snapshots / f"{transaction.version:010d}.json"):
+            if not draft.publish_as(self._snapshot_file(transaction.version)):
                 raise ConcurrentWriteError(f"{self.root.path} was changed by another writer")
 
     def unused_folders(self, table: Table) -> list[str]:
@@ -200,8 +209,13 @@ class Warehouse:
         folders = base.children(1 + len(table.partition_by))
         return [(base / folder).path for folder in sorted(set(folders) - set(self.snapshot().folders(table)))]
 
+    def _snapshot_file(self, version: int) -> Location:
+        return self._snapshots / f"{version:010d}.json"
+
     def _latest(self) -> tuple[int, str]:
-        names = self._snapshots.children()
-        if not names:
-            return 0, "{}"
-        return int(names[-1].removesuffix(".json")), (self._snapshots / names[-1]).read_text()
+        # The history is listed once; after that it's enough to look for the next number.
+        version = self._seen or max((int(name.removesuffix(".json")) for name in self._snapshots.children()), default=0)
+        while self._snapshot_file(version + 1).exists():
+            version += 1
+        self._seen = version
+        return version, self._snapshot_file(version).read_text() if version else "{}"

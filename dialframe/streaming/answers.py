@@ -1,4 +1,4 @@
-"""Live tables over the stream of incoming answers. The other tables are read once, when a job is created."""
+"""Live tables over the stream of incoming answers. The respondents are read once, when a job is created."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from dialframe.operators.respondents import (
     questionnaires,
     respondent_jobs,
 )
-from dialframe.operators.staging import concurrently, stage
+from dialframe.operators.staging import concurrently, stage, stage_as_table
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table, Transaction, Warehouse
 from dialframe.streaming.job import WarehouseStream
@@ -54,16 +54,36 @@ COHORT_COUNTS = Table(
 )
 
 
+def _with_id_range(batch: DataFrame) -> DataFrame:
+    """The batch, with the range of its respondent ids stated as a filter.
+
+    Spark carries the filter across joins into the Parquet scans, which then skip the respondents of earlier fieldwork.
+    """
+    lowest, highest = batch.agg(F.min(RESPONDENT), F.max(RESPONDENT)).first()
+    return batch.where(F.col(RESPONDENT).between(lowest, highest))
+
+
 def _stored_for(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
-    """A table's rows for the respondents of a batch. The rest of the table is scanned but not shuffled."""
+    """A table's rows for the respondents of a batch. The table's other rows aren't shuffled."""
     stored = transaction.read(table)
     if not transaction.folders(table):
         return stored
     return stored.join(broadcast_if_small(batch.select(RESPONDENT).distinct()), RESPONDENT, "left_semi")
 
 
+def _add_counts(transaction: Transaction, table: Table, changes: DataFrame) -> None:
+    """Add changes to a keyed table of counts. Only the keys that they name are written."""
+    sums = (F.sum(name).alias(name) for name in changes.columns if name not in table.key)
+    both = changes.withColumn("changed", F.lit(True)).unionByName(transaction.read(table), allowMissingColumns=True)
+    totals = both.groupBy(*table.key).agg(F.bool_or("changed").alias("changed"), *sums)
+    transaction.append(table, totals.where("changed"))
+
+
 class FieldworkProgress(WarehouseStream):
-    """Distinct answers, blank ones and active respondents per job and hour."""
+    """Distinct answers, blank ones and active respondents per job and hour.
+
+    Spark's state remembers every answer seen, so on a cluster this job wants the RocksDB state store.
+    """
 
     name = "fieldwork_progress"
     outputs = (FIELDWORK_HOURS,)
@@ -71,28 +91,31 @@ class FieldworkProgress(WarehouseStream):
 
     def __init__(self, warehouse: Warehouse, tables: Tables):
         super().__init__(warehouse)
-        self._respondents = broadcast_if_small(respondent_jobs(tables).drop("app_id"))
+        self._respondents = stage_as_table(respondent_jobs(tables))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # A stream can't count distinct values. So each row also stands for its respondent's presence in the hour,
-        # as a null event, and one deduplication serves both counts.
+        """The events that no earlier batch had: an answer row, or null for a respondent's presence in the hour."""
         events = F.array(F.struct("question_id", "answer", "createdate"), F.lit(None))
-        answer_row = F.isnotnull("event")
+        # Unlike dropDuplicates, an aggregate combines a flood of copies before the shuffle.
         return (
             stream.dropna(subset=[RESPONDENT, "createdate"])
             .select(RESPONDENT, floor_minutes("createdate", 60).alias("hour_start"), F.explode(events).alias("event"))
-            .dropDuplicates()
-            .join(self._respondents, RESPONDENT)
-            .groupBy("dj_id", "hour_start")
-            .agg(
-                F.count_if(answer_row).alias("answer_rows"),
-                F.count_if(answer_row & is_blank("event.answer")).alias("blank_rows"),
-                F.count_if(~answer_row).alias("respondents"),
-            )
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(RESPONDENT, "hour_start", "event")
+            .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+            .where(F.col("first_batch") == F.col("last_batch"))
         )
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(FIELDWORK_HOURS, batch)
+        answer_row = F.isnotnull("event")
+        per_respondent = batch.groupBy(RESPONDENT, "hour_start").agg(
+            F.count_if(answer_row).alias("answer_rows"),
+            F.count_if(answer_row & is_blank("event.answer")).alias("blank_rows"),
+            F.count_if(~answer_row).alias("respondents"),
+        )
+        # Staging reads the whole batch, which Spark's state needs, even if the join then has nothing to match.
+        changes = self._respondents.join(stage(per_respondent), RESPONDENT).drop(RESPONDENT, "app_id")
+        _add_counts(transaction, FIELDWORK_HOURS, changes)
 
 
 class RespondentAnswers(WarehouseStream):
@@ -103,10 +126,11 @@ class RespondentAnswers(WarehouseStream):
 
     def __init__(self, warehouse: Warehouse, tables: Tables):
         super().__init__(warehouse)
-        self._respondents = broadcast_if_small(respondent_jobs(tables))
+        self._respondents = stage_as_table(respondent_jobs(tables))
         self._questions = questionnaires(tables)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
+        batch = _with_id_range(batch)
         sheets = _stored_for(transaction, ANSWER_SHEETS, batch)
         entries = F.inline(F.arrays_zip("question_ids", "answers", "createdates"))
         known = sheets.select(RESPONDENT, entries.alias("question_id", "answer", "createdate"))
@@ -139,6 +163,7 @@ class InterviewSittings(WarehouseStream):
         return answer_spans(stream)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
+        batch = _with_id_range(batch)
         spans = _stored_for(transaction, SITTINGS, batch).unionByName(batch)
         transaction.append(SITTINGS, merge_sittings(spans, self._gap_minutes))
 
@@ -157,25 +182,18 @@ class CohortCounts(WarehouseStream):
         super().__init__(warehouse)
         self._tables = tables
         self._filters = filters
-        self._respondents = broadcast_if_small(respondent_jobs(tables))
+        self._respondents = stage_as_table(respondent_jobs(tables))
         self._shown = questions_at(tables, show)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        arrived = stage(self._evidence(batch))
-        earlier = _stored_for(transaction, COHORT_EVIDENCE, arrived)
+        arrived = stage(self._evidence(_with_id_range(batch)))
+        earlier = _stored_for(transaction, COHORT_EVIDENCE, _with_id_range(arrived))
         # Earlier evidence belongs both to the state before the batch, -1, and to the state after it, +1.
         states = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
-        totals = (
-            self._contributions(states)
-            .withColumn("touched", F.lit(True))
-            .unionByName(transaction.read(COHORT_COUNTS), allowMissingColumns=True)
-            .groupBy("dj_id", "answer")
-            .agg(F.bool_or("touched").alias("touched"), *(F.sum(name).alias(name) for name in _COHORT_COUNTS))
-        )
         concurrently(
             self.warehouse.spark,
             partial(transaction.append, COHORT_EVIDENCE, arrived),
-            partial(transaction.append, COHORT_COUNTS, totals.where("touched")),
+            partial(_add_counts, transaction, COHORT_COUNTS, self._contributions(states)),
         )
 
     def _evidence(self, batch: DataFrame) -> DataFrame:

@@ -76,6 +76,17 @@ def test_an_upsert_replaces_all_rows_of_a_key_before_and_after_compaction(spark,
     assert bag(warehouse.read(KEYED)) == expected
 
 
+def test_compaction_leaves_merged_folders_alone_until_they_have_peers(spark, warehouse):
+    sizes = []
+    for number in range(4):
+        with warehouse.transaction() as transaction:
+            transaction.append(KEYED, rows_of(spark, (0, f"version {number}"), (number + 1, "added")))
+            transaction.compact(KEYED, max_folders=1)
+        sizes.append(len(warehouse.snapshot().folders(KEYED)))
+        assert bag(warehouse.read(KEYED), "part") == {(f"version {number}",): 1, ("added",): number + 1}
+    assert sizes == [1, 1, 2, 1]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     with pytest.raises(ConcurrentWriteError), warehouse.transaction() as slow:
         slow.properties["winner"] = "slow"
