@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.functions.dates import in_range
+from dialframe.operators.joins import with_key_range
 from dialframe.operators.periods import (
     PERIOD,
     POLICY,
@@ -21,7 +22,7 @@ from dialframe.operators.periods import (
     retention_cutoff,
     with_period,
 )
-from dialframe.operators.staging import concurrently, literal_rows
+from dialframe.operators.staging import concurrently, literal_rows, union_all
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
@@ -71,6 +72,12 @@ class Layout:
         return f"{table}#{start.year:04d}{month}"
 
 
+def _not_stored(rows: DataFrame, snapshot: Snapshot, *tables: Table) -> DataFrame:
+    """The rows whose id is in none of the tables."""
+    stored = [snapshot.read(table).select("id") for table in tables if snapshot.folders(table)]
+    return with_key_range(rows, "id").join(union_all(stored), "id", "left_anti") if stored else rows
+
+
 class ActivityStore:
     """Time-partitioned tables in a warehouse. A row's ``id`` identifies it, so any load may be repeated."""
 
@@ -104,8 +111,7 @@ class ActivityStore:
         with self.warehouse.transaction() as transaction:
             self._cover(Layout(transaction), anchor)
             if rows is not None:
-                seen = transaction.read(ACTIVITY).select("id").union(transaction.read(REJECTS).select("id"))
-                self.route(transaction, rows.join(seen, "id", "left_anti"))
+                self.route(transaction, _not_stored(rows, transaction, ACTIVITY, REJECTS))
 
     def route(self, transaction: Transaction, rows: DataFrame) -> None:
         """Append rows to their periods, and those that no range takes to the rejects."""
@@ -124,8 +130,7 @@ class ActivityStore:
         with self.warehouse.transaction() as transaction:
             layout = Layout(transaction)
             units = self._units(layout)
-            new = in_periods(delivery, units).join(transaction.read(ACTIVITY).select("id"), "id", "left_anti")
-            added = transaction.append(ACTIVITY, new)
+            added = transaction.append(ACTIVITY, _not_stored(in_periods(delivery, units), transaction, ACTIVITY))
             for table, start in transaction.partitions(ACTIVITY):
                 layout.add(table, units[table], [date.fromisoformat(start)])
         return added

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from dialframe.jobs.contact_store import by_month
 from dialframe.operators.integrity import validate_answers
-from dialframe.operators.joins import join_summary
+from dialframe.operators.joins import join_summary, relevant_to
 from dialframe.operators.respondents import RESPONDENT, keep_latest, recency
-from dialframe.operators.staging import concurrently, stage
+from dialframe.operators.staging import concurrently, stage, union_all
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Table, Warehouse
+from dialframe.sources.warehouse import Snapshot, Table, Warehouse
 
 _ANSWER = SCHEMAS["question_answer"]
 _ANSWER_COLUMNS = (RESPONDENT, "question_id", "answer", "createdate")
@@ -26,6 +26,12 @@ LATEST_ANSWERS = Table("latest_answer", f"{_ANSWER}, origin string", key=_PAIR)
 KEYLESS_ANSWERS = Table("keyless_answer", f"{_ANSWER}, copies bigint")
 
 
+def stored_for(snapshot: Snapshot, table: Table, batch: DataFrame) -> DataFrame:
+    """A table's rows for the respondents of a batch."""
+    stored = snapshot.read(table)
+    return relevant_to(batch, stored, [RESPONDENT]) if snapshot.folders(table) else stored
+
+
 def loaded_answers(warehouse: Warehouse) -> DataFrame:
     """The accepted and the quarantined rows together, each with its verdict."""
     snapshot = warehouse.snapshot()
@@ -36,7 +42,8 @@ def loaded_answers(warehouse: Warehouse) -> DataFrame:
 def load_answers(warehouse: Warehouse, tables: Tables) -> None:
     """Store each usable row of ``tables.answers`` once and quarantine the others. Rows loaded before are skipped."""
     with warehouse.transaction() as transaction:
-        known = loaded_answers(warehouse).select(*_ANSWER_COLUMNS)
+        earlier = [stored_for(transaction, CLEAN_ANSWERS, tables.answers), transaction.read(REJECTED_ANSWERS)]
+        known = union_all(rows.select(*_ANSWER_COLUMNS) for rows in earlier)
         new = stage(join_summary(validate_answers(tables), known, _ANSWER_COLUMNS, "left_anti"))
         if not new.isEmpty():
             usable = F.col("verdict") == "ok"
@@ -56,7 +63,7 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
 
         def upsert() -> None:
             new_pair = "inserted" if transaction.properties.get("latest_answers_started") else "first"
-            stored = transaction.read(LATEST_ANSWERS).select(*_PAIR, recency().alias("stored"))
+            stored = stored_for(transaction, LATEST_ANSWERS, batch).select(*_PAIR, recency().alias("stored"))
             offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
             newer = offered.where(F.isnull("stored") | (recency() > F.col("stored")))
             transaction.append(

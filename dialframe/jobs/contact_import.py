@@ -7,7 +7,7 @@ left out and reported; it doesn't hold up the others.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -29,19 +29,20 @@ from dialframe.jobs.contact_store import (
 from dialframe.jobs.event_log import EventLog, failure_status
 from dialframe.operators.blacklist import Blacklist, is_barred
 from dialframe.operators.codes import BLACK_LIST, QUEUE, resolve_zones, status_ids
-from dialframe.operators.joins import broadcast_if_small, join_summary, keep_matching
-from dialframe.operators.ordering import running_sums
-from dialframe.operators.respondents import ALL_JOBS, Job, of_job, with_record
+from dialframe.operators.joins import broadcast_if_small, relevant_to
+from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, of_job, with_record
 from dialframe.operators.screening import (
     JOB_PHONE,
     attach_payload,
     drop_known_phones,
+    in_upload_order,
     mark_superseded,
     one_per_number,
+    upload_totals,
     with_production,
 )
 from dialframe.operators.staging import concurrently, literal_rows, stage
-from dialframe.sources.schemas import CONTACT_FIELDS, SCHEMAS
+from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table, Transaction, Warehouse
 
@@ -76,6 +77,9 @@ class Run:
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_id", F.lit(self.run_id))
 
+    def count_or(self, imported_rows: str) -> Column:
+        return F.coalesce(F.lit(self.countload), imported_rows)
+
 
 def without_job_or_phone(staged: DataFrame) -> DataFrame:
     """The staged rows that can't become a callable contact, with the ``reason``."""
@@ -103,6 +107,11 @@ def status_lines(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _accepted(survivors: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The survivors of the jobs that succeed, with their ``load_id``."""
+    return survivors.join(broadcast_if_small(outcomes.select("dj_id", "load_id").dropna()), "dj_id")
+
+
 class ContactImporter:
     """Imports ``tables.staged`` into the records and details of a warehouse.
 
@@ -138,9 +147,8 @@ class ContactImporter:
 
     def import_follow_up(self, run: Run, job: int, contacts: DataFrame) -> DataFrame:
         """Import ready contacts, one per ``phone``, with their ``timezone_id`` and contact fields, into one job."""
-        return self._once(
-            run, OUTCOMES, partial(self._import_numbers, run, contacts.withColumn("dj_id", F.lit(job).cast("bigint")))
-        )
+        numbers = contacts.withColumn("dj_id", F.lit(job).cast("bigint"))
+        return self._once(run, OUTCOMES, partial(self._import_numbers, run, numbers))
 
     def backfill(self, run: Run, job: Job = ALL_JOBS) -> DataFrame:
         """Add the records of a series of uploads as if each had been imported in turn; return a row per upload."""
@@ -164,107 +172,95 @@ class ContactImporter:
             raise
         return self._warehouse.read(report).where(F.col("run_id") == run.run_id).drop("run_id")
 
-    def _screen(self, contacts: DataFrame) -> tuple[DataFrame, Column]:
-        """The contacts with the status that they start in, and the id of the barred status."""
-        ids = status_ids(self._tables.code_book, QUEUE, BLACK_LIST)
-        status = F.when(is_barred(), ids[BLACK_LIST]).otherwise(ids[QUEUE])
-        return Blacklist(self._tables.black_list).screen(contacts).withColumn("cause_codes_id", status), ids[BLACK_LIST]
-
     def _import_lists(self, run: Run, job: Job, transaction: Transaction) -> None:
         tables, records = self._tables, transaction.read(RECORDS)
+        statuses = status_ids(tables.code_book, QUEUE, BLACK_LIST)
         staged = of_job(tables.staged.dropna(subset="dj_id"), job)
-        screened, barred_id = self._screen(
-            resolve_zones(drop_known_phones(staged, records, tables.jobs), tables.code_book)
-        )
-        survivors = with_new_ids(transaction, screened, "dj_record_id")
+        zoned = resolve_zones(drop_known_phones(staged, records, tables.jobs), tables.code_book)
+        survivors = with_new_ids(transaction, self._with_status(zoned, statuses), "dj_record_id")
 
         jobs = staged if job == ALL_JOBS else literal_rows(tables.spark, [(job,)], "dj_id bigint")
         ambiguous = F.isnotnull("phone") & (F.col("matches") > 1)
-        contacts = self._store_records(transaction, run, jobs, survivors, ambiguous)
-
-        barred = with_record(transaction.read(DETAILS), keep_matching(records, contacts.where(is_barred()), ["phone"]))
-        unmarked = barred.where(~F.col("cause_codes_id").eqNullSafe(barred_id))
-        concurrently(
-            tables.spark,
-            partial(transaction.append, SURVIVORS, run.stamp(contacts)),
-            partial(update_details, transaction, unmarked, cause_codes_id=barred_id),
-        )
-        self._progress("records written")
+        outcomes = self._judge(transaction, jobs, survivors, ambiguous)
+        contacts = _accepted(survivors, outcomes)
 
-        payload = contacts.select(
-            *JOB_PHONE, "dj_record_id", "load_id", "cause_codes_id", "timezone_id", *CONTACT_FIELDS
-        )
-        append_details(transaction, attach_payload(payload), run.as_of)
-        self._progress("details written")
+        def bar_stored_details() -> None:
+            barred = broadcast_if_small(relevant_to(contacts.where(is_barred()), records, ["phone"]).select("id"))
+            details = with_record(transaction.read(DETAILS), barred, "left_semi")
+            unmarked = details.where(~F.col("cause_codes_id").eqNullSafe(statuses[BLACK_LIST]))
+            update_details(transaction, unmarked, cause_codes_id=statuses[BLACK_LIST])
+
+        keep_survivors = partial(transaction.append, SURVIVORS, run.stamp(contacts))
+        self._store(transaction, run, outcomes, contacts, attach_payload, bar_stored_details, keep_survivors)
 
     def _import_distinct(self, run: Run, job: Job, transaction: Transaction) -> None:
         staged = of_job(self._tables.staged, job)
-        transaction.append(QUARANTINE, run.stamp(without_job_or_phone(staged)))
         numbers = one_per_number(staged.dropna(subset=list(JOB_PHONE)))
         self._import_numbers(run, resolve_zones(numbers, self._tables.code_book), transaction)
+        transaction.append(QUARANTINE, run.stamp(without_job_or_phone(staged)))
 
     def _import_numbers(self, run: Run, numbers: DataFrame, transaction: Transaction) -> None:
-        screened, _ = self._screen(drop_known_phones(numbers, transaction.read(RECORDS), self._tables.jobs))
-        survivors = with_new_ids(transaction, screened, "dj_record_id")
-        contacts = self._store_records(transaction, run, numbers, survivors, ambiguous=F.lit(False))
-        self._progress("records written")
-        append_details(transaction, contacts, run.as_of)
-        self._progress("details written")
-
-    def _store_records(
-        self, transaction: Transaction, run: Run, jobs: DataFrame, survivors: DataFrame, ambiguous: Column
-    ) -> DataFrame:
-        """Store each job's outcome, and the loads and records of those that succeed. Returns their contacts."""
-        totals = survivors.groupBy("dj_id").agg(
-            F.count("*").alias("survivors"), F.bool_or(ambiguous).alias("ambiguous")
-        )
+        statuses = status_ids(self._tables.code_book, QUEUE, BLACK_LIST)
+        unknown = drop_known_phones(numbers, transaction.read(RECORDS), self._tables.jobs)
+        survivors = with_new_ids(transaction, self._with_status(unknown, statuses), "dj_record_id")
+        outcomes = self._judge(transaction, numbers, survivors, ambiguous=F.lit(False))
+        self._store(transaction, run, outcomes, _accepted(survivors, outcomes), details_of=lambda contacts: contacts)
+
+    def _with_status(self, contacts: DataFrame, statuses: Mapping[str, Column]) -> DataFrame:
+        """Screen contacts and give them the status that they start in."""
+        status = F.when(is_barred(), statuses[BLACK_LIST]).otherwise(statuses[QUEUE])
+        return Blacklist(self._tables.black_list).screen(contacts).withColumn("cause_codes_id", status)
+
+    def _judge(self, transaction: Transaction, jobs: DataFrame, survivors: DataFrame, ambiguous: Column) -> DataFrame:
+        """One row per job, with either its ``failure`` or its new ``load_id``."""
+        figures = [F.count("*").alias("survivors"), F.bool_or(ambiguous).alias("ambiguous")]
+        totals = jobs.select("dj_id").distinct().join(survivors.groupBy("dj_id").agg(*figures), "dj_id", "left")
         failure = F.when(F.isnull("survivors"), NOTHING_TO_IMPORT).when(F.col("ambiguous"), AMBIGUOUS_ZONE)
-        judged = with_production(jobs.select("dj_id").distinct(), self._tables.jobs).join(totals, "dj_id", "left")
-        outcomes = with_new_ids(transaction, judged.withColumn("failure", failure), "load_id").withColumns(
+        judged = with_production(totals, self._tables.jobs).withColumn("failure", failure)
+        return with_new_ids(transaction, judged, "load_id").withColumns(
             {"survivors": F.zeroifnull("survivors"), "load_id": F.when(F.isnull("failure"), F.col("load_id"))}
         )
-        loads = broadcast_if_small(outcomes.where(F.isnull("failure")).select("dj_id", "load_id", "survivors"))
-        contacts = survivors.join(loads.drop("survivors"), "dj_id")
-        concurrently(
+
+    def _store(
+        self,
+        transaction: Transaction,
+        run: Run,
+        outcomes: DataFrame,
+        contacts: DataFrame,
+        details_of: Callable[[DataFrame], DataFrame],
+        *other_writes: Callable[[], object],
+    ) -> None:
+        """Write the outcomes, loads and records while the new details are prepared, and then those."""
+        loads = outcomes.where(F.isnull("failure"))
+        details, *_ = concurrently(
             self._tables.spark,
+            lambda: with_new_ids(transaction, details_of(contacts), RESPONDENT),
             partial(transaction.append, OUTCOMES, run.stamp(outcomes)),
-            partial(
-                append_loads, transaction, loads, F.lit(run.description), F.coalesce(F.lit(run.countload), "survivors")
-            ),
+            partial(append_loads, transaction, loads, F.lit(run.description), run.count_or("survivors")),
             partial(append_records, transaction, contacts, run.as_of),
+            *other_writes,
         )
-        return contacts
+        self._progress("records written")
+        append_details(transaction, details, run.as_of)
+        self._progress("details written")
 
     def _backfill(self, run: Run, job: Job, transaction: Transaction) -> None:
-        tables, records = self._tables, transaction.read(RECORDS)
+        tables, records = self._tables, of_job(transaction.read(RECORDS), job)
         staged = of_job(tables.staged.dropna(subset="dj_id"), job).select(*JOB_PHONE, "staged_at")
         marked = stage(mark_superseded(staged, records, tables.jobs))
-        uploads = marked.groupBy("dj_id", "staged_at").agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if("dropped").alias("dropped_rows"),
-            F.count_if(~F.col("dropped")).alias("records_added"),
-        )
+        uploads = upload_totals(marked)
 
         def store_records() -> None:
-            append_records(
-                transaction, with_new_ids(transaction, marked.where(~F.col("dropped")), "dj_record_id"), run.as_of
-            )
+            survivors = with_new_ids(transaction, marked.where(~F.col("dropped")), "dj_record_id")
+            append_records(transaction, survivors, run.as_of)
 
         def store_loads() -> None:
             loads = with_new_ids(transaction, uploads.where(F.col("records_added") > 0), "load_id")
             overview = F.concat_ws(" ", F.lit(run.description), F.col("staged_at").cast("string"))
-            append_loads(transaction, loads, overview, F.coalesce(F.lit(run.countload), "records_added"))
+            append_loads(transaction, loads, overview, run.count_or("records_added"))
 
         def store_report() -> None:
-            in_turn = running_sums(
-                uploads, ["dj_id"], [F.asc_nulls_last("staged_at")], number=F.lit(1), added=F.col("records_added")
-            )
-            figures = {
-                "upload_number": F.col("number").cast("int"),
-                "records_after": F.zeroifnull("count") + F.col("added"),
-            }
-            report = join_summary(in_turn, records.groupBy("dj_id").count(), ["dj_id"], "left").withColumns(figures)
-            transaction.append(UPLOADS, run.stamp(report))
+            transaction.append(UPLOADS, run.stamp(in_upload_order(uploads, records)))
 
         concurrently(tables.spark, store_records, store_loads, store_report)
         self._progress("records written")

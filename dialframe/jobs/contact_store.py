@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.dates import instant, load_month_suffix
 from dialframe.operators.codes import with_status, with_zone
-from dialframe.operators.joins import update_matching
+from dialframe.operators.joins import broadcast_if_small, update_matching
 from dialframe.operators.ordering import assign_ids
 from dialframe.operators.respondents import RESPONDENT, with_record
-from dialframe.operators.staging import concurrently, stage
+from dialframe.operators.staging import concurrently
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
@@ -90,14 +90,14 @@ def append_records(transaction: Transaction, contacts: DataFrame, as_of: datetim
 
 
 def append_details(transaction: Transaction, contacts: DataFrame, as_of: datetime) -> DataFrame:
-    """Store live details with new ids, due at the time of the run and under its month."""
+    """Store rows with a new ``dj_record_ext_id`` as live details, due at the time of the run and under its month."""
     values = {
         "id": F.col(RESPONDENT),
         "archive": F.lit(False),
         "callafterdate": instant(as_of),
         "load_month": _load_month(as_of),
     }
-    return transaction.append(DETAILS, with_new_ids(transaction, contacts, RESPONDENT).withColumns(values))
+    return transaction.append(DETAILS, contacts.withColumns(values))
 
 
 def append_loads(transaction: Transaction, loads: DataFrame, overview: Column, countload: Column) -> DataFrame:
@@ -108,7 +108,7 @@ def append_loads(transaction: Transaction, loads: DataFrame, overview: Column, c
 
 def update_details(transaction: Transaction, changed: DataFrame, **values: Column) -> None:
     """Set columns of the details that ``changed`` lists by ``id`` and ``month``. Other months aren't rewritten."""
-    changed = stage(changed.select("id", "month"))
+    changed = broadcast_if_small(changed.select("id", "month"))
     transaction.rewrite(DETAILS, changed, lambda details: update_matching(details, changed, ["id"], values))
 
 

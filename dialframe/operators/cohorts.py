@@ -26,6 +26,7 @@ from dialframe.operators.respondents import (
     attach_answers,
     live_jobs,
     live_questions,
+    narrowed_to,
     once_per_link,
     only_to,
     questionnaires,
@@ -87,7 +88,7 @@ def filter_flags(tables: Tables, filters: Sequence[Filter]) -> DataFrame:
 def cohort(tables: Tables, condition: str, filters: Sequence[Filter], job: Job = ALL_JOBS) -> DataFrame:
     """The respondents that the condition picks from the filters."""
     met = [F.col(name) for name in flag_names(filters)]
-    members = filter_flags(tables, filters).where(is_member(set_operator(condition), met))
+    members = filter_flags(narrowed_to(tables, job), filters).where(is_member(set_operator(condition), met))
     return respondents(tables, job).join(members, RESPONDENT, "left_semi")
 
 
@@ -96,7 +97,7 @@ def memberships(tables: Tables, filters: Sequence[Filter], job: Job = ALL_JOBS)
     met = [F.col(name) for name in flag_names(filters)]
     return (
         respondents(tables, job)
-        .join(filter_flags(tables, filters), RESPONDENT)
+        .join(filter_flags(narrowed_to(tables, job), filters), RESPONDENT)
         .select(
             RESPONDENT,
             "dj_id",
@@ -140,7 +141,7 @@ def answer_stats(tables: Tables, job: Job, show: int, condition: str, filters: s
     """
     if any(value is None or not str(value).strip(" ") for value in (job, show, condition, filters, labels)):
         raise ValueError(MISSING_ARGUMENT)
-    set_operator(condition)
+    condition = set_operator(condition)
     resolved, ambiguous_labels = _resolve_filters(tables, filters, labels)
 
     members = cohort(tables, condition, resolved, job).where(F.lit(not ambiguous_labels))

@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while True:
         seed = len(passes)
-        edges, remaining = stage_and_measure(_as_stars(_distinct_links(edges), seed), F.count("*"))
+        edges, [remaining] = stage_and_measure(_as_stars(_distinct_links(edges), seed), F.count("*"))
         if passes and not remaining:
             break
         leaders = stage_as_table(_leaders(edges, seed))

@@ -17,6 +17,7 @@ from dialframe.operators.respondents import (
     attach_answers,
     latest_answers,
     live_jobs,
+    narrowed_to,
     once_per_link,
     questionnaires,
     respondent_jobs,
@@ -44,10 +45,8 @@ def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH)
     """
     if width < 1:
         raise ValueError("The width must be at least 1")
-    asked, questions, answers = respondent_jobs(tables, job), questionnaires(tables), tables.answers
+    asked, questions, answers = respondent_jobs(tables, job), questionnaires(tables), narrowed_to(tables, job).answers
     links = once_per_link(questions).withColumn("named", F.isnotnull("name"))
-    if job != ALL_JOBS:
-        answers = answers.join(asked, RESPONDENT, "left_semi")
     large = large_groups(answers, [RESPONDENT])
     if large is None:
         rows = _number_in_place(asked, links, answers, width)

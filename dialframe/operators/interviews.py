@@ -12,7 +12,7 @@ from dialframe.functions.dates import floor_minutes, micros_between
 from dialframe.operators.codes import DONE, with_status
 from dialframe.operators.joins import join_summary
 from dialframe.operators.ordering import number_rows
-from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, respondent_jobs, respondents
+from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, narrowed_to, respondent_jobs, respondents
 from dialframe.sources.tables import Tables
 
 # The tags of the five-point agreement scale.
@@ -33,6 +33,7 @@ def _durations(answers: DataFrame) -> DataFrame:
 
 def quality_flags(tables: Tables, job: Job = ALL_JOBS, rush_factor: int = 3, min_ratings: int = 3) -> DataFrame:
     """Flag completes that took a fraction of their job's median time, or gave one rating throughout."""
+    tables = narrowed_to(tables, job)
     timed = completes(tables, job).select(RESPONDENT, "dj_id").join(_durations(tables.answers), RESPONDENT)
     ranked = number_rows(timed, ["dj_id"], ["duration_micros", RESPONDENT])
     middle = ranked.where(F.col("position") == F.shiftright(F.col("group_size") + 1, 1))
@@ -55,7 +56,7 @@ def duration_percentiles(
     tables: Tables, job: Job = ALL_JOBS, percentiles: Sequence[int] = (25, 50, 75, 90), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of interview length per job, in seconds, off by at most ``1 / accuracy`` in rank."""
-    timed = respondent_jobs(tables, job).join(_durations(tables.answers), RESPONDENT)
+    timed = respondent_jobs(tables, job).join(_durations(narrowed_to(tables, job).answers), RESPONDENT)
     estimates = F.percentile_approx(F.col("duration_micros") / 1e6, [p / 100 for p in percentiles], accuracy)
     summary = timed.groupBy("dj_id").agg(F.count("*").alias("interviews"), estimates.alias("seconds"))
     return summary.select(

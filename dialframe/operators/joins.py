@@ -30,9 +30,13 @@ def broadcast_if_bounded(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(*sources) else lookup
 
 
+def _size_as_text() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string"))))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Stage rows and mark them for broadcast if their measured size allows; otherwise they join by shuffle."""
-    staged, size = stage_and_measure(rows, F.sum(F.octet_length(F.struct("*").cast("string"))))
+    staged, [size] = stage_and_measure(rows, _size_as_text())
     return F.broadcast(staged) if size <= _broadcast_limit(rows) else staged
 
 
@@ -52,6 +56,27 @@ def _distinct_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     return source.select(*keys).dropna().distinct()
 
 
+def relevant_to(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    The scan skips what lies outside the batch's range of the first key, and a small batch spares the rest a shuffle.
+    """
+    measures = [_size_as_text(), F.min(keys[0]), F.max(keys[0])]
+    wanted, [size, lowest, highest] = stage_and_measure(_distinct_keys(batch, keys), *measures)
+    if size <= _broadcast_limit(batch):
+        wanted = F.broadcast(wanted)
+    return stored.where(F.col(keys[0]).between(lowest, highest)).join(wanted, list(keys), "left_semi")
+
+
+def with_key_range(batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch that have the key, with the range of its values stated as a filter.
+
+    Spark carries the filter across joins into the Parquet scans. Where ids rise over time, those skip the history.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return batch.where(F.col(key).between(lowest, highest))
+
+
 def keep_matching(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``source``. A null key matches nothing."""
     return join_summary(rows, _distinct_keys(source, keys), keys, "left_semi")

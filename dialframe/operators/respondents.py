@@ -54,6 +54,13 @@ def respondent_jobs(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     return rows if job == ALL_JOBS else broadcast_if_small(rows)
 
 
+def narrowed_to(tables: Tables, job: Job) -> Tables:
+    """The tables with only one job's answers, so that a report on it doesn't shuffle those of all the others."""
+    if job == ALL_JOBS:
+        return tables
+    return tables.replace(question_answer=tables.answers.join(respondent_jobs(tables, job), RESPONDENT, "left_semi"))
+
+
 def questionnaires(tables: Tables) -> DataFrame:
     """One row per questionnaire and live question, with the question's columns and how often it is linked, ``links``.
 

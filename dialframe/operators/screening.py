@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dialframe.operators.blacklist import Blacklist
 from dialframe.operators.cohorts import Filter, cohort
-from dialframe.operators.joins import broadcast_if_small, delete_matching, join_summary, mark_matching
+from dialframe.operators.joins import broadcast_if_small, delete_matching, join_summary, mark_matching, relevant_to
+from dialframe.operators.ordering import running_sums
 from dialframe.operators.respondents import RESPONDENT
 from dialframe.session import shuffle_partitions
 from dialframe.sources.schemas import CONTACT_FIELDS
@@ -37,7 +38,7 @@ def of_production_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def drop_known_phones(staged: DataFrame, records: DataFrame, jobs: DataFrame) -> DataFrame:
     """The staged rows, less the numbers that their production job already holds. Null phones survive."""
-    return delete_matching(staged, of_production_jobs(records, jobs), JOB_PHONE)
+    return delete_matching(staged, relevant_to(staged, of_production_jobs(records, jobs), JOB_PHONE), JOB_PHONE)
 
 
 def one_per_number(staged: DataFrame) -> DataFrame:
@@ -91,6 +92,27 @@ def mark_superseded(staged: DataFrame, records: DataFrame, jobs: DataFrame) -> D
     return dated.withColumn("dropped", F.col("dropped") | listed_earlier).drop("_first_at")
 
 
+def upload_totals(marked: DataFrame) -> DataFrame:
+    """The rows that each upload lists, loses and adds, from the result of ``mark_superseded``."""
+    return marked.groupBy("dj_id", "staged_at").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_if("dropped").alias("dropped_rows"),
+        F.count_if(~F.col("dropped")).alias("records_added"),
+    )
+
+
+def in_upload_order(uploads: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each upload's ``upload_number`` within its job, and the job's ``records_after`` it."""
+    order = [F.asc_nulls_last("staged_at")]
+    in_turn = running_sums(uploads, ["dj_id"], order, uploads_so_far=F.lit(1), added_so_far=F.col("records_added"))
+    held = records.groupBy("dj_id").agg(F.count("*").alias("held"))
+    return join_summary(in_turn, held, ["dj_id"], "left").select(
+        *uploads.columns,
+        F.col("uploads_so_far").cast("int").alias("upload_number"),
+        (F.zeroifnull("held") + F.col("added_so_far")).alias("records_after"),
+    )
+
+
 def recontact_list(tables: Tables, condition: str, filters: Sequence[Filter]) -> DataFrame:
     """One contact per phone in a cohort, with the data of its newest respondent and the number of ``sources``."""
     members = cohort(tables, condition, filters).dropna(subset="phone")

@@ -37,11 +37,13 @@ def stage_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
-    """Stage rows, and compute a count or sum over them on the way."""
+def stage_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """Stage rows, and compute some aggregates over them on the way. The aggregates must be numbers or text."""
     # An ``Observation`` object would leave the session unserialisable in Spark 4.1, which breaks MLlib's models.
-    observed = rows.observe("staged", measure)
-    return stage(observed), observed._jdf.queryExecution().observedMetrics().apply("staged").get(0) or 0
+    observed = rows.observe("staged", *measures)
+    staged = stage(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply("staged")
+    return staged, [values.get(index) for index in range(len(measures))]
 
 
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -30,6 +30,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a hot join key even when the next step has to shuffle again because of it.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Keep all cores busy on a small shuffle, such as a day's rows on their way into hundreds of folders.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List partition folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.dates import floor_minutes
 from dialframe.functions.text import is_blank
+from dialframe.jobs.answer_store import stored_for
 from dialframe.operators.cohorts import Filter, filter_flags, flag_names, is_member, questions_at
 from dialframe.operators.interviews import SESSION_GAP_MINUTES, answer_spans, merge_sittings
-from dialframe.operators.joins import broadcast_if_small, join_summary
+from dialframe.operators.joins import join_summary, with_key_range
 from dialframe.operators.respondents import (
     RESPONDENT,
     answers_to,
@@ -54,23 +55,6 @@ COHORT_COUNTS = Table(
 )
 
 
-def _with_id_range(batch: DataFrame) -> DataFrame:
-    """The batch, with the range of its respondent ids stated as a filter.
-
-    Spark carries the filter across joins into the Parquet scans, which then skip the respondents of earlier fieldwork.
-    """
-    lowest, highest = batch.agg(F.min(RESPONDENT), F.max(RESPONDENT)).first()
-    return batch.where(F.col(RESPONDENT).between(lowest, highest))
-
-
-def _stored_for(transaction: Transaction, table: Table, batch: DataFrame) -> DataFrame:
-    """A table's rows for the respondents of a batch. The table's other rows aren't shuffled."""
-    stored = transaction.read(table)
-    if not transaction.folders(table):
-        return stored
-    return stored.join(broadcast_if_small(batch.select(RESPONDENT).distinct()), RESPONDENT, "left_semi")
-
-
 def _add_counts(transaction: Transaction, table: Table, changes: DataFrame) -> None:
     """Add changes to a keyed table of counts. Only the keys that they name are written."""
     sums = (F.sum(name).alias(name) for name in changes.columns if name not in table.key)
@@ -130,8 +114,8 @@ class RespondentAnswers(WarehouseStream):
         self._questions = questionnaires(tables)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch = _with_id_range(batch)
-        sheets = _stored_for(transaction, ANSWER_SHEETS, batch)
+        batch = with_key_range(batch, RESPONDENT)
+        sheets = stored_for(transaction, ANSWER_SHEETS, batch)
         entries = F.inline(F.arrays_zip("question_ids", "answers", "createdates"))
         known = sheets.select(RESPONDENT, entries.alias("question_id", "answer", "createdate"))
         latest = keep_latest(answers_to(self._respondents, self._questions, known.unionByName(batch)), "dj_id", "place")
@@ -163,8 +147,7 @@ class InterviewSittings(WarehouseStream):
         return answer_spans(stream)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch = _with_id_range(batch)
-        spans = _stored_for(transaction, SITTINGS, batch).unionByName(batch)
+        spans = stored_for(transaction, SITTINGS, batch).unionByName(batch)
         transaction.append(SITTINGS, merge_sittings(spans, self._gap_minutes))
 
 
@@ -186,8 +169,8 @@ class CohortCounts(WarehouseStream):
         self._shown = questions_at(tables, show)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        arrived = stage(self._evidence(_with_id_range(batch)))
-        earlier = _stored_for(transaction, COHORT_EVIDENCE, _with_id_range(arrived))
+        arrived = stage(self._evidence(with_key_range(batch, RESPONDENT)))
+        earlier = stored_for(transaction, COHORT_EVIDENCE, arrived)
         # Earlier evidence belongs both to the state before the batch, -1, and to the state after it, +1.
         states = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
         concurrently(

@@ -14,9 +14,9 @@ from dialframe.jobs.contact_import import QUARANTINE, without_job_or_phone
 from dialframe.jobs.contact_store import RECORDS, append_records, with_new_ids
 from dialframe.operators.blacklist import Blacklist, is_barred
 from dialframe.operators.codes import BLACK_LIST, QUEUE
-from dialframe.operators.joins import mark_matching
-from dialframe.operators.screening import JOB_PHONE, drop_known_phones
-from dialframe.operators.staging import concurrently, stage
+from dialframe.operators.joins import delete_matching, mark_matching, relevant_to
+from dialframe.operators.screening import JOB_PHONE, of_production_jobs
+from dialframe.operators.staging import concurrently, stage, union_all
 from dialframe.sources.csv_files import read_options
 from dialframe.sources.schemas import SCHEMAS, parse
 from dialframe.sources.tables import Tables
@@ -89,10 +89,10 @@ class ContactStream(WarehouseStream):
         self._as_of = as_of
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        numbers = batch.select(*JOB_PHONE).dropna().distinct()
-        unseen = numbers.join(transaction.read(SCREENED_RECORDS), list(JOB_PHONE), "left_anti")
-        screened = self._blacklist.screen(drop_known_phones(unseen, transaction.read(RECORDS), self._jobs))
-        new = with_new_ids(transaction, screened, "dj_record_id")
+        taken = [of_production_jobs(transaction.read(RECORDS), self._jobs), transaction.read(SCREENED_RECORDS)]
+        known = relevant_to(batch, union_all(rows.select(*JOB_PHONE) for rows in taken), JOB_PHONE)
+        unseen = delete_matching(batch.select(*JOB_PHONE).dropna().distinct(), known, JOB_PHONE)
+        new = with_new_ids(transaction, self._blacklist.screen(unseen), "dj_record_id")
         outcome = {"id": F.col("dj_record_id"), "status": F.when(is_barred(), BLACK_LIST).otherwise(QUEUE)}
         concurrently(
             self.warehouse.spark,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialframe import Tables, sql_api
 from dialframe.functions.dates import shift
-from dialframe.operators import cohorts, exports
+from dialframe.operators import cohorts, exports, interviews, tabulation
 from dialframe.operators.dictionary import translate
 from dialframe.operators.respondents import ALL_JOBS
 from dialframe.operators.staging import literal_rows
@@ -103,6 +103,13 @@ def test_bad_requests_are_reported_and_the_others_answered(tables):
     assert bag(result.failures, "reason") == {("Unknown operator",): 1, (cohorts.MISSING_ARGUMENT,): 2}
 
 
+@pytest.mark.parametrize("report", [tabulation.toplines, interviews.quality_flags, exports.long_export])
+def test_one_jobs_report_is_its_part_of_the_report_on_all(spark, odd_dir, report):
+    tables = Tables(spark, odd_dir)
+    expected = bag(report(tables).where("dj_id = 1"))
+    assert expected and bag(report(tables, job=1)) == expected
+
+
 def test_the_filter_tags_reach_the_scan(spark, small_dir):
     flags = cohorts.filter_flags(Tables(spark, small_dir), [cohorts.Filter(1, "yes"), cohorts.Filter(2, "no")])
     assert "In(answer, [no,yes])" in plan_of(flags)

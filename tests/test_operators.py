@@ -14,7 +14,7 @@ from dialframe.operators import guards, joins, ordering
 from dialframe.operators.blacklist import Blacklist
 from dialframe.operators.components import connected_components
 from dialframe.operators.screening import attach_payload
-from dialframe.operators.staging import literal_rows
+from dialframe.operators.staging import literal_rows, stage
 from tests.builders import bag, plan_of, settings, table
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -89,6 +89,16 @@ def test_only_rows_of_a_checked_size_are_broadcast(spark):
             assert ("BroadcastHashJoin" in plan_of(facts.join(bounded, "id"))) == expected
 
 
+def test_a_batch_reads_only_its_key_range_of_a_stored_table(spark, tmp_path):
+    spark.range(1000).write.parquet(f"{tmp_path}/stored")
+    stored, batch = spark.read.parquet(f"{tmp_path}/stored"), stage(
+        literal_rows(spark, [(7,), (9,), (None,)], "id bigint")
+    )
+    for found in (joins.relevant_to(batch, stored, ["id"]), joins.with_key_range(batch, "id").join(stored, "id")):
+        assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan_of(found)
+        assert bag(found) == bag([(7,), (9,)])
+
+
 def test_null_keys_match_nothing_and_repeats_count_once(spark):
     rows = literal_rows(spark, [(1, "a"), (2, "b"), (None, "c")], "key int, value string")
     source = literal_rows(spark, [(1,), (1,), (None,)], "key int")
