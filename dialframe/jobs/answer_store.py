@@ -11,10 +11,10 @@ from dialframe.jobs.contact_store import by_month
 from dialframe.operators.integrity import validate_answers
 from dialframe.operators.joins import join_summary, relevant_to
 from dialframe.operators.respondents import RESPONDENT, keep_latest, recency
-from dialframe.operators.staging import concurrently, stage, union_all
+from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Table, Warehouse
+from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 _ANSWER = SCHEMAS["question_answer"]
 _ANSWER_COLUMNS = (RESPONDENT, "question_id", "answer", "createdate")
@@ -39,19 +39,33 @@ def loaded_answers(warehouse: Warehouse) -> DataFrame:
     return accepted.unionByName(snapshot.read(REJECTED_ANSWERS))
 
 
+def _append_unseen(transaction: Transaction, table: Table, rows: DataFrame, stored: DataFrame) -> None:
+    """Append the answer rows that aren't among the ``stored`` ones. Nulls equal nulls here."""
+    transaction.append(table, join_summary(rows, stored.select(*_ANSWER_COLUMNS), _ANSWER_COLUMNS, "left_anti"))
+
+
 def load_answers(warehouse: Warehouse, tables: Tables) -> None:
-    """Store each usable row of ``tables.answers`` once and quarantine the others. Rows loaded before are skipped."""
+    """Store each usable row of ``tables.answers`` once, and quarantine each other row once.
+
+    A quarantined row that is delivered again is accepted if it has become usable, as when its respondent arrived late.
+    """
+    validated, usable = stage(validate_answers(tables)), F.col("verdict") == "ok"
     with warehouse.transaction() as transaction:
-        earlier = [stored_for(transaction, CLEAN_ANSWERS, tables.answers), transaction.read(REJECTED_ANSWERS)]
-        known = union_all(rows.select(*_ANSWER_COLUMNS) for rows in earlier)
-        new = stage(join_summary(validate_answers(tables), known, _ANSWER_COLUMNS, "left_anti"))
-        if not new.isEmpty():
-            usable = F.col("verdict") == "ok"
-            concurrently(
-                tables.spark,
-                partial(transaction.append, CLEAN_ANSWERS, new.where(usable)),
-                partial(transaction.append, REJECTED_ANSWERS, new.where(~usable)),
-            )
+        clean, rejected = stored_for(transaction, CLEAN_ANSWERS, validated), transaction.read(REJECTED_ANSWERS)
+        concurrently(
+            tables.spark,
+            partial(_append_unseen, transaction, CLEAN_ANSWERS, validated.where(usable), clean),
+            partial(_append_unseen, transaction, REJECTED_ANSWERS, validated.where(~usable), rejected),
+        )
+
+
+def _newer_answers(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The rows of a batch that beat the stored ones, with their ``origin``."""
+    stored = stored_for(snapshot, LATEST_ANSWERS, batch).select(*_PAIR, recency().alias("stored"))
+    offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
+    new_pair = "inserted" if snapshot.properties.get("latest_answers_started") else "first"
+    origin = F.when(F.isnull("stored"), new_pair).when(recency() > F.col("stored"), "updated")
+    return offered.withColumn("origin", origin).dropna(subset="origin")
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -59,23 +73,13 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
 
     ``origin`` is ``first`` for rows of the initial batch, and ``inserted`` or ``updated`` for those of later ones.
     """
+    keyless = batch.where(F.isnull(RESPONDENT) | F.isnull("question_id"))
+    keyless = keyless.groupBy(*_ANSWER_COLUMNS).agg(F.count("*").alias("copies"))
     with warehouse.transaction() as transaction:
-
-        def upsert() -> None:
-            new_pair = "inserted" if transaction.properties.get("latest_answers_started") else "first"
-            stored = stored_for(transaction, LATEST_ANSWERS, batch).select(*_PAIR, recency().alias("stored"))
-            offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
-            newer = offered.where(F.isnull("stored") | (recency() > F.col("stored")))
-            transaction.append(
-                LATEST_ANSWERS, newer.withColumn("origin", F.when(F.isnull("stored"), new_pair).otherwise("updated"))
-            )
-            transaction.compact(LATEST_ANSWERS)
-
-        def quarantine() -> None:
-            keyless = batch.where(F.isnull(RESPONDENT) | F.isnull("question_id"))
-            counted = keyless.groupBy(*_ANSWER_COLUMNS).agg(F.count("*").alias("copies"))
-            known = transaction.read(KEYLESS_ANSWERS).drop("copies")
-            transaction.append(KEYLESS_ANSWERS, join_summary(counted, known, _ANSWER_COLUMNS, "left_anti"))
-
-        concurrently(warehouse.spark, upsert, quarantine)
+        concurrently(
+            warehouse.spark,
+            partial(transaction.append, LATEST_ANSWERS, _newer_answers(transaction, batch)),
+            partial(_append_unseen, transaction, KEYLESS_ANSWERS, keyless, transaction.read(KEYLESS_ANSWERS)),
+        )
+        transaction.compact(LATEST_ANSWERS)
         transaction.properties["latest_answers_started"] = True

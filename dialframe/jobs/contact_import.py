@@ -130,13 +130,13 @@ class ContactImporter:
         self._log = log
         self._progress = progress
 
-    def import_lists(self, run: Run, job: Job = ALL_JOBS) -> DataFrame:
+    def import_lists(self, run: Run, job: Job = ALL_JOBS, bar_everywhere: bool = True) -> DataFrame:
         """Import every staged row that its job doesn't hold yet, and return each job's outcome.
 
         A number listed k times makes k records with k details each. An imported number that is barred is marked on
-        all of its details, in every job.
+        all of its details in every job or, without ``bar_everywhere``, on the new ones only.
         """
-        return self._once(run, OUTCOMES, partial(self._import_lists, run, job))
+        return self._once(run, OUTCOMES, partial(self._import_lists, run, job, bar_everywhere))
 
     def import_distinct(self, run: Run, job: Job = ALL_JOBS) -> DataFrame:
         """Import one record and one detail per job and number, the form that suits large lists.
@@ -172,7 +172,7 @@ class ContactImporter:
             raise
         return self._warehouse.read(report).where(F.col("run_id") == run.run_id).drop("run_id")
 
-    def _import_lists(self, run: Run, job: Job, transaction: Transaction) -> None:
+    def _import_lists(self, run: Run, job: Job, bar_everywhere: bool, transaction: Transaction) -> None:
         tables, records = self._tables, transaction.read(RECORDS)
         statuses = status_ids(tables.code_book, QUEUE, BLACK_LIST)
         staged = of_job(tables.staged.dropna(subset="dj_id"), job)
@@ -190,8 +190,10 @@ class ContactImporter:
             unmarked = details.where(~F.col("cause_codes_id").eqNullSafe(statuses[BLACK_LIST]))
             update_details(transaction, unmarked, cause_codes_id=statuses[BLACK_LIST])
 
-        keep_survivors = partial(transaction.append, SURVIVORS, run.stamp(contacts))
-        self._store(transaction, run, outcomes, contacts, attach_payload, bar_stored_details, keep_survivors)
+        other_writes = [partial(transaction.append, SURVIVORS, run.stamp(contacts))]
+        if bar_everywhere:
+            other_writes.append(bar_stored_details)
+        self._store(transaction, run, outcomes, contacts, attach_payload, *other_writes)
 
     def _import_distinct(self, run: Run, job: Job, transaction: Transaction) -> None:
         staged = of_job(self._tables.staged, job)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from dialframe.operators.joins import broadcast_if_small
 from dialframe.operators.respondents import RESPONDENT, coded_answers
 from dialframe.operators.staging import stage, stage_as_table
-from dialframe.session import shuffle_partitions
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table
 
@@ -50,8 +49,7 @@ def segment_respondents(
     sheets = stage(chosen.agg(F.sort_array(F.collect_list("option")).alias("vector")))
 
     weighted = sheets.groupBy("app_id", "vector").agg(F.count("*").alias("weight"))
-    spread = weighted.repartition(shuffle_partitions(tables.spark), "vector")
-    vectors = _fit(spread, segments, seed, tolerance, max_iterations)
+    vectors = _fit(weighted, segments, seed, tolerance, max_iterations)
 
     members = sheets.join(vectors, ["app_id", "vector"])
     members = members.select(RESPONDENT, "app_id", F.size("vector").alias("coded_answers"), "segment")

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR
 from dialframe.operators.dictionary import translate
+from dialframe.operators.joins import broadcast_if_small
 from dialframe.operators.staging import literal_rows, stage
 from dialframe.sources.tables import Tables
 
@@ -40,52 +41,55 @@ def find_themes(
     Neighbours count if they meet ``min_lift`` times as often as chance, and a theme needs ``min_words`` words. Every
     answer is returned; one without a theme's word has a null ``theme``.
     """
+    answers = _open_answers(tables)
+    texts = answers.groupBy("text_id", "answer").agg(F.sum("answer_rows").alias("weight"))
+    parts = texts.select("text_id", "weight", F.explode(F.split(F.lower("answer"), _CLAUSE_BREAK)).alias("clause"))
+    parts = parts.withColumn("clause", F.trim("clause"))
+    clauses = parts.groupBy("clause").agg(F.sum("weight").alias("weight")).withColumn("words", _content_words(language))
+    clauses = stage(clauses.where(F.size("words") > 0))
+
+    lexicon = _lexicon(clauses, vocabulary_size, min_lift, min_words)
+    themed = stage(_theme_of_clauses(clauses, lexicon))
+    catalogue = broadcast_if_small(_catalogue(themed, lexicon))
+    coded = answers.join(_themes_of_texts(parts, themed), "text_id", "left").join(catalogue, "theme", "left")
+    return Themes(catalogue, coded.select("question_id", "answer", "answer_rows", *catalogue.columns, "tags"))
+
+
+def _open_answers(tables: Tables) -> DataFrame:
+    """Each question's distinct free-text answers. ``text_id`` stands in for a text where it would be copied often."""
     counted = tables.answers.groupBy("question_id", "answer").agg(F.count("*").alias("answer_rows"))
     prose = translate(stage(counted.where(F.col("answer").rlike(_PROSE_PATTERN))), tables.dictionary)
-    answers = prose.where(F.col("answer_text") == F.col("answer")).select(*counted.columns)
-    parts = (
-        answers.withColumn("clause", F.explode(F.split(F.lower("answer"), _CLAUSE_BREAK)))
-        .withColumn("clause", F.trim("clause"))
-    )
-    # A hash stands in for the answer, which would otherwise be copied once per clause.
-    text_id = F.sha2("answer", 256).alias("text_id")
-    parts = stage(parts.select("question_id", text_id, "answer_rows", "clause").distinct())
+    return prose.where(F.col("answer_text") == F.col("answer")).withColumn("text_id", F.sha2("answer", 256))
 
-    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords(language))
-    words = F.regexp_extract_all(F.translate("clause", "ё", "е"), F.lit(r"\p{L}{2,}"), 0)
-    clauses = parts.groupBy("clause").agg(F.sum("answer_rows").alias("weight"))
-    clauses = stage(clauses.withColumn("words", F.array_except(words, stop_words)).where(F.size("words") > 0))
 
-    lexicon = _lexicon(clauses, vocabulary_size, min_lift, min_words)
-    votes = clauses.withColumn("word", F.explode("words")).select("clause", "weight", "word").join(lexicon, "word")
-    themed = stage(
-        votes.groupBy("clause", "weight").agg(
-            F.mode("theme", deterministic=True).alias("theme"), F.count("*").alias("hits")
-        )
-    )
+def _content_words(language: str) -> Column:
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.translate(text, "ё", "е"), F.lit(r"\p{L}{2,}"), 0)
+
+    stop_words = F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language)))
+    return F.array_except(words(F.col("clause")), words(stop_words))
 
-    keywords = F.slice(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], 1, 5)
+
+def _theme_of_clauses(clauses: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The ``theme`` that most of a clause's words belong to, and the number of its words with any, as ``hits``."""
+    votes = clauses.select("clause", "weight", F.explode("words").alias("word")).join(lexicon, "word")
+    winner = F.mode("theme", deterministic=True)
+    return votes.groupBy("clause", "weight").agg(winner.alias("theme"), F.count("*").alias("hits"))
+
+
+def _catalogue(themed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each theme's most common clause as its ``label``, and its five most common words as ``keywords``."""
     labels = themed.groupBy("theme").agg(F.max(F.struct("weight", "clause"))["clause"].alias("label"))
-    catalogue = stage(
-        labels.join(lexicon.groupBy("theme").agg(F.array_join(keywords, ", ").alias("keywords")), "theme")
-    )
+    common = F.slice(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], 1, 5)
+    return labels.join(lexicon.groupBy("theme").agg(F.array_join(common, ", ").alias("keywords")), "theme")
 
-    evidence = (
-        parts.join(themed, "clause")
-        .groupBy("question_id", "text_id", "theme")
-        .agg((-F.sum("hits")).alias("weakness"))
-    )
-    strongest_first = F.sort_array(F.collect_list(F.struct("weakness", "theme")))["theme"]
-    found = evidence.drop("question_id").distinct().groupBy("text_id").agg(strongest_first.alias("themes"))
-    tags = F.array_join(F.transform("themes", lambda theme: F.concat(F.lit("theme"), theme)), TOKEN_SEPARATOR)
-    coded = (
-        answers.select("*", text_id)
-        .join(found, "text_id", "left")
-        .withColumns({"theme": F.col("themes")[0], "tags": tags})
-    )
-    return Themes(
-        catalogue, coded.join(catalogue, "theme", "left").select(*answers.columns, *catalogue.columns, "tags")
-    )
+
+def _themes_of_texts(parts: DataFrame, themed: DataFrame) -> DataFrame:
+    """Each text's main ``theme``, and all its themes as the ``tags`` of a multi-choice answer, strongest first."""
+    evidence = parts.join(themed, "clause").groupBy("text_id", "theme").agg(F.sum("hits").alias("hits"))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("hits"), "theme")))["theme"]
+    tags = F.array_join(F.transform(ranked, lambda theme: F.concat(F.lit("theme"), theme)), TOKEN_SEPARATOR)
+    return evidence.groupBy("text_id").agg(ranked[0].alias("theme"), tags.alias("tags"))
 
 
 def _lexicon(clauses: DataFrame, vocabulary_size: int, min_lift: float, min_words: int) -> DataFrame:

@@ -38,8 +38,10 @@ from dialframe.sources.tables import Tables
 
 MISSING_ARGUMENT = "One of input vars not found"
 
+SET_OPERATIONS = ("union", "intersect", "except")
+
 # The operands are sets of respondents, so a trailing "all" changes nothing.
-CONDITION_PATTERN = r"^\s*(intersect|union|except)(\s+all)?\s*$"
+CONDITION_PATTERN = rf"^\s*({'|'.join(SET_OPERATIONS)})(\s+all)?\s*$"
 
 
 class Filter(NamedTuple):
@@ -123,31 +125,37 @@ def answer_distribution(rows: DataFrame) -> DataFrame:
     )
 
 
-def _resolve_filters(tables: Tables, filters: str, labels: str) -> tuple[list[Filter], list[str]]:
+def _items(listed: str | Sequence) -> list:
+    return listed.split(TOKEN_SEPARATOR) if isinstance(listed, str) else list(listed)
+
+
+def _resolve_filters(tables: Tables, places: list[int], labels: list[str]) -> tuple[list[Filter], list[str]]:
     """Pair the two lists by position and turn labels into tags. Also returns the labels that are ambiguous."""
-    places = [int(place) for place in filters.split(TOKEN_SEPARATOR)]
-    padded = (labels.split(TOKEN_SEPARATOR) + [None] * len(places))[: len(places)]
+    padded = (labels + [None] * len(places))[: len(places)]
     asked = literal_rows(tables.spark, [(label,) for label in set(padded)], "label string")
     found = {row.label: row for row in with_tag(asked, tables.dictionary).collect()}
     resolved = [Filter(place, found[label].tag) for place, label in zip(places, padded, strict=True)]
     return resolved, sorted(label for label, row in found.items() if row.dictionary_rows > 1)
 
 
-def answer_stats(tables: Tables, job: Job, show: int, condition: str, filters: str, labels: str) -> Answered:
+def answer_stats(
+    tables: Tables, job: Job, show: int, condition: str, filters: str | Sequence[int], labels: str | Sequence[str]
+) -> Answered:
     """Count a cohort's answers to the question at place ``show``, for one job or ``ALL_JOBS``.
 
-    ``filters`` lists places and ``labels`` the answer wanted at each, as in ``"1;2"`` and ``"Да;Нет"``. A job fails
-    if one of the labels, or one of the answers it would show, matches several dictionary rows.
+    ``filters`` lists places and ``labels`` the answer wanted at each, as lists or as in ``"1;2"`` and ``"Да;Нет"``.
+    A job fails if one of the labels, or one of the answers it would show, matches several dictionary rows.
     """
-    if any(value is None or not str(value).strip(" ") for value in (job, show, condition, filters, labels)):
+    if any(value in (None, [], ()) or not str(value).strip(" ") for value in (job, show, condition, filters, labels)):
         raise ValueError(MISSING_ARGUMENT)
     condition = set_operator(condition)
-    resolved, ambiguous_labels = _resolve_filters(tables, filters, labels)
+    resolved, ambiguous_labels = _resolve_filters(tables, list(map(int, _items(filters))), _items(labels))
 
     members = cohort(tables, condition, resolved, job).where(F.lit(not ambiguous_labels))
-    asked = broadcast_if_small(members.select(RESPONDENT, "dj_id", "app_id"))
+    asked = stage(members.select(RESPONDENT, "dj_id", "app_id"))
     shown = once_per_link(questions_at(tables, show))
-    counts = answer_distribution(attach_answers(asked, shown, only_to(shown, tables.answers)))
+    given = stage(relevant_to(asked, only_to(shown, tables.answers), [RESPONDENT]).drop("createdate"))
+    counts = answer_distribution(attach_answers(asked, shown, given))
     named = stage(with_answer_name(counts, tables.dictionary))
 
     if ambiguous_labels:
@@ -175,31 +183,15 @@ def answer_requests(tables: Tables, requests: DataFrame, places: Sequence[int] =
     """
     tags = [f"tag_{number}" for number in range(1, len(places) + 1)]
     request = ["set_operator", *tags]
-    operation = F.regexp_extract(F.lower("set_operator"), CONDITION_PATTERN, 1)
-    reason = (
-        F.when(reduce(operator.or_, map(is_blank, request)), MISSING_ARGUMENT)
-        .when(operation == "", "Unknown operator")
-    )
+    incomplete = reduce(operator.or_, map(is_blank, request))
+    reason = F.when(incomplete, MISSING_ARGUMENT).when(_requested_operation() == "", "Unknown operator")
     checked = requests.select(*request).distinct().withColumn("reason", reason)
 
-    wanted = F.array(
-        *(F.struct(F.lit(p).alias("sort_order"), F.col(t).alias("answer")) for p, t in zip(places, tags, strict=True))
-    )
+    wanted = F.arrays_zip(F.lit(list(places)).alias("sort_order"), F.array(*tags).alias("answer"))
     filters = checked.where(F.isnull("reason")).select(*request, F.posexplode(wanted).alias("number", "filter"))
     profiles = stage(_profiles(tables, filters.select("filter.*").distinct()))
+    cohorts = stage(_member_profiles(profiles, filters, request))
 
-    sizes = profiles.groupBy("dj_id", "profile").agg(F.count("*").alias("respondents"))
-    met = [F.array_contains("numbers", number) for number in range(len(places))]
-    joins_cohort = F.coalesce(
-        *(F.when(operation == name, is_member(name, met)) for name in ("intersect", "union", "except"))
-    )
-    cohorts = stage(
-        sizes.withColumn("filter", F.explode("profile"))
-        .join(filters, "filter")
-        .groupBy("dj_id", "profile", "respondents", *request)
-        .agg(F.collect_set("number").alias("numbers"))
-        .where(joins_cohort)
-    )
     questions = questions_at(tables, show)
     shown = answers_to(profiles, questions, only_to(questions, tables.answers.dropna(subset="answer")))
     counts = (
@@ -207,8 +199,27 @@ def answer_requests(tables: Tables, requests: DataFrame, places: Sequence[int] =
         .groupBy("dj_id", *request, "answer")
         .agg(F.sum("count").alias("answers_count"))
     )
-    cohort_sizes = cohorts.groupBy("dj_id", *request).agg(F.sum("respondents").alias("cohort_size"))
-    return Answered(join_summary(counts, cohort_sizes, ["dj_id", *request]), checked.where(F.isnotnull("reason")))
+    sizes = cohorts.groupBy("dj_id", *request).agg(F.sum("respondents").alias("cohort_size"))
+    return Answered(join_summary(counts, sizes, ["dj_id", *request]), checked.where(F.isnotnull("reason")))
+
+
+def _requested_operation() -> Column:
+    return F.regexp_extract(F.lower("set_operator"), CONDITION_PATTERN, 1)
+
+
+def _member_profiles(profiles: DataFrame, filters: DataFrame, request: list[str]) -> DataFrame:
+    """For each request, the profiles that are in its cohort, with their ``respondents`` in each job."""
+    met = [F.array_contains("numbers", number) for number in range(len(request) - 1)]
+    verdicts = (F.when(_requested_operation() == name, is_member(name, met)) for name in SET_OPERATIONS)
+    return (
+        profiles.groupBy("dj_id", "profile")
+        .agg(F.count("*").alias("respondents"))
+        .withColumn("filter", F.explode("profile"))
+        .join(filters, "filter")
+        .groupBy("dj_id", "profile", "respondents", *request)
+        .agg(F.collect_set("number").alias("numbers"))
+        .where(F.coalesce(*verdicts))
+    )
 
 
 def _profiles(tables: Tables, filters: DataFrame) -> DataFrame:

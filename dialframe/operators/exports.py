@@ -34,7 +34,8 @@ _SLOT_ORDER = ("export_rank", "createdate", "answer")
 
 def long_rows(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """One row per respondent, question link and answer; an unanswered question gives one row with a null answer."""
-    return attach_answers(respondent_jobs(tables, job), once_per_link(questionnaires(tables)), tables.answers)
+    links = once_per_link(questionnaires(tables))
+    return attach_answers(respondent_jobs(tables, job), links, narrowed_to(tables, job).answers)
 
 
 def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
@@ -66,12 +67,14 @@ def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH)
 
 def _entry(createdate: Column, answer: Column) -> Column:
     """A long row as a struct that sorts in slot order."""
-    nulls_last = [
+    return F.struct(
+        "export_rank",
         F.isnull(createdate).alias("undated"),
         createdate.alias("createdate"),
-        F.isnull(answer).alias("blank"),
-    ]
-    return F.struct("export_rank", *nulls_last, answer.alias("answer"), "named")
+        F.isnull(answer).alias("unanswered"),
+        answer.alias("answer"),
+        "named",
+    )
 
 
 def _number_in_place(asked: DataFrame, links: DataFrame, answers: DataFrame, width: int) -> DataFrame:

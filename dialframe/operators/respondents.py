@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import question_number
-from dialframe.operators.joins import broadcast_if_bounded, broadcast_if_small
+from dialframe.operators.joins import broadcast_if_bounded, relevant_to
 from dialframe.sources.tables import Tables
 
 ALL_JOBS = "all"
@@ -49,16 +49,15 @@ def respondents(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
 
 
 def respondent_jobs(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
-    """Each respondent's id, job and questionnaire. A small job's are broadcast, which spares the answers a shuffle."""
-    rows = respondents(tables, job).select(RESPONDENT, "dj_id", "app_id")
-    return rows if job == ALL_JOBS else broadcast_if_small(rows)
+    """Each respondent's id, job and questionnaire."""
+    return respondents(tables, job).select(RESPONDENT, "dj_id", "app_id")
 
 
 def narrowed_to(tables: Tables, job: Job) -> Tables:
     """The tables with only one job's answers, so that a report on it doesn't shuffle those of all the others."""
     if job == ALL_JOBS:
         return tables
-    return tables.replace(question_answer=tables.answers.join(respondent_jobs(tables, job), RESPONDENT, "left_semi"))
+    return tables.replace(question_answer=relevant_to(respondent_jobs(tables, job), tables.answers, [RESPONDENT]))
 
 
 def questionnaires(tables: Tables) -> DataFrame:
@@ -92,7 +91,7 @@ def only_to(questions: DataFrame, answers: DataFrame) -> DataFrame:
 
 def answers_to(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
     """The answer rows of the ``asked`` respondents to the ``questions`` of their own questionnaire."""
-    # The answers are the largest table and must never be the broadcast side. A broadcast of ``asked`` still wins.
+    # The answers are the largest table and are never broadcast. Later steps reuse their partitioning by respondent.
     return answers.hint("merge").join(asked, RESPONDENT).join(questions, ["app_id", "question_id"])
 
 
@@ -111,7 +110,7 @@ def attach_answers(asked: DataFrame, questions: DataFrame, answers: DataFrame) -
 
 def given_answers(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     """The respondents' answer rows to their own job's questions, with the job and the question's columns."""
-    return answers_to(respondent_jobs(tables, job), questionnaires(tables), tables.answers)
+    return answers_to(respondent_jobs(tables, job), questionnaires(tables), narrowed_to(tables, job).answers)
 
 
 def recency() -> Column:

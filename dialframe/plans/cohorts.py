@@ -76,7 +76,7 @@ GROUP BY ALL
 
 def cohort_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 within each of the twelve cohorts that yes and no to the first two questions can form."""
-    combinations = product(("intersect", "union", "except"), ("yes", "no"), ("yes", "no"))
+    combinations = product(cohorts.SET_OPERATIONS, ("yes", "no"), ("yes", "no"))
     requests = literal_rows(spark, combinations, "set_operator string, tag_1 string, tag_2 string")
     return reporting_failures(cohorts.answer_requests(Tables(spark, data_dir), requests))
 

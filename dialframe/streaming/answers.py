@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialframe.functions.dates import floor_minutes
 from dialframe.functions.text import is_blank
 from dialframe.jobs.answer_store import stored_for
-from dialframe.operators.cohorts import Filter, filter_flags, flag_names, is_member, questions_at
+from dialframe.operators.cohorts import SET_OPERATIONS, Filter, filter_flags, flag_names, is_member, questions_at
 from dialframe.operators.interviews import SESSION_GAP_MINUTES, answer_spans, merge_sittings
 from dialframe.operators.joins import join_summary, with_key_range
 from dialframe.operators.respondents import (
@@ -27,7 +27,7 @@ from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table, Transaction, Warehouse
 from dialframe.streaming.job import WarehouseStream
 
-_COHORT_COUNTS = {f"{operation}_count": operation for operation in ("union", "intersect", "except")}
+_COHORT_COUNTS = {f"{operation}_count": operation for operation in SET_OPERATIONS}
 
 FIELDWORK_HOURS = Table(
     "fieldwork_hour",

@@ -31,7 +31,10 @@ SCREENED_RECORDS = Table("screened_record", "id bigint, dj_id bigint, phone stri
 
 
 def contact_files(spark: SparkSession, folder: str, line_ending: str = "\n") -> DataFrame:
-    """The CSV files delivered to a folder, as a stream. A line that doesn't fit the schema has a ``raw_text``."""
+    """The CSV files delivered to a folder, as a stream. A line that doesn't fit the schema has a ``raw_text``.
+
+    Values may hold line breaks, so Spark reads each file in one task: deliver a large list as several files.
+    """
     reader = spark.readStream.schema(f"{_STAGED}, raw_text string")
     lines = reader.options(**read_options(line_ending), columnNameOfCorruptRecord="raw_text").csv(folder)
     return lines.select("*", F.col("_metadata.file_path").alias("source_file"))

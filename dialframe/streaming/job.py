@@ -61,7 +61,10 @@ class WarehouseStream(StreamJob):
     def write(self, batch: DataFrame, number: int) -> None:
         with self.warehouse.transaction() as transaction:
             published = transaction.properties.setdefault("stream_batches", {})
-            if number <= published.get(self.name, -1):
+            last = published.get(self.name, -1)
+            if number < last:
+                raise RuntimeError(f"{self.name} has lost its saved progress: batch {number} follows batch {last}")
+            if number == last:
                 # Spark brings its own state up to date only when the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return

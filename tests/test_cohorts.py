@@ -66,7 +66,7 @@ def test_python_and_sql_give_the_hand_worked_statistics(tables, sql, condition,
 
 
 def test_an_ambiguous_answer_fails_only_its_job(tables):
-    stats = cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect", "1;2", LABELS)
+    stats = cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect", [1, 2], LABELS.split(";"))
     assert set(bag(stats.rows, "dj_id")) == {(1,)}
     assert bag(stats.failures) == bag([(2, "Ambiguous answer: twice")])
 

@@ -105,6 +105,12 @@ def test_a_stopped_import_shows_nothing_is_logged_and_can_be_restarted(spark, st
     assert bag(log.read(), "message") == bag([('"import error: XX000, disk full &context: run january"',)])
 
 
+def test_barring_can_be_limited_to_the_new_load(store, tables):
+    ContactImporter(store, tables).import_lists(Run(), job=1, bar_everywhere=False)
+    contacts = stored_contacts(store.snapshot(), tables.code_book).where("phone = '701'")
+    assert bag(contacts, "dj_id", "status") == bag([(1, "BLACK_LIST"), (2, "DONE")])
+
+
 def test_a_job_without_staged_rows_is_reported(store, tables):
     outcomes = ContactImporter(store, tables).import_lists(Run(), job=77)
     assert bag(outcomes, "dj_id", "failure") == bag([(77, "Imported records not found")])

@@ -133,6 +133,12 @@ def test_loading_answers_again_doubles_nothing(spark, warehouse):
     assert warehouse.snapshot().partitions(answer_store.CLEAN_ANSWERS) == {("2024-01-01",)}
 
 
+def test_a_quarantined_answer_is_accepted_once_its_respondent_is_known(spark, warehouse):
+    for respondents in ([1], [1, 2]):
+        answer_store.load_answers(warehouse, survey_of(spark, [(1, "q1")], respondents, [(2, 1, "a", jan(1))]))
+    assert warehouse.read(answer_store.CLEAN_ANSWERS).count() == 1
+
+
 def test_a_stale_or_replayed_batch_changes_no_current_answer(spark, warehouse):
     newer = table(spark, "question_answer", [(1, 1, None, jan(2)), (None, 1, "x")])
     for batch in (newer, table(spark, "question_answer", [(1, 1, "stale", jan(1)), (1, 1, "undated")]), newer):
