@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR, is_blank
 from dialframe.operators.dictionary import with_answer_name, with_tag
-from dialframe.operators.joins import broadcast_if_small, join_summary
+from dialframe.operators.joins import broadcast_if_small, join_summary, relevant_to
 from dialframe.operators.respondents import (
     ALL_JOBS,
     RESPONDENT,

@@ -27,20 +27,29 @@ def build_session(
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give a running session the defaults that the jobs are designed for. Values set by the user stay."""
+    cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # Split a hot join key even when the next step has to shuffle again because of it.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Keep all cores busy on a small shuffle, such as a day's rows on their way into hundreds of folders.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List partition folders with one task per core rather than one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
+    if is_local(spark):
+        # Adaptive execution can't merge a stream's state partitions, and one machine gains nothing from 200.
+        defaults["spark.sql.shuffle.partitions"] = cores
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from dialframe.session import is_local
+
 
 @dataclass(frozen=True)
 class Location:
@@ -75,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="dialframe-")
     if context.getCheckpointDir() is None:

@@ -67,6 +67,14 @@ def test_ids_are_consecutive_and_stay_with_their_rows(spark):
     assert ordering.assign_ids(rows.limit(0), "new_id", after=7)[1] == 7
 
 
+def test_ids_survive_the_loss_of_all_shuffle_output(spark):
+    unrepeatable = spark.range(200).selectExpr("java_method('java.util.UUID', 'randomUUID') AS token").repartition(4)
+    numbered, _ = ordering.assign_ids(unrepeatable, "id", after=0)
+    before, environment = bag(numbered), spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(numbered) == before
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_a_join_to_a_summary_splits_the_hot_key(spark, skewed):
     small_partitions = {

@@ -13,7 +13,7 @@ from dialframe.operators.staging import literal_rows
 from dialframe.sources.files import shared_folder
 from dialframe.sources.remote import STATS_VIEW, RemoteView, counters_of_job
 from dialframe.sources.warehouse import Table
-from tests.builders import bag, plan_of
+from tests.builders import bag, plan_of, settings
 
 COLUMNS = "id bigint, part string"
 PLAIN = Table("plain", COLUMNS)
@@ -33,6 +33,14 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
         Tables(spark, black_list=spark.range(1))
 
 
+def test_defaults_never_replace_the_users_settings(spark):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert spark.conf.get(name) == "true"
+    with settings(spark, {name: "false"}):
+        Tables(spark)
+        assert spark.conf.get(name) == "false"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
