@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.functions.dates import instant, load_month_suffix
+from dialframe.functions.dates import instant, load_month_suffix, run_time
 from dialframe.operators.codes import with_status, with_zone
 from dialframe.operators.joins import broadcast_if_small, update_matching
 from dialframe.operators.ordering import assign_ids
@@ -80,7 +80,7 @@ def with_new_ids(transaction: Transaction, rows: DataFrame, kind: str) -> DataFr
 
 
 def _load_month(as_of: datetime) -> Column:
-    return F.lit(as_of.date().replace(day=1))
+    return F.lit(run_time(as_of).date().replace(day=1))
 
 
 def append_records(transaction: Transaction, contacts: DataFrame, as_of: datetime) -> DataFrame:

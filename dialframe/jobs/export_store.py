@@ -35,6 +35,9 @@ def store_positional(warehouse: Warehouse, tables: Tables, job: Job = ALL_JOBS,
     """Store the collapsed export in the place of that job's earlier one, and return the whole table as read back."""
     table = positional_table(width)
     with warehouse.transaction() as transaction:
+        if job != ALL_JOBS:
+            # A job that was asked for and has no respondents any more must not keep its old export.
+            transaction.drop(table, {(str(job),)})
         transaction.overwrite_partitions(table, collapsed_export(tables, job, width))
     return warehouse.read(table)
 

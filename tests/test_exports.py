@@ -92,6 +92,9 @@ def test_storing_one_job_again_replaces_only_its_folder(spark, warehouse):
     assert bag(rows, RESPONDENT, "q1", "q2") == bag([(10, None, "new"), (11, "yes", "no")])
     assert warehouse.snapshot().folders(stored, {("2",)}) == other_job
 
+    archived = two_jobs(spark, ANSWERS).replace(dj=table(spark, "dj", [{"id": 1, "archive": True}]))
+    assert bag(export_store.store_positional(warehouse, archived, job=1, width=2), "dj_id") == bag([(2,)])
+
 
 def test_delivered_files_have_each_jobs_own_columns(spark, tmp_path):
     awkward = ' say "hi",\r\nthen go '
