@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dialframe.sources.files import shared_folder, work_folder
+from dialframe.session import default_setting
+from dialframe.sources.files import OwnFolder, shared_folder, work_folder
 from dialframe.sources.schemas import parse
 
 _MAX_CONCURRENT_JOBS = 8
@@ -32,11 +33,45 @@ def stage_as_table(rows: DataFrame) -> DataFrame:
     Loops need this. A checkpoint keeps the size estimate of its plan, every self-join squares that estimate, and
     after some twenty passes planning drowns in the arithmetic.
     """
-    folder = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "stage"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Once the table is written nothing needs its shuffle files, so they go at once."""
+    with default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """Staged tables that last until they are released or the ``with`` block ends. No result may depend on them."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        folder = OwnFolder(rows.sparkSession, "scratch")
+        table = _write_and_read(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stage the next state of a loop, and release the one before it."""
+        staged = self.stage(rows)
+        self.release(table)
+        return staged
+
+
 def stage_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
     """Stage rows, and compute some aggregates over them on the way. The aggregates must be numbers or text."""
     # An ``Observation`` object would leave the session unserialisable in Spark 4.1, which breaks MLlib's models.

@@ -56,14 +56,17 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing file is never overwritten."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def publish_as(self, target: Location) -> bool:
         """Give a finished draft its final name in one step. False if that name is taken."""
         return not target.exists() and self._fs.rename(self._path, target._path)
@@ -88,3 +91,17 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+class OwnFolder:
+    """A folder with a fresh name that this run makes under the shared folder, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._location = Location(spark, work_folder(spark, purpose))
+
+    @property
+    def path(self) -> str:
+        return self._location.path
+
+    def remove(self) -> None:
+        self._location._fs.delete(self._location._path, True)
