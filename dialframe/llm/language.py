@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from dialframe.errors import DataError
 from dialframe.llm.tasks import annotate, text_or_empty
-from dialframe.llm.words import offsets
 from dialframe.operators.staging import literal_rows
 
 UNDETERMINED = "und"
@@ -28,9 +27,8 @@ MAX_LANGUAGES = 256
 
 # Blocks are compressed one by one, or else a long text would become its own dictionary.
 _BLOCK_BYTES = 1024
-# A few bytes decide a short text, so it gets the thorough search.
-_SHORT_TEXT_BYTES = 400
-_THOROUGH, _FAST = zstandard.STRATEGY_BTULTRA, zstandard.STRATEGY_DFAST
+# Zstandard stores a block as it is if little would be saved, and short texts would tie. This tail always saves enough.
+_TAIL = bytes(32)
 _NOT_LANGUAGE = (string.digits + string.punctuation.replace("'", "")).encode()
 _MARGIN_AT_HALF_SCORE = 0.05
 
@@ -67,17 +65,16 @@ def fit_dictionaries(labelled: DataFrame, sample_rows: int = 1000, excerpt_chars
     }
 
 
-@lru_cache(maxsize=2 * MAX_LANGUAGES)
-def _compressor(content: bytes, strategy: int) -> zstandard.ZstdCompressor:
+@lru_cache(maxsize=MAX_LANGUAGES)
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=strategy,
+        strategy=zstandard.STRATEGY_DFAST,
         window_log=20,
         hash_log=17,
         chain_log=17,
-        search_log=5,
-        min_match=3 if strategy == _THOROUGH else 5,
-        target_length=32,
+        search_log=1,
+        min_match=4,
         write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -87,18 +84,12 @@ def _compressor(content: bytes, strategy: int) -> zstandard.ZstdCompressor:
 
 def compressed_sizes(texts: pa.Array, dictionaries: Mapping[str, bytes]) -> np.ndarray:
     """The bytes that each whole text (row) takes under each dictionary (column)."""
-    contents = _normalise(texts)
     blocks = [
-        (text[start : start + _BLOCK_BYTES], _THOROUGH if len(text) <= _SHORT_TEXT_BYTES else _FAST)
-        for text in contents
-        for start in range(0, len(text), _BLOCK_BYTES)
+        [text[start : start + _BLOCK_BYTES] + _TAIL for start in range(0, len(text), _BLOCK_BYTES)]
+        for text in _normalise(texts)
     ]
-    bounds = offsets([-(-len(text) // _BLOCK_BYTES) for text in contents])
-    sizes = np.zeros((len(contents), len(dictionaries)), np.int64)
-    for column, content in enumerate(dictionaries.values()):
-        compress = {strategy: _compressor(content, strategy).compress for strategy in (_THOROUGH, _FAST)}
-        sizes[:, column] = np.diff(offsets([len(compress[strategy](block)) for block, strategy in blocks])[bounds])
-    return sizes
+    compressors = [_compressor(content).compress for content in dictionaries.values()]
+    return np.array([[sum(map(len, map(compress, text))) for text in blocks] for compress in compressors]).T
 
 
 def _classify(texts: pa.Array, dictionaries: Mapping[str, bytes], min_margin: float) -> dict:

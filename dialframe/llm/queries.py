@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialframe.llm.jaccard import Similarity, similar_groups
 from dialframe.llm.language import fit_dictionaries, identify_language
 from dialframe.llm.mixing import cyclic_weights, plan_mix
+from dialframe.llm.neighbours import nearest_neighbours
 from dialframe.llm.packing import pack
+from dialframe.llm.personal_data import BASE_KINDS, find_personal_data
+from dialframe.llm.quality_model import fit_network, score_quality
 from dialframe.llm.quality_rules import judge_quality
+from dialframe.llm.substring_dedup import remove_repeats
 from dialframe.llm.tasks import spread
 from dialframe.llm.tokens import tokenize, tokenizer_file
 from dialframe.session import configure
@@ -39,6 +44,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(spread(read(spark, data_dir, "documents")))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
+    groups = similar_groups(spread(read(spark, data_dir, "documents")), Similarity(width=4, threshold=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id", "group_size")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned from the labelled documents that aren't held out."""
     docs = read(spark, data_dir, "documents")
@@ -46,12 +57,58 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "margin", "rejected")
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 400 bytes that occurs twice is removed."""
+    return remove_repeats(spread(read(spark, data_dir, "documents")), min_length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with no more than three copies of any."""
     plan = plan_mix(read(spark, data_dir, "documents"), cyclic_weights(SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "inclusion")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels that aren't held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    scored = score_quality(spread(docs), fit_network(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products found for each vector whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data. The counts and the digest cover the fixed formats; ``spans`` adds the learned."""
+
+    def written(span: Column) -> Column:
+        kind = F.concat(F.when(span["learned"], "learned_").otherwise(""), span["kind"])
+        return F.concat_ws(":", kind, span["start"].cast("string"), span["end"].cast("string"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: ~span["learned"])
+    return find_personal_data(spread(read(spark, data_dir, "documents"))).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(F.array_join(F.transform(base, written), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", written), ",").alias("spans"),
+        (F.size("spans") - F.size(base)).cast("long").alias("n_learned"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the weighted votes of the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
