@@ -6,7 +6,6 @@ all sums are integers, so the result doesn't depend on how the rows are split.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,12 +14,10 @@ from pyspark.sql import functions as F
 
 from dialframe.operators.joins import broadcast_if_small
 from dialframe.operators.respondents import RESPONDENT, coded_answers
-from dialframe.operators.staging import stage, stage_as_table
+from dialframe.operators.staging import Scratch, stage
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Table
 
-logger = logging.getLogger(__name__)
-
 SEGMENT_PROFILES = Table(
     "segment_profile",
     "app_id bigint, segment int, segment_size bigint, question_id bigint, answer string, share double",
@@ -38,9 +35,7 @@ class Segmentation:
     profiles: DataFrame
 
 
-def segment_respondents(
-    tables: Tables, segments: int = 5, seed: int = 0, tolerance: float = 0.03, max_iterations: int = 50
-) -> Segmentation:
+def segment_respondents(tables: Tables, segments: int = 5, seed: int = 0, tolerance: float = 0.03) -> Segmentation:
     """Split each questionnaire's respondents, until at most ``tolerance`` of them lie nearer another segment's mean."""
     answers = stage(coded_answers(tables).select(RESPONDENT, "app_id", "question_id", "answer"))
     number = F.row_number().over(Window.partitionBy("app_id").orderBy("question_id", "answer"))
@@ -49,15 +44,18 @@ def segment_respondents(
     sheets = stage(chosen.agg(F.sort_array(F.collect_list("option")).alias("vector")))
 
     weighted = sheets.groupBy("app_id", "vector").agg(F.count("*").alias("weight"))
-    vectors = _fit(weighted, segments, seed, tolerance, max_iterations)
+    vectors = _fit(weighted, segments, seed, tolerance)
 
     members = sheets.join(vectors, ["app_id", "vector"])
     members = members.select(RESPONDENT, "app_id", F.size("vector").alias("coded_answers"), "segment")
     return Segmentation(members, _profiles(vectors, options))
 
 
-def _fit(vectors: DataFrame, segments: int, seed: int, tolerance: float, max_iterations: int) -> DataFrame:
-    """Lloyd's iteration from a random split. ``nearest`` is where a vector would go next; settled apps stay put."""
+def _fit(vectors: DataFrame, segments: int, seed: int, tolerance: float) -> DataFrame:
+    """Lloyd's iteration from a random split. ``nearest`` is where a vector would go next; settled apps stay put.
+
+    Every move lowers the summed squared distance or, in a tie, the segment's number, so the iteration ends.
+    """
     start = (F.pmod(F.xxhash64(F.lit(seed), "vector"), segments) + 1).cast("int")
     vectors = stage(vectors.withColumns({"segment": F.lit(0), "nearest": start}))
     next_means, settled = _next_means(segments), F.isnull("moving")
@@ -65,13 +63,9 @@ def _fit(vectors: DataFrame, segments: int, seed: int, tolerance: float, max_ite
         "segment": F.when(settled, F.col("segment")).otherwise(F.col("nearest")),
         "nearest": F.when(settled, F.col("segment")).otherwise(_nearest(segments)),
     }
-    for _ in range(max_iterations):
-        means = stage_as_table(next_means(vectors).where(F.col("moving") > tolerance))
-        if means.isEmpty():
-            break
-        vectors = stage(vectors.join(means, "app_id", "left").withColumns(step).select(*vectors.columns))
-    else:
-        logger.warning("Segments had not settled after %d iterations", max_iterations)
+    with Scratch() as scratch:
+        while not (means := scratch.stage(next_means(vectors).where(F.col("moving") > max(tolerance, 0)))).isEmpty():
+            vectors = stage(vectors.join(means, "app_id", "left").withColumns(step).select(*vectors.columns))
     return vectors
 
 

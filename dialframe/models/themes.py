@@ -1,23 +1,24 @@
 """Themes in free-text answers, so that they can be counted like coded ones.
 
 Words that stand next to each other far more often than chance belong to one topic. Spark counts such neighbours over
-all texts; the counts form a small graph over a fixed-size vocabulary, whose communities are the themes. Their number
-follows from the data, and stock phrases drop out because they attach to no topic in particular.
+all texts; the counts form a graph over the whole vocabulary, whose communities are the themes. Their number follows
+from the data, and stock phrases drop out because they attach to no topic in particular.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR
+from dialframe.operators.communities import communities
 from dialframe.operators.dictionary import translate
-from dialframe.operators.joins import broadcast_if_small
-from dialframe.operators.staging import literal_rows, stage
+from dialframe.operators.joins import broadcast_if_small, join_summary
+from dialframe.operators.ordering import number_rows
+from dialframe.operators.staging import stage, stage_as_table
 from dialframe.sources.tables import Tables
 
 # Two words in a row, or a word that can't be a code because it isn't Latin.
@@ -33,9 +34,7 @@ class Themes:
     answers: DataFrame
 
 
-def find_themes(
-    tables: Tables, language: str = "russian", vocabulary_size: int = 1000, min_lift: float = 3.0, min_words: int = 4
-) -> Themes:
+def find_themes(tables: Tables, language: str = "russian", min_lift: float = 3.0, min_words: int = 4) -> Themes:
     """Find the themes of all answers that are prose and that the dictionary doesn't translate.
 
     Neighbours count if they meet ``min_lift`` times as often as chance, and a theme needs ``min_words`` words. Every
@@ -48,7 +47,7 @@ def find_themes(
     clauses = parts.groupBy("clause").agg(F.sum("weight").alias("weight")).withColumn("words", _content_words(language))
     clauses = stage(clauses.where(F.size("words") > 0))
 
-    lexicon = _lexicon(clauses, vocabulary_size, min_lift, min_words)
+    lexicon = _lexicon(clauses, min_lift, min_words)
     themed = stage(_theme_of_clauses(clauses, lexicon))
     catalogue = broadcast_if_small(_catalogue(themed, lexicon))
     coded = answers.join(_themes_of_texts(parts, themed), "text_id", "left").join(catalogue, "theme", "left")
@@ -80,8 +79,10 @@ def _theme_of_clauses(clauses: DataFrame, lexicon: DataFrame) -> DataFrame:
 def _catalogue(themed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each theme's most common clause as its ``label``, and its five most common words as ``keywords``."""
     labels = themed.groupBy("theme").agg(F.max(F.struct("weight", "clause"))["clause"].alias("label"))
-    common = F.slice(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], 1, 5)
-    return labels.join(lexicon.groupBy("theme").agg(F.array_join(common, ", ").alias("keywords")), "theme")
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("uses"), "word"))
+    common = lexicon.withColumn("rank", rank).where("rank <= 5")
+    keywords = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"], ", ")
+    return labels.join(common.groupBy("theme").agg(keywords.alias("keywords")), "theme")
 
 
 def _themes_of_texts(parts: DataFrame, themed: DataFrame) -> DataFrame:
@@ -92,45 +93,23 @@ def _themes_of_texts(parts: DataFrame, themed: DataFrame) -> DataFrame:
     return evidence.groupBy("text_id").agg(ranked[0].alias("theme"), tags.alias("tags"))
 
 
-def _lexicon(clauses: DataFrame, vocabulary_size: int, min_lift: float, min_words: int) -> DataFrame:
-    """The ``theme`` and frequency ``rank`` of each word that belongs to one."""
-    spark = clauses.sparkSession
+def _lexicon(clauses: DataFrame, min_lift: float, min_words: int) -> DataFrame:
+    """The ``theme`` and ``uses`` of each word that belongs to one. Themes are numbered from the most used one on."""
     placed = clauses.select("weight", "words", F.posexplode("words").alias("place", "word"))
-    frequent = (
-        placed.groupBy("word")
-        .agg(F.sum("weight").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .head(vocabulary_size)
-    )
-    vocabulary = literal_rows(spark, [(row.word, rank) for rank, row in enumerate(frequent)], "word string, rank int")
+    vocabulary = stage_as_table(placed.groupBy("word").agg(F.sum("weight").alias("uses")))
+    [all_clauses] = clauses.agg(F.zeroifnull(F.sum("weight"))).first()
 
     neighbours = placed.select("weight", "word", F.explode(F.slice("words", F.col("place") + 2, 2)).alias("next"))
-    known = neighbours.join(vocabulary, "word").join(vocabulary.toDF("next", "next_rank"), "next")
-    meetings = known.groupBy("rank", "next_rank").agg(F.sum("weight")).toArrow()
-    first, second, count = (column.to_numpy() for column in meetings.columns)
-    together = np.zeros((len(frequent), len(frequent)))
-    together[first, second] = count
-    together = together + together.T
-
-    uses = np.array([row.uses for row in frequent], dtype=float)
-    by_chance = np.outer(uses, uses) / (clauses.agg(F.sum("weight")).first()[0] or 1)
+    pairs = neighbours.groupBy(F.least("word", "next").alias("a"), F.greatest("word", "next").alias("b"))
+    meetings = pairs.agg(F.sum("weight").alias("together")).where("together > 1")
+    for end in "ab":
+        meetings = meetings.join(vocabulary.toDF(end, f"uses_{end}"), end)
+    lift = F.col("together") / F.col("uses_a") * all_clauses / F.col("uses_b")
     # The logarithm keeps fixed phrases from outweighing the looser ties between a topic's phrases.
-    ties = np.where((together >= min_lift * by_chance) & (together > 1), np.log1p(together), 0.0)
-    groups = [group for group in communities(ties) if len(group) >= min_words]
-    rows = [(frequent[rank].word, rank, theme) for theme, group in enumerate(groups, start=1) for rank in group]
-    return literal_rows(spark, rows, "word string, rank int, theme int")
-
-
-def communities(ties: np.ndarray) -> list[list[int]]:
-    """Greedy modularity clustering of a symmetric weight matrix (Clauset, Newman and Moore, 2004)."""
-    groups = {node: [node] for node in range(len(ties))}
-    if ties.any():
-        strength = ties.sum(axis=0)
-        gain = ties - np.outer(strength, strength) / strength.sum()
-        np.fill_diagonal(gain, -np.inf)
-        while gain.flat[best := gain.argmax()] > 0:
-            kept, absorbed = sorted(divmod(int(best), len(gain)))
-            groups[kept] += groups.pop(absorbed)
-            gain[kept] = gain[:, kept] = gain[kept] + gain[absorbed]
-            gain[absorbed] = gain[:, absorbed] = -np.inf
-    return list(groups.values())
+    ties = meetings.where(lift >= min_lift).select("a", "b", F.floor(1000 * F.log1p("together")).alias("weight"))
+
+    members = vocabulary.join(communities(ties).withColumnRenamed("node", "word"), "word")
+    groups = members.groupBy("community").agg(F.count("*").alias("words"), F.sum("uses").alias("uses"))
+    numbered = number_rows(groups.where(F.col("words") >= min_words), [], [F.desc("uses"), "community"])
+    themes = numbered.select("community", F.col("position").cast("int").alias("theme"))
+    return stage_as_table(join_summary(members, themes, ["community"]).drop("community"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from datetime import date
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -188,3 +188,14 @@ def test_themes_follow_topics_and_ignore_stock_phrases(spark):
         found["van gets lost"].tags,
         found["bill seems unfair"].tags,
     }
+
+
+def test_every_one_of_many_rare_topics_gets_its_own_theme(spark):
+    words = ["zq" + "".join(letters) for letters in product("abcdefghijkl", repeat=3)][:1500]
+    topics = [words[start : start + 6] for start in range(0, len(words), 6)]
+    topic_of = {" ".join(chosen): topic[0] for topic in topics for chosen in combinations(topic, 3)}
+    tables = tables_of(spark, question_answer=[(1, 1, answer) for answer in topic_of])
+    found = themes.find_themes(tables, "english").answers.collect()
+    pairs = {(topic_of[row.answer], row.theme) for row in found}
+    assert len(found) == len(topic_of) and len(pairs) == 250
+    assert {theme for _, theme in pairs} == set(range(1, 251))
