@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dialframe.errors import DataError
 from dialframe.operators.joins import join_summary
 
+STATUS, ZONE = "cause_code", "time_zone"
+
 QUEUE = "QUEUE"
 BLACK_LIST = "BLACK_LIST"
 DONE = "DONE"
@@ -18,12 +20,12 @@ DEFAULT_OFFSET = "3"
 
 
 def statuses(code_book: DataFrame) -> DataFrame:
-    rows = code_book.where(F.col("kind") == "cause_code")
+    rows = code_book.where(F.col("kind") == STATUS)
     return rows.select(F.col("id").alias("cause_codes_id"), F.col("code").alias("status"))
 
 
 def zones(code_book: DataFrame) -> DataFrame:
-    rows = code_book.where(F.col("kind") == "time_zone")
+    rows = code_book.where(F.col("kind") == ZONE)
     return rows.select(F.col("id").alias("timezone_id"), F.col("code").alias("zone"), "utc_offset")
 
 
@@ -55,6 +57,11 @@ def status_ids(code_book: DataFrame, *codes: str) -> dict[str, Column]:
     return {code: F.lit(status_id).cast("bigint") for code, status_id in ids.items()}
 
 
+def zone_id(code_book: DataFrame, zone: str) -> Column:
+    """The id of a zone code, as a subquery; null if it's missing."""
+    return zones(code_book).where(F.col("zone") == zone).agg(F.min("timezone_id")).scalar()
+
+
 def resolve_zones(
     rows: DataFrame, code_book: DataFrame, default_zone: str = DEFAULT_ZONE, default_offset: str = DEFAULT_OFFSET
 ) -> DataFrame:
@@ -77,23 +84,24 @@ def resolve_zones(
             F.min("zone").alias("zone"),
         )
     )
-    default_id = known.where(F.col("zone") == default_zone).agg(F.min("timezone_id")).scalar()
     only = F.col("matches") == 1
     return join_summary(rows, lookup, ["timezone"], "left").withColumns(
         {
             "matches": F.zeroifnull("matches"),
-            "timezone_id": F.when(only, F.col("timezone_id")).otherwise(default_id),
+            "timezone_id": F.when(only, F.col("timezone_id")).otherwise(zone_id(code_book, default_zone)),
             "zone": F.when(only, F.col("zone")).otherwise(default_zone),
         }
     )
 
 
-def zone_report(staged: DataFrame, code_book: DataFrame) -> DataFrame:
-    """How each job's zone spellings resolve: ``matched``, ``default``, or ``ambiguous``, which stops an import."""
-    spellings = staged.groupBy("dj_id", "timezone").agg(F.count("*").alias("staged_rows"))
+def with_zone_outcome(rows: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Add ``matches``, the ``outcome`` and the ``zone``. An ``ambiguous`` spelling stops an import, and has no zone."""
     matches = F.col("matches")
     outcome = F.when(matches == 0, "default").when(matches == 1, "matched").otherwise("ambiguous")
     zone = F.when(matches <= 1, F.col("zone"))
-    return resolve_zones(spellings, code_book).select(
-        *spellings.columns, matches, outcome.alias("outcome"), zone.alias("zone")
-    )
+    return resolve_zones(rows, code_book).select(*rows.columns, matches, outcome.alias("outcome"), zone.alias("zone"))
+
+
+def zone_report(staged: DataFrame, code_book: DataFrame) -> DataFrame:
+    """How each job's zone spellings resolve: ``matched``, ``default`` or ``ambiguous``."""
+    return with_zone_outcome(staged.groupBy("dj_id", "timezone").agg(F.count("*").alias("staged_rows")), code_book)

@@ -134,7 +134,7 @@ def _resolve_filters(tables: Tables, places: list[int], labels: list[str]) -> tu
     padded = (labels + [None] * len(places))[: len(places)]
     asked = literal_rows(tables.spark, [(label,) for label in set(padded)], "label string")
     found = {row.label: row for row in with_tag(asked, tables.dictionary).collect()}
-    resolved = [Filter(place, found[label].tag) for place, label in zip(places, padded, strict=True)]
+    resolved = [Filter(place, found[label].tag or "") for place, label in zip(places, padded, strict=True)]
     return resolved, sorted(label for label, row in found.items() if row.dictionary_rows > 1)
 
 
@@ -154,7 +154,9 @@ def answer_stats(
     members = cohort(tables, condition, resolved, job).where(F.lit(not ambiguous_labels))
     asked = stage(members.select(RESPONDENT, "dj_id", "app_id"))
     shown = once_per_link(questions_at(tables, show))
-    given = stage(relevant_to(asked, only_to(shown, tables.answers), [RESPONDENT]).drop("createdate"))
+    given = only_to(shown, tables.answers).drop("createdate")
+    if job != ALL_JOBS:
+        given = relevant_to(asked, given, [RESPONDENT])
     counts = answer_distribution(attach_answers(asked, shown, given))
     named = stage(with_answer_name(counts, tables.dictionary))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR, tokens
@@ -49,23 +49,31 @@ def translate(rows: DataFrame, dictionary: DataFrame, drawn_from: DataFrame | No
     return translated.select(*rows.columns, F.coalesce("answer_text", "answer").alias("answer_text"))
 
 
+def lookup_outcome() -> Column:
+    """Whether a looked-up row was ``unknown``, ``matched`` or ``ambiguous``."""
+    found = F.col("dictionary_rows")
+    return F.when(found == 0, "unknown").when(found == 1, "matched").otherwise("ambiguous").alias("outcome")
+
+
 def with_answer_name(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Look whole answers up. ``answer_name`` is the label, the tag if it has none, and null if the tag is unknown.
+    """Look whole answers up. ``answer_name`` is the label, or the tag if it has none.
 
-    ``dictionary_rows`` above 1 marks an ambiguous lookup, which the caller must not pass off as a name.
+    It is null if the tag is unknown or ambiguous; ``dictionary_rows`` tells which.
     """
+    name = F.when(F.count("*") == 1, F.min(F.coalesce("rus_text", "tag")))
     names = dictionary.groupBy(F.col("tag").alias("answer")).agg(
-        F.min(F.coalesce("rus_text", "tag")).alias("answer_name"), F.count("*").alias("dictionary_rows")
+        name.alias("answer_name"), F.count("*").alias("dictionary_rows")
     )
     return rows.join(names, "answer", "left").fillna({"dictionary_rows": 0})
 
 
 def with_tag(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Look each ``label`` up. ``tag`` is empty if there's none, and ``dictionary_rows`` above 1 marks ambiguity."""
+    """Look each ``label`` up. ``tag`` is empty if there's none, and null if there are several ``dictionary_rows``."""
     tags = dictionary.groupBy(F.col("rus_text").alias("label")).agg(
         F.min("tag").alias("tag"), F.count("*").alias("dictionary_rows")
     )
-    return rows.join(tags, "label", "left").fillna({"tag": "", "dictionary_rows": 0})
+    found = rows.join(tags, "label", "left").fillna({"tag": "", "dictionary_rows": 0})
+    return found.withColumn("tag", F.when(F.col("dictionary_rows") <= 1, F.col("tag")))
 
 
 def coverage(answers: DataFrame, dictionary: DataFrame) -> DataFrame:

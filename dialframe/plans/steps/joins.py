@@ -93,12 +93,16 @@ JOIN (SELECT phone, list_sort(list(phone_template)) AS templates FROM template_h
 
 
 def resolve_time_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged row with the zone it would get."""
+    """Each staged row with the zone it would get; none if its spelling is ambiguous."""
     tables = Tables(spark, data_dir)
-    return codes.resolve_zones(tables.staged, tables.code_book).select(*JOB_PHONE, "timezone", "matches", "zone")
+    return codes.with_zone_outcome(tables.staged.select(*JOB_PHONE, "timezone"), tables.code_book)
 
 
-RESOLVE_TIME_ZONE_SQL = f"{CONTACTS_SQL} SELECT dj_id, phone, timezone, matches, zone FROM staged"
+RESOLVE_TIME_ZONE_SQL = f"""{CONTACTS_SQL}
+SELECT dj_id, phone, timezone, matches, ['default', 'matched', 'ambiguous'][least(matches, 2) + 1] AS outcome,
+       if(matches < 2, zone, NULL) AS zone
+FROM staged
+"""
 
 
 def lookup_status_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,15 +119,19 @@ FROM import_phones
 
 
 def lookup_answer_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct answer with its count and its name in the dictionary."""
+    """Each distinct answer with its count and its name in the dictionary; none if its tag is ambiguous."""
     tables = Tables(spark, data_dir)
-    return dictionary.with_answer_name(tables.answers.groupBy("answer").count(), tables.dictionary)
+    named = dictionary.with_answer_name(tables.answers.groupBy("answer").count(), tables.dictionary)
+    return named.select("*", dictionary.lookup_outcome())
+
 
+_OUTCOME_SQL = "['unknown', 'matched', 'ambiguous'][least(dictionary_rows, 2) + 1] AS outcome"
 
-LOOKUP_ANSWER_LABEL_SQL = """
-SELECT answer, count, min(coalesce(rus_text, tag)) AS answer_name, count(tag) AS dictionary_rows
+LOOKUP_ANSWER_LABEL_SQL = f"""
+SELECT answer, count, if(count(tag) = 1, min(coalesce(rus_text, tag)), NULL) AS answer_name,
+       count(tag) AS dictionary_rows, {_OUTCOME_SQL}
 FROM (SELECT answer, count(*) AS count FROM question_answer GROUP BY answer)
-LEFT JOIN question_answer_locale ON tag = answer GROUP BY ALL
+LEFT JOIN question_answer_locale ON tag = answer GROUP BY answer, count
 """
 
 
@@ -135,11 +143,12 @@ def lookup_answer_tag(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("answer_text").alias("label"))
         .distinct()
     )
-    return dictionary.with_tag(shown, tables.dictionary)
+    return dictionary.with_tag(shown, tables.dictionary).select("*", dictionary.lookup_outcome())
 
 
 LOOKUP_ANSWER_TAG_SQL = f"""{ANSWERS_SQL}
-SELECT label, coalesce(min(tag), '') AS tag, count(rus_text) AS dictionary_rows
+SELECT label, if(count(rus_text) < 2, coalesce(min(tag), ''), NULL) AS tag, count(rus_text) AS dictionary_rows,
+       {_OUTCOME_SQL}
 FROM (SELECT DISTINCT coalesce(answer_text, answer) AS label FROM question_answer LEFT JOIN translated USING (answer))
 LEFT JOIN question_answer_locale ON rus_text = label GROUP BY label
 """

@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 from dialframe.functions.text import TOKEN_SEPARATOR
 from dialframe.operators.cohorts import CONDITION_PATTERN, MISSING_ARGUMENT
 from dialframe.operators.dictionary import LABEL_SEPARATOR, tag_labels
-from dialframe.operators.exports import long_rows, wide_export
+from dialframe.operators.exports import EXPORT_WIDTH
 from dialframe.operators.joins import is_small
-from dialframe.operators.respondents import ALL_JOBS, live_questions
+from dialframe.operators.respondents import (
+    ALL_JOBS,
+    live_jobs,
+    live_questions,
+    once_per_link,
+    questionnaires,
+    respondent_jobs,
+)
 from dialframe.sources.remote import RemoteView, job_counters
 from dialframe.sources.tables import Tables
 
 # Spark searches a map entry by entry, so the dictionary is kept as a map of this many smaller maps.
 _LABEL_BUCKETS = 16
+_MAX_LITERAL_BYTES = 256 << 10
 
 _TOKENS = f"array_distinct(split(answer, '{TOKEN_SEPARATOR}'))"
 _OF_JOB = f"(job = '{ALL_JOBS}' OR dj_id = try_cast(job AS BIGINT))"
@@ -54,9 +62,56 @@ dialframe_in_calendar(moment TIMESTAMP_NTZ) RETURNS TIMESTAMP_NTZ
 RETURN if(year(moment) BETWEEN 1 AND 9999, moment, NULL)
 """
 
+# A join alone would shuffle every job's answers. So a bit set of the job's respondent ids, whose size is fixed, first
+# thins them out where they are read. The long rows are built in two halves, as in ``attach_answers``.
+_SIEVE_WORDS = 1 << 15
+_SIEVE_WORD = f"CAST(pmod(shiftright(dj_record_ext_id, 6), {_SIEVE_WORDS}) AS INT)"
+_SIEVE_BIT = "CAST(pmod(dj_record_ext_id, 64) AS INT)"
+_JOB_ROWS = f"""
+asked AS (
+  SELECT * FROM dialframe_respondents WHERE {_OF_JOB}
+), sieve AS (
+  SELECT word, bit_or(bits) AS bits
+  FROM (SELECT {_SIEVE_WORD} AS word, shiftleft(1L, {_SIEVE_BIT}) AS bits FROM asked
+        UNION ALL SELECT CAST(id AS INT), 0L FROM range({_SIEVE_WORDS}))
+  GROUP BY word
+), answers AS (
+  SELECT * FROM dialframe_answers
+  WHERE job = '{ALL_JOBS}'
+     OR getbit((SELECT sort_array(collect_list(struct(word, bits))).bits FROM sieve)[{_SIEVE_WORD}], {_SIEVE_BIT}) = 1
+), links AS (
+  SELECT * FROM dialframe_links WHERE {{questions}}
+), given AS (
+  SELECT * FROM (SELECT * FROM answers LEFT SEMI JOIN links USING (question_id))
+  JOIN asked USING (dj_record_ext_id) JOIN links USING (app_id, question_id)
+), long_rows AS (
+  SELECT {{columns}}, answer, createdate FROM given
+  UNION ALL
+  SELECT {{columns}}, NULL, NULL
+  FROM asked
+  LEFT JOIN (SELECT dj_record_ext_id, collect_set(question_id) AS answered FROM given GROUP BY dj_record_ext_id)
+    USING (dj_record_ext_id)
+  JOIN links USING (app_id)
+  WHERE answered IS NULL OR NOT array_contains(answered, question_id)
+)"""
+
+_SLOTS = range(1, EXPORT_WIDTH + 1)
+
+# Each task keeps only a respondent's first rows for the window, so that no respondent is too large for it.
 _SURVEY_EXPORT = f"""
 survey_export(job STRING DEFAULT '{ALL_JOBS}') RETURNS TABLE
-RETURN SELECT * FROM dialframe_export WHERE {_OF_JOB}
+RETURN WITH {_JOB_ROWS.format(questions="exported", columns="dj_id, dj_record_ext_id, export_rank, name, modifydate")},
+slotted AS (
+  SELECT dj_record_ext_id AS respondent, answer, row_number() OVER (
+    PARTITION BY dj_record_ext_id ORDER BY export_rank, createdate NULLS LAST, answer NULLS LAST) AS slot
+  FROM long_rows WHERE name IS NOT NULL
+), pivoted AS (
+  SELECT respondent, map_from_entries(collect_list(struct(slot, answer))) AS slots
+  FROM slotted WHERE slot <= {EXPORT_WIDTH} GROUP BY respondent
+)
+SELECT dj_id, CAST(dj_record_ext_id AS STRING) AS dj_record_ext_id, {", ".join(f"slots[{n}] AS q{n}" for n in _SLOTS)},
+       greatest(createdate, modifydate) AS modifydate
+FROM long_rows JOIN pivoted ON dj_record_ext_id <=> respondent
 """
 
 _JOB_COUNTERS = f"""
@@ -67,24 +122,30 @@ RETURN SELECT * FROM dialframe_counters WHERE {_OF_JOB}
 _SET_OPERATOR = f"regexp_extract(lower(condition), r'{CONDITION_PATTERN}', 1)"
 
 # Bad arguments fold this condition into an error, and good ones into a filter that Spark pushes down.
-_IS_SHOWN = f"""
+_OF_CHECKED_JOB = f"""
 CASE WHEN show IS NULL
        OR (trim(job) != '' AND trim(condition) != '' AND trim(filters) != '' AND trim(labels) != '') IS NOT TRUE
      THEN raise_error('{MISSING_ARGUMENT}')
      WHEN {_SET_OPERATOR} = '' THEN raise_error('The condition must be intersect, union or except')
-     ELSE {_OF_JOB} AND sort_order = show END
+     ELSE {_OF_JOB} END
 """
 
+_SHOWN_ROWS = _JOB_ROWS.format(
+    questions="sort_order = show", columns="dj_id, dj_record_ext_id, question_id, descr, sort_order"
+)
+
 _COHORT_STATS = f"""
 cohort_stats(job STRING, show INT, condition STRING, filters STRING, labels STRING) RETURNS TABLE
-RETURN WITH wanted AS (
-  SELECT number, CAST(place AS INT) AS sort_order, coalesce(min(tag), '') AS answer, count(rus_text) AS entries
+RETURN WITH {_SHOWN_ROWS},
+wanted AS (
+  SELECT number, CAST(place AS INT) AS sort_order, coalesce(min(tag), '') AS answer,
+         if(count(rus_text) > 1, min(rus_text), NULL) AS ambiguous_label
   FROM (SELECT posexplode(split(filters, '{TOKEN_SEPARATOR}')) AS (number, place))
   LEFT JOIN dialframe_dictionary ON rus_text = get(split(labels, '{TOKEN_SEPARATOR}'), number)
   GROUP BY number, place
 ), members AS (
   SELECT dj_record_ext_id
-  FROM dialframe_placed_answers JOIN wanted USING (sort_order, answer)
+  FROM answers JOIN dialframe_questions USING (question_id) JOIN wanted USING (sort_order, answer)
   GROUP BY dj_record_ext_id
   HAVING CASE {_SET_OPERATOR}
     WHEN 'intersect' THEN count(DISTINCT number) = size(split(filters, '{TOKEN_SEPARATOR}'))
@@ -92,17 +153,23 @@ RETURN WITH wanted AS (
     ELSE true END
 ), counts AS (
   SELECT min(question_id) AS id, dj_id, descr, max(sort_order) AS q_number, count(answer) AS answers_count, answer
-  FROM dialframe_long_rows LEFT SEMI JOIN members USING (dj_record_ext_id)
-  WHERE {_IS_SHOWN}
+  FROM long_rows LEFT SEMI JOIN members USING (dj_record_ext_id)
   GROUP BY dj_id, descr, answer
 ), named AS (
   SELECT * FROM counts LEFT JOIN (
     SELECT tag AS answer, min(coalesce(rus_text, tag)) AS answer_name, count(*) AS entries
     FROM dialframe_dictionary GROUP BY tag) USING (answer)
+), lines AS (
+  SELECT dj_id, struct(id, descr, q_number, answers_count, answer_name, answer) AS line,
+         if(entries > 1, 'Ambiguous answer: ' || answer, NULL) AS reason
+  FROM named
+  UNION ALL SELECT dj_id, NULL, NULL FROM dialframe_jobs WHERE {_OF_CHECKED_JOB}
+), judged AS (
+  SELECT *, coalesce('Ambiguous label: ' || (SELECT min(ambiguous_label) FROM wanted), first_reason) AS failure
+  FROM (SELECT *, min(reason) OVER (PARTITION BY dj_id) AS first_reason FROM lines)
 )
-SELECT id, dj_id, descr, q_number, answers_count, answer_name, answer
-FROM named LEFT ANTI JOIN (SELECT dj_id FROM named WHERE entries > 1) USING (dj_id)
-WHERE NOT EXISTS (SELECT 1 FROM wanted WHERE entries > 1)
+SELECT line.id, dj_id, line.descr, line.q_number, line.answers_count, line.answer_name, line.answer, failure
+FROM judged WHERE (line IS NULL) = (failure IS NOT NULL)
 """
 
 
@@ -114,10 +181,11 @@ def _create(spark: SparkSession, *definitions: str) -> None:
 def register_scalar_functions(tables: Tables) -> None:
     """Register ``translate_answer(answer)`` and ``shift_time(base, months, days, micros, forward)``.
 
-    A dictionary of broadcast size is looked up in place, row by row; a larger one is joined.
+    A small dictionary is looked up in place, row by row; a larger one is joined.
     """
     labels = tag_labels(tables.dictionary)
-    if is_small(tables.dictionary):
+    [size] = labels.agg(F.zeroifnull(F.sum(F.octet_length(F.concat("tag", "labels")) + 8))).first()
+    if is_small(tables.dictionary) and size <= _MAX_LITERAL_BYTES:
         entries = F.map_from_entries(F.collect_list(F.struct("tag", "labels")))
         buckets = labels.groupBy(F.pmod(F.hash("tag"), _LABEL_BUCKETS).alias("bucket")).agg(entries.alias("entries"))
         as_json = buckets.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("bucket", "entries"))))).first()[0]
@@ -132,12 +200,20 @@ def register_scalar_functions(tables: Tables) -> None:
 
 def register_table_functions(tables: Tables, remote: RemoteView | None = None) -> None:
     """Register ``survey_export(job)``, ``cohort_stats(job, show, condition, filters, labels)`` and, given its source,
-    ``job_counters(job)``. ``job`` is an id or ``'all'``.
+    ``job_counters(job)``. ``job`` is an id or ``'all'``. Registering reads no rows.
+
+    A job whose statistics fail has one row, with the reason as ``failure``; in all other rows that is null.
     """
-    long_rows(tables).createOrReplaceTempView("dialframe_long_rows")
-    wide_export(tables).createOrReplaceTempView("dialframe_export")
-    tables.dictionary.createOrReplaceTempView("dialframe_dictionary")
-    tables.answers.join(live_questions(tables), "question_id").createOrReplaceTempView("dialframe_placed_answers")
+    views = {
+        "jobs": live_jobs(tables),
+        "respondents": respondent_jobs(tables),
+        "questions": live_questions(tables),
+        "links": once_per_link(questionnaires(tables)),
+        "answers": tables.answers,
+        "dictionary": tables.dictionary,
+    }
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(f"dialframe_{name}")
     _create(tables.spark, _SURVEY_EXPORT, _COHORT_STATS)
     if remote:
         job_counters(tables.spark, remote).createOrReplaceTempView("dialframe_counters")

@@ -96,3 +96,13 @@ def plan_of(rows: DataFrame) -> str:
     """The physical plan; after a ``collect`` it shows what adaptive execution made of it."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """The rows that a collected query shuffled, its subqueries aside. Adaptive execution must be off."""
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total

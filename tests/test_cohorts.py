@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from dialframe import Tables, sql_api
 from dialframe.functions.dates import shift
 from dialframe.operators import cohorts, exports, interviews, tabulation
-from dialframe.operators.dictionary import translate
+from dialframe.operators.codes import with_zone_outcome
+from dialframe.operators.dictionary import lookup_outcome, translate, with_answer_name, with_tag
 from dialframe.operators.respondents import ALL_JOBS
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.remote import STATS_SCHEMA, RemoteView
-from tests.builders import DICTIONARY, bag, plan_of, survey_of
+from tests.builders import AT_SCALE, DICTIONARY, bag, plan_of, settings, shuffled_rows, survey_of
 
 QUESTIONS = [(number, f"q{number}", f"Question {number}", number) for number in (1, 2, 3)]
 SHEETS = {
@@ -62,18 +63,36 @@ def sql(spark, tables, tmp_path_factory):
 def test_python_and_sql_give_the_hand_worked_statistics(tables, sql, condition, filters, labels, expected):
     rows = cohorts.answer_stats(tables, 1, 3, condition, filters, labels).rows.collect()
     assert bag((row.answers_count, row.answer_name) for row in rows) == bag(expected)
-    assert bag(sql("SELECT * FROM cohort_stats(1, 3, :a, :b, :c)", condition, filters, labels)) == bag(rows)
+    from_sql = sql("SELECT * FROM cohort_stats(1, 3, :a, :b, :c) WHERE failure IS NULL", condition, filters, labels)
+    assert bag(from_sql.drop("failure")) == bag(rows)
 
 
-def test_an_ambiguous_answer_fails_only_its_job(tables):
+def test_an_ambiguous_answer_fails_only_its_job(tables, sql):
     stats = cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect", [1, 2], LABELS.split(";"))
     assert set(bag(stats.rows, "dj_id")) == {(1,)}
     assert bag(stats.failures) == bag([(2, "Ambiguous answer: twice")])
+    from_sql = sql("SELECT dj_id, failure FROM cohort_stats('all', 3, 'intersect', '1;2', :a)", LABELS)
+    assert bag(from_sql) == bag([(1, None), (1, None)]) + bag(stats.failures)
 
 
-def test_an_ambiguous_label_fails_every_job(tables):
+def test_an_ambiguous_label_fails_every_job(tables, sql):
     failures = cohorts.answer_stats(tables, ALL_JOBS, 3, "union", "1", "Другое").failures
     assert bag(failures) == bag([(1, "Ambiguous label: Другое"), (2, "Ambiguous label: Другое")])
+    assert bag(sql("SELECT dj_id, failure FROM cohort_stats('all', 3, 'union', '1', 'Другое')")) == bag(failures)
+
+
+def test_an_ambiguous_tag_label_or_zone_resolves_to_nothing(spark, tables):
+    def asked(column: str, *values: str):
+        return literal_rows(spark, zip(values), f"{column} string")
+
+    named = with_answer_name(asked("answer", "r", "twice", "zz"), tables.dictionary)
+    assert bag(named.select("answer_name", lookup_outcome())) == bag(
+        [("Да", "matched"), (None, "ambiguous"), (None, "unknown")]
+    )
+    tagged = with_tag(asked("label", "Да", "Другое", "zz"), tables.dictionary)
+    assert bag(tagged.select("tag", lookup_outcome())) == bag([("r", "matched"), (None, "ambiguous"), ("", "unknown")])
+    zoned = with_zone_outcome(asked("timezone", "5", "7", "zz"), tables.code_book)
+    assert bag(zoned, "zone", "outcome") == bag([("YEKT", "matched"), (None, "ambiguous"), ("MSK", "default")])
 
 
 @pytest.mark.parametrize(
@@ -129,3 +148,21 @@ def test_scalar_functions_agree_with_the_operators(spark, odd_dir):
     assert translated.where("NOT translate_answer(answer) <=> answer_text").collect() == []
     in_sql = F.expr("shift_time(ts, shift_by.months, shift_by.days, shift_by.micros, is_forward)")
     assert tables.activity.where(~in_sql.eqNullSafe(shift("ts", "shift_by", "is_forward"))).collect() == []
+
+
+@pytest.mark.parametrize("call", ["survey_export(1)", "cohort_stats(1, 1, 'union', '1', 'Да')"])
+def test_registering_runs_nothing_and_one_jobs_call_shuffles_only_its_answers(spark, tmp_path, call):
+    spark, others = spark.newSession(), 20_000
+    answers = [(1, 1, "r"), *((2, 1, f"text {number}") for number in range(others))]
+    tables = survey_of(spark, QUESTIONS, [1, 2], answers, dj=[(1,), (2,)], dj_record=[(1, 1), (2, 2)])
+    tables.answers.write.parquet(f"{tmp_path}/answers")
+    tables = tables.replace(question_answer=spark.read.parquet(f"{tmp_path}/answers"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    last_job = max(jobs())
+    sql_api.register_table_functions(tables)
+    assert max(jobs()) == last_job
+
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        result = spark.sql(f"SELECT * FROM {call}")
+        assert result.collect()
+    assert 0 < shuffled_rows(result) < others / 10
