@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,10 @@ from dialframe.jobs import contact_store, contact_upkeep
 from dialframe.jobs.activity_store import ActivityStore
 from dialframe.jobs.contact_import import ContactImporter, Run, status_lines
 from dialframe.jobs.event_log import EventLog
-from dialframe.operators import cohorts, exports
+from dialframe.jobs.period_tables import PeriodTables
+from dialframe.operators import cohorts, contacts, exports
 from dialframe.operators.blacklist import Blacklist
+from dialframe.operators.periods import MONTHLY, RETENTION_MONTHS, YEARLY
 from dialframe.operators.respondents import ALL_JOBS
 from dialframe.operators.staging import literal_rows
 from dialframe.plans.catalog import all_queries
@@ -36,12 +38,26 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """The input tables, with the contacts of the warehouse in their place if one is named."""
+    tables = Tables(spark, args.data)
+    if not args.warehouse:
+        return tables
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    contact_store.require_adopted(snapshot, contact_store.RECORDS)
+    return contact_store.as_stored(tables, snapshot)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _EXPORTS[args.shape](Tables(spark, args.data), args.job)
+    return _EXPORTS[args.shape](_source(spark, args), args.job)
+
+
+def _queue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return contacts.dial_queue(_source(spark, args), run_time(args.as_of), args.job)
 
 
 def _cohort(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = Tables(spark, args.data)
+    tables = _source(spark, args)
     stats = cohorts.answer_stats(tables, args.job, args.show, args.condition, args.filters, args.labels)
     return reporting_failures(stats)
 
@@ -67,6 +83,30 @@ def _rescreen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return contact_upkeep.rescreen(_contact_warehouse(tables, args.warehouse), tables, blacklist).where("changed")
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse, loads = Warehouse(spark, args.warehouse), literal_rows(spark, zip(args.loads), "load_id bigint")
+    contact_upkeep.withdraw_loads(warehouse, Tables(spark, args.data), loads)
+    left = warehouse.read(contact_store.DETAILS).join(loads, "load_id", "left_semi")
+    return left.groupBy("load_id").count().withColumnRenamed("count", "details_kept")
+
+
+def _partition(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    store = PeriodTables(Warehouse(spark, args.warehouse))
+    rows = spark.read.parquet(f"{args.data}/{args.table}.parquet")
+    store.lay_out(args.table, rows, args.by, YEARLY if args.yearly else MONTHLY, args.anchor, args.delivery)
+    return store.rejects(args.table)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    dropped = PeriodTables(Warehouse(spark, args.warehouse)).expire(args.table, args.anchor, args.months)
+    return literal_rows(spark, zip(dropped), "dropped string")
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    unused = Warehouse(spark, args.warehouse).reclaim(args.as_of, timedelta(days=args.grace_days))
+    return literal_rows(spark, [(folder.path, folder.bytes) for folder in unused], "path string, bytes bigint")
+
+
 def _load_activity(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     store = ActivityStore(Warehouse(spark, args.warehouse))
     store.apply_policy(args.anchor, Tables(spark, args.data).activity)
@@ -86,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"required": True, "help": "folder of the stored tables"},
         "job": {"type": lambda text: text if text == ALL_JOBS else int(text), "default": ALL_JOBS},
         "anchor": {"type": date.fromisoformat, "default": run_time().date(), "help": "default: today"},
+        "as-of": {"type": datetime.fromisoformat, "help": "time of the run in UTC; default: now"},
+        "table": {"required": True},
     }
 
     def command(name: str, run, summary: str, *options: str) -> argparse.ArgumentParser:
@@ -96,29 +138,49 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **shared[option])
         return sub
 
+    def report(name: str, run, summary: str, *options: str) -> argparse.ArgumentParser:
+        sub = command(name, run, summary, "data", "job", *options)
+        sub.add_argument("--warehouse", help="take the records and details from what imports have stored there")
+        return sub
+
     commands.add_parser("list", help="list the ready-made queries")
     query = command("query", _query, "run a ready-made query", "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
 
-    export = command("export", _export, "export answers", "data", "job")
+    export = report("export", _export, "export answers")
     export.add_argument("--shape", choices=_EXPORTS, default="collapsed")
 
-    cohort = command("cohort", _cohort, "count a cohort's answers to one question", "data", "job")
+    report("queue", _queue, "list the numbers that may be called now", "as-of")
+
+    cohort = report("cohort", _cohort, "count a cohort's answers to one question")
     cohort.add_argument("--show", type=int, required=True, help="place of the question to count")
     cohort.add_argument("--condition", default="intersect", help="intersect, union or except")
     cohort.add_argument("--filters", required=True, help="places of the filter questions, as in '1;2'")
     cohort.add_argument("--labels", required=True, help="the label wanted at each place, as in 'Да;Нет'")
 
-    load = command("import", _import, "import the staged contact lists", "data", "warehouse", "job")
+    load = command("import", _import, "import the staged contact lists", "data", "warehouse", "job", "as-of")
     load.add_argument("--run-id", required=True, help="names the run; repeating a finished run changes nothing")
     load.add_argument("--description", default="")
     load.add_argument("--countload", type=int)
-    load.add_argument("--as-of", type=datetime.fromisoformat, help="time of the run in UTC; default: now")
     load.add_argument("--distinct", action="store_true", help="one record and one detail per number")
 
     command("rescreen", _rescreen, "apply the current blacklists to the stored contacts", "data", "warehouse")
     command("load-activity", _load_activity, "store activity rows by period", "data", "warehouse", "anchor")
     command("maintain-activity", _maintain_activity, "add ranges and drop expired periods", "warehouse", "anchor")
+
+    withdraw = command("withdraw", _withdraw, "take back loads, except the contacts called", "data", "warehouse")
+    withdraw.add_argument("loads", type=int, nargs="+", metavar="load_id")
+
+    partition = command("partition", _partition, "store any table by period", "data", "warehouse", "table", "anchor")
+    partition.add_argument("--by", required=True, help="its date or timestamp column")
+    partition.add_argument("--yearly", action="store_true", help="split by year instead of by month")
+    partition.add_argument("--delivery", help="names these rows, so that they are loaded once; default: the anchor")
+
+    expire = command("expire", _expire, "drop the expired periods of such a table", "warehouse", "table", "anchor")
+    expire.add_argument("--months", type=int, default=RETENTION_MONTHS)
+
+    unused = command("unused", _unused, "list the folders that may be removed", "warehouse", "as-of")
+    unused.add_argument("--grace-days", type=float, default=7, help="how long dropped data is kept for readers")
     return parser
 
 

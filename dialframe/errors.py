@@ -15,3 +15,7 @@ class DataError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing was changed, so the job can simply be run again."""
+
+
+class LostProgressError(RuntimeError):
+    """A stream's saved progress isn't the one that its output was written with, so it would lose or double rows."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, datetime, time
 from functools import partial
 
@@ -61,8 +61,17 @@ class Layout:
                 raise ValueError(f"{table} is split by {entry['unit']}, so ranges by {unit} would overlap")
             entry["starts"] = sorted(new.union(entry["starts"]))
 
-    def remove(self, table: str, start: date) -> None:
-        self._tables[table]["starts"].remove(start.isoformat())
+    def cover(self, table: str, horizon: Horizon, anchor: date) -> None:
+        """Add the ranges that a horizon wants at the anchor."""
+        steps = [*range(horizon.forward), *range(0, -horizon.backward, -1)]
+        self.add(table, horizon.unit, (nth_period(anchor, horizon.unit, step) for step in steps))
+
+    def expire(self, tables: Collection[str], cutoff: date) -> list[tuple[str, date]]:
+        """Remove the ranges of some tables that end by the cutoff, and return them."""
+        expired = [period for period in self.ranges() if period[0] in tables and self.end(*period) <= cutoff]
+        for table, start in expired:
+            self._tables[table]["starts"].remove(start.isoformat())
+        return expired
 
     def end(self, table: str, start: date) -> date:
         return nth_period(start, self._tables[table]["unit"], 1)
@@ -73,7 +82,9 @@ class Layout:
 
 
 def _not_stored(rows: DataFrame, snapshot: Snapshot, *tables: Table) -> DataFrame:
-    """The rows whose id is in none of the tables."""
+    """One row for each id that is in none of the tables. Of rows that share an id, the greatest is taken."""
+    identified = F.coalesce("id", F.raise_error("An activity row must have an id")).alias("id")
+    rows = rows.groupBy(identified).agg(F.max(F.struct(*rows.drop("id").columns)).alias("row")).select("id", "row.*")
     stored = [snapshot.read(table).select("id") for table in tables if snapshot.folders(table)]
     return with_key_range(rows, "id").join(union_all(stored), "id", "left_anti") if stored else rows
 
@@ -135,9 +146,14 @@ class ActivityStore:
                 layout.add(table, units[table], [date.fromisoformat(start)])
         return added
 
-    def expire(self, table: str, anchor: date, months: int = RETENTION_MONTHS) -> list[str]:
-        """Drop a table's periods that ended before the retention time, and return their names in order."""
-        with self.warehouse.transaction() as transaction:
+    def expire(
+        self, table: str, anchor: date, months: int = RETENTION_MONTHS, as_of: datetime | None = None
+    ) -> list[str]:
+        """Drop a table's periods that ended before the retention time, and return their names in order.
+
+        Their files stay for running readers until ``Warehouse.reclaim``, whose grace period counts from ``as_of``.
+        """
+        with self.warehouse.transaction(as_of) as transaction:
             return self._expire(transaction, [table], retention_cutoff(anchor, months))
 
     def maintain(self, anchor: date, months: int = RETENTION_MONTHS) -> list[str]:
@@ -177,8 +193,7 @@ class ActivityStore:
 
     def _cover(self, layout: Layout, anchor: date) -> None:
         for table, horizon in self._policy.items():
-            steps = [*range(horizon.forward), *range(0, -horizon.backward, -1)]
-            layout.add(table, horizon.unit, (nth_period(anchor, horizon.unit, step) for step in steps))
+            layout.cover(table, horizon, anchor)
 
     def _place(self, layout: Layout, rows: DataFrame) -> DataFrame:
         """Add each row's ``period_start``, and a ``reject_reason`` unless that period has a range."""
@@ -198,10 +213,6 @@ class ActivityStore:
 
     def _expire(self, transaction: Transaction, tables: list[str], cutoff: date) -> list[str]:
         layout = Layout(transaction)
-        expired = [
-            (table, start) for table, start in layout.ranges() if table in tables and layout.end(table, start) <= cutoff
-        ]
+        expired = layout.expire(tables, cutoff)
         transaction.drop(ACTIVITY, {(table, start.isoformat()) for table, start in expired})
-        for table, start in expired:
-            layout.remove(table, start)
         return [layout.name(table, start) for table, start in expired]

@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.jobs.contact_store import by_month
+from dialframe.jobs.merging import stored_for, unseen, upsert
 from dialframe.operators.integrity import validate_answers
-from dialframe.operators.joins import join_summary, relevant_to
+from dialframe.operators.joins import join_summary
 from dialframe.operators.respondents import RESPONDENT, keep_latest, recency
 from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+from dialframe.sources.warehouse import Snapshot, Warehouse, by_id_range, by_month
 
 _ANSWER = SCHEMAS["question_answer"]
-_ANSWER_COLUMNS = (RESPONDENT, "question_id", "answer", "createdate")
 _PAIR = (RESPONDENT, "question_id")
 
-CLEAN_ANSWERS = by_month("clean_answer", f"{_ANSWER}, copies bigint", "createdate")
-REJECTED_ANSWERS = Table("rejected_answer", f"{_ANSWER}, copies bigint, verdict string")
-LATEST_ANSWERS = Table("latest_answer", f"{_ANSWER}, origin string", key=_PAIR)
-KEYLESS_ANSWERS = Table("keyless_answer", f"{_ANSWER}, copies bigint")
-
+ANSWER_COLUMNS = (RESPONDENT, "question_id", "answer", "createdate")
 
-def stored_for(snapshot: Snapshot, table: Table, batch: DataFrame) -> DataFrame:
-    """A table's rows for the respondents of a batch."""
-    stored = snapshot.read(table)
-    return relevant_to(batch, stored, [RESPONDENT]) if snapshot.folders(table) else stored
+CLEAN_ANSWERS = by_month("clean_answer", f"{_ANSWER}, copies bigint", "createdate")
+REJECTED_ANSWERS = by_month("rejected_answer", f"{_ANSWER}, copies bigint, verdict string", "createdate")
+LATEST_ANSWERS = by_id_range("latest_answer", f"{_ANSWER}, origin string", RESPONDENT)
+KEYLESS_ANSWERS = by_month("keyless_answer", f"{_ANSWER}, copies bigint", "createdate")
 
 
 def loaded_answers(warehouse: Warehouse) -> DataFrame:
     """The accepted and the quarantined rows together, each with its verdict."""
     snapshot = warehouse.snapshot()
-    accepted = snapshot.read(CLEAN_ANSWERS).drop("month").withColumn("verdict", F.lit("ok"))
-    return accepted.unionByName(snapshot.read(REJECTED_ANSWERS))
-
-
-def _append_unseen(transaction: Transaction, table: Table, rows: DataFrame, stored: DataFrame) -> None:
-    """Append the answer rows that aren't among the ``stored`` ones. Nulls equal nulls here."""
-    transaction.append(table, join_summary(rows, stored.select(*_ANSWER_COLUMNS), _ANSWER_COLUMNS, "left_anti"))
+    accepted = snapshot.read(CLEAN_ANSWERS).withColumn("verdict", F.lit("ok"))
+    return accepted.unionByName(snapshot.read(REJECTED_ANSWERS)).drop("month")
 
 
 def load_answers(warehouse: Warehouse, tables: Tables) -> None:
-    """Store each usable row of ``tables.answers`` once, and quarantine each other row once.
+    """Store each usable row of ``tables.answers`` once, and quarantine each other row once. No row is in both tables.
 
     A quarantined row that is delivered again is accepted if it has become usable, as when its respondent arrived late.
     """
     validated, usable = stage(validate_answers(tables)), F.col("verdict") == "ok"
     with warehouse.transaction() as transaction:
-        clean, rejected = stored_for(transaction, CLEAN_ANSWERS, validated), transaction.read(REJECTED_ANSWERS)
-        concurrently(
-            tables.spark,
-            partial(_append_unseen, transaction, CLEAN_ANSWERS, validated.where(usable), clean),
-            partial(_append_unseen, transaction, REJECTED_ANSWERS, validated.where(~usable), rejected),
-        )
+        if transaction.folders(CLEAN_ANSWERS):
+            validated = stage(unseen(transaction, CLEAN_ANSWERS, validated, ANSWER_COLUMNS))
+        accepted = validated.where(usable)
+
+        def update_quarantine() -> None:
+            def matched(rows: DataFrame, how: str) -> DataFrame:
+                return join_summary(rows, accepted.select(*ANSWER_COLUMNS), ANSWER_COLUMNS, how)
+
+            released = matched(transaction.read_around(REJECTED_ANSWERS, accepted), "left_semi")
+            transaction.rewrite(REJECTED_ANSWERS, released, lambda rows: matched(rows, "left_anti"))
+            refused = unseen(transaction, REJECTED_ANSWERS, validated.where(~usable), ANSWER_COLUMNS)
+            transaction.append(REJECTED_ANSWERS, refused)
+
+        concurrently(tables.spark, lambda: transaction.append(CLEAN_ANSWERS, accepted), update_quarantine)
 
 
 def _newer_answers(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """The rows of a batch that beat the stored ones, with their ``origin``."""
-    stored = stored_for(snapshot, LATEST_ANSWERS, batch).select(*_PAIR, recency().alias("stored"))
+    stored = stored_for(snapshot, LATEST_ANSWERS, batch, [RESPONDENT]).select(*_PAIR, recency().alias("stored"))
     offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
     new_pair = "inserted" if snapshot.properties.get("latest_answers_started") else "first"
     origin = F.when(F.isnull("stored"), new_pair).when(recency() > F.col("stored"), "updated")
@@ -69,17 +65,16 @@ def _newer_answers(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge a batch into the table of current answers. Only rows newer than the stored ones are written.
+    """Merge a batch into the table of current answers. Only the id ranges that gain a newer row are written.
 
     ``origin`` is ``first`` for rows of the initial batch, and ``inserted`` or ``updated`` for those of later ones.
     """
     keyless = batch.where(F.isnull(RESPONDENT) | F.isnull("question_id"))
-    keyless = keyless.groupBy(*_ANSWER_COLUMNS).agg(F.count("*").alias("copies"))
+    keyless = keyless.groupBy(*ANSWER_COLUMNS).agg(F.count("*").alias("copies"))
     with warehouse.transaction() as transaction:
         concurrently(
             warehouse.spark,
-            partial(transaction.append, LATEST_ANSWERS, _newer_answers(transaction, batch)),
-            partial(_append_unseen, transaction, KEYLESS_ANSWERS, keyless, transaction.read(KEYLESS_ANSWERS)),
+            lambda: upsert(transaction, LATEST_ANSWERS, _newer_answers(transaction, batch), _PAIR),
+            lambda: transaction.append(KEYLESS_ANSWERS, unseen(transaction, KEYLESS_ANSWERS, keyless, ANSWER_COLUMNS)),
         )
-        transaction.compact(LATEST_ANSWERS)
         transaction.properties["latest_answers_started"] = True

@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.dates import run_time
 from dialframe.jobs.contact_store import (
-    DETAILS,
+    CALL_STATES,
     RECORDS,
     append_details,
     append_loads,
     append_records,
+    ensure_codes,
+    require_adopted,
     stored_contacts,
     update_details,
     with_new_ids,
 )
 from dialframe.jobs.event_log import EventLog, failure_status
 from dialframe.operators.blacklist import Blacklist, is_barred
-from dialframe.operators.codes import BLACK_LIST, QUEUE, resolve_zones, status_ids
+from dialframe.operators.codes import BLACK_LIST, DEFAULT_ZONE, QUEUE, STATUS, ZONE, resolve_zones, status_ids, zone_id
 from dialframe.operators.joins import broadcast_if_small, relevant_to
 from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, of_job, with_record
 from dialframe.operators.screening import (
@@ -52,6 +54,7 @@ AMBIGUOUS_ZONE = "Ambiguous time zone"
 OUTCOMES = Table(
     "import_outcome",
     "run_id string, dj_id bigint, production boolean, survivors bigint, failure string, load_id bigint",
+    ("run_id",),
 )
 SURVIVORS = Table("import_survivor", f"run_id string, {SCHEMAS['import_phones']}")
 QUARANTINE = Table("import_quarantine", f"run_id string, {SCHEMAS['import_phones']}, reason string")
@@ -59,6 +62,7 @@ UPLOADS = Table(
     "import_upload",
     "run_id string, dj_id bigint, upload_number int, staged_at timestamp_ntz, "
     "staged_rows bigint, dropped_rows bigint, records_added bigint, records_after bigint",
+    ("run_id",),
 )
 
 
@@ -74,6 +78,10 @@ class Run:
     as_of: datetime = field(default_factory=run_time)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    def __post_init__(self) -> None:
+        if not self.run_id:
+            raise ValueError("A run needs an id")
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("run_id", F.lit(self.run_id))
 
@@ -109,11 +117,11 @@ def status_lines(outcomes: DataFrame) -> DataFrame:
 
 def _accepted(survivors: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The survivors of the jobs that succeed, with their ``load_id``."""
-    return survivors.join(broadcast_if_small(outcomes.select("dj_id", "load_id").dropna()), "dj_id")
+    return survivors.join(outcomes.select("dj_id", "load_id").dropna(), "dj_id")
 
 
 class ContactImporter:
-    """Imports ``tables.staged`` into the records and details of a warehouse.
+    """Imports ``tables.staged`` into a warehouse that has adopted the records, and refuses any other.
 
     ``progress`` is called with a few words after each stage of a run. A run that stops is noted in the ``log``.
     """
@@ -160,17 +168,17 @@ class ContactImporter:
         return contacts.join(outcomes.select("load_id"), "load_id", "left_semi")
 
     def _once(self, run: Run, report: Table, work: Callable[[Transaction], None]) -> DataFrame:
+        own = {(run.run_id,)}
         try:
             with self._warehouse.transaction() as transaction:
-                finished = transaction.properties.setdefault("finished_imports", [])
-                if run.run_id not in finished:
+                require_adopted(transaction, RECORDS)
+                if not transaction.folders(report, own):
                     work(transaction)
-                    finished.append(run.run_id)
         except Exception as error:
             if self._log:
                 self._log.write(failure_status("import", error, f"run {run.run_id}"), run.description)
             raise
-        return self._warehouse.read(report).where(F.col("run_id") == run.run_id).drop("run_id")
+        return self._warehouse.snapshot().read(report, own).drop("run_id")
 
     def _import_lists(self, run: Run, job: Job, bar_everywhere: bool, transaction: Transaction) -> None:
         tables, records = self._tables, transaction.read(RECORDS)
@@ -181,12 +189,12 @@ class ContactImporter:
 
         jobs = staged if job == ALL_JOBS else literal_rows(tables.spark, [(job,)], "dj_id bigint")
         ambiguous = F.isnotnull("phone") & (F.col("matches") > 1)
-        outcomes = self._judge(transaction, jobs, survivors, ambiguous)
+        outcomes = self._judge(transaction, run, jobs, survivors, ambiguous)
         contacts = _accepted(survivors, outcomes)
 
         def bar_stored_details() -> None:
             barred = broadcast_if_small(relevant_to(contacts.where(is_barred()), records, ["phone"]).select("id"))
-            details = with_record(transaction.read(DETAILS), barred, "left_semi")
+            details = with_record(transaction.read(CALL_STATES), barred, "left_semi")
             unmarked = details.where(~F.col("cause_codes_id").eqNullSafe(statuses[BLACK_LIST]))
             update_details(transaction, unmarked, cause_codes_id=statuses[BLACK_LIST])
 
@@ -198,14 +206,19 @@ class ContactImporter:
     def _import_distinct(self, run: Run, job: Job, transaction: Transaction) -> None:
         staged = of_job(self._tables.staged, job)
         numbers = one_per_number(staged.dropna(subset=list(JOB_PHONE)))
-        self._import_numbers(run, resolve_zones(numbers, self._tables.code_book), transaction)
+        # An added default zone only serves as the fall-back; spellings are matched with the input's zones.
+        complete = ensure_codes(transaction, self._tables, (ZONE, DEFAULT_ZONE))
+        zoned = resolve_zones(numbers, self._tables.code_book)
+        zoned = zoned.withColumn("timezone_id", F.coalesce("timezone_id", zone_id(complete, DEFAULT_ZONE)))
+        self._import_numbers(run, zoned, transaction)
         transaction.append(QUARANTINE, run.stamp(without_job_or_phone(staged)))
 
     def _import_numbers(self, run: Run, numbers: DataFrame, transaction: Transaction) -> None:
-        statuses = status_ids(self._tables.code_book, QUEUE, BLACK_LIST)
+        complete = ensure_codes(transaction, self._tables, (STATUS, QUEUE), (STATUS, BLACK_LIST))
+        statuses = status_ids(complete, QUEUE, BLACK_LIST)
         unknown = drop_known_phones(numbers, transaction.read(RECORDS), self._tables.jobs)
         survivors = with_new_ids(transaction, self._with_status(unknown, statuses), "dj_record_id")
-        outcomes = self._judge(transaction, numbers, survivors, ambiguous=F.lit(False))
+        outcomes = self._judge(transaction, run, numbers, survivors, ambiguous=F.lit(False))
         self._store(transaction, run, outcomes, _accepted(survivors, outcomes), details_of=lambda contacts: contacts)
 
     def _with_status(self, contacts: DataFrame, statuses: Mapping[str, Column]) -> DataFrame:
@@ -213,15 +226,18 @@ class ContactImporter:
         status = F.when(is_barred(), statuses[BLACK_LIST]).otherwise(statuses[QUEUE])
         return Blacklist(self._tables.black_list).screen(contacts).withColumn("cause_codes_id", status)
 
-    def _judge(self, transaction: Transaction, jobs: DataFrame, survivors: DataFrame, ambiguous: Column) -> DataFrame:
-        """One row per job, with either its ``failure`` or its new ``load_id``."""
-        figures = [F.count("*").alias("survivors"), F.bool_or(ambiguous).alias("ambiguous")]
-        totals = jobs.select("dj_id").distinct().join(survivors.groupBy("dj_id").agg(*figures), "dj_id", "left")
-        failure = F.when(F.isnull("survivors"), NOTHING_TO_IMPORT).when(F.col("ambiguous"), AMBIGUOUS_ZONE)
+    def _judge(
+        self, transaction: Transaction, run: Run, jobs: DataFrame, survivors: DataFrame, ambiguous: Column
+    ) -> DataFrame:
+        """Store one row per job, with either its ``failure`` or its new ``load_id``, and return them as read back."""
+        figures = [F.count("dj_record_id").alias("survivors"), F.bool_or("ambiguous").alias("ambiguous")]
+        rows = survivors.select("dj_id", "dj_record_id", ambiguous.alias("ambiguous"))
+        totals = rows.unionByName(jobs.select("dj_id"), allowMissingColumns=True).groupBy("dj_id").agg(*figures)
+        failure = F.when(F.col("survivors") == 0, NOTHING_TO_IMPORT).when(F.col("ambiguous"), AMBIGUOUS_ZONE)
         judged = with_production(totals, self._tables.jobs).withColumn("failure", failure)
-        return with_new_ids(transaction, judged, "load_id").withColumns(
-            {"survivors": F.zeroifnull("survivors"), "load_id": F.when(F.isnull("failure"), F.col("load_id"))}
-        )
+        numbered = with_new_ids(transaction, judged, "load_id")
+        outcomes = numbered.withColumn("load_id", F.when(F.isnull("failure"), F.col("load_id")))
+        return transaction.append(OUTCOMES, run.stamp(outcomes))
 
     def _store(
         self,
@@ -232,12 +248,11 @@ class ContactImporter:
         details_of: Callable[[DataFrame], DataFrame],
         *other_writes: Callable[[], object],
     ) -> None:
-        """Write the outcomes, loads and records while the new details are prepared, and then those."""
+        """Write the loads and records while the new details are prepared, and then those."""
         loads = outcomes.where(F.isnull("failure"))
         details, *_ = concurrently(
             self._tables.spark,
             lambda: with_new_ids(transaction, details_of(contacts), RESPONDENT),
-            partial(transaction.append, OUTCOMES, run.stamp(outcomes)),
             partial(append_loads, transaction, loads, F.lit(run.description), run.count_or("survivors")),
             partial(append_records, transaction, contacts, run.as_of),
             *other_writes,

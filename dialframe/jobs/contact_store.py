@@ -1,4 +1,8 @@
-"""The stored records, details, loads and answers, and the ids that new rows get."""
+"""The stored records, details, loads and answers, and the ids that new rows get.
+
+A detail is stored in two tables. Its contact data never changes; its call status and archive flag do, and lie in a
+narrow table of their own, so that barring or archiving a contact doesn't rewrite anybody's contact data.
+"""
 
 from __future__ import annotations
 
@@ -8,52 +12,60 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialframe.errors import DataError
 from dialframe.functions.dates import instant, load_month_suffix, run_time
 from dialframe.operators.codes import with_status, with_zone
 from dialframe.operators.joins import broadcast_if_small, update_matching
 from dialframe.operators.ordering import assign_ids
 from dialframe.operators.respondents import RESPONDENT, with_record
-from dialframe.operators.staging import concurrently
-from dialframe.sources.schemas import SCHEMAS
+from dialframe.operators.staging import concurrently, literal_rows, union_all
+from dialframe.sources.schemas import CONTACT_FIELDS, SCHEMAS, parse
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
-
-
-def by_month(name: str, columns: str, date_column: str) -> Table:
-    """A table that is split by the calendar ``month`` of one of its columns."""
-    return Table(name, f"{columns}, month date", ("month",), {"month": f"trunc(cast({date_column} AS date), 'month')"})
-
+from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse, by_month
 
 RECORDS = by_month("dj_record", SCHEMAS["dj_record"], "load_month")
-DETAILS = by_month("dj_record_ext", SCHEMAS["dj_record_ext"], "load_month")
+DETAILS = by_month(
+    "dj_record_ext",
+    "id bigint, callafterdate timestamp_ntz, load_id bigint, timezone_id bigint, "
+    f"{', '.join(f'{name} string' for name in CONTACT_FIELDS)}, load_month date",
+    "load_month",
+)
+CALL_STATES = by_month(
+    "call_state",
+    "id bigint, dj_record_id bigint, archive boolean, cause_codes_id bigint, load_month date",
+    "load_month",
+)
 ANSWERS = by_month("question_answer", SCHEMAS["question_answer"], "createdate")
 LOADS = Table("dj_load", "id bigint, dj_id bigint, overview string, countload bigint")
+ADDED_CODES = Table("added_code", SCHEMAS["code_book"])
 
+_ID_KINDS = ("dj_record_id", RESPONDENT, "load_id")
 # Where each kind of id occurs. Dangling mentions count too, or a new row would inherit another row's orphans.
 _ID_COLUMNS = {
-    RECORDS.name: {"dj_record_id": "id"},
-    DETAILS.name: {RESPONDENT: "id", "dj_record_id": "dj_record_id", "load_id": "load_id"},
-    ANSWERS.name: {RESPONDENT: RESPONDENT},
+    RECORDS.name: ("id", "NULL", "NULL"),
+    DETAILS.name: ("dj_record_id", "id", "load_id"),
+    ANSWERS.name: ("NULL", RESPONDENT, "NULL"),
 }
 
 
 def adopt(warehouse: Warehouse, tables: Tables, *stored: Table) -> Warehouse:
-    """Fill a new warehouse with working copies of input tables, and note the greatest ids in use."""
+    """Fill a new warehouse with working copies of input tables, and note the greatest ids that any input uses."""
 
-    def greatest_ids(table: Table) -> dict[str, int | None]:
-        greatest = (F.max(column).alias(kind) for kind, column in _ID_COLUMNS[table.name].items())
-        return tables[table.name].agg(*greatest).first().asDict()
+    def greatest_ids() -> dict[str, int | None]:
+        mentions = (tables[name].selectExpr(*columns) for name, columns in _ID_COLUMNS.items() if name in tables)
+        greatest = (F.max(kind).alias(kind) for kind in _ID_KINDS)
+        return union_all(rows.toDF(*_ID_KINDS) for rows in mentions).agg(*greatest).first().asDict()
 
     with warehouse.transaction() as transaction:
+        copies = []
         for table in stored:
             if table in adopted(transaction) or transaction.folders(table):
                 raise ValueError(f"The warehouse already holds {table.name}")
             transaction.properties.setdefault("adopted", []).append(table.name)
-        copies = [partial(transaction.append, table, tables[table.name]) for table in stored]
-        results = concurrently(tables.spark, *copies, *(partial(greatest_ids, table) for table in stored))
-        last_ids = transaction.properties.setdefault("last_ids", {})
-        for found in results[len(copies) :]:
-            last_ids.update({kind: max(last_ids.get(kind, 0), value or 0) for kind, value in found.items()})
+            parts = (DETAILS, CALL_STATES) if table is DETAILS else (table,)
+            copies += [partial(transaction.replace, part, tables[table.name]) for part in parts]
+        *_, found = concurrently(tables.spark, *copies, greatest_ids)
+        transaction.properties["last_ids"] = {kind: max(last_id(transaction, kind), found[kind] or 0) for kind in found}
     return warehouse
 
 
@@ -62,9 +74,53 @@ def adopted(snapshot: Snapshot) -> list[Table]:
     return [table for table in (RECORDS, DETAILS, ANSWERS) if table.name in snapshot.properties.get("adopted", [])]
 
 
+def require_adopted(snapshot: Snapshot, table: Table) -> None:
+    """Refuse a warehouse that lacks a table's history, since a job would take every number for a new one."""
+    if table not in adopted(snapshot):
+        raise DataError(f"The warehouse has not adopted {table.name}")
+
+
+def read_details(snapshot: Snapshot) -> DataFrame:
+    """The stored details with all their columns, and their ``month``."""
+    details = snapshot.read(CALL_STATES).join(snapshot.read(DETAILS).drop("load_month", "month"), "id")
+    return details.select(*parse(SCHEMAS[DETAILS.name]).names, "month")
+
+
+def with_added_codes(code_book: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """The code book that explains the stored details."""
+    return code_book.union(snapshot.read(ADDED_CODES)) if snapshot.folders(ADDED_CODES) else code_book
+
+
+def ensure_codes(transaction: Transaction, tables: Tables, *needed: tuple[str, str]) -> DataFrame:
+    """The input code book plus each needed ``(kind, code)`` that it lacks, which is stored on first use.
+
+    An added code gets an id below all that are mentioned, so it collides neither with dangling nor with later ones.
+    """
+    key, book = F.concat_ws(" ", "kind", "code"), tables.code_book
+
+    def lacking(codes: DataFrame, wanted: set[tuple[str, str]]) -> set[tuple[str, str]]:
+        found = codes.where(key.isin([" ".join(pair) for pair in wanted])).select("kind", "code").distinct()
+        return wanted - set(map(tuple, found.collect()))
+
+    if not (missing := lacking(book, set(needed))):
+        return book
+    if new := sorted(lacking(transaction.read(ADDED_CODES), missing)):
+        stored = as_stored(tables, transaction)
+        mentioned = stored.details.select(F.least("cause_codes_id", "timezone_id")).union(stored.code_book.select("id"))
+        lowest = min(mentioned.groupBy().min().first()[0] or 0, 0)
+        rows = [(lowest - number, kind, code, None) for number, (kind, code) in enumerate(new, start=1)]
+        transaction.append(ADDED_CODES, literal_rows(tables.spark, rows, ADDED_CODES.columns))
+    return book.union(transaction.read(ADDED_CODES).where(key.isin([" ".join(pair) for pair in missing])))
+
+
 def as_stored(tables: Tables, snapshot: Snapshot) -> Tables:
     """The input tables, with the warehouse's working copies in the place of those that it adopted."""
-    return tables.replace(**{table.name: snapshot.read(table) for table in adopted(snapshot)})
+    copies = {
+        table.name: read_details(snapshot) if table is DETAILS else snapshot.read(table) for table in adopted(snapshot)
+    }
+    if snapshot.folders(ADDED_CODES):
+        copies["code_book"] = with_added_codes(tables.code_book, snapshot)
+    return tables.replace(**copies)
 
 
 def last_id(snapshot: Snapshot, kind: str) -> int:
@@ -89,7 +145,7 @@ def append_records(transaction: Transaction, contacts: DataFrame, as_of: datetim
     return transaction.append(RECORDS, contacts.withColumns(values))
 
 
-def append_details(transaction: Transaction, contacts: DataFrame, as_of: datetime) -> DataFrame:
+def append_details(transaction: Transaction, contacts: DataFrame, as_of: datetime) -> None:
     """Store rows with a new ``dj_record_ext_id`` as live details, due at the time of the run and under its month."""
     values = {
         "id": F.col(RESPONDENT),
@@ -97,7 +153,8 @@ def append_details(transaction: Transaction, contacts: DataFrame, as_of: datetim
         "callafterdate": instant(as_of),
         "load_month": _load_month(as_of),
     }
-    return transaction.append(DETAILS, contacts.withColumns(values))
+    writes = (partial(transaction.append, table, contacts.withColumns(values)) for table in (DETAILS, CALL_STATES))
+    concurrently(contacts.sparkSession, *writes)
 
 
 def append_loads(transaction: Transaction, loads: DataFrame, overview: Column, countload: Column) -> DataFrame:
@@ -107,14 +164,19 @@ def append_loads(transaction: Transaction, loads: DataFrame, overview: Column, c
 
 
 def update_details(transaction: Transaction, changed: DataFrame, **values: Column) -> None:
-    """Set columns of the details that ``changed`` lists by ``id`` and ``month``. Other months aren't rewritten."""
-    changed = broadcast_if_small(changed.select("id", "month"))
-    transaction.rewrite(DETAILS, changed, lambda details: update_matching(details, changed, ["id"], values))
+    """Set the status or archive flag of the details that ``changed`` lists by ``id`` and ``load_month``.
+
+    Only the call states of those months are rewritten.
+    """
+    changed = broadcast_if_small(changed.select("id", "load_month"))
+    transaction.rewrite(CALL_STATES, changed, lambda states: update_matching(states, changed, ["id"], values))
 
 
 def stored_contacts(snapshot: Snapshot, code_book: DataFrame) -> DataFrame:
     """Every stored detail with its record's job and phone and its status and zone codes, null where unmatched."""
-    details = with_record(snapshot.read(DETAILS), snapshot.read(RECORDS), "left")
+    states = with_record(snapshot.read(CALL_STATES), snapshot.read(RECORDS), "left")
+    details = states.join(snapshot.read(DETAILS).drop("load_month", "month"), "id")
+    code_book = with_added_codes(code_book, snapshot)
     return with_zone(with_status(details, code_book), code_book)
 
 

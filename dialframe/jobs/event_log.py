@@ -48,7 +48,15 @@ class EventLog:
 
     def read(self) -> DataFrame:
         """The entries so far."""
-        folders = [(self._root / name).path for name in self._root.children()]
-        if not folders:
+        if not self._root.exists():
             return literal_rows(self._spark, [], LOG_SCHEMA)
-        return self._spark.read.schema(LOG_SCHEMA).parquet(*folders)
+        return self._spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self._root.path)
+
+    def claim(self, writer: str, owner: str) -> str:
+        """Note who appends under a writer's name, unless somebody does already, and return that owner."""
+        note = self._root / f"_writer-{writer}"
+        if not note.exists():
+            draft = self._root / f"_draft-{uuid.uuid4().hex}"
+            draft.write_text(owner)
+            draft.publish_as(note)
+        return note.read_text()

@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialframe.functions.dates import instant
+from dialframe.jobs.merging import upsert
 from dialframe.operators.exports import EXPORT_WIDTH, answer_lists, collapsed_export, labelled_export, legend
-from dialframe.operators.joins import broadcast_if_small, mark_matching
-from dialframe.operators.respondents import ALL_JOBS, RESPONDENT, Job, answers_to, questionnaires, respondent_jobs
+from dialframe.operators.joins import broadcast_if_small, mark_matching, with_ids_of
+from dialframe.operators.respondents import (
+    ALL_JOBS,
+    RESPONDENT,
+    Job,
+    answers_to,
+    contacts_named_in,
+    questionnaires,
+    respondent_jobs,
+)
 from dialframe.operators.staging import concurrently, literal_rows
 from dialframe.sources.csv_files import read_options, write_csv
 from dialframe.sources.files import Location, work_folder
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Table, Warehouse
+from dialframe.sources.warehouse import Table, Warehouse, by_id_range
 
 _LISTS = f"dj_id bigint, {RESPONDENT} bigint, answers array<string>"
 
-ANSWER_LISTS = Table("answer_list", f"{_LISTS}, modifydate timestamp_ntz, refreshed boolean", key=(RESPONDENT,))
+ANSWER_LISTS = by_id_range("answer_list", f"{_LISTS}, modifydate timestamp_ntz, refreshed boolean", RESPONDENT)
 
 
 def positional_table(width: int = EXPORT_WIDTH) -> Table:
@@ -98,12 +107,13 @@ def refresh_answer_lists(
         arrived = tables.answers.where(F.col("createdate") >= instant(reached))
         if late_answers is not None:
             arrived = arrived.unionByName(late_answers)
-        asked = respondent_jobs(tables)
+        edited = questions.where(F.col("modifydate") >= instant(reached))
+        # An edited question changes the list of everyone who is asked it; otherwise only the arrivals matter.
+        named = edited.isEmpty()
+        asked = contacts_named_in(tables, arrived).where("live").drop("live") if named else respondent_jobs(tables)
         asked = mark_matching(asked, answers_to(asked, questions, arrived), [RESPONDENT], "answered")
-        asked = mark_matching(asked, questions.where(F.col("modifydate") >= instant(reached)), ["app_id"], "edited")
+        asked = mark_matching(asked, edited, ["app_id"], "edited")
         changed = broadcast_if_small(asked.where("answered OR edited").drop("answered", "edited"))
-        transaction.append(
-            ANSWER_LISTS, answer_lists(changed, questions, tables.answers).withColumn("refreshed", F.lit(True))
-        )
-        transaction.compact(ANSWER_LISTS)
+        lists = answer_lists(changed, questions, with_ids_of(changed, tables.answers, RESPONDENT))
+        upsert(transaction, ANSWER_LISTS, lists.withColumn("refreshed", F.lit(True)), [RESPONDENT])
         transaction.properties["answer_lists_until"] = max(reached, complete_until).isoformat()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,19 +62,43 @@ def relevant_to(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 
     The scan skips what lies outside the batch's range of the first key, and a small batch spares the rest a shuffle.
     """
-    measures = [_size_as_text(), F.min(keys[0]), F.max(keys[0])]
+    measures = [_size_as_text(), *_ends(keys[0])]
     wanted, [size, lowest, highest] = stage_and_measure(_distinct_keys(batch, keys), *measures)
     if size <= _broadcast_limit(batch):
         wanted = F.broadcast(wanted)
     return stored.where(F.col(keys[0]).between(lowest, highest)).join(wanted, list(keys), "left_semi")
 
 
+def with_ids_of(batch: DataFrame, stored: DataFrame, key: str, max_spans: int = 16) -> DataFrame:
+    """Like ``relevant_to`` for a numeric id, but the scan also skips the widest gaps between the batch's ids.
+
+    One very old or unknown id thus adds a span of its own instead of the whole history.
+    """
+    cell = F.pmod(F.shiftright(key, 14), F.lit(4096))
+    spans = []
+    for lowest, highest in sorted(row[1:] for row in batch.dropna(subset=key).groupBy(cell).agg(*_ends(key)).collect()):
+        if spans and lowest <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], highest)
+        else:
+            spans.append([lowest, highest])
+    if not spans:
+        return stored.limit(0)
+    gaps = sorted(((before[1], after[0]) for before, after in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    for last_before, first_after in gaps[: max_spans - 1]:
+        stored = stored.where((F.col(key) <= last_before) | (F.col(key) >= first_after))
+    return relevant_to(batch, stored, [key])
+
+
+def _ends(key: str) -> list[Column]:
+    return [F.min(key), F.max(key)]
+
+
 def with_key_range(batch: DataFrame, key: str) -> DataFrame:
     """The rows of a batch that have the key, with the range of its values stated as a filter.
 
     Spark carries the filter across joins into the Parquet scans. Where ids rise over time, those skip the history.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    lowest, highest = batch.agg(*_ends(key)).first()
     return batch.where(F.col(key).between(lowest, highest))
 
 

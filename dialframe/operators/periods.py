@@ -85,7 +85,13 @@ def end_of_period(units: Units = UNITS) -> Column:
 
 
 def is_expired(anchor: date, months: int = RETENTION_MONTHS, units: Units = UNITS) -> Column:
-    return end_of_period(units) <= F.lit(retention_cutoff(anchor, months))
+    """Whether a row's period has expired. The plain bound on ``ts`` is implied, but only it can reach the scan."""
+    cutoff = retention_cutoff(anchor, months)
+    return (F.col("ts") < _midnight(cutoff)) & (end_of_period(units) <= F.lit(cutoff))
+
+
+def _midnight(day: date | None) -> Column:
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def count_by_period(rows: DataFrame, name: str = "row_count") -> DataFrame:
@@ -100,8 +106,10 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def fill_of_ranges(ranges: DataFrame, rows: DataFrame, units: Units = UNITS) -> DataFrame:
-    """How many rows fall in each range, empty ranges included."""
-    counted = side_by_side(ranges, count_by_period(in_periods(rows, units)))
+    """How many rows fall in each range, empty ranges included. The scan skips the times outside all ranges."""
+    first, last = ranges.agg(F.min("period_start"), F.max(end_of_period(units))).first()
+    covered = rows.where((F.col("ts") >= _midnight(first)) & (F.col("ts") < _midnight(last)))
+    counted = side_by_side(ranges, count_by_period(in_periods(covered, units)))
     return counted.select(part_name(units), *PERIOD, end_of_period(units), "row_count")
 
 

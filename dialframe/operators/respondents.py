@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import question_number
-from dialframe.operators.joins import broadcast_if_bounded, relevant_to
+from dialframe.operators.joins import broadcast_if_bounded, relevant_to, with_ids_of
+from dialframe.operators.staging import stage
 from dialframe.sources.tables import Tables
 
 ALL_JOBS = "all"
@@ -53,6 +54,16 @@ def respondent_jobs(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     return respondents(tables, job).select(RESPONDENT, "dj_id", "app_id")
 
 
+def contacts_named_in(tables: Tables, batch: DataFrame) -> DataFrame:
+    """The details that a batch names and that lead to a job, with that job and whether both are ``live``."""
+    details = tables.details.select(F.col("id").alias(RESPONDENT), "dj_record_id", "archive")
+    details = stage(with_ids_of(batch, details, RESPONDENT))
+    records = with_ids_of(details, tables.records.select(F.col("id").alias("dj_record_id"), "dj_id"), "dj_record_id")
+    jobs = tables.jobs.selectExpr("id AS dj_id", "app_id", "archive OR app_archive AS job_archive")
+    contacts = details.join(records, "dj_record_id").join(jobs, "dj_id")
+    return contacts.selectExpr(RESPONDENT, "dj_id", "app_id", "(archive OR job_archive) IS FALSE AS live")
+
+
 def narrowed_to(tables: Tables, job: Job) -> Tables:
     """The tables with only one job's answers, so that a report on it doesn't shuffle those of all the others."""
     if job == ALL_JOBS:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dialframe.session import default_setting
-from dialframe.sources.files import OwnFolder, shared_folder, work_folder
+from dialframe.sources.files import Location, OwnFolder, shared_folder, work_folder
 from dialframe.sources.schemas import parse
 
 _MAX_CONCURRENT_JOBS = 8
@@ -56,8 +56,8 @@ class Scratch:
         self.release(*self._folders)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        folder = OwnFolder(rows.sparkSession, "scratch")
-        table = _write_and_read(rows, folder.path)
+        folder = OwnFolder(Location(rows.sparkSession, shared_folder(rows.sparkSession)), "scratch")
+        table = _write_and_read(rows, folder.location.path)
         self._folders[table] = folder
         return table
 

@@ -35,7 +35,10 @@ WHERE dj_id NOT IN (SELECT dj_id FROM counts WHERE (SELECT count(*) FROM questio
 
 def cohort_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """In every job, how those who said yes to question 1 and no to question 2 answered question 3."""
-    tables = Tables(spark, data_dir)
+    return yes_then_no_stats(Tables(spark, data_dir))
+
+
+def yes_then_no_stats(tables: Tables) -> DataFrame:
     return reporting_failures(cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect all", "1;2", "Да;Нет"))
 
 

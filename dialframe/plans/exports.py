@@ -74,7 +74,7 @@ def survey_export_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     by_then = tables.answers.where(F.isnull("createdate") | (F.col("createdate") < instant(new_year)))
     export_store.store_answer_lists(warehouse, tables.replace(question_answer=by_then), complete_until=new_year)
     export_store.refresh_answer_lists(warehouse, tables, complete_until=NOW)
-    return warehouse.read(export_store.ANSWER_LISTS)
+    return warehouse.read_values(export_store.ANSWER_LISTS)
 
 
 SURVEY_EXPORT_REFRESH_SQL = f"""{ANSWERS_SQL}

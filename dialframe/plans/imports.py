@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +9,19 @@ from pyspark.sql import functions as F
 
 from dialframe.jobs import contact_store
 from dialframe.jobs.contact_import import ContactImporter, Run, status_lines
-from dialframe.jobs.contact_store import DETAILS, LOADS, RECORDS, last_id
-from dialframe.jobs.event_log import EventLog
+from dialframe.jobs.contact_store import DETAILS, RECORDS, last_id
 from dialframe.operators import codes, screening
 from dialframe.operators.cohorts import Filter
-from dialframe.operators.respondents import RESPONDENT, with_record
+from dialframe.operators.contacts import dial_queue
+from dialframe.operators.exports import wide_export
+from dialframe.operators.respondents import RESPONDENT, respondents
 from dialframe.operators.staging import concurrently, stage
-from dialframe.plans.common import CONTACTS_SQL, NOW, NOW_SQL
+from dialframe.plans.cohorts import yes_then_no_stats
+from dialframe.plans.common import ANSWERS_SQL, CONTACTS_SQL, NOW, NOW_SQL
 from dialframe.sources.files import work_folder
 from dialframe.sources.schemas import CONTACT_FIELDS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Table, Warehouse
+from dialframe.sources.warehouse import Table, Warehouse
 
 _FIELDS_SQL = ", ".join(CONTACT_FIELDS)
 
@@ -70,59 +71,51 @@ FROM outcomes WHERE failure IS NULL
 """
 
 
-class _Stopped(Exception):
-    """Ends an import on purpose, as a lost application would."""
-
-
-def _stop_after_records(stage_reached: str) -> None:
-    raise _Stopped(f"Stopped with {stage_reached}")
-
-
-def _rows_per_job(snapshot: Snapshot, table: Table, name: str) -> DataFrame:
-    rows = snapshot.read(table)
-    if table is DETAILS:
-        rows = with_record(rows, snapshot.read(RECORDS))
-    return rows.groupBy("dj_id").agg(F.count("*").alias(name))
-
-
-def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the import between its writes, restart it, repeat it, and count what readers saw."""
-    tables = Tables(spark, data_dir)
-    warehouse, log = working_copy(tables, RECORDS, DETAILS), EventLog(spark, work_folder(spark, "log"))
-    run = Run("Staged contact lists", as_of=NOW, run_id=f"lists-{NOW:%Y-%m-%d}")
-    before = warehouse.snapshot()
-    with suppress(_Stopped):
-        ContactImporter(warehouse, tables, log, progress=_stop_after_records).import_lists(run)
-    at_stop = warehouse.snapshot()
-    for _ in range(2):
-        ContactImporter(Warehouse(spark, warehouse.root.path), tables, log).import_lists(run)
-    after = warehouse.snapshot()
+def reports_after_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the staged lists, write three reports over the stored tables, and count the export by job and phone."""
+    tables, folder = Tables(spark, data_dir), work_folder(spark, "reports")
+    warehouse = working_copy(tables, RECORDS, DETAILS)
+    last_old_id = last_id(warehouse.snapshot(), RESPONDENT)
+    ContactImporter(warehouse, tables).import_lists(Run("Staged contact lists", as_of=NOW))
 
-    jobs = tables.staged.select("dj_id").dropna().distinct()
-    for snapshot, table, name in [
-        (before, RECORDS, "records_before"),
-        (at_stop, RECORDS, "records_at_stop"),
-        (after, RECORDS, "records_after"),
-        (before, DETAILS, "details_before"),
-        (after, DETAILS, "details_after"),
-        (after, LOADS, "loads_added"),
-    ]:
-        jobs = jobs.join(_rows_per_job(snapshot, table, name), "dj_id", "left")
-    return jobs.fillna(0).select(
-        "dj_id",
-        "records_before",
-        "records_at_stop",
-        (F.col("records_after") - F.col("records_before")).alias("records_added"),
-        (F.col("details_after") - F.col("details_before")).alias("details_added"),
-        "loads_added",
+    stored = contact_store.as_stored(tables, warehouse.snapshot())
+    concurrently(
+        spark,
+        lambda: wide_export(stored).write.parquet(f"{folder}/export"),
+        lambda: yes_then_no_stats(stored).write.parquet(f"{folder}/cohort"),
+        lambda: dial_queue(stored, NOW).write.parquet(f"{folder}/queue"),
+    )
+    exported = spark.read.parquet(f"{folder}/export").groupBy(F.col(RESPONDENT).cast("bigint").alias(RESPONDENT))
+    sizes = exported.agg(F.count("*").alias("export_rows"), F.max("modifydate").alias("modifydate"))
+    return (
+        sizes.join(respondents(stored), RESPONDENT)
+        .groupBy("dj_id", "phone")
+        .agg(
+            F.count("*").alias("respondents"),
+            F.count_if(F.col(RESPONDENT) > last_old_id).alias("new_respondents"),
+            F.sum("export_rows").alias("export_rows"),
+            F.max("modifydate").alias("last_modifydate"),
+        )
     )
 
 
-IMPORT_RESTART_SQL = f"""{CONTACTS_SQL}
-SELECT dj_id, held AS records_before, held AS records_at_stop, if(failure IS NULL, survivors, 0) AS records_added,
-       (SELECT count(*) FROM imported a JOIN imported b USING (dj_id, phone) WHERE a.dj_id = o.dj_id) AS details_added,
-       (failure IS NULL)::BIGINT AS loads_added
-FROM (SELECT *, (SELECT count(*) FROM dj_record r WHERE r.dj_id = outcomes.dj_id) AS held FROM outcomes) o
+REPORTS_AFTER_IMPORT_SQL = f"""
+WITH new_details AS (
+  {CONTACTS_SQL}
+  SELECT dj_id, phone, count(*) * count(*) AS details FROM imported WHERE phone IS NOT NULL GROUP BY ALL
+)
+FROM ({ANSWERS_SQL}, forms AS (
+  SELECT j.id AS dj_id, count(*) AS links, max(edited_at) AS edited_at FROM dj j JOIN links USING (app_id)
+  WHERE NOT archive AND NOT app_archive GROUP BY j.id HAVING count(name) > 0
+), both_kinds AS (
+  SELECT dj_id, phone, count(DISTINCT dj_record_ext_id) AS people, 0 AS added, count(*) AS lines,
+         max(modifydate) AS last
+  FROM long_rows JOIN respondents USING (dj_id, dj_record_ext_id) SEMI JOIN forms USING (dj_id) GROUP BY dj_id, phone
+  UNION ALL SELECT dj_id, phone, details, details, details * links, edited_at FROM new_details JOIN forms USING (dj_id)
+)
+SELECT dj_id, phone, sum(people)::BIGINT AS respondents, sum(added)::BIGINT AS new_respondents,
+       sum(lines)::BIGINT AS export_rows, max(last) AS last_modifydate
+FROM both_kinds GROUP BY ALL)
 """
 
 

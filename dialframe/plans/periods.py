@@ -7,15 +7,33 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialframe.functions.dates import instant, shift
-from dialframe.jobs.activity_store import ActivityStore
+from dialframe.functions.dates import instant, period_label, shift
+from dialframe.jobs.activity_store import ACTIVITY, ActivityStore
+from dialframe.jobs.period_tables import RANGE_START, PeriodTables
 from dialframe.models import growth
 from dialframe.operators import periods
-from dialframe.operators.periods import MONTHLY, PERIOD, POLICY, count_by_period, in_periods, part_name, side_by_side
-from dialframe.plans.common import NOW, NOW_SQL, PERIODS_SQL, TODAY
+from dialframe.operators.periods import (
+    MONTHLY,
+    PERIOD,
+    POLICY,
+    YEARLY,
+    count_by_period,
+    in_periods,
+    part_name,
+    side_by_side,
+)
+from dialframe.operators.staging import literal_rows, stage, union_all
+from dialframe.plans.common import NOW, NOW_SQL, PERIODS_SQL, TODAY, logger
 from dialframe.sources.tables import Tables
 from dialframe.sources.warehouse import Warehouse
 
+_MONTHLY_TABLES = {table: horizon for table, horizon in POLICY.items() if horizon == MONTHLY}
+_OTHER_TABLES = {
+    "question_answer": ("createdate", MONTHLY),
+    "log_calls": ("called_at", MONTHLY),
+    "dj_record": ("load_month", YEARLY),
+}
+
 
 def _new_store(spark: SparkSession) -> ActivityStore:
     return ActivityStore(Warehouse.scratch(spark, "activity"))
@@ -72,10 +90,9 @@ SELECT id, table_name, ts, if(reject_reason IS NULL, part_name, NULL) AS part_na
 
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly tables, drop their expired periods, and compare each period before and after."""
-    monthly = {table: horizon for table, horizon in POLICY.items() if horizon == MONTHLY}
-    store = ActivityStore(Warehouse.scratch(spark, "activity"), monthly)
+    store = ActivityStore(Warehouse.scratch(spark, "activity"), _MONTHLY_TABLES)
     before = count_by_period(store.merge(Tables(spark, data_dir).activity), "rows_before")
-    dropped = [name for table in monthly for name in store.expire(table, TODAY)]
+    dropped = [name for table in _MONTHLY_TABLES for name in store.expire(table, TODAY)]
     compared = side_by_side(before, store.period_sizes("rows_after"))
     return compared.select(part_name(), part_name().isin(dropped).alias("dropped"), "rows_before", "rows_after")
 
@@ -87,6 +104,72 @@ FROM placed WHERE unit = 'month' GROUP BY ALL
 """
 
 
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run retention twice and clean up twice, and count each period's rows in the table and on disk."""
+    store = ActivityStore(Warehouse.scratch(spark, "activity"), _MONTHLY_TABLES)
+    before = stage(count_by_period(store.merge(Tables(spark, data_dir).activity), "rows_before"))
+    for day in (datetime(2023, 10, 31), datetime(2024, 1, 31)):
+        for table in _MONTHLY_TABLES:
+            store.expire(table, day.date(), as_of=day)
+
+    folder, on_disk = store.warehouse.root / ACTIVITY.name, []
+    for name, day in {"on_disk_first": datetime(2024, 2, 1), "on_disk_last": datetime(2024, 2, 15)}.items():
+        freed = store.warehouse.reclaim(as_of=day)
+        logger.info("The clean-up deleted %d folders of %d bytes", len(freed), sum(part.bytes for part in freed))
+        on_disk.append(stage(count_by_period(spark.read.schema(ACTIVITY.columns).parquet(folder.path), name)))
+    return side_by_side(before, store.period_sizes("rows_after"), *on_disk).select(part_name(), "*").drop(*PERIOD)
+
+
+RECLAIM_STORAGE_SQL = f"""{PERIODS_SQL}
+SELECT part_name, count(*) AS rows_before, count(*) FILTER (ts >= DATE '2020-09-01') AS rows_after,
+       count(*) FILTER (ts >= DATE '2020-06-01') AS on_disk_first, rows_after AS on_disk_last
+FROM placed WHERE unit = 'month' GROUP BY part_name
+"""
+
+
+def partition_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out answers, log calls and records by their own time columns, expire old ranges, and count every part."""
+    tables, store = Tables(spark, data_dir), PeriodTables(Warehouse.scratch(spark, "periods"))
+
+    def report(name: str, time_column: str, horizon: periods.Horizon) -> DataFrame:
+        def stored() -> DataFrame:
+            rows = store.rows(name).unionByName(store.rejects(name), allowMissingColumns=True)
+            label = period_label(F.lit(name), RANGE_START, horizon.unit)
+            return rows.withColumn("part_name", F.coalesce(label, F.lit(f"{name}#rejected")))
+
+        store.lay_out(name, tables[name], time_column, horizon, TODAY)
+        parts = [*store.ranges(name), f"{name}#rejected"]
+        before = stored().groupBy("part_name").agg(F.count("*").alias("rows_before"))
+        dropped = store.expire(name, date(2026, 5, 31))
+        copies = stored().groupBy("part_name", *tables[name].columns).count()
+        after = copies.groupBy("part_name").agg(
+            F.sum("count").alias("rows_after"), F.count("*").alias("distinct_after")
+        )
+        listed = [(part, name, part in dropped) for part in parts]
+        listed = literal_rows(spark, listed, "part_name string, table_name string, dropped boolean")
+        return listed.join(before, "part_name", "left").join(after, "part_name", "left").fillna(0)
+
+    return union_all(report(name, *layout) for name, layout in _OTHER_TABLES.items())
+
+
+PARTITION_ANY_TABLE_SQL = " UNION ALL ".join(
+    f"""FROM (
+WITH ranges AS (
+  SELECT DISTINCT date_trunc('{horizon.unit}', DATE '{TODAY}' + step * INTERVAL 1 {horizon.unit}) AS start
+  FROM range({1 - horizon.backward}, {horizon.forward}) steps(step)
+), sizes AS (
+  SELECT start AS found, sum(copies)::BIGINT AS total, count(*) AS different
+  FROM (SELECT *, count(*) AS copies FROM {name} GROUP BY ALL)
+  LEFT JOIN ranges ON start = date_trunc('{horizon.unit}', {time_column}) GROUP BY start
+)
+SELECT '{name}#' || coalesce(strftime(start, '{"%Y_%m" if horizon == MONTHLY else "%Y"}'), 'rejected') AS part_name,
+       '{name}' AS table_name, (start < DATE '2023-01-01') IS TRUE AS dropped, coalesce(total, 0) AS rows_before,
+       if(dropped, 0, rows_before) AS rows_after, if(dropped, 0, coalesce(different, 0)) AS distinct_after
+FROM (FROM ranges UNION ALL SELECT NULL) LEFT JOIN sizes ON start IS NOT DISTINCT FROM found)"""
+    for name, (time_column, horizon) in _OTHER_TABLES.items()
+)
+
+
 def partition_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the tables out as of January 2023, maintain them in July 2024, and report each period's fate."""
     store, rows = _new_store(spark), in_periods(Tables(spark, data_dir).activity)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialframe.jobs import contact_store
 from dialframe.jobs.contact_import import ContactImporter, Run
-from dialframe.jobs.contact_store import DETAILS, RECORDS
+from dialframe.jobs.contact_store import CALL_STATES, DETAILS, RECORDS
 from dialframe.operators import joins
 from dialframe.operators.codes import BLACK_LIST, status_ids
 from dialframe.operators.respondents import respondent_jobs, with_record
@@ -71,9 +71,10 @@ APPEND_BY_MONTH_SQL = f"SELECT dj_id, phone, date_trunc('month', {NOW_SQL})::DAT
 
 
 def register_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one load row per staged job, and return the loads with their ids."""
-    sizes = Tables(spark, data_dir).staged.dropna(subset="dj_id").groupBy("dj_id").count()
-    with Warehouse.scratch(spark, "contacts").transaction() as transaction:
+    """Append one load row per staged job, and return the loads with their ids, which follow those in use."""
+    tables = Tables(spark, data_dir)
+    sizes = tables.staged.dropna(subset="dj_id").groupBy("dj_id").count()
+    with working_copy(tables).transaction() as transaction:
         numbered = contact_store.with_new_ids(transaction, sizes, "load_id")
         return contact_store.append_loads(transaction, numbered, F.lit("Staged contact lists"), F.col("count"))
 
@@ -117,12 +118,12 @@ def update_from_join(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(tables, DETAILS)
     with warehouse.transaction() as transaction:
         listed = with_record(
-            transaction.read(DETAILS), joins.keep_matching(tables.records, tables.black_list, ["phone"])
+            transaction.read(CALL_STATES), joins.keep_matching(tables.records, tables.black_list, ["phone"])
         )
         contact_store.update_details(
             transaction, listed, cause_codes_id=status_ids(tables.code_book, BLACK_LIST)[BLACK_LIST]
         )
-    return warehouse.read(DETAILS).select("id", "cause_codes_id")
+    return warehouse.read(CALL_STATES).select("id", "cause_codes_id")
 
 
 UPDATE_FROM_JOIN_SQL = f"""{CONTACTS_SQL}

@@ -36,6 +36,10 @@ class Location:
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def children(self, depth: int = 1) -> list[str]:
         """The sorted relative paths that lie ``depth`` levels down, without the hidden ones that Spark skips too."""
         if not self.exists():
@@ -94,14 +98,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class OwnFolder:
-    """A folder with a fresh name that this run makes under the shared folder, and may therefore remove again."""
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._location = Location(spark, work_folder(spark, purpose))
+    """A folder with a fresh name that this run makes, and may therefore remove again."""
 
-    @property
-    def path(self) -> str:
-        return self._location.path
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = parent / self.name
 
-    def remove(self) -> None:
-        self._location._fs.delete(self._location._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one of the partitions that were written into it."""
+        doomed = self.location / part
+        doomed._fs.delete(doomed._path, True)

@@ -50,6 +50,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         self.spark = configure(spark)
         self._folder = folder
+        self._given = frames
         self._frames = {}
         for name, rows in frames.items():
             schema = parse(SCHEMAS[name])
@@ -63,6 +64,10 @@ class Tables:
             self._frames[name] = read_table(self.spark, f"{self._folder}/{name}.parquet", SCHEMAS[name])
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        stored = self._folder is not None and Location(self.spark, f"{self._folder}/{name}.parquet").exists()
+        return name in self._frames or stored
+
     def replace(self, **frames: DataFrame) -> Tables:
-        """The same tables, with some of them swapped."""
-        return Tables(self.spark, self._folder, **{**self._frames, **frames})
+        """The same tables, with some of them swapped. Those in the folder are opened anew, with any new files."""
+        return Tables(self.spark, self._folder, **{**self._given, **frames})

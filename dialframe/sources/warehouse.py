@@ -2,32 +2,40 @@
 
 Spark commits one folder at a time, while an import changes five tables. So every write goes to a new folder, and a
 numbered JSON snapshot lists the folders that make up each table. Publishing the next snapshot is the only step that
-readers can see. No file is ever changed or deleted, which also keeps running readers safe.
+readers can see. A read is a plain scan of those folders, and an update overwrites the partitions that it touches.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialframe.errors import ConcurrentWriteError
+from dialframe.functions.dates import run_time
 from dialframe.session import configure
-from dialframe.sources.files import Location, work_folder
+from dialframe.sources.files import Location, OwnFolder, work_folder
 from dialframe.sources.schemas import check_schema, parse
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
 
+RANGE_WIDTH_SETTING = "spark.dialframe.idsPerRange"
+_DEFAULT_RANGE_WIDTH = 16_384
+_MAX_RANGES = 4096
+
 _WRITE = "write_id"
+_WRITE_FOLDER = re.compile(rf"{_WRITE}=([0-9]{{10}})-[0-9a-ft-]+")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,27 +44,38 @@ class Table:
     """A stored table.
 
     ``columns`` is a DDL list, whose ``not null`` is enforced on writing. ``generated`` gives the SQL expression of
-    each column that is computed on writing. In a table with a ``key``, appended rows replace the stored rows that
-    have the same key, so that an upsert costs as much as the change and not as much as the table.
+    each column that is computed on writing.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
     generated: Mapping[str, str] = field(default_factory=dict)
-    key: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The rows in this table's shape. Wrong columns are refused now, forbidden nulls when they are met."""
         schema = parse(self.columns)
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.generated.items()})
         check_schema(rows.schema, schema, self.name)
         required = {
             column.name: F.coalesce(column.name, F.raise_error(f"{self.name}.{column.name} must not be null"))
             for column in schema
             if not column.nullable
         }
-        return rows.withColumns(required).select(*schema.names)
+        return rows.withColumns(required).select(*(f"`{name}`" for name in schema.names))
+
+
+def by_month(name: str, columns: str, date_column: str) -> Table:
+    """A table that is split by the calendar ``month`` of one of its columns."""
+    return Table(name, f"{columns}, month date", ("month",), {"month": f"trunc(cast({date_column} AS date), 'month')"})
+
+
+def by_id_range(name: str, columns: str, id_column: str, width: int | None = None) -> Table:
+    """A table that is split into ranges of consecutive ids, whose numbers wrap around to keep the folders bounded.
+
+    Without a ``width``, the warehouse takes it from ``RANGE_WIDTH_SETTING`` on first use and then keeps to it.
+    """
+    number = f"cast(pmod({id_column} div {width or '{width}'}, {_MAX_RANGES}) AS int)"
+    return Table(name, f"{columns}, id_range int", ("id_range",), {"id_range": number})
 
 
 def _partition_of(folder: str) -> Partition:
@@ -70,6 +89,7 @@ class Snapshot:
     def __init__(self, root: Location, version: int, text: str):
         state = json.loads(text)
         self.version = version
+        self.published_at = datetime.fromisoformat(state.get("published_at", datetime.min.isoformat()))
         self.properties: dict = state.get("properties", {})
         self._folders: dict[str, list[str]] = state.get("tables", {})
         self._root = root
@@ -79,24 +99,44 @@ class Snapshot:
         folders = self._folders.get(table.name, [])
         return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
 
+    def all_folders(self) -> set[str]:
+        """The folders of all tables, relative to the warehouse."""
+        return {f"{name}/{folder}" for name, folders in self._folders.items() for folder in folders}
+
     def partitions(self, table: Table) -> set[Partition]:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self.folders(table)}
 
+    def partitions_for(self, table: Table, rows: DataFrame) -> set[Partition]:
+        """The stored partitions that some rows fall in."""
+        if not self.folders(table):
+            return set()
+        values = self._with_generated(table, rows).select(*(F.col(name).cast("string") for name in table.partition_by))
+        return {tuple(row) for row in values.distinct().collect()} & self.partitions(table)
+
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """A table's rows. Partitions that aren't asked for are not even listed."""
         return self._scan(table, self.folders(table, partitions))
 
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that some rows fall in."""
+        return self.read(table, self.partitions_for(table, rows))
+
+    def _with_generated(self, table: Table, rows: DataFrame) -> DataFrame:
+        for name, sql in table.generated.items():
+            if "{width}" in sql:
+                setting = int(rows.sparkSession.conf.get(RANGE_WIDTH_SETTING, str(_DEFAULT_RANGE_WIDTH)))
+                sql = sql.format(width=self.properties.setdefault("ids_per_range", setting))
+            rows = rows.withColumn(name, F.expr(sql))
+        return rows
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         spark, schema, base = self._root.spark, parse(table.columns), (self._root / table.name).path
         if not folders:
             return spark.range(1).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema)).limit(0)
         reader = spark.read.schema(f"{table.columns}, {_WRITE} string").option("basePath", base)
         rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
-        if table.key and len({folder.partition("/")[0] for folder in folders}) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_WRITE))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
 
 class Transaction(Snapshot):
@@ -107,7 +147,7 @@ class Transaction(Snapshot):
 
     def __init__(self, root: Location, version: int, text: str):
         super().__init__(root, version, text)
-        self._write_numbers = itertools.count()
+        self.made: dict[str, OwnFolder] = {}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read back."""
@@ -117,8 +157,9 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
+        folders = self._write(table, rows)
         self.drop(table, partitions)
-        self.append(table, rows)
+        self._folders[table.name].extend(folders)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> None:
         """Put rows in the place of the partitions that they fall in."""
@@ -133,40 +174,35 @@ class Transaction(Snapshot):
 
     def rewrite(self, table: Table, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Update or delete rows: pass the partitions that hold an ``affected`` row through ``change``."""
-        values = affected.select(*(F.col(name).cast("string") for name in table.partition_by))
-        partitions = {tuple(row) for row in values.distinct().collect()}
-        if partitions:
+        if partitions := self.partitions_for(table, affected):
             self.replace(table, change(self.read(table, partitions)), partitions)
 
     def compact(self, table: Table, max_folders: int = 16) -> None:
-        """Merge the small writes of each partition that has collected more than ``max_folders`` of them.
-
-        Merged folders form the next tier and are only merged with each other, so a row is rewritten a logarithmic
-        number of times however long a stream runs.
-        """
-        for tier in itertools.count():
-            peers = [folder for folder in self.folders(table) if folder.partition("/")[0].endswith(f"-t{tier}")]
-            counts = Counter(map(_partition_of, peers))
-            crowded = {folder for folder in peers if counts[_partition_of(folder)] > max_folders}
-            if not crowded:
-                return
-            merged = self._write(table, self._scan(table, sorted(crowded)), tier + 1)
-            self._folders[table.name] = [folder for folder in self.folders(table) if folder not in crowded] + merged
-
-    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> list[str]:
-        # Write ids sort in the order of writing; the random part keeps a retry apart from a stopped attempt.
-        write = f"{_WRITE}={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:12]}-t{tier}"
-        target, rows = self._root / table.name / write, table.conform(rows)
+        """Write anew, in one piece, each partition that appends have spread over more than ``max_folders``."""
+        counts = Counter(map(_partition_of, self.folders(table)))
+        if crowded := {partition for partition, count in counts.items() if count > max_folders}:
+            self.replace(table, self.read(table, crowded), crowded)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        rows = table.conform(self._with_generated(table, rows))
+        target = OwnFolder(self._root / table.name, f"{_WRITE}={self.version:010d}")
+        self.made[f"{table.name}/{target.name}"] = target
         if not table.partition_by:
-            rows.write.parquet(target.path)
-            return [] if self._scan(table, [write]).isEmpty() else [write]
+            rows.write.parquet(target.location.path)
+            return [] if self._scan(table, [target.name]).isEmpty() else [target.name]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(target.path)
-        return [f"{write}/{partition}" for partition in target.children(len(table.partition_by))]
+        rows.hint("rebalance", *table.partition_by).write.partitionBy(*table.partition_by).parquet(target.location.path)
+        return [f"{target.name}/{partition}" for partition in target.location.children(len(table.partition_by))]
 
-    def to_json(self) -> str:
+    def state(self) -> dict:
         tables = {name: folders for name, folders in self._folders.items() if folders}
-        return json.dumps({"tables": tables, "properties": self.properties}, sort_keys=True)
+        return {"tables": tables, "properties": self.properties}
+
+
+class UnusedFolder(NamedTuple):
+    path: str
+    bytes: int
+    deleted: bool
 
 
 class Warehouse:
@@ -177,6 +213,8 @@ class Warehouse:
         self.root = Location(spark, root)
         self._snapshots = self.root / "_snapshots"
         self._seen = 0
+        # What the finished and the stopped transactions of this run wrote.
+        self._made: dict[str, OwnFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
@@ -190,24 +228,54 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def read_values(self, table: Table) -> DataFrame:
+        """A table without the generated columns that only place its rows."""
+        return self.read(table).drop(*table.generated)
+
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, as_of: datetime | None = None) -> Iterator[Transaction]:
         """Publish the block's changes when it ends. If it raises or changes nothing, nothing is published."""
         version, text = self._latest()
         transaction = Transaction(self.root, version + 1, text)
-        before = transaction.to_json()
-        yield transaction
-        if transaction.to_json() != before:
-            draft = self._snapshots / f"_draft-{uuid.uuid4().hex}"
-            draft.write_text(transaction.to_json())
-            if not draft.publish_as(self._snapshot_file(transaction.version)):
-                raise ConcurrentWriteError(f"{self.root.path} was changed by another writer")
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Paths of dropped, replaced and never published folders, for the storage's clean-up to reclaim."""
-        base = self.root / table.name
-        folders = base.children(1 + len(table.partition_by))
-        return [(base / folder).path for folder in sorted(set(folders) - set(self.snapshot().folders(table)))]
+        before = json.dumps(transaction.state(), sort_keys=True)
+        try:
+            yield transaction
+            if json.dumps(transaction.state(), sort_keys=True) != before:
+                draft = self._snapshots / f"_draft-{uuid.uuid4().hex}"
+                draft.write_text(json.dumps(transaction.state() | {"published_at": run_time(as_of).isoformat()}))
+                if not draft.publish_as(self._snapshot_file(transaction.version)):
+                    raise ConcurrentWriteError(f"{self.root.path} was changed by another writer")
+        finally:
+            self._made |= transaction.made
+
+    def reclaim(self, as_of: datetime | None = None, grace: timedelta = timedelta(days=7)) -> list[UnusedFolder]:
+        """Report the dropped, replaced and never published folders that have been out of use for more than ``grace``.
+
+        Those that this ``Warehouse`` object wrote are deleted. Those of earlier runs are only reported, for the
+        storage's owner to remove. Writes in progress and other people's files are neither.
+        """
+        made, latest = dict(self._made), self.snapshot()
+        snapshot, needed = latest, latest.all_folders()
+        while grace and snapshot.version > 1 and snapshot.published_at >= run_time(as_of) - grace:
+            snapshot = Snapshot(self.root, snapshot.version - 1, self._snapshot_file(snapshot.version - 1).read_text())
+            needed |= snapshot.all_folders()
+        parents = {folder.rsplit("/", up)[0] for folder in needed for up in range(1, folder.count("/"))}
+
+        def unused(folder: str) -> list[str]:
+            if folder not in parents:
+                return [] if folder in needed else [folder]
+            partitions = (name for name in (self.root / folder).children() if "=" in name)
+            return [found for name in partitions for found in unused(f"{folder}/{name}")]
+
+        report = []
+        for write in self.root.children(2):
+            named = _WRITE_FOLDER.fullmatch(write.partition("/")[2])
+            if write in made or (named and int(named[1]) <= latest.version):
+                for folder in unused(write):
+                    report.append(UnusedFolder((self.root / folder).path, (self.root / folder).size(), write in made))
+                    if write in made:
+                        made[write].remove(folder.removeprefix(write).lstrip("/"))
+        return report
 
     def _snapshot_file(self, version: int) -> Location:
         return self._snapshots / f"{version:010d}.json"

@@ -1,8 +1,12 @@
-"""Live tables over the stream of incoming answers. The respondents are read once, when a job is created."""
+"""Live tables over the stream of incoming answers.
+
+All state lies in stored tables that are split by respondent, month or job, and a batch opens only its own partitions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,115 +14,128 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.dates import floor_minutes
 from dialframe.functions.text import is_blank
-from dialframe.jobs.answer_store import stored_for
+from dialframe.jobs.answer_store import ANSWER_COLUMNS
+from dialframe.jobs.merging import add_counts, stored_for, upsert
 from dialframe.operators.cohorts import SET_OPERATIONS, Filter, filter_flags, flag_names, is_member, questions_at
 from dialframe.operators.interviews import SESSION_GAP_MINUTES, answer_spans, merge_sittings
-from dialframe.operators.joins import join_summary, with_key_range
+from dialframe.operators.joins import broadcast_if_small, join_summary, mark_matching
 from dialframe.operators.respondents import (
     RESPONDENT,
     answers_to,
+    contacts_named_in,
     keep_latest,
     only_to,
     questionnaires,
-    respondent_jobs,
 )
-from dialframe.operators.staging import concurrently, stage, stage_as_table
+from dialframe.operators.staging import concurrently, stage
+from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Table, Transaction, Warehouse
+from dialframe.sources.warehouse import Transaction, Warehouse, by_id_range, by_month
 from dialframe.streaming.job import WarehouseStream
 
 _COHORT_COUNTS = {f"{operation}_count": operation for operation in SET_OPERATIONS}
 
-FIELDWORK_HOURS = Table(
+FIELDWORK_HOURS = by_month(
     "fieldwork_hour",
     "dj_id bigint, hour_start timestamp_ntz, answer_rows bigint, blank_rows bigint, respondents bigint",
-    key=("dj_id", "hour_start"),
+    "hour_start",
 )
-ANSWER_SHEETS = Table(
+COUNTED_ANSWERS = by_id_range("counted_answer", SCHEMAS["question_answer"], RESPONDENT)
+ANSWER_SHEETS = by_id_range(
     "answer_sheet",
     f"{RESPONDENT} bigint, dj_id bigint, question_ids array<bigint>, answers array<string>, "
     "createdates array<timestamp_ntz>, last_createdate timestamp_ntz",
-    key=(RESPONDENT,),
+    RESPONDENT,
 )
-SITTINGS = Table(
-    "sitting", f"{RESPONDENT} bigint, first_at timestamp_ntz, last_at timestamp_ntz, answer_rows bigint", key=(
-        RESPONDENT,
-    )
+SITTINGS = by_id_range(
+    "sitting", f"{RESPONDENT} bigint, first_at timestamp_ntz, last_at timestamp_ntz, answer_rows bigint", RESPONDENT
 )
-COHORT_EVIDENCE = Table(
-    "cohort_evidence", f"{RESPONDENT} bigint, dj_id bigint, met array<boolean>, answer string, copies bigint"
+COHORT_EVIDENCE = by_id_range(
+    "cohort_evidence",
+    f"{RESPONDENT} bigint, dj_id bigint, met array<boolean>, answer string, copies bigint",
+    RESPONDENT,
 )
-COHORT_COUNTS = Table(
+COHORT_COUNTS = by_id_range(
     "cohort_count",
     f"dj_id bigint, answer string, {', '.join(f'{name} bigint' for name in _COHORT_COUNTS)}",
-    key=("dj_id", "answer"),
+    "dj_id",
+    width=16,
 )
 
-
-def _add_counts(transaction: Transaction, table: Table, changes: DataFrame) -> None:
-    """Add changes to a keyed table of counts. Only the keys that they name are written."""
-    sums = (F.sum(name).alias(name) for name in changes.columns if name not in table.key)
-    both = changes.withColumn("changed", F.lit(True)).unionByName(transaction.read(table), allowMissingColumns=True)
-    totals = both.groupBy(*table.key).agg(F.bool_or("changed").alias("changed"), *sums)
-    transaction.append(table, totals.where("changed"))
+Source = Tables | Callable[[], Tables]
 
 
-class FieldworkProgress(WarehouseStream):
-    """Distinct answers, blank ones and active respondents per job and hour.
+class RespondentStream(WarehouseStream):
+    """A job that needs each answer's respondent. It looks them up anew for every batch, so imports may go on.
 
-    Spark's state remembers every answer seen, so on a cluster this job wants the RocksDB state store.
+    ``tables`` may be a function that returns the current ones. An answer whose detail, record or job isn't known is
+    kept in the ``waiting`` table, and counts with the first batch after they have arrived.
     """
 
-    name = "fieldwork_progress"
-    outputs = (FIELDWORK_HOURS,)
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse, tables: Tables):
+    def __init__(self, warehouse: Warehouse, tables: Source):
         super().__init__(warehouse)
-        self._respondents = stage_as_table(respondent_jobs(tables))
+        self._current_tables = tables if callable(tables) else tables.replace
+        self.waiting = by_id_range(f"{self.name}_waiting", SCHEMAS["question_answer"], RESPONDENT)
+        self.outputs = (*self.outputs, self.waiting)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The events that no earlier batch had: an answer row, or null for a respondent's presence in the hour."""
-        events = F.array(F.struct("question_id", "answer", "createdate"), F.lit(None))
-        # Unlike dropDuplicates, an aggregate combines a flood of copies before the shuffle.
-        return (
-            stream.dropna(subset=[RESPONDENT, "createdate"])
-            .select(RESPONDENT, floor_minutes("createdate", 60).alias("hour_start"), F.explode(events).alias("event"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(RESPONDENT, "hour_start", "event")
-            .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
-            .where(F.col("first_batch") == F.col("last_batch"))
-        )
+    @abstractmethod
+    def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
+        """Count ``tables.answers``, the new answers of the ``asked`` respondents."""
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        answer_row = F.isnotnull("event")
-        per_respondent = batch.groupBy(RESPONDENT, "hour_start").agg(
-            F.count_if(answer_row).alias("answer_rows"),
-            F.count_if(answer_row & is_blank("event.answer")).alias("blank_rows"),
-            F.count_if(~answer_row).alias("respondents"),
+        tables, waiting = self._current_tables(), transaction.read(self.waiting)
+        offered = batch.select(*ANSWER_COLUMNS).union(waiting.select(*ANSWER_COLUMNS))
+        known = broadcast_if_small(contacts_named_in(tables, offered))
+        asked = known.where("live").drop("live")
+
+        def unknown(rows: DataFrame) -> DataFrame:
+            return rows.join(known, RESPONDENT, "left_anti")
+
+        def update_waiting() -> None:
+            transaction.rewrite(self.waiting, waiting.join(known, RESPONDENT, "left_semi"), unknown)
+            transaction.append(self.waiting, unknown(batch))
+
+        arrived = tables.replace(question_answer=offered.join(asked, RESPONDENT, "left_semi"))
+        concurrently(self.warehouse.spark, update_waiting, partial(self.apply, transaction, arrived, asked))
+
+
+class FieldworkProgress(RespondentStream):
+    """Distinct answers, blank ones and active respondents per job and hour."""
+
+    name = "fieldwork_progress"
+    outputs = (COUNTED_ANSWERS, FIELDWORK_HOURS)
+
+    def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
+        hour, presence = floor_minutes("createdate", 60).alias("hour_start"), [RESPONDENT, "hour_start"]
+        counted = stored_for(transaction, COUNTED_ANSWERS, asked, [RESPONDENT])
+        dated = tables.answers.dropna(subset="createdate").distinct()
+        new = stage(join_summary(dated, counted, ANSWER_COLUMNS, "left_anti"))
+        hours = new.groupBy(RESPONDENT, hour).agg(
+            F.count("*").alias("answer_rows"), F.count_if(is_blank("answer")).alias("blank_rows")
+        )
+        hours = mark_matching(hours, counted.select(RESPONDENT, hour), presence, "present")
+        changes = hours.join(asked, RESPONDENT).select(
+            "dj_id", "hour_start", "answer_rows", "blank_rows", (~F.col("present")).cast("int").alias("respondents")
+        )
+        concurrently(
+            self.warehouse.spark,
+            partial(transaction.append, COUNTED_ANSWERS, new),
+            partial(add_counts, transaction, FIELDWORK_HOURS, changes, ["dj_id", "hour_start"]),
         )
-        # Staging reads the whole batch, which Spark's state needs, even if the join then has nothing to match.
-        changes = self._respondents.join(stage(per_respondent), RESPONDENT).drop(RESPONDENT, "app_id")
-        _add_counts(transaction, FIELDWORK_HOURS, changes)
 
 
-class RespondentAnswers(WarehouseStream):
+class RespondentAnswers(RespondentStream):
     """One row per respondent with its latest answers. Their dates are kept, so a late older answer can't win."""
 
     name = "respondent_answers"
     outputs = (ANSWER_SHEETS,)
 
-    def __init__(self, warehouse: Warehouse, tables: Tables):
-        super().__init__(warehouse)
-        self._respondents = stage_as_table(respondent_jobs(tables))
-        self._questions = questionnaires(tables)
-
-    def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch = with_key_range(batch, RESPONDENT)
-        sheets = stored_for(transaction, ANSWER_SHEETS, batch)
+    def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
+        sheets = stored_for(transaction, ANSWER_SHEETS, asked, [RESPONDENT])
         entries = F.inline(F.arrays_zip("question_ids", "answers", "createdates"))
         known = sheets.select(RESPONDENT, entries.alias("question_id", "answer", "createdate"))
-        latest = keep_latest(answers_to(self._respondents, self._questions, known.unionByName(batch)), "dj_id", "place")
+        versions = answers_to(asked, questionnaires(tables), known.unionByName(tables.answers))
+        latest = keep_latest(versions, "dj_id", "place")
         sheet = F.sort_array(F.collect_list(F.struct("place", "question_id", "answer", "createdate")))
         changed = latest.groupBy(RESPONDENT, "dj_id").agg(
             sheet["question_id"].alias("question_ids"),
@@ -126,7 +143,7 @@ class RespondentAnswers(WarehouseStream):
             sheet["createdate"].alias("createdates"),
             F.max("createdate").alias("last_createdate"),
         )
-        transaction.append(ANSWER_SHEETS, changed)
+        upsert(transaction, ANSWER_SHEETS, changed, [RESPONDENT])
 
 
 class InterviewSittings(WarehouseStream):
@@ -147,11 +164,11 @@ class InterviewSittings(WarehouseStream):
         return answer_spans(stream)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        spans = stored_for(transaction, SITTINGS, batch).unionByName(batch)
-        transaction.append(SITTINGS, merge_sittings(spans, self._gap_minutes))
+        spans = stored_for(transaction, SITTINGS, batch, [RESPONDENT]).unionByName(batch)
+        upsert(transaction, SITTINGS, merge_sittings(spans, self._gap_minutes), [RESPONDENT])
 
 
-class CohortCounts(WarehouseStream):
+class CohortCounts(RespondentStream):
     """The answers at place ``show``, counted within the union, intersection and difference of the filters.
 
     A filter answer can move a respondent into or out of a cohort long after its shown answers came. Each batch
@@ -161,31 +178,28 @@ class CohortCounts(WarehouseStream):
     name = "cohort_counts"
     outputs = (COHORT_EVIDENCE, COHORT_COUNTS)
 
-    def __init__(self, warehouse: Warehouse, tables: Tables, filters: Sequence[Filter], show: int):
-        super().__init__(warehouse)
-        self._tables = tables
+    def __init__(self, warehouse: Warehouse, tables: Source, filters: Sequence[Filter], show: int):
+        super().__init__(warehouse, tables)
         self._filters = filters
-        self._respondents = stage_as_table(respondent_jobs(tables))
-        self._shown = questions_at(tables, show)
+        self._show = show
 
-    def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        arrived = stage(self._evidence(with_key_range(batch, RESPONDENT)))
-        earlier = stored_for(transaction, COHORT_EVIDENCE, arrived)
+    def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
+        arrived = stage(self._evidence(tables, asked))
+        earlier = stored_for(transaction, COHORT_EVIDENCE, arrived, [RESPONDENT])
         # Earlier evidence belongs both to the state before the batch, -1, and to the state after it, +1.
         states = earlier.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("sign", F.lit(1)))
         concurrently(
             self.warehouse.spark,
             partial(transaction.append, COHORT_EVIDENCE, arrived),
-            partial(_add_counts, transaction, COHORT_COUNTS, self._contributions(states)),
+            partial(add_counts, transaction, COHORT_COUNTS, self._contributions(states), ["dj_id", "answer"]),
         )
 
-    def _evidence(self, batch: DataFrame) -> DataFrame:
+    def _evidence(self, tables: Tables, asked: DataFrame) -> DataFrame:
         """The filters that the batch's respondents meet, and their counted shown answers."""
-        flags = filter_flags(self._tables.replace(question_answer=batch), self._filters)
-        met = self._respondents.join(flags, RESPONDENT).select(
-            RESPONDENT, "dj_id", F.array(*flag_names(self._filters)).alias("met")
-        )
-        shown = answers_to(self._respondents, self._shown, only_to(self._shown, batch.dropna(subset="answer")))
+        flags = asked.join(filter_flags(tables, self._filters), RESPONDENT)
+        met = flags.select(RESPONDENT, "dj_id", F.array(*flag_names(self._filters)).alias("met"))
+        questions = questions_at(tables, self._show)
+        shown = answers_to(asked, questions, only_to(questions, tables.answers.dropna(subset="answer")))
         counted = shown.groupBy(RESPONDENT, "dj_id", "answer").agg(F.count("*").alias("copies"))
         return met.unionByName(counted, allowMissingColumns=True)
 

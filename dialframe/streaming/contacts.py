@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from dialframe.functions.dates import run_time
 from dialframe.functions.text import is_blank
 from dialframe.jobs.contact_import import QUARANTINE, without_job_or_phone
-from dialframe.jobs.contact_store import RECORDS, append_records, with_new_ids
+from dialframe.jobs.contact_store import RECORDS, append_records, require_adopted, with_new_ids
+from dialframe.jobs.merging import stored_for
 from dialframe.operators.blacklist import Blacklist, is_barred
 from dialframe.operators.codes import BLACK_LIST, QUEUE
-from dialframe.operators.joins import delete_matching, mark_matching, relevant_to
+from dialframe.operators.joins import delete_matching, mark_matching
 from dialframe.operators.screening import JOB_PHONE, of_production_jobs
-from dialframe.operators.staging import concurrently, stage, union_all
+from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.csv_files import read_options
 from dialframe.sources.schemas import SCHEMAS, parse
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
+from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse, by_id_range
 from dialframe.streaming.job import WarehouseStream
 
 _STAGED = SCHEMAS["import_phones"]
@@ -28,6 +29,7 @@ _STAGED = SCHEMAS["import_phones"]
 STAGING = Table("import_phones", _STAGED)
 REFUSED_LINES = Table("refused_line", f"{_STAGED}, verdict string, source_file string, raw_text string")
 SCREENED_RECORDS = Table("screened_record", "id bigint, dj_id bigint, phone string, status string")
+TAKEN_NUMBERS = by_id_range("taken_number", "dj_id bigint, phone string", "dj_id", width=8)
 
 
 def contact_files(spark: SparkSession, folder: str, line_ending: str = "\n") -> DataFrame:
@@ -79,21 +81,24 @@ def staging_verdicts(snapshot: Snapshot) -> DataFrame:
 class ContactStream(WarehouseStream):
     """Adds one record per job and number, however often it arrives, and notes whether it may be called.
 
-    Records go under the month of ``as_of``, which defaults to the time of each batch.
+    Records go under the month of ``as_of``, which defaults to the time of each batch. The first batch copies the
+    production jobs' numbers into a table split by job, and every batch looks only at the part of its own jobs.
     """
 
     name = "contact_stream"
-    outputs = (RECORDS, SCREENED_RECORDS, QUARANTINE)
+    outputs = (RECORDS, SCREENED_RECORDS, TAKEN_NUMBERS, QUARANTINE)
 
     def __init__(self, warehouse: Warehouse, tables: Tables, as_of: datetime | None = None):
         super().__init__(warehouse)
+        require_adopted(warehouse.snapshot(), RECORDS)
         self._jobs = tables.jobs
         self._blacklist = Blacklist(tables.black_list)
         self._as_of = as_of
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        taken = [of_production_jobs(transaction.read(RECORDS), self._jobs), transaction.read(SCREENED_RECORDS)]
-        known = relevant_to(batch, union_all(rows.select(*JOB_PHONE) for rows in taken), JOB_PHONE)
+        if not transaction.folders(TAKEN_NUMBERS):
+            transaction.append(TAKEN_NUMBERS, of_production_jobs(transaction.read(RECORDS), self._jobs))
+        known = stored_for(transaction, TAKEN_NUMBERS, batch, JOB_PHONE)
         unseen = delete_matching(batch.select(*JOB_PHONE).dropna().distinct(), known, JOB_PHONE)
         new = with_new_ids(transaction, self._blacklist.screen(unseen), "dj_record_id")
         outcome = {"id": F.col("dj_record_id"), "status": F.when(is_barred(), BLACK_LIST).otherwise(QUEUE)}
@@ -101,5 +106,6 @@ class ContactStream(WarehouseStream):
             self.warehouse.spark,
             partial(append_records, transaction, new, run_time(self._as_of)),
             partial(transaction.append, SCREENED_RECORDS, new.withColumns(outcome)),
+            partial(transaction.append, TAKEN_NUMBERS, new),
             partial(transaction.append, QUARANTINE, without_job_or_phone(batch).withColumn("run_id", F.lit(self.name))),
         )

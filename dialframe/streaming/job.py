@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dialframe.errors import LostProgressError
+from dialframe.sources.files import Location
 from dialframe.sources.warehouse import Table, Transaction, Warehouse
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -28,6 +31,11 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, number: int) -> None:
         """Write one batch. Spark repeats a batch that was under way when the job stopped, under the same number."""
 
+    def query_id(self) -> str:
+        """The id that Spark keeps with the saved progress. If that is lost, the stream starts over under another."""
+        progress = Location(SparkSession.active(), self._progress_folder)
+        return json.loads((progress / "metadata").read_text())["id"]
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume from the saved progress. Without a ``trigger``, the job ends once it has caught up."""
         return (
@@ -45,7 +53,7 @@ class StreamJob(ABC):
 
 
 class WarehouseStream(StreamJob):
-    """Keeps ``outputs`` current, exactly once: each batch is one transaction, which also publishes its number."""
+    """Keeps ``outputs`` current, exactly once: each batch is one transaction, which also publishes its name."""
 
     name: str
     outputs: tuple[Table, ...]
@@ -60,15 +68,20 @@ class WarehouseStream(StreamJob):
 
     def write(self, batch: DataFrame, number: int) -> None:
         with self.warehouse.transaction() as transaction:
-            published = transaction.properties.setdefault("stream_batches", {})
-            last = published.get(self.name, -1)
-            if number < last:
-                raise RuntimeError(f"{self.name} has lost its saved progress: batch {number} follows batch {last}")
-            if number == last:
+            this = {"query": self.query_id(), "number": number}
+            published = transaction.properties.setdefault("streams", {})
+            last = published.get(self.name, this | {"number": -1})
+            if last == this:
                 # Spark brings its own state up to date only when the batch is read.
                 batch.write.format("noop").mode("append").save()
                 return
+            if last != this | {"number": number - 1}:
+                raise LostProgressError(f"{self.name} has lost its saved progress: batch {this} follows {last}")
             self.store(transaction, batch)
+            published[self.name] = this
+
+    def compact(self) -> None:
+        """Merge the small files that many batches have appended. Call it now and then while the job is stopped."""
+        with self.warehouse.transaction() as transaction:
             for table in self.outputs:
                 transaction.compact(table)
-            published[self.name] = number

@@ -6,15 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from dialframe.errors import LostProgressError
 from dialframe.jobs.event_log import EventLog
+from dialframe.jobs.merging import upsert
 from dialframe.operators.logs import failure_rates
-from dialframe.sources.warehouse import Table, Transaction
+from dialframe.sources.warehouse import Transaction, by_month
 from dialframe.streaming.job import StreamJob, WarehouseStream
 
-FAILURE_RATES = Table(
-    "failure_rate", "window_start timestamp_ntz, calls bigint, failures bigint, failure_rate double", key=(
-        "window_start",
-    )
+FAILURE_RATES = by_month(
+    "failure_rate", "window_start timestamp_ntz, calls bigint, failures bigint, failure_rate double", "window_start"
 )
 
 
@@ -27,11 +27,13 @@ class LogWriter(StreamJob):
         self._stream_id = uuid.uuid5(uuid.NAMESPACE_URL, progress_folder).hex
 
     def write(self, batch: DataFrame, number: int) -> None:
+        if self._log.claim(self._stream_id, self.query_id()) != self.query_id():
+            raise LostProgressError(f"The log was written with other saved progress than {self._progress_folder} holds")
         self._log.append(batch, f"{self._stream_id}-{number}")
 
 
 class FailureRates(WarehouseStream):
-    """The share of failures in sliding windows. Only the windows that a batch changes are written."""
+    """The share of failures in sliding windows. Only the months that a batch changes are written."""
 
     name = "failure_rates"
     outputs = (FAILURE_RATES,)
@@ -41,4 +43,4 @@ class FailureRates(WarehouseStream):
         return failure_rates(stream)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        transaction.append(FAILURE_RATES, batch)
+        upsert(transaction, FAILURE_RATES, batch, ["window_start"])

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from dialframe import Warehouse
 from dialframe.cli import main
+from dialframe.sources.schemas import SCHEMAS
+from tests.builders import bag, survey_of
 
 
 def test_list_names_the_queries(capsys):
@@ -25,6 +29,26 @@ def test_a_scheduled_import_can_be_retried(spark, small_dir, tmp_path, capsys):
     assert Warehouse(spark, str(tmp_path)).snapshot().version == 2
 
 
+def test_an_imported_contact_reaches_the_export(spark, tmp_path):
+    tables = survey_of(spark, [(1, "q1")], [1], [(1, 1, "yes")], import_phones=[{"dj_id": 1, "phone": "700"}])
+    for name in filter(tables.__contains__, SCHEMAS):
+        tables[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    places = ["--data", str(tmp_path), "--warehouse", f"{tmp_path}/stored"]
+    assert main(["import", *places, "--run-id", "monday"]) == 0
+    assert main(["export", *places, "--output", f"{tmp_path}/out"]) == 0
+    assert bag(spark.read.parquet(f"{tmp_path}/out"), "dj_record_ext_id", "q1") == bag([(1, "yes"), (2, None)])
+
+
+def test_any_table_is_partitioned_expired_and_its_unused_folders_listed(spark, small_dir, tmp_path, capsys):
+    stored = ["--warehouse", f"{tmp_path}/stored", "--table", "dj_record", "--anchor", "2024-01-31"]
+    assert main(["partition", "--data", small_dir, *stored, "--by", "load_month", "--yearly"]) == 0
+    assert main(["expire", *stored, "--months", "12"]) == 0
+    assert "dj_record#2022" in capsys.readouterr().out
+    assert main(["unused", *stored[:2], "--grace-days", "0", "--output", f"{tmp_path}/out"]) == 0
+    [period] = spark.read.parquet(f"{tmp_path}/out").where("path LIKE '%range_start%'").collect()
+    assert period.path.endswith("range_start=2022-01-01") and Path(period.path).is_dir()
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_refused_argument_is_a_message_and_a_status(small_dir, caplog):
     assert main(["cohort", "--data", small_dir, "--show", "3", "--filters", " ", "--labels", "Да"]) == 1

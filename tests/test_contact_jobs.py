@@ -9,11 +9,22 @@ import pytest
 from dialframe.errors import DataError, TemplateError
 from dialframe.jobs import contact_upkeep
 from dialframe.jobs.contact_import import QUARANTINE, SURVIVORS, ContactImporter, Run, status_lines
-from dialframe.jobs.contact_store import ANSWERS, DETAILS, LOADS, RECORDS, adopt, stored_contacts
+from dialframe.jobs.contact_store import (
+    ADDED_CODES,
+    ANSWERS,
+    CALL_STATES,
+    DETAILS,
+    LOADS,
+    RECORDS,
+    adopt,
+    read_details,
+    stored_contacts,
+)
 from dialframe.jobs.event_log import EventLog
 from dialframe.operators.blacklist import Blacklist
+from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import Transaction
-from tests.builders import CODE_BOOK, DONE_ID, bag, jan, table, tables_of
+from tests.builders import BARRED_ID, CODE_BOOK, DONE_ID, QUEUE_ID, bag, jan, table, tables_of
 
 NOW = jan(31, 10)
 APRIL = date(2023, 4, 1)
@@ -72,7 +83,7 @@ def test_the_hand_worked_import(store, tables):
     }
     assert bag(store.read(RECORDS).where("id > 5"), "dj_id", "in_queue") == {(1, True): 5}
     assert store.read(SURVIVORS).count() == 5
-    assert store.snapshot().folders(DETAILS, UNTOUCHED_MONTH) == before.folders(DETAILS, UNTOUCHED_MONTH)
+    assert store.snapshot().folders(CALL_STATES, UNTOUCHED_MONTH) == before.folders(CALL_STATES, UNTOUCHED_MONTH)
     assert sorted(map(tuple, status_lines(outcomes).collect())) == [
         (1, 1, "Duplicates deleted", None),
         (1, 2, "Count records for import 5", None),
@@ -117,19 +128,73 @@ def test_a_job_without_staged_rows_is_reported(store, tables):
     assert (store.read(RECORDS).count(), store.read(LOADS).count()) == (2, 0)
 
 
-def test_bad_templates_and_repeated_statuses_are_refused_before_any_write(spark, warehouse, tables):
+def test_bad_templates_and_repeated_statuses_are_refused_before_any_write(spark, store, tables):
+    written = store.root.children(2)
     bad_template = tables.replace(black_list=table(spark, "black_list", [(None, r"\m7")]))
     with pytest.raises(TemplateError):
-        ContactImporter(warehouse, bad_template).import_lists(Run())
+        ContactImporter(store, bad_template).import_lists(Run())
     repeated = tables.replace(code_book=table(spark, "code_book", [*CODE_BOOK, (99, "cause_code", "QUEUE")]))
     with pytest.raises(DataError, match="QUEUE"):
-        ContactImporter(warehouse, repeated).import_lists(Run())
+        ContactImporter(store, repeated).import_lists(Run())
+    assert store.root.children(2) == written
+
+
+def test_a_warehouse_without_the_records_is_refused(warehouse, tables):
+    with pytest.raises(DataError, match="not adopted dj_record"):
+        ContactImporter(warehouse, tables).import_lists(Run())
     assert not warehouse.root.exists()
 
 
 def test_missing_codes_give_null(spark, warehouse, tables):
-    ContactImporter(warehouse, tables.replace(code_book=table(spark, "code_book", []))).import_distinct(Run(), job=2)
-    assert bag(warehouse.read(DETAILS), "cause_codes_id", "timezone_id") == bag([(None, None)])
+    tables = tables.replace(code_book=table(spark, "code_book", []))
+    importer = ContactImporter(adopt(warehouse, tables, RECORDS), tables)
+    importer.import_lists(Run(), job=3)
+    assert bag(read_details(warehouse.snapshot()), "cause_codes_id", "timezone_id") == bag([(None, None)])
+    assert warehouse.read(LOADS).first().id == 41
+
+
+def test_a_distinct_import_and_a_rescreen_add_the_codes_that_they_need(spark, store, tables):
+    tables = tables.replace(code_book=table(spark, "code_book", [(12, "time_zone", "YEKT", "5")]))
+    importer = ContactImporter(store, tables)
+    assert bag(importer.contacts_of(importer.import_distinct(Run(), job=1)), "phone", "status", "zone") == bag(
+        [("701", "BLACK_LIST", "YEKT"), ("702", "QUEUE", "MSK"), ("766", "BLACK_LIST", "MSK")]
+    )
+    old = contact_upkeep.rescreen(store, tables, Blacklist(tables.black_list)).where("id <= 9")
+    assert bag(old, "id", "old_status", "status") == bag(
+        [(1, None, "BLACK_LIST"), (2, None, "BLACK_LIST"), (9, None, None)]
+    )
+    assert bag(store.read(ADDED_CODES), "code") == bag([("BLACK_LIST",), ("MSK",), ("QUEUE",)])
+
+
+def test_barring_a_number_in_every_month_rewrites_no_contact_data(spark, warehouse):
+    details = [{"id": n, "dj_record_id": 1, "dop1": "Ann", "load_month": date(2023, n, 1)} for n in (1, 2, 3)]
+    staged_again = staged(1, ("700", None))
+    tables = tables_of(
+        spark, dj_record=[(1, 2, "700")], dj_record_ext=details, black_list=[("700",)], import_phones=staged_again
+    )
+    before = adopt(warehouse, tables, RECORDS, DETAILS).snapshot()
+    ContactImporter(warehouse, tables).import_lists(Run(as_of=NOW))
+    stored = read_details(warehouse.snapshot())
+    assert bag(stored, "dop1", "cause_codes_id") == {("Ann", BARRED_ID): 3, (None, BARRED_ID): 1}
+    assert set(before.folders(DETAILS)) < set(warehouse.snapshot().folders(DETAILS))
+
+
+def test_withdrawing_a_load_keeps_worked_contacts_and_records_with_other_details(spark, warehouse):
+    def detail(number: int, record: int, status: int | None, load: int = 5, **more) -> dict:
+        return {"id": number, "dj_record_id": record, "cause_codes_id": status, "load_id": load, **more}
+
+    uncalled = [detail(1, 1, QUEUE_ID), detail(2, 2, BARRED_ID), detail(3, 1, None)]
+    others = [detail(4, 3, DONE_ID), detail(5, 4, QUEUE_ID), detail(6, 2, QUEUE_ID, load=4, load_month=APRIL)]
+    records = [(number, 1) for number in range(1, 6)]
+    tables = tables_of(spark, dj_record=records, dj_record_ext=uncalled + others, question_answer=[(5,)])
+    before = adopt(warehouse, tables, RECORDS, DETAILS).snapshot()
+    for _ in range(2):
+        contact_upkeep.withdraw_loads(warehouse, tables, literal_rows(spark, [(5,), (99,)], "load_id bigint"))
+    after = warehouse.snapshot()
+    assert bag(after.read(DETAILS), "id") == bag(after.read(CALL_STATES), "id") == bag([(4,), (5,), (6,)])
+    assert bag(after.read(RECORDS), "id") == bag([(2,), (3,), (4,), (5,)])
+    assert after.folders(DETAILS, UNTOUCHED_MONTH) == before.folders(DETAILS, UNTOUCHED_MONTH)
+    assert after.version == before.version + 1
 
 
 def test_a_distinct_import_leaves_old_details_and_repeats_only_for_test_jobs(store, tables):
@@ -156,8 +221,9 @@ def test_rescreening_rewrites_only_changed_months_once(spark, store, tables):
     blacklist, before = Blacklist(table(spark, "black_list", [(None, "01$")])), store.snapshot()
     changes = contact_upkeep.rescreen(store, tables, blacklist).where("changed")
     assert bag(changes) == bag([(2, "DONE", "BLACK_LIST", "template", True)])
-    assert store.snapshot().folders(DETAILS, UNTOUCHED_MONTH) == before.folders(DETAILS, UNTOUCHED_MONTH)
-    assert bag(store.read(DETAILS).drop("cause_codes_id")) == bag(before.read(DETAILS).drop("cause_codes_id"))
+    assert store.snapshot().folders(CALL_STATES, UNTOUCHED_MONTH) == before.folders(CALL_STATES, UNTOUCHED_MONTH)
+    now, then = read_details(store.snapshot()), read_details(before)
+    assert bag(now.drop("cause_codes_id")) == bag(then.drop("cause_codes_id"))
     contact_upkeep.rescreen(store, tables, blacklist)
     assert store.snapshot().version == before.version + 1
 
@@ -171,7 +237,7 @@ def test_archiving_duplicates_keeps_the_best_answered_detail(spark, warehouse):
     )
     adopt(warehouse, tables, DETAILS)
     assert bag(contact_upkeep.archive_duplicates(warehouse, tables), "id", "kept_id") == bag([(1, 2), (3, 2)])
-    assert bag(warehouse.read(DETAILS), "id", "archive") == bag([(1, True), (2, False), (3, True)])
+    assert bag(warehouse.read(CALL_STATES), "id", "archive") == bag([(1, True), (2, False), (3, True)])
     assert contact_upkeep.archive_duplicates(warehouse, tables).collect() == []
 
 

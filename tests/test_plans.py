@@ -6,9 +6,9 @@ import sys
 
 import pytest
 
-from dialframe.plans import housekeeping, imports, learning, streams, tabulation
+from dialframe.plans import housekeeping, imports, learning, periods, tabulation
 from dialframe.plans.catalog import all_queries
-from dialframe.plans.steps import storage
+from dialframe.plans.steps import aggregates, filters, storage
 from tests.builders import plan_of
 from tests.compare import assert_same, connect
 
@@ -20,7 +20,6 @@ PARTLY_FIXED = {
     "import_report": imports.IMPORT_MESSAGES_SQL,
     "import_contacts_deduped": imports.DISTINCT_CONTACTS_SQL,
     "cohort_recontact_import": imports.RECONTACTS_SQL,
-    "stream_contact_import": streams.STREAMED_CONTACTS_SQL,
     "copy_table_rollback": housekeeping.COPY_ATTEMPTS_SQL,
     "completion_propensity": learning.HELD_OUT_CALLS_SQL,
     "impute_missing_ratings": learning.HELD_OUT_RATINGS_SQL,
@@ -66,3 +65,33 @@ def test_query_equals_its_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_query_equals_its_sql_on_odd_tables_without_broadcasts(spark, odd_dir, name):
     check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    ("query", "bounds"),
+    [
+        (periods.partition_forward, ["GreaterThanOrEqual(ts,2024-01-01", "LessThan(ts,2026-01-01"]),
+        (periods.partition_backward, ["GreaterThanOrEqual(ts,2020-10-01", "LessThan(ts,2025-01-01"]),
+        (filters.filter_expired, ["LessThan(ts,2020-09-01"]),
+    ],
+)
+def test_time_bounds_reach_the_scan(spark, small_dir, query, bounds):
+    pushed = plan_of(query(spark, small_dir)).partition("PushedFilters")[2]
+    assert [bound for bound in bounds if bound not in pushed] == []
+
+
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [
+        (aggregates.order_questions, ["dj_record_ext_id", "sort_order", "qnumber"]),
+        (QUERIES["cohort_answer_stats"], ["dj_id", "q_number", "id", "answer"]),
+    ],
+)
+def test_rows_come_in_order_with_nulls_last(spark, small_dir, query, order):
+    keys = [[(row[name] is None, row[name]) for name in order] for row in query(spark, small_dir).collect()]
+    assert len(keys) > 20 and keys == sorted(keys)
+
+
+def test_new_load_ids_follow_those_in_use(spark, small_dir):
+    [(greatest,)] = connect(small_dir).sql("SELECT max(load_id) FROM dj_record_ext").fetchall()
+    assert min(row.id for row in storage.register_load(spark, small_dir).collect()) == greatest + 1

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import re
 import uuid
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,16 +11,18 @@ from pyspark.sql import functions as F
 
 from dialframe import Tables, Warehouse
 from dialframe.errors import ConcurrentWriteError, SchemaError
-from dialframe.operators.staging import literal_rows
+from dialframe.jobs.merging import stored_for, upsert
+from dialframe.operators.joins import with_ids_of
+from dialframe.operators.staging import Scratch, literal_rows
 from dialframe.sources.files import shared_folder
 from dialframe.sources.remote import STATS_VIEW, RemoteView, counters_of_job
-from dialframe.sources.warehouse import Table
-from tests.builders import bag, plan_of, settings
+from dialframe.sources.warehouse import RANGE_WIDTH_SETTING, Table, by_id_range
+from tests.builders import bag, jan, plan_of, settings
 
 COLUMNS = "id bigint, part string"
 PLAIN = Table("plain", COLUMNS)
 SPLIT = Table("split", COLUMNS, ("part",))
-KEYED = Table("keyed", COLUMNS, key=("id",))
+RANGED = by_id_range("ranged", COLUMNS, "id")
 
 
 def rows_of(spark, *rows):
@@ -55,7 +59,7 @@ def test_tables_change_together_or_not_at_all(spark, warehouse):
         assert warehouse.read(PLAIN).count() == 0
         raise KeyError
     assert warehouse.snapshot().version == 0
-    assert len(warehouse.unused_folders(PLAIN)) == 1
+    assert [folder.deleted for folder in warehouse.reclaim()] == [True]
 
 
 def test_a_rewrite_touches_only_the_affected_partitions(spark, warehouse):
@@ -69,30 +73,74 @@ def test_a_rewrite_touches_only_the_affected_partitions(spark, warehouse):
     assert bag(warehouse.read(SPLIT)) == bag([(2, "a/b=%c"), (4, "kept")])
     assert warehouse.snapshot().folders(SPLIT, {("kept",)}) == before.folders(SPLIT, {("kept",)})
     assert before.read(SPLIT).count() == 4
-    assert [Path(folder).is_dir() for folder in warehouse.unused_folders(SPLIT)] == [True, True]
+    assert len(warehouse.reclaim(grace=timedelta(0))) == 2
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_before_and_after_compaction(spark, warehouse):
+def ranges_opened(rows) -> set[int]:
+    return {int(re.search("id_range=([0-9]+)", file)[1]) for file in rows.inputFiles()}
+
+
+def test_a_batch_with_an_old_and_an_unknown_id_opens_and_replaces_only_its_own_ranges(spark, warehouse):
+    stored = [(1, "old"), (1, "old too"), (2, "stays"), (2, "stays"), (15, "far"), (25, "far"), (35, "recent")]
+    with settings(spark, {RANGE_WIDTH_SETTING: "10"}), warehouse.transaction() as transaction:
+        upsert(transaction, RANGED, rows_of(spark, *stored), ["id"])
+    before, batch = warehouse.snapshot(), rows_of(spark, (1, "new"), (36, "new"), (9999, "unknown"))
+    assert ranges_opened(stored_for(before, RANGED, batch, ["id"])) == {0, 3}
+
     with warehouse.transaction() as transaction:
-        transaction.append(KEYED, rows_of(spark, (1, "old"), (1, "old too"), (2, "stays"), (2, "stays")))
-        transaction.append(KEYED, rows_of(spark, (1, "new")))
-    expected = bag([(1, "new"), (2, "stays"), (2, "stays")])
-    assert bag(warehouse.read(KEYED)) == expected
+        upsert(transaction, RANGED, batch, ["id"])
+    assert bag(warehouse.read_values(RANGED)) == bag(stored[2:]) + bag(batch)
+    assert warehouse.snapshot().folders(RANGED, {("1",), ("2",)}) == before.folders(RANGED, {("1",), ("2",)})
+    assert not re.search("Window|Exchange", plan_of(warehouse.read(RANGED)))
+
+
+def test_the_gaps_between_a_batchs_ids_reach_the_scan(spark, tmp_path):
+    spark.range(200_000).write.parquet(f"{tmp_path}/ids")
+    batch = rows_of(spark, (3, None), (190_000, None), (190_007, None), (10**12, None), (None, None))
+    found = with_ids_of(batch, spark.read.parquet(f"{tmp_path}/ids"), "id")
+    assert "Or(LessThanOrEqual(id,3),GreaterThanOrEqual(id,190000))" in plan_of(found)
+    assert bag(found) == bag([(3,), (190_000,), (190_007,)])
+
+
+def test_compaction_merges_only_crowded_partitions(spark, warehouse):
     with warehouse.transaction() as transaction:
-        transaction.compact(KEYED, max_folders=1)
-    assert len(warehouse.snapshot().folders(KEYED)) == 1
-    assert bag(warehouse.read(KEYED)) == expected
-
-
-def test_compaction_leaves_merged_folders_alone_until_they_have_peers(spark, warehouse):
-    sizes = []
-    for number in range(4):
-        with warehouse.transaction() as transaction:
-            transaction.append(KEYED, rows_of(spark, (0, f"version {number}"), (number + 1, "added")))
-            transaction.compact(KEYED, max_folders=1)
-        sizes.append(len(warehouse.snapshot().folders(KEYED)))
-        assert bag(warehouse.read(KEYED), "part") == {(f"version {number}",): 1, ("added",): number + 1}
-    assert sizes == [1, 1, 2, 1]
+        transaction.append(SPLIT, rows_of(spark, (1, "busy"), (2, "quiet")))
+        transaction.append(SPLIT, rows_of(spark, (1, "busy")))
+        quiet = transaction.folders(SPLIT, {("quiet",)})
+        transaction.compact(SPLIT, max_folders=1)
+    assert bag(warehouse.read(SPLIT)) == bag([(1, "busy"), (1, "busy"), (2, "quiet")])
+    assert len(warehouse.snapshot().folders(SPLIT)) == 2 and quiet[0] in warehouse.snapshot().folders(SPLIT)
+
+
+def test_reclaiming_waits_for_the_grace_period_and_deletes_only_what_this_run_wrote(spark, warehouse):
+    with Warehouse(spark, warehouse.root.path).transaction(jan(1)) as transaction:
+        transaction.append(SPLIT, rows_of(spark, (1, "earlier run")))
+    with warehouse.transaction(jan(1)) as transaction:
+        transaction.append(SPLIT, rows_of(spark, (2, "expired"), (3, "kept")))
+    with warehouse.transaction(jan(10)) as transaction:
+        transaction.drop(SPLIT, {("earlier run",), ("expired",)})
+    foreign = Path(warehouse.root.path, SPLIT.name, "notes.txt")
+    foreign.write_text("not the warehouse's")
+
+    assert warehouse.reclaim(jan(17)) == []
+    with warehouse.transaction(jan(18)) as running:
+        running.append(SPLIT, rows_of(spark, (4, "in progress")))
+        reported, freed = warehouse.reclaim(jan(18))
+    assert (reported.deleted, Path(reported.path).exists()) == (False, True)
+    assert (freed.deleted, Path(freed.path).exists(), freed.bytes > 0) == (True, False, True)
+    assert warehouse.reclaim(jan(18)) == [reported]
+    assert foreign.exists() and bag(warehouse.read(SPLIT)) == bag([(3, "kept"), (4, "in progress")])
+
+
+def test_scratch_tables_are_released(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Scratch() as scratch:
+        first = scratch.stage(spark.range(3))
+        second = scratch.replace(first, first.where("id > 0"))
+        assert (exists(first), second.count()) == (False, 2)
+    assert not exists(second)
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):

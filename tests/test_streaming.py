@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dialframe.errors import DataError
 from dialframe.jobs.contact_import import QUARANTINE
+from dialframe.jobs.contact_store import RECORDS, adopt
 from dialframe.jobs.event_log import EventLog
 from dialframe.operators.cohorts import Filter
 from dialframe.sources.csv_files import write_csv
 from dialframe.sources.schemas import SCHEMAS
-from dialframe.streaming import answers, contacts, logs
+from dialframe.streaming import answers, contacts, intake, logs
 from tests.builders import bag, jan, survey_of, table, tables_of
 
 QUESTIONS = [(number, f"q{number}", "", number) for number in (1, 2, 3)]
@@ -51,7 +53,7 @@ def test_a_crashed_batch_counts_once_and_its_state_survives(spark, warehouse, de
     with pytest.raises(StreamingQueryException, match="machine lost"):
         deliver(job, "question_answer", [first])
     deliver(job, "question_answer", [first, (1, 2, " ", jan(5, 10, 59)), (2, 1, "no", jan(5, 10))])
-    assert bag(warehouse.read(answers.FIELDWORK_HOURS)) == bag([(1, jan(5, 10), 3, 1, 2)])
+    assert bag(warehouse.read_values(answers.FIELDWORK_HOURS)) == bag([(1, jan(5, 10), 3, 1, 2)])
 
 
 def test_a_repeated_batch_is_logged_once(spark, deliver, monkeypatch, tmp_path):
@@ -64,12 +66,60 @@ def test_a_repeated_batch_is_logged_once(spark, deliver, monkeypatch, tmp_path):
     assert bag(log.read()) == {('"its"', '"a"'): 2}
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, warehouse, deliver, tmp_path):
+    sittings, progress = answers.InterviewSittings(warehouse), Path(warehouse.root.path, "_streams")
+    deliver(sittings, "question_answer", [(1, 1, "a", jan(5))])
+    progress.rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="lost its saved progress"):
+        deliver(sittings, "question_answer", [(2, 1, "a", jan(5))])
+
+
+def test_a_log_writer_that_lost_its_progress_is_refused(spark, deliver, tmp_path):
+    job = logs.LogWriter(EventLog(spark, str(tmp_path / "log")), str(tmp_path / "progress"))
+    deliver(job, "log_calls", [("first", "a")])
+    (tmp_path / "progress").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="other saved progress"):
+        deliver(job, "log_calls", [("second", "a")])
+
+
+def test_the_answers_of_a_respondent_imported_later_wait_and_then_count(spark, warehouse, deliver):
+    imported = [1]
+    job = answers.FieldworkProgress(warehouse, lambda: survey_of(spark, QUESTIONS, imported, []))
+    deliver(job, "question_answer", [(1, 1, "a", jan(5)), (2, 1, "early", jan(5)), (None, 1, "nobody's", jan(5))])
+    assert bag(warehouse.read(job.waiting), "answer") == bag([("early",), ("nobody's",)])
+    imported.append(2)
+    deliver(job, "question_answer", [(1, 2, "b", jan(5))])
+    assert bag(warehouse.read(job.waiting), "answer") == bag([("nobody's",)])
+    assert bag(warehouse.read_values(answers.FIELDWORK_HOURS)) == bag([(1, jan(5), 3, 0, 2)])
+    assert not Path(warehouse.root.path, "_streams", job.name, "state").exists()
+
+
+def test_an_arriving_detail_releases_its_waiting_answers(spark, warehouse, tmp_path):
+    job = intake.AnswerIntake(warehouse, table(spark, "dj_record", [(7, 70)]))
+
+    def arrive(**tables: list):
+        for name, rows in tables.items():
+            table(spark, name, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        names = ("question_answer", "dj_record_ext")
+        streams = (spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / name)) for name in names)
+        job.catch_up(intake.answers_and_details(*streams))
+        return bag(intake.answer_states(warehouse.snapshot()), "answer", "state", "dj_id", "load_id")
+
+    given, others = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (None, 1, "c")], [("a", "accepted", None, None)]
+    others.append(("c", "rejected", None, None))
+    assert arrive(question_answer=given, dj_record_ext=[(1,)]) == bag([("b", "waiting", None, None), *others])
+    released = bag([("b", "accepted", 70, 5), *others])
+    assert arrive(dj_record_ext=[{"id": 2, "dj_record_id": 7, "load_id": 5}]) == released
+    assert arrive(question_answer=given, dj_record_ext=[(1,)]) == released
+
+
 def test_a_late_answer_joins_two_sittings(warehouse, deliver):
     job = answers.InterviewSittings(warehouse)
     deliver(job, "question_answer", [(1, 1, "a", jan(5, 10)), (1, 2, "b", jan(5, 11)), (2, 1, "a", jan(30))])
     assert warehouse.read(answers.SITTINGS).count() == 3
     deliver(job, "question_answer", [(1, 3, "c", jan(5, 10, 30))])
-    assert bag(warehouse.read(answers.SITTINGS)) == bag([(1, jan(5, 10), jan(5, 11), 3), (2, jan(30), jan(30), 1)])
+    sittings = warehouse.read_values(answers.SITTINGS)
+    assert bag(sittings) == bag([(1, jan(5, 10), jan(5, 11), 3), (2, jan(30), jan(30), 1)])
 
 
 def test_a_late_filter_answer_takes_a_respondent_out_of_a_cohort(spark, warehouse, deliver):
@@ -77,16 +127,19 @@ def test_a_late_filter_answer_takes_a_respondent_out_of_a_cohort(spark, warehous
         warehouse, survey_of(spark, QUESTIONS, [1], []), [Filter(1, "yes"), Filter(2, "no")], show=3
     )
     deliver(job, "question_answer", [(1, 3, "sat1"), (1, 3, "sat1"), (1, 2, "no")])
-    assert bag(warehouse.read(answers.COHORT_COUNTS)) == bag([(1, "sat1", 2, 0, 2)])
+    assert bag(warehouse.read_values(answers.COHORT_COUNTS)) == bag([(1, "sat1", 2, 0, 2)])
     deliver(job, "question_answer", [(1, 1, "yes")])
-    assert bag(warehouse.read(answers.COHORT_COUNTS)) == bag([(1, "sat1", 2, 2, 0)])
+    assert bag(warehouse.read_values(answers.COHORT_COUNTS)) == bag([(1, "sat1", 2, 2, 0)])
 
 
 def test_a_streamed_number_keeps_its_id(spark, warehouse, deliver):
     def uploads(*phones):
         return [{"dj_id": 5, "phone": phone} for phone in phones]
 
-    job = contacts.ContactStream(warehouse, tables_of(spark, black_list=[("701",)]))
+    tables = tables_of(spark, black_list=[("701",)], dj_record=[])
+    with pytest.raises(DataError, match="adopted"):
+        contacts.ContactStream(warehouse, tables)
+    job = contacts.ContactStream(adopt(warehouse, tables, RECORDS), tables)
     deliver(job, "import_phones", uploads("700", "700", None))
     deliver(job, "import_phones", uploads("701", "700"))
     assert bag(warehouse.read(contacts.SCREENED_RECORDS)) == bag([(1, 5, "700", "QUEUE"), (2, 5, "701", "BLACK_LIST")])

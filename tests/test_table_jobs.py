@@ -9,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dialframe.errors import SchemaError
 from dialframe.jobs import answer_store
 from dialframe.jobs.activity_store import ACTIVITY, ActivityStore, Layout
 from dialframe.jobs.event_log import EventLog
+from dialframe.jobs.period_tables import RANGE_START, PeriodTables
 from dialframe.jobs.table_copy import copy_columns
-from dialframe.operators.periods import nth_period
+from dialframe.operators.periods import Horizon, nth_period
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import Table
 from tests.builders import bag, jan, survey_of, table
@@ -111,6 +113,30 @@ def test_a_resent_id_is_skipped_even_with_another_time(spark, store):
     assert store.warehouse.snapshot().version == 2
 
 
+def test_an_id_sent_twice_in_one_delivery_is_stored_once(spark, store):
+    store.merge(activity(spark, (1, "operation", 2020, 1), (1, "operation", 2020, 1), (1, "operation", 2023, 1)))
+    assert bag(store.rows(), "id", "period_start") == bag([(1, date(2023, 1, 1))])
+
+
+def test_any_table_can_be_laid_out_and_expired_repeatedly(spark, warehouse):
+    visits = [(date(2023, 12, 31), ["a"]), *[(date(2024, 1, 1), None)] * 2, (None, []), (date.max, [])]
+    rows, store = literal_rows(spark, visits, "`seen on` date, pages array<string>"), PeriodTables(warehouse)
+    horizon = Horizon("month", forward=2, backward=3)
+    for column in ("pages", "missing"):
+        with pytest.raises(SchemaError):
+            store.lay_out("visit", rows, column, horizon, ANCHOR)
+    assert not warehouse.root.exists()
+
+    for _ in range(2):
+        store.lay_out("visit", rows, "seen on", horizon, ANCHOR)
+    assert list(store.ranges("visit")) == ["visit#2023_11", "visit#2023_12", "visit#2024_01", "visit#2024_02"]
+    files = set(store.rows("visit").inputFiles())
+    assert [store.expire("visit", ANCHOR, months=0) for _ in range(2)] == [["visit#2023_11", "visit#2023_12"], []]
+    assert bag(store.rows("visit").drop(RANGE_START)) == bag(visits[1:3])
+    assert bag(store.rejects("visit")) == bag(visits[3:])
+    assert set(store.rows("visit").inputFiles()) < files and warehouse.snapshot().version == 2
+
+
 def test_a_range_read_opens_only_overlapping_periods(spark, store):
     store.merge(
         activity(spark, *((month, "stat_session", 2023, month) for month in range(1, 6)), (9, "operation", 2022, 1))
@@ -134,9 +160,9 @@ def test_loading_answers_again_doubles_nothing(spark, warehouse):
 
 
 def test_a_quarantined_answer_is_accepted_once_its_respondent_is_known(spark, warehouse):
-    for respondents in ([1], [1, 2]):
+    for respondents in ([1], [1, 2], [1]):
         answer_store.load_answers(warehouse, survey_of(spark, [(1, "q1")], respondents, [(2, 1, "a", jan(1))]))
-    assert warehouse.read(answer_store.CLEAN_ANSWERS).count() == 1
+    assert bag(answer_store.loaded_answers(warehouse), "verdict") == bag([("ok",)])
 
 
 def test_a_stale_or_replayed_batch_changes_no_current_answer(spark, warehouse):
@@ -144,7 +170,7 @@ def test_a_stale_or_replayed_batch_changes_no_current_answer(spark, warehouse):
     for batch in (newer, table(spark, "question_answer", [(1, 1, "stale", jan(1)), (1, 1, "undated")]), newer):
         answer_store.merge_latest(warehouse, batch)
     assert warehouse.snapshot().version == 1
-    assert bag(warehouse.read(answer_store.LATEST_ANSWERS)) == bag([(1, 1, None, jan(2), "first")])
+    assert bag(warehouse.read_values(answer_store.LATEST_ANSWERS)) == bag([(1, 1, None, jan(2), "first")])
     assert warehouse.read(answer_store.KEYLESS_ANSWERS).count() == 1
 
 
