@@ -32,7 +32,7 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
 
 
 def _rank_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows of bytes in order, each row's rank, and the bytes each distinct row shares with the one before."""
+    """The distinct rows in order, each row's rank, and the bytes that each distinct row shares with the one before."""
     width = rows.shape[1]
     distinct, ranks = np.unique(np.ascontiguousarray(rows).view(f"V{width}").ravel(), return_inverse=True)
     distinct = distinct.view(np.uint8).reshape(-1, width)
@@ -115,7 +115,7 @@ class Collection:
         return replace(self, bwt=bwt, lcp=lcp, suffixes=suffixes, cursors=np.flatnonzero(inserted & (bwt != _END)))
 
     def repeated_windows(self, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per string, the first and last start of ``length`` bytes that also start elsewhere; the last is -1 if none do.
+        """Per string, the first and last start of ``length`` bytes that also start elsewhere; without any, last is -1.
 
         A window that starts ``back`` bytes before a suffix recurs if another suffix shares ``length - back`` bytes with
         that one, and their two symbols in the transform end in the same ``back`` bytes.

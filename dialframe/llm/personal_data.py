@@ -48,6 +48,7 @@ _IDENTIFIER = regex.compile(
 _MARK = r"[0-9@_]"
 _MIN_IDENTIFIER_CHARS = 6
 _PATTERN_WORDS = (1, 2, 3)
+_SIDES = ("before", "after")
 _AS_CONTEXT = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
@@ -112,7 +113,8 @@ def _spans(text: str) -> list[tuple[str | None, int, int]]:
 
 
 def _context_words(texts: pa.Array) -> Words:
-    return Words.of(pa.array([text.translate(_AS_CONTEXT) for text in texts.cast(pa.binary()).to_pylist()], pa.string()))
+    plain = [text.translate(_AS_CONTEXT) for text in texts.cast(pa.binary()).to_pylist()]
+    return Words.of(pa.array(plain, pa.string()))
 
 
 def _words_begun(text: str, places: set[int]) -> dict[int, int]:
@@ -129,8 +131,8 @@ def _mentions(texts: pa.Array) -> dict:
     """Each text's seeds and candidates, with the hashes of the word sequences before and after them."""
     mentions = [[] for _ in range(len(texts))]
     marked = pc.indices_nonzero(pc.match_substring_regex(texts, _MARK))
-    contents = texts.take(marked).to_pylist()
-    found = [(row, text, spans) for row, text in zip(marked.to_pylist(), contents, strict=True) if (spans := _spans(text))]
+    contents = zip(marked.to_pylist(), texts.take(marked).to_pylist(), strict=True)
+    found = [(row, text, spans) for row, text in contents if (spans := _spans(text))]
     words = _context_words(pa.array([text for _, text, _ in found], pa.string()))
     hashes = words.hashes()
     sequences = {width: window_hashes(hashes, width).view(np.int64) for width in _PATTERN_WORDS}
@@ -173,7 +175,7 @@ def _graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrapping, scrat
 
     An identifier counts once however often it is copied, any other filler each time.
     """
-    sides = [F.struct(F.lit(side).alias("side"), F.col(side).alias("sequences")) for side in ("before", "after")]
+    sides = [F.struct(F.lit(side).alias("side"), F.col(side).alias("sequences")) for side in _SIDES]
     contexts = mentions.select("instance", F.inline(F.array(*sides)))
     edges = contexts.select("instance", "side", F.explode("sequences").alias("words"))
     edges = scratch.stage(edges.groupBy("instance", "side", "words").count())
@@ -189,11 +191,12 @@ def _confirmed(graph: DataFrame, known: DataFrame, settings: Bootstrapping) -> D
     """Score the patterns by the known identifiers, then each identifier by its best pattern on either side."""
     pattern = ["side", "words"]
     vouched = graph.join(known, "instance").groupBy(*pattern, "kind", "fillers")
-    scored = vouched.agg(F.sum(F.col("confidence").cast("decimal(20, 6)")).alias("votes"), F.count("*").alias("support"))
-    scored = scored.withColumn("confidence", F.col("votes").cast("double") / F.col("fillers"))
-    trusted = scored.where((F.col("confidence") >= settings.min_confidence) & (F.col("support") >= settings.min_support))
+    votes = F.sum(F.col("confidence").cast("decimal(20, 6)")).cast("double")
+    scored = vouched.agg((votes / F.col("fillers")).alias("confidence"), F.count("*").alias("support"))
+    supported = scored.where(F.col("support") >= settings.min_support)
+    trusted = supported.where(F.col("confidence") >= settings.min_confidence)
     offers = join_summary(graph, trusted.select(*pattern, "kind", "confidence"), pattern)
-    doubts = [1 - F.zeroifnull(F.max(F.when(F.col("side") == side, F.col("confidence")))) for side in ("before", "after")]
+    doubts = [1 - F.zeroifnull(F.max(F.when(F.col("side") == side, F.col("confidence")))) for side in _SIDES]
     return offers.groupBy("instance", "kind").agg((settings.decay * (1 - doubts[0] * doubts[1])).alias("confidence"))
 
 

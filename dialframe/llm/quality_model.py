@@ -154,6 +154,8 @@ def fit_network(
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add ``score``, the probability that the whole text is good. A null or empty text is scored as one blank chunk."""
-    return annotate(
-        docs, lambda texts: {"score": network.score(texts.cast(pa.binary()).to_pylist())}, "score double", text_or_empty()
-    )
+
+    def score(texts: pa.Array) -> dict:
+        return {"score": network.score(texts.cast(pa.binary()).to_pylist())}
+
+    return annotate(docs, score, "score double", text_or_empty())

@@ -1,4 +1,4 @@
-"""Ready-made queries of ``(spark, data_dir)``: each applies one operator, with production settings, to a whole table."""
+"""Ready-made queries of ``(spark, data_dir)``: each applies one operator, as set for production, to a whole table."""
 
 from __future__ import annotations
 

@@ -85,7 +85,7 @@ def _signed_hash(content: bytes) -> int:
 
 
 def _with_crowding(strings: DataFrame, sharding: Sharding) -> DataFrame:
-    """Drop the strings whose anchor occurs once, and flag as ``crowded`` those whose anchor has too many for a shard."""
+    """Drop the strings whose anchor occurs once, and flag as ``crowded`` those whose anchor has too many."""
     anchors = strings.groupBy("anchor").agg(
         F.sum("copies").alias("occurrences"), (F.count("*") > sharding.anchor_pieces).alias("crowded")
     )
@@ -107,7 +107,7 @@ def _candidates(texts: DataFrame, pieces: DataFrame, sharding: Sharding, scratch
 
 
 def _subdivide(strings: DataFrame, min_length: int, span: int) -> DataFrame:
-    """Regroup each string's windows by their lead divided by ``span``. All that a group's windows share is its anchor."""
+    """Regroup each string's windows by their lead divided by ``span``. What a group's windows share is its anchor."""
     lead, windows = F.col("lead"), F.octet_length("content") - min_length + 1
 
     def part(group: Column) -> Column:
@@ -183,7 +183,8 @@ def _covered(strings: DataFrame, min_length: int, sharding: Sharding, scratch: S
     width = min(sharding.symbol_bytes, min_length)
     dealt = strings.select("anchor", "digest", "lead", "copies", "content")
     dealt = dealt.repartition(shuffle_partitions(strings.sparkSession), "anchor").sortWithinPartitions("anchor")
-    shards = scratch.stage(map_rows(dealt, partial(_open_shards, width=width, shard_bytes=sharding.shard_bytes), _SHARD))
+    opened = map_rows(dealt, partial(_open_shards, width=width, shard_bytes=sharding.shard_bytes), _SHARD)
+    shards = scratch.stage(opened)
     before_anchor, from_anchor = min_length - _anchor_bytes(min_length), min_length
     for _ in range(-(-before_anchor // width) - (-from_anchor // width)):
         shards = scratch.replace(shards, map_rows(shards, partial(_insert_column, width=width), _SHARD))
@@ -227,7 +228,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, sharding: Sharding |
     and the ``kept`` bytes. A run may end within a character, so decode those with care.
 
     Matches never cross documents; they may overlap and may lie in the same document, and no copy is spared. So repeated
-    rows lose all their text, unless it is shorter than ``min_length``. Null and empty texts keep no bytes and lose none.
+    rows lose all their text, unless it is shorter than ``min_length``. Null and empty texts keep and lose no bytes.
     Identical pieces are recognised by 128-bit digests; all else compares bytes.
     """
     if min_length < 1:

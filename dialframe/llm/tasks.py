@@ -74,7 +74,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def annotate(rows: DataFrame, compute: Callable[..., Mapping], ddl: str, text: Column, *more: Column) -> DataFrame:
-    """Add the columns of ``ddl``, which ``compute`` returns by name for Arrow arrays of the inputs. Needs no shuffle."""
+    """Add the columns of ``ddl``, which ``compute`` returns by name for Arrow arrays of the inputs."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(ddl)
 
