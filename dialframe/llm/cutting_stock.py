@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _EPSILON = 1e-9
+_TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
@@ -59,41 +60,56 @@ def price_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
     return patterns
 
 
+class _Master:
+    """The linear program over the patterns found so far, as a revised simplex. It starts from one pattern per class."""
+
+    def __init__(self, sizes: np.ndarray, demands: np.ndarray, capacity: int):
+        self.basis = np.diag((capacity // sizes).astype(float))
+        self._inverse = np.diag(1 / np.diag(self.basis))
+        # Slightly uneven demands keep the simplex from stalling on ties.
+        self.repeats = (demands + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))) / np.diag(self.basis)
+
+    @property
+    def prices(self) -> np.ndarray:
+        return self._inverse.sum(axis=0)
+
+    def admit(self, offers: np.ndarray) -> bool:
+        """Pivot in patterns that are worth more than the sequence they cost, steepest edge first. False if none is."""
+        size, pivots = len(self.basis), 0
+        tableau, gains = np.hstack([self._inverse, self._inverse @ offers.T]), offers @ self.prices - 1
+        while gains.max() > _TOLERANCE and pivots < 4 * size:
+            edges = tableau[:, size:]
+            entering = np.argmax((gains > _TOLERANCE) * gains**2 / (1 + np.einsum("ij,ij->j", edges, edges)))
+            direction = edges[:, entering].copy()
+            shrinking = np.flatnonzero(direction > _TOLERANCE)
+            leaving = shrinking[np.argmin(self.repeats[shrinking] / direction[shrinking])]
+            step, row = self.repeats[leaving] / direction[leaving], tableau[leaving] / direction[leaving]
+            tableau -= np.outer(direction, row)
+            gains, self.repeats = gains - gains[entering] * row[size:], np.maximum(self.repeats - step * direction, 0)
+            self.basis[leaving], tableau[leaving], self.repeats[leaving] = offers[entering], row, step
+            pivots += 1
+        self._inverse = tableau[:, :size]
+        return pivots > 0
+
+
 def solve_relaxation(
-    sizes: np.ndarray, demands: np.ndarray, capacity: int, gap: float = 5e-4
+    sizes: np.ndarray, demands: np.ndarray, capacity: int, gap: float = 1e-4, max_pricings: int = 150
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns and their fractional repeats, proven to be within the relative ``gap`` of the linear optimum.
+    """Patterns and fractional repeats that meet the demands, starting from the patterns of a greedy packing.
 
-    A revised simplex starts from one pattern per class. Its dual prices go to the knapsack, whose patterns enter the
-    basis while they are worth more than the one sequence they cost. The best pattern's value gives Farley's bound.
+    The master's dual prices go to the knapsack, whose patterns enter the master. That ends when Farley's bound proves
+    the plan within the relative ``gap`` of the optimum, or when ``max_pricings`` cuts off the method's long tail of
+    tiny gains. Every intermediate plan has a place for every piece, so the limit can only cost padding.
     """
-    basis = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / np.diag(basis))
-    # Slightly uneven demands keep the simplex from stalling on ties.
-    repeats = inverse @ (demands + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes)))
+    master = _Master(sizes, demands, capacity)
+    master.admit(np.array([pattern for pattern, _ in _first_fit_decreasing(sizes, demands, capacity)], float))
     bound = float(sizes @ demands) / capacity
-    while True:
-        prices = inverse.sum(axis=0)
-        offers = price_patterns(sizes, prices, capacity)
-        best = (offers @ prices).max()
-        bound = max(bound, repeats.sum() / best)
-        if best <= 1 + 1e-7 or repeats.sum() <= bound * (1 + gap):
-            return basis.astype(np.int64), repeats
-        for _ in sizes:
-            values = offers @ prices
-            if values.max() <= 1 + (best - 1) / 4:
-                break
-            entering = offers[values.argmax()]
-            used = np.flatnonzero(entering)
-            direction = inverse[:, used] @ entering[used]
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[np.argmin(repeats[shrinking] / direction[shrinking])]
-            step, row = repeats[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > 1e-13)
-            inverse[moved] -= np.outer(direction[moved], row)
-            repeats = np.maximum(repeats - step * direction, 0)
-            prices = prices - (values.max() - 1) * row
-            basis[leaving], inverse[leaving], repeats[leaving] = entering, row, step
+    for _ in range(max_pricings):
+        offers = price_patterns(sizes, master.prices, capacity)
+        bound = max(bound, master.repeats.sum() / (offers @ master.prices).max())
+        if master.repeats.sum() <= bound * (1 + gap) or not master.admit(offers):
+            break
+    return master.basis.astype(np.int64), master.repeats
 
 
 def _first_fit_decreasing(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:

@@ -45,6 +45,11 @@ def test_the_textbook_instance_reaches_its_known_optimum():
     assert plan_cuts(np.bincount(sizes, demands, 101).astype(int), 100, max_classes=4).sequences == 453
 
 
+def test_generated_patterns_beat_a_greedy_packing():
+    lengths = np.random.default_rng(0).integers(900, 1500, 100_000)
+    assert plan_cuts(np.bincount(lengths), 4096, max_classes=100).sequences < 1.03 * lengths.sum() / 4096
+
+
 @settings(database=None, derandomize=True, deadline=None, max_examples=60)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**12) | st.integers(1, 5)), st.integers(1, 64))
 def test_a_plan_has_exactly_one_place_for_every_piece(counts, max_classes):
