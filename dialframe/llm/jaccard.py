@@ -208,19 +208,20 @@ def _open_blocks(probes: DataFrame, entries: DataFrame, groups: DataFrame, scrat
     """Each list's probers (``left``) and members, without the comparisons that lie within the list's largest group.
 
     What remains are two blocks: the outside probers against all members, and the inside probers against the outside
-    members.
+    members. Similar sets share many lists, so lists with the same least inside set share their blocks.
     """
     members = entries.where("indexed").select("signature", F.col("deletion").alias("of_deletions"), "node", "size")
     sides = keep_matching(members, probes, _LIST).withColumn("left", F.lit(False))
     sides = sides.unionByName(probes.drop("slack").withColumn("left", F.lit(True)))
     sides = scratch.stage(sides.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")))
-    sizes = sides.groupBy(*_LIST, "group").count()
-    largest = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "group")).alias("top"), F.count("*").alias("groups"))
+    sizes = sides.groupBy(*_LIST, "group").agg(F.count("*").alias("sets"), F.min("node").alias("least"))
+    top = F.max(F.struct("sets", "group", "least"))
+    largest = sizes.groupBy(*_LIST).agg(top.alias("top"), F.count("*").alias("groups"))
     mixed = join_summary(sides, largest.where("groups > 1"), _LIST)
     inside = F.col("group") == F.col("top.group")
     halves = F.when(F.col("left"), F.array(inside)).when(inside, F.lit([False])).otherwise(F.lit([False, True]))
     halved = mixed.withColumn("half", F.explode(halves))
-    return halved.select(F.xxhash64(*_LIST, "half").alias("block"), "left", "node", "size", "group")
+    return halved.select(F.xxhash64("top.least", "half").alias("block"), "left", "node", "size", "group").distinct()
 
 
 def _tiles(blocks: DataFrame, tile_shingles: int) -> DataFrame:
