@@ -247,17 +247,22 @@ def find_personal_data(
     return _find(docs, seeds, settings or Bootstrapping()).drop("key")
 
 
-def _masked(texts: pa.Array, spans: pa.Array) -> dict:
-    def mask(text: str, found: list[dict]) -> str:
+def _mask(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """Masking a span can uncover a number that ran into it, so the formats are applied again until none matches."""
+    while spans:
         parts, done = [], 0
-        for span in sorted(found, key=lambda span: (span["start"], -span["end"])):
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return "".join([*parts, text[done:]])
-
-    pairs = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-    return {"masked": [mask(text, found) if found else None for text, found in pairs]}
+        for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+            if start >= done:
+                parts += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        spans = base_spans(text)
+    return text
+
+
+def _masked(texts: pa.Array, spans: pa.Array) -> dict:
+    listed = ([(span["kind"], span["start"], span["end"]) for span in found or []] for found in spans.to_pylist())
+    return {"masked": list(map(_mask, texts.to_pylist(), listed))}
 
 
 def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrapping | None = None) -> DataFrame:

@@ -53,12 +53,12 @@ def test_given_seeds_teach_their_kind_but_copies_add_no_support(spark):
 
 
 def test_odd_rows_keep_their_base_spans_and_redaction_leaves_clean_texts_alone(spark):
-    private = "🙂 ann@example.org, +1 10.0.0.255 4 or 4111-1111-1111-1111; not 4111-1111-1111-1112"
+    private = "🙂 ann@example.org, +1 10.0.0.255 4 or 10.0.0.1 4111-1111-1111-1111; not 4111-1111-1111-1112"
     rows = [(1, private), (1, private), (None, private), *odd_rows()]
     docs = documents(spark, rows, clashing=["spans", "key", "masked"])
     expected = [(doc_id, [(*span, False) for span in brute_force.base_spans(text)]) for doc_id, text in rows]
     assert bag(find_personal_data(docs)) == bag(expected)
-    masked = "🙂 [EMAIL], [PHONE] or [CARD]; not 4111-1111-1111-1112"
+    masked = "🙂 [EMAIL], [PHONE] or [IP] [CARD]; not 4111-1111-1111-1112"
     redacted = [(doc_id, masked if text == private else text, *["clash"] * 3) for doc_id, text in rows]
     assert bag(redact(docs)) == bag(redacted)
 
