@@ -37,7 +37,7 @@ class CollisionSearch:
     projections: int = 192
     slack: float = 1.2
     growth: float = 1.2
-    shard_rows: int = 8192
+    shard_rows: int = 16384
     block_rows: int = 32768
     seed: int = 0
 
