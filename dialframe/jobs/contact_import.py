@@ -116,8 +116,8 @@ def status_lines(outcomes: DataFrame) -> DataFrame:
 
 
 def _accepted(survivors: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The survivors of the jobs that succeed, with their ``load_id``."""
-    return survivors.join(outcomes.select("dj_id", "load_id").dropna(), "dj_id")
+    """The survivors of the jobs that succeed, with their ``load_id``. Every write of the import reads them."""
+    return stage(survivors.join(outcomes.select("dj_id", "load_id").dropna(), "dj_id"))
 
 
 class ContactImporter:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dialframe.errors import DataError
 from dialframe.functions.dates import instant, load_month_suffix, run_time
 from dialframe.operators.codes import with_status, with_zone
-from dialframe.operators.joins import broadcast_if_small, update_matching
+from dialframe.operators.joins import broadcast_if_small
 from dialframe.operators.ordering import assign_ids
 from dialframe.operators.respondents import RESPONDENT, with_record
 from dialframe.operators.staging import concurrently, literal_rows, union_all
@@ -164,12 +164,15 @@ def append_loads(transaction: Transaction, loads: DataFrame, overview: Column, c
 
 
 def update_details(transaction: Transaction, changed: DataFrame, **values: Column) -> None:
-    """Set the status or archive flag of the details that ``changed`` lists by ``id`` and ``load_month``.
+    """Set the status or archive flag of details that ``changed`` lists once each, by ``id`` and ``load_month``.
 
     Only the call states of those months are rewritten.
     """
-    changed = broadcast_if_small(changed.select("id", "load_month"))
-    transaction.rewrite(CALL_STATES, changed, lambda states: update_matching(states, changed, ["id"], values))
+    changed = broadcast_if_small(changed.select("id", "load_month", F.lit(True).alias("hit")))
+    updates = {name: F.when(F.col("hit"), value).otherwise(F.col(name)) for name, value in values.items()}
+    transaction.rewrite(
+        CALL_STATES, changed, lambda states: states.join(changed.drop("load_month"), "id", "left").withColumns(updates)
+    )
 
 
 def stored_contacts(snapshot: Snapshot, code_book: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def status_ids(code_book: DataFrame, *codes: str) -> dict[str, Column]:
     wanted = statuses(code_book).where(F.col("status").isin(*codes))
     ids = dict.fromkeys(codes)
     # One row more than there are codes is enough to show a repeat.
-    for status_id, code in wanted.head(len(codes) + 1):
+    for status_id, code in wanted.coalesce(1).head(len(codes) + 1):
         if ids[code] is not None:
             raise DataError(f"The code book holds the status {code} more than once")
         ids[code] = status_id

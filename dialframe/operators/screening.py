@@ -29,7 +29,8 @@ def production_jobs(jobs: DataFrame, test_pattern: str = TEST_PROJECT_PATTERN) -
 
 def with_production(rows: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``production``, which is false for test projects and unknown jobs."""
-    return mark_matching(rows, production_jobs(jobs), ["dj_id"], "production")
+    marked = production_jobs(jobs).select("dj_id", F.lit(True).alias("production"))
+    return rows.join(marked, "dj_id", "left").select(*rows.columns, F.isnotnull("production").alias("production"))
 
 
 def of_production_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -117,12 +117,10 @@ def update_from_join(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = working_copy(tables, DETAILS)
     with warehouse.transaction() as transaction:
-        listed = with_record(
-            transaction.read(CALL_STATES), joins.keep_matching(tables.records, tables.black_list, ["phone"])
-        )
-        contact_store.update_details(
-            transaction, listed, cause_codes_id=status_ids(tables.code_book, BLACK_LIST)[BLACK_LIST]
-        )
+        records = joins.keep_matching(tables.records, tables.black_list, ["phone"])
+        listed = stage(with_record(transaction.read(CALL_STATES), records, "left_semi"))
+        barred = {"cause_codes_id": status_ids(tables.code_book, BLACK_LIST)[BLACK_LIST]}
+        transaction.rewrite(CALL_STATES, listed, lambda states: joins.update_matching(states, listed, ["id"], barred))
     return warehouse.read(CALL_STATES).select("id", "cause_codes_id")
 
 

@@ -19,7 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             # The tests run thousands of tiny jobs.
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -Djdk.lang.Process.launchMechanism=VFORK"
+            ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
