@@ -48,9 +48,10 @@ class EventLog:
 
     def read(self) -> DataFrame:
         """The entries so far."""
-        if not self._root.exists():
+        folders = [(self._root / name).path for name in self._root.children()]
+        if not folders:
             return literal_rows(self._spark, [], LOG_SCHEMA)
-        return self._spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self._root.path)
+        return self._spark.read.schema(LOG_SCHEMA).parquet(*folders)
 
     def claim(self, writer: str, owner: str) -> str:
         """Note who appends under a writer's name, unless somebody does already, and return that owner."""

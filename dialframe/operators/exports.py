@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.dates import latest_change
 from dialframe.operators.dictionary import translate
-from dialframe.operators.joins import broadcast_if_small
+from dialframe.operators.joins import broadcast_if_small, join_summary
 from dialframe.operators.ordering import assign_ids, large_groups, number_rows
 from dialframe.operators.respondents import (
     ALL_JOBS,
@@ -87,15 +87,13 @@ def _number_in_place(asked: DataFrame, links: DataFrame, answers: DataFrame, wid
         F.collect_list(skipped_entry).alias("form"), F.max("modifydate").alias("edited_at")
     )
     skipped = F.filter("form", lambda blank: ~F.array_contains("answered", blank["export_rank"]))
-    sheets = (
-        given.groupBy(*keys)
-        .agg(F.collect_list(entry).alias("given"), F.collect_list(entry)["export_rank"].alias("answered"))
-        .join(forms, "app_id")
-        .select(
-            *keys,
-            F.sort_array(F.concat("given", skipped)).alias("sheet"),
-            latest_change(F.array_max("given.createdate"), "edited_at").alias("last_change"),
-        )
+    gathered = given.groupBy(*keys).agg(
+        F.collect_list(entry).alias("given"), F.collect_list(entry)["export_rank"].alias("answered")
+    )
+    sheets = join_summary(gathered, forms, ["app_id"]).select(
+        *keys,
+        F.sort_array(F.concat("given", skipped)).alias("sheet"),
+        latest_change(F.array_max("given.createdate"), "edited_at").alias("last_change"),
     )
     leading = F.transform(F.slice("sheet", 1, width), lambda row: F.when(row["named"], row["answer"]))
     rows = sheets.withColumn("leading", leading).select("*", F.posexplode_outer("sheet").alias("index", "row"))
@@ -167,7 +165,7 @@ def labelled_export(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     packed = latest.groupBy(RESPONDENT, "dj_id", "app_id").agg(by_place.alias("by_place"))
     lengths = questionnaires(tables).groupBy("app_id").agg(F.max("place").alias("length"))
     answers = F.transform(F.sequence(F.lit(1), "length"), lambda place: F.col("by_place")[place])
-    return packed.join(lengths, "app_id").select("dj_id", RESPONDENT, answers.alias("answers"))
+    return join_summary(packed, lengths, ["app_id"]).select("dj_id", RESPONDENT, answers.alias("answers"))
 
 
 def answer_lists(asked: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -184,7 +182,7 @@ def answer_lists(asked: DataFrame, questions: DataFrame, answers: DataFrame) ->
     edits = questions.groupBy("app_id").agg(F.max("modifydate").alias("edited_at"))
     listed = F.flatten(F.transform("entries", lambda e: F.array_repeat(e["answer"], e["count"].cast("int"))))
     return (
-        asked.join(edits, "app_id")
+        join_summary(asked, edits, ["app_id"])
         .join(given, RESPONDENT, "left")
         .select(
             "dj_id",
