@@ -18,6 +18,7 @@ from dialframe.llm.words import Words, offsets, ranges
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 500_000
+_CACHED_WORD_CHARS = 32
 _WORDS_PER_CALL = 2000
 
 
@@ -27,7 +28,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class _Encoder:
-    """A worker's tokenizer, with the ids of the first ``_CACHED_WORDS`` distinct words that it met."""
+    """A worker's tokenizer, with the ids of the first ``_CACHED_WORDS`` short words that it met."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -58,7 +59,7 @@ class _Encoder:
         bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
         encoded = [content[start:stop] for start, stop in zip(bounds, bounds[1:], strict=False)]
         if len(self._known) < _CACHED_WORDS:
-            self._known.update(zip(words, encoded, strict=True))
+            self._known.update(pair for pair in zip(words, encoded, strict=True) if len(pair[0]) <= _CACHED_WORD_CHARS)
         return encoded
 
 
