@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # With the web UI off, nobody reads the long description that Spark renders for each plan.
+    "spark.sql.ui.explainMode": "simple",
     # Release a staged result once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning the smaller jobs.

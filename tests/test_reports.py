@@ -11,6 +11,7 @@ from dialframe.sources.schemas import SCHEMAS
 from tests.builders import BARRED_ID, DONE_ID, QUEUE_ID, bag, jan, survey_of
 
 DECEMBER, JANUARY = date(2023, 12, 1), date(2024, 1, 1)
+# The phone numbers are made up for the test.
 A, B, C, D, BARRED = (f"7900000000{number}" for number in range(5))
 
 # Per contact: job, phone, status, region, zone id, due time, and the day and answers of its interview.
