@@ -12,7 +12,7 @@ the shared folder, inserts one symbol per string and writes the next files. A lo
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -33,6 +33,10 @@ from dialframe.session import shuffle_partitions
 
 _FAN_OUT = 8
 _DIGEST_BYTES = 16
+_PIECES = (
+    "pieces array<struct<"
+    "digest binary, anchor long, lead int, length int, copies int, places array<struct<first int, last int>>>>"
+)
 _SHARD = ", ".join(f"{name} binary" for name in ["digests", *Collection.columns()])
 
 
@@ -62,7 +66,7 @@ def _anchors(content: bytes, min_length: int) -> np.ndarray:
 
 
 def _pieces(texts: pa.Array, min_length: int) -> dict:
-    """Each text's distinct pieces: digest, anchor hash, the bytes that ``lead`` up to the anchor, length and starts."""
+    """Each text's distinct pieces: digest, anchor hash, the bytes that ``lead`` up to the anchor, length and places."""
     anchor_bytes = _anchor_bytes(min_length)
 
     def of(content: bytes) -> list[tuple]:
@@ -72,16 +76,26 @@ def _pieces(texts: pa.Array, min_length: int) -> dict:
         firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         for first, stop, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist(), strict=True):
             found[content[first : stop - 1 + min_length], anchor - first].append(first)
-        return [
-            (xxhash.xxh3_128_digest(piece), _signed_hash(piece[lead : lead + anchor_bytes]), lead, len(piece), starts)
-            for (piece, lead), starts in found.items()
-        ]
+        return [described(piece, lead, starts) for (piece, lead), starts in found.items()]
+
+    def described(piece: bytes, lead: int, starts: list[int]) -> tuple:
+        anchor = xxhash.xxh3_64_intdigest(piece[lead : lead + anchor_bytes]) - (1 << 63)
+        # Copies whose first windows touch are removed as one run, so a periodic text needs only a few places.
+        places = [(start, stop - min_length) for start, stop in _merged((at, at + min_length) for at in starts)]
+        return xxhash.xxh3_128_digest(piece), anchor, lead, len(piece), len(starts), places
 
     return {"pieces": list(map(of, texts.cast(pa.binary()).to_pylist()))}
 
 
-def _signed_hash(content: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(content) - (1 << 63)
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal runs that some sorted spans cover."""
+    runs = []
+    for start, stop in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(runs[-1][1], stop))
+        else:
+            runs.append((start, stop))
+    return runs
 
 
 def _with_crowding(strings: DataFrame, sharding: Sharding) -> DataFrame:
@@ -95,7 +109,7 @@ def _with_crowding(strings: DataFrame, sharding: Sharding) -> DataFrame:
 def _candidates(texts: DataFrame, pieces: DataFrame, sharding: Sharding, scratch: Scratch) -> DataFrame:
     """Each distinct piece whose anchor recurs, with its ``copies`` and the ``content`` of one of them."""
     distinct = pieces.groupBy("digest", "anchor", "lead", "length").agg(
-        F.sum(F.size("starts")).alias("copies"), F.min(F.struct("key", F.col("starts")[0].alias("start"))).alias("home")
+        F.sum("copies").alias("copies"), F.min(F.struct("key", F.col("places.first")[0].alias("start"))).alias("home")
     )
     distinct = scratch.stage(distinct)
     wanted = F.struct("digest", "anchor", "lead", "length", "copies", "crowded", "home.start")
@@ -206,12 +220,7 @@ def _covered_in_pieces(candidates: DataFrame, min_length: int, sharding: Shardin
 def _cut_out(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> dict:
     columns = defaultdict(list)
     for content, starts, stops in zip(texts.cast(pa.binary()).to_pylist(), begins, ends, strict=True):
-        runs = []
-        for start, stop in sorted(zip(starts.as_py() or [], stops.as_py() or [], strict=True)):
-            if runs and start <= runs[-1][1]:
-                runs[-1] = (runs[-1][0], max(runs[-1][1], stop))
-            else:
-                runs.append((start, stop))
+        runs = _merged(sorted(zip(starts.as_py() or [], stops.as_py() or [], strict=True)))
         edges = [0, *(edge for run in runs for edge in run), len(content)]
         kept = b"".join(content[start:stop] for start, stop in zip(edges[::2], edges[1::2], strict=True))
         columns["n_bytes"].append(len(content))
@@ -235,14 +244,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, sharding: Sharding |
         raise ValueError("A repeat must be at least one byte long")
     sharding = sharding or Sharding()
     texts = docs.select("doc_id", row_key().alias("key"), text_or_empty().alias("text"))
-    ddl = "pieces array<struct<digest binary, anchor long, lead int, length int, starts array<int>>>"
-    pieces = annotate(texts, partial(_pieces, min_length=min_length), ddl, F.col("text"))
+    pieces = annotate(texts, partial(_pieces, min_length=min_length), _PIECES, F.col("text"))
     with Scratch() as scratch:
         pieces = scratch.stage(pieces.select("key", F.inline("pieces")))
         candidates = _candidates(texts.drop("doc_id"), pieces, sharding, scratch)
         covered = _covered_in_pieces(candidates, min_length, sharding, scratch)
-        found = pieces.join(covered, "digest").select("key", "begin", "end", F.explode("starts").alias("start"))
-        span = F.struct(*((F.col("start") + F.col(name)).alias(name) for name in ("begin", "end")))
+        found = pieces.join(covered, "digest").select("key", "begin", "end", F.inline("places"))
+        span = F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("last") + F.col("end")).alias("end"))
         spans = found.select("key", span.alias("span")).distinct()
         spans = stage_as_table(spans.groupBy("key").agg(F.collect_list("span").alias("spans")))
     ddl = "n_bytes long, n_removed long, removed array<struct<start long, end long>>, kept binary"

@@ -51,7 +51,7 @@ def planted(length: int) -> list[tuple[int, str]]:
     original, passage = prose(rng, 400, "east"), prose(rng, 120)
     exact, short = (prose(rng, length).encode("ascii", "replace").decode()[:size] for size in (length, length - 1))
     texts = [original, original, *(edited(rng, original, 4) for _ in range(5)), f"1{exact}2", f"3{exact}4"]
-    texts += [f"5{short}6{short}7", "a" * length, "b" * (length + 1), "xyz" * 900, "q " * 150 + prose(rng, 80)]
+    texts += [f"5{short}6{short}7", "a" * length, "b" * (length + 1), "xyz" * 30_000, "q " * 150 + prose(rng, 80)]
     texts += [prose(rng, rng.randint(1, 70)) + passage[rng.randint(0, 9) :] + prose(rng, 60) for _ in range(40)]
     return [*enumerate(texts), *odd_rows()]
 
