@@ -7,8 +7,9 @@ principle, lookups worth reach + 1 differences meet every partner, and each set
 
 The join runs in four steps:
 
-1. *Screening.* A set with more than reach subsets that no other set has needs only free lookups, and is done.
-2. *Allocation.* The other sets, one per distinct text, index their subsets and neighbourhoods and choose lookups.
+1. *Screening.* There is one set per distinct text. If more than reach of its subsets occur in no other set, it needs
+   only free lookups, and is done.
+2. *Allocation.* The other sets index their subsets and neighbourhoods and choose their lookups.
 3. *Stars.* The sets that look up one list are verified against one of them. That joins a group of near copies with a
    linear number of comparisons.
 4. *Tiles.* Candidates that are still in different groups are verified in blocks of bounded size.
@@ -38,7 +39,7 @@ from dialframe.operators.joins import join_summary, keep_matching
 from dialframe.operators.staging import Scratch, stage_as_table
 
 _LIST = ["signature", "of_deletions"]
-_ENTRIES = "node long, size long, indexed boolean, segment int, deletion boolean, signature long, spare int"
+_ENTRIES = "node long, size long, indexed boolean, segment int, signature long, spare int"
 
 
 @dataclass(frozen=True)
@@ -112,29 +113,27 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
-def _screen(profiles: DataFrame) -> DataFrame:
-    """One ``doc_id`` for each distinct text that free lookups don't settle in all of its bands."""
-    bands = profiles.select("row", F.posexplode("subsets").alias("lower", "subsets"))
-    subsets = bands.select("row", "lower", F.explode("subsets").alias("signature"))
+def _screen(sets: DataFrame) -> DataFrame:
+    """The distinct texts that free lookups don't settle in all of their bands, each with one of its ``doc_id``."""
+    bands = sets.select("node", F.posexplode("subsets").alias("lower", "subsets"))
+    subsets = bands.select("node", "lower", F.explode("subsets").alias("signature"))
     owners = subsets.groupBy("signature").agg(
-        F.min("row").alias("row"), F.max("row").alias("last_row"), F.min("lower").alias("lower")
+        F.count("*").alias("owners"), F.min("node").alias("node"), F.min("lower").alias("lower")
     )
-    private = owners.where("row = last_row").groupBy("row", "lower").count()
-    fewest = private.groupBy("row").agg(F.min("count").alias("private"), F.count("*").alias("bands_with_private"))
-    sets = profiles.where("n_shingles > 0").select("row", "doc_id", "digest", "n_shingles", "reach", "bands")
+    private = owners.where("owners = 1").groupBy("node", "lower").count()
+    fewest = private.groupBy("node").agg(F.min("count").alias("private"), F.count("*").alias("bands_with_private"))
     settled = (F.col("private") > F.col("reach")) & (F.col("bands_with_private") == F.col("bands"))
-    unsettled = sets.join(fewest, "row", "left").where(~F.coalesce(settled, F.lit(False)))
-    return unsettled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    return sets.join(fewest, "node", "left").where(~settled.eqNullSafe(True)).select("node", "doc_id", "digest")
 
 
-def _index_entries(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
-    """A set's subsets and one-deletion neighbourhoods in each of its bands. It is ``indexed`` in its own band.
+def _index_entries(batches: Iterator[pa.RecordBatch], similarity: Similarity, deletions: bool) -> Iterator[dict]:
+    """A set's subsets, or their one-deletion neighbourhoods, in each of its bands. It is ``indexed`` in its own band.
 
     Each segment offers two lookups, and ``spare`` of a band's lookups may be left out. A set only has to meet partners
     that aren't larger, since the larger one of a pair meets the other.
     """
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        heads, counts, segment, deletion, signature = [], [], [], [], []
+        heads, segment, signature = [], [], []
         for node, shingles in zip(part["node"].to_pylist(), _hashed_sets(part["text"], similarity.width), strict=True):
             size = len(shingles)
             for band in similarity.bands(size):
@@ -142,31 +141,34 @@ def _index_entries(batches: Iterator[pa.RecordBatch], similarity: Similarity) ->
                 places, subsets = _partition(shingles, band, segments)
                 spare = 2 * segments - similarity.reach_between(size, min(size, band)) - 1
                 heads.append((node, size, size <= band, spare))
-                counts.append(segments + size)
-                segment += [np.arange(segments), places]
-                deletion += [np.zeros(segments, bool), np.ones(size, bool)]
-                signature += [subsets, subsets[places] - shingles]
-        repeated = (np.repeat(values, counts) for values in zip(*heads, strict=True))
+                segment.append(places if deletions else np.arange(segments))
+                signature.append(subsets[places] - shingles if deletions else subsets)
+        repeated = (np.repeat(values, list(map(len, segment))) for values in zip(*heads, strict=True))
         yield dict(zip(["node", "size", "indexed", "spare"], repeated, strict=True)) | {
             "segment": np.concatenate(segment).astype(np.int32),
-            "deletion": np.concatenate(deletion),
             "signature": np.concatenate(signature).view(np.int64),
         }
 
 
 def _shared_entries(nodes: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The entries that can meet another one, with the lengths of their signature's two lists."""
-    entries = map_batches(nodes.select("node", "text"), partial(_index_entries, similarity=similarity), _ENTRIES)
-    entries = scratch.stage(entries)
+
+    def generated(deletions: bool) -> DataFrame:
+        generate = partial(_index_entries, similarity=similarity, deletions=deletions)
+        return map_batches(nodes.select("node", "text"), generate, _ENTRIES).withColumn("deletion", F.lit(deletions))
+
     # A neighbourhood is only ever compared with a subset, so one that equals no subset needn't be kept.
-    useful = keep_matching(entries.where("deletion"), entries.where("not deletion"), ["signature"])
-    entries = scratch.replace(entries, useful.unionByName(entries.where("not deletion")))
+    subsets = scratch.stage(generated(deletions=False))
+    useful = scratch.stage(keep_matching(generated(deletions=True), subsets, ["signature"]))
+    entries = subsets.unionByName(useful)
     lists = entries.groupBy("signature").agg(
         F.count_if(F.col("indexed") & ~F.col("deletion")).alias("subsets"),
         F.count_if(F.col("indexed") & F.col("deletion")).alias("deletions"),
         F.count("*").alias("entries"),
     )
-    return scratch.replace(entries, join_summary(entries, lists.where("entries > 1").drop("entries"), ["signature"]))
+    shared = scratch.stage(join_summary(entries, lists.where("entries > 1").drop("entries"), ["signature"]))
+    scratch.release(subsets, useful)
+    return shared
 
 
 def _allocate(entries: DataFrame) -> DataFrame:
@@ -312,14 +314,18 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
     ddl = "n_shingles long, reach long, subsets array<array<long>>"
     profiles = annotate(texts, partial(_profile, similarity=similarity), ddl, F.col("text")).drop("text")
     with Scratch() as scratch:
-        profiles = profiles.withColumns({"row": F.monotonically_increasing_id(), "bands": F.size("subsets")})
         profiles = scratch.stage(profiles)
-        unsettled = scratch.stage(_screen(profiles))
+        sets = profiles.where("n_shingles > 0").dropDuplicates(["digest"])
+        sets = scratch.stage(sets.withColumns({"node": F.monotonically_increasing_id(), "bands": F.size("subsets")}))
         profiles = scratch.replace(profiles, profiles.select("doc_id", "n_shingles", "digest"))
-        chosen = join_summary(texts, unsettled, ["digest", "doc_id"], "left_semi").select("digest", "text").distinct()
-        nodes = scratch.stage(chosen.withColumn("node", F.monotonically_increasing_id()))
-
-        members = scratch.stage(profiles.join(_text_groups(nodes, similarity, tile_shingles, scratch), "digest", "left"))
+        unsettled = scratch.replace(sets, _screen(sets))
+        chosen = join_summary(texts, unsettled, ["digest", "doc_id"]).select("node", "digest", "text")
+        groups = _text_groups(scratch.stage(chosen.distinct()), similarity, tile_shingles, scratch)
+
+        # A settled text still forms a group with its exact copies, unless it has no words.
+        own_group = F.when(F.col("n_shingles") > 0, F.col("digest"))
+        group = F.coalesce(F.col("group").cast("string").cast("binary"), own_group)
+        members = scratch.stage(profiles.join(groups, "digest", "left").withColumn("group", group))
         candidacy = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
         grouped = members.where("group is not null")
         leaders = grouped.groupBy("group").agg(F.min(candidacy).alias("leader"), F.count("*").alias("group_size"))
