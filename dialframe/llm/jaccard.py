@@ -71,6 +71,10 @@ class Similarity:
             bounds.append(bounds[-1] * 3 // 2)
         return [bound for bound in reversed(bounds) if bound * under >= size * over] if size else []
 
+    def reaches(self, size: int) -> list[int]:
+        """A set's reach in each of its bands. In a lower band its partners are no larger than the band's bound."""
+        return [self.reach(size) if size <= band else self.reach_between(size, band) for band in self.bands(size)]
+
     def segments(self, band: int) -> int:
         """An eighth more than the pigeonhole needs, so that a set can pass over its most common subsets."""
         return self.reach(band) * 9 // 8 + 2
@@ -101,7 +105,7 @@ def _profile(texts: pa.Array, similarity: Similarity) -> dict:
     sets = list(_hashed_sets(texts, similarity.width))
     return {
         "n_shingles": [len(shingles) for shingles in sets],
-        "reach": [similarity.reach(len(shingles)) for shingles in sets],
+        "reaches": [similarity.reaches(len(shingles)) for shingles in sets],
         "subsets": [
             [_partition(own, band, similarity.segments(band))[1].view(np.int64) for band in similarity.bands(len(own))]
             for own in sets
@@ -121,9 +125,9 @@ def _screen(sets: DataFrame) -> DataFrame:
         F.count("*").alias("owners"), F.min("node").alias("node"), F.min("lower").alias("lower")
     )
     private = owners.where("owners = 1").groupBy("node", "lower").count()
-    fewest = private.groupBy("node").agg(F.min("count").alias("private"), F.count("*").alias("bands_with_private"))
-    settled = (F.col("private") > F.col("reach")) & (F.col("bands_with_private") == F.col("bands"))
-    return sets.join(fewest, "node", "left").where(~settled.eqNullSafe(True)).select("node", "doc_id", "digest")
+    reaches = sets.select("node", "doc_id", "digest", F.posexplode("reaches").alias("lower", "reach"))
+    unsettled = reaches.join(private, ["node", "lower"], "left").where(F.zeroifnull("count") <= F.col("reach"))
+    return unsettled.select("node", "doc_id", "digest").distinct()
 
 
 def _index_entries(batches: Iterator[pa.RecordBatch], similarity: Similarity, deletions: bool) -> Iterator[dict]:
@@ -311,12 +315,12 @@ def similar_groups(docs: DataFrame, similarity: Similarity | None = None, tile_s
 
 def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"), _digest().alias("digest"))
-    ddl = "n_shingles long, reach long, subsets array<array<long>>"
+    ddl = "n_shingles long, reaches array<long>, subsets array<array<long>>"
     profiles = annotate(texts, partial(_profile, similarity=similarity), ddl, F.col("text")).drop("text")
     with Scratch() as scratch:
         profiles = scratch.stage(profiles)
         sets = profiles.where("n_shingles > 0").dropDuplicates(["digest"])
-        sets = scratch.stage(sets.withColumns({"node": F.monotonically_increasing_id(), "bands": F.size("subsets")}))
+        sets = scratch.stage(sets.withColumn("node", F.monotonically_increasing_id()))
         profiles = scratch.replace(profiles, profiles.select("doc_id", "n_shingles", "digest"))
         unsettled = scratch.replace(sets, _screen(sets))
         chosen = join_summary(texts, unsettled, ["digest", "doc_id"]).select("node", "digest", "text")
