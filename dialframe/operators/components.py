@@ -21,14 +21,24 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Redraw whatever is connected within one Arrow batch as a star around its node of least rank.
+def _as_stars(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
+    """Redraw whatever is connected within one batch of about ``batch_edges`` as a star around its node of least rank.
 
     This acts as a combiner: it changes no component, but a chain that lies within a batch contracts in one pass.
     """
 
-    def redraw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for batch in batches:
+            pending.append(batch)
+            if sum(map(len, pending)) >= batch_edges:
+                yield pa.concat_batches(pending)
+                pending = []
+        if pending:
+            yield pa.concat_batches(pending)
+
+    def redraw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches):
             ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             rank = np.empty(len(ends.dictionary), dtype=np.int64)
             rank[ends.indices] = np.concatenate([batch["rank_a"], batch["rank_b"]])
@@ -53,17 +63,18 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = 100_000) -> DataFrame:
     """The ``component`` of each ``node`` that an edge ``(a, b)`` links to another one, named by one of its nodes.
 
     Each pass ranks the nodes at random and merges every node into its leader. That shrinks the graph by a constant
-    factor in expectation, so a chain of n nodes takes about log n passes, and a hub is one partial aggregate.
+    factor in expectation, so a chain of n nodes takes about log n passes, and a hub is one partial aggregate. Once the
+    graph fits one batch, its stars are its components.
     """
     passes = []
     while True:
         seed = len(passes)
-        edges, [remaining] = stage_and_measure(_as_stars(_distinct_links(edges), seed), F.count("*"))
-        if passes and not remaining:
+        edges, [remaining] = stage_and_measure(_as_stars(_distinct_links(edges), seed, batch_edges), F.count("*"))
+        if remaining <= batch_edges:
             break
         leaders = stage_as_table(_leaders(edges, seed))
         passes.append(leaders)
@@ -71,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             led = edges.join(leaders.withColumnRenamed("node", end), end)
             edges = led.withColumn(end, F.col("leader")).drop("leader")
 
-    components = passes.pop().withColumnRenamed("leader", "component")
+    stars = _as_stars(edges.coalesce(1), seed, batch_edges)
+    components = stage_as_table(stars.select(F.explode(F.array("a", "b")), "b").toDF("node", "component").distinct())
     for leaders in reversed(passes):
         merged = leaders.join(components.withColumnRenamed("node", "leader"), "leader", "left")
         components = merged.select("node", F.coalesce("component", "leader").alias("component"))

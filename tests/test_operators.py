@@ -124,7 +124,8 @@ def test_the_details_of_a_much_repeated_number_are_made_by_many_tasks(spark):
     assert largest_task_share(paired) < 0.4
 
 
-def test_components_equal_a_search_on_chains_hubs_and_cycles(spark):
+@pytest.mark.parametrize("batch_edges", [3, 1000])
+def test_components_equal_a_search_on_chains_hubs_and_cycles(spark, batch_edges):
     rng = random.Random(3)
     edges = [(n, n + 1) for n in range(150)] + [(999, n) for n in range(200, 300)] + [(5000, 5000), (None, 3)]
     edges += [(rng.randrange(400, 500), rng.randrange(400, 500)) for _ in range(70)]
@@ -132,12 +133,12 @@ def test_components_equal_a_search_on_chains_hubs_and_cycles(spark):
     for link in ({a, b} for a, b in edges if a is not None and a != b):
         groups = [g for g in groups if not g & link] + [link.union(*(g for g in groups if g & link))]
 
-    # With batches this small, nearly all merging has to happen between tasks.
+    # With the smaller batches, nearly all merging has to happen between tasks.
     with settings(
         spark,
         {"spark.sql.execution.arrow.maxBytesPerBatch": "1k", "spark.sql.execution.arrow.maxRecordsPerBatch": "30"},
     ):
-        found = connected_components(literal_rows(spark, edges, "a int, b int"))
+        found = connected_components(literal_rows(spark, edges, "a int, b int"), batch_edges)
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert bag(members, "nodes") == bag((sorted(group),) for group in groups)
 
