@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialframe.llm.tasks import annotate, map_batches, map_rows, slices, text_or_empty
+from dialframe.llm.tasks import annotate, map_batches, map_rows, sieved, slices, text_or_empty
 from dialframe.llm.words import Words, mix, offsets, window_hashes
 from dialframe.operators.components import connected_components
 from dialframe.operators.joins import join_summary, keep_matching
@@ -323,8 +323,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
         sets = scratch.stage(sets.withColumn("node", F.monotonically_increasing_id()))
         profiles = scratch.replace(profiles, profiles.select("doc_id", "n_shingles", "digest"))
         unsettled = scratch.replace(sets, _screen(sets))
-        chosen = join_summary(texts, unsettled, ["digest", "doc_id"]).select("node", "digest", "text")
-        groups = _text_groups(scratch.stage(chosen.distinct()), similarity, tile_shingles, scratch)
+        chosen = join_summary(sieved(texts, unsettled, "digest"), unsettled, ["digest", "doc_id"])
+        nodes = scratch.stage(chosen.select("node", "digest", "text").distinct())
+        groups = _text_groups(nodes, similarity, tile_shingles, scratch)
 
         # A settled text still forms a group with its exact copies, unless it has no words.
         own_group = F.when(F.col("n_shingles") > 0, F.col("digest"))

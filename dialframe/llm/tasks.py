@@ -22,6 +22,7 @@ from dialframe.sources.files import Location, work_folder
 from dialframe.sources.schemas import parse
 
 SLICE_BYTES = 2 << 20
+_MAX_SIEVE_WORDS = 1 << 20
 
 
 def _source_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -62,6 +63,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out wide rows before they are shuffled to meet a few ``wanted`` keys. Every row with such a key stays.
+
+    The keys are hashed into a bit set of at most 8 MB. Beyond some millions of keys it merely lets more rows through.
+    """
+    words = min(wanted.count() // 4 + 1, _MAX_SIEVE_WORDS)
+    bit = F.pmod(F.xxhash64(key), F.lit(64 * words))
+    word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
+    marks = wanted.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bits"))
+    blanks = rows.sparkSession.range(words).selectExpr("id", "0L")
+    cells = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bit_set = cells.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+    return rows.where(F.getbit(bit_set[word.cast("int")], place) == 1)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(parse(ddl))
 
