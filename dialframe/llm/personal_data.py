@@ -272,8 +272,10 @@ def redact(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrapp
     """
     found = _find(docs, seeds, settings or Bootstrapping()).where(F.size("spans") > 0)
     found = stage_as_table(found.select("key", "spans").distinct())
-    keyed = docs.select(F.struct("*").alias("document"), row_key().alias("key")).join(found, "key", "left")
+    # Every span holds a mark, so the texts without one needn't be shuffled.
+    marked = text_or_empty().rlike(_MARK)
+    keyed = docs.where(marked).select(F.struct("*").alias("document"), row_key().alias("key"))
     affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8(F.col("document.text").cast("string")))
-    masked = annotate(keyed, _masked, "masked string", affected, F.col("spans"))
+    masked = annotate(keyed.join(found, "key", "left"), _masked, "masked string", affected, F.col("spans"))
     document = F.col("document").withField("text", F.coalesce("masked", "document.text"))
-    return masked.select(document.alias("document")).select("document.*")
+    return masked.select(document.alias("document")).select("document.*").union(docs.where(~marked))
