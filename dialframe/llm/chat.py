@@ -17,11 +17,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.errors import DataError
 from dialframe.llm.tasks import map_rows
+from dialframe.operators.joins import join_summary
+from dialframe.operators.ordering import running_sums
+from dialframe.operators.staging import Scratch, stage_as_table
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -195,13 +197,10 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
         yield json.loads(f'"{unescape(role)}"'), unescape(text)
 
 
-def _render(turns: Iterator[tuple], part_chars: int) -> Iterator[tuple]:
-    for conv_id, conversation in groupby(turns, itemgetter(0)):
-        part, pieces, loss, size = 0, [], [], 0
-        for _, role, text in conversation:
-            if size >= part_chars:
-                yield conv_id, part, "".join(pieces), loss
-                part, pieces, loss, size = part + 1, [], [], 0
+def _render(turns: Iterator[tuple]) -> Iterator[tuple]:
+    for (conv_id, part), own in groupby(turns, itemgetter(0, 1)):
+        pieces, loss, size = [], [], 0
+        for _, _, role, text in own:
             header, body = _header(role), escape(text)
             if role == "assistant":
                 loss.append((size + len(header), size + len(header) + len(body)))
@@ -210,29 +209,54 @@ def _render(turns: Iterator[tuple], part_chars: int) -> Iterator[tuple]:
         yield conv_id, part, "".join(pieces), loss
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("order"), "place", "role", "text"]
+
+
+def _turn_chars() -> Column:
+    """The length of a rendered turn, escapes aside."""
+    return F.length("role").cast("long") + F.length("text") + len(_header("") + TURN_END)
+
+
+def _rendered(turns: DataFrame, whole: bool) -> DataFrame:
+    ordered = turns.select("conv_id", "part", "order", "place", "role", "text").repartition("conv_id", "part")
+    ordered = ordered.sortWithinPartitions("conv_id", "part", *_turn_order())
+    ddl = "conv_id long, part long, text string, loss_mask array<struct<start long, end long>>"
+    return map_rows(ordered.select("conv_id", "part", "role", "text"), _render, ddl).withColumn("whole", F.lit(whole))
+
+
+def _in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Add the ``part`` that each turn starts in. Equal turns get an id first, so that they can be split too."""
+    with Scratch() as scratch:
+        numbered = scratch.stage(turns.withColumn("copy", F.monotonically_increasing_id()))
+        summed = running_sums(numbered, ["conv_id"], [*_turn_order(), "copy"], reached=_turn_chars())
+    return summed.withColumn("part", F.floor((F.col("reached") - _turn_chars()) / part_chars))
+
+
 def format_conversations(turns: DataFrame, part_chars: int = 4 << 20) -> DataFrame:
-    """Render ``canonical_turns`` as ``conv_id, part, text, loss_mask``; the mask is a list of code point ranges.
+    """Render ``canonical_turns`` as ``conv_id, part, text, loss_mask, whole``; the mask lists code point ranges.
 
     Turns are sorted by ``order`` with nulls last, and then by place, role and text, so ties are fixed and repeated rows
-    stay. Turns with a null id form one conversation, and rows without a layout are left out. Turns are streamed from
-    Spark's sort, and a conversation longer than ``part_chars`` continues in further parts, so memory is bounded.
+    stay. Turns with a null id form one conversation, and rows without a layout are left out.
+
+    A conversation of up to ``part_chars`` is ``whole``: one row, part 0. A longer one is cut between turns into parts
+    of about that size, with rising numbers, which many tasks sort and render. The turns are read once to find those.
     """
-    ordered = turns.where("layout is not null").repartition("conv_id")
-    ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("order"), "place", "role", "text")
-    return map_rows(
-        ordered.select("conv_id", "role", "text"),
-        partial(_render, part_chars=part_chars),
-        "conv_id long, part int, text string, loss_mask array<struct<start long, end long>>",
-    )
+    turns = turns.where("layout is not null").select("conv_id", "order", "place", "role", "text")
+    sizes = turns.groupBy("conv_id").agg(F.sum(_turn_chars()).alias("chars"))
+    long = stage_as_table(sizes.where(F.col("chars") > part_chars).select("conv_id"))
+    turns = turns.withColumn("part", F.lit(0))
+    if long.isEmpty():
+        return _rendered(turns, whole=True)
+    short, cut = (join_summary(turns, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return _rendered(short, whole=True).union(_rendered(_in_parts(cut, part_chars), whole=False))
 
 
 def _read_back(parts: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, conversation in groupby(parts, itemgetter(0)):
         all_turns, trained = hashlib.sha256(), hashlib.sha256()
         turns = loss_chars = chars = 0
-        for expected, (_, part, text, loss_mask) in enumerate(conversation):
-            if part != expected:
-                raise DataError(f"The parts of conversation {conv_id} don't follow each other")
+        for _, text, loss_mask in conversation:
             for role, said in parse_turns(text):
                 all_turns.update(f"{role}\n{said}\n".encode())
                 turns += 1
@@ -246,10 +270,13 @@ def _read_back(parts: Iterator[tuple]) -> Iterator[tuple]:
 def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Parse formatted conversations again, and digest their turns and the unescaped text under their loss masks.
 
-    A conversation's parts must follow each other in one partition, as ``format_conversations`` leaves them.
+    The rows may lie in any order. Whole conversations are read where they are. SHA-256 can't be computed in pieces, so
+    the parts of a longer one stream past one task, one after the other.
     """
-    return map_rows(
-        formatted.select("conv_id", "part", "text", "loss_mask"),
-        _read_back,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    in_order = formatted.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ddl = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    whole, cut = (
+        map_rows(rows.select("conv_id", "text", "loss_mask"), _read_back, ddl)
+        for rows in (formatted.where("whole"), in_order)
     )
+    return whole.union(cut)
