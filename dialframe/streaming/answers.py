@@ -8,9 +8,11 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dialframe.functions.dates import floor_minutes
 from dialframe.functions.text import is_blank
@@ -30,11 +32,14 @@ from dialframe.operators.respondents import (
 from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Transaction, Warehouse, by_id_range, by_month
+from dialframe.sources.warehouse import Table, Transaction, Warehouse, by_id_range, by_month
 from dialframe.streaming.job import WarehouseStream
 
 _COHORT_COUNTS = {f"{operation}_count": operation for operation in SET_OPERATIONS}
 
+# A waiting answer is looked up at least once in 2 ** 10 batches.
+_MAX_MISSES = 10
+
 FIELDWORK_HOURS = by_month(
     "fieldwork_hour",
     "dj_id bigint, hour_start timestamp_ntz, answer_rows bigint, blank_rows bigint, respondents bigint",
@@ -69,34 +74,45 @@ class RespondentStream(WarehouseStream):
     """A job that needs each answer's respondent. It looks them up anew for every batch, so imports may go on.
 
     ``tables`` may be a function that returns the current ones. An answer whose detail, record or job isn't known is
-    kept in the ``waiting`` table, and counts with the first batch after they have arrived.
+    kept in the ``waiting`` table. It is tried again with the next batch, and half as often after each further miss, so
+    that dangling ids don't weigh on every batch. The first batch after a start or after ``retry_waiting`` tries all of
+    them. An answer without a respondent id is kept there too, and never tried again.
     """
 
     def __init__(self, warehouse: Warehouse, tables: Source):
         super().__init__(warehouse)
         self._current_tables = tables if callable(tables) else tables.replace
-        self.waiting = by_id_range(f"{self.name}_waiting", SCHEMAS["question_answer"], RESPONDENT)
+        self._turns = count()
+        self.waiting = Table(f"{self.name}_waiting", f"{SCHEMAS['question_answer']}, misses int", ("misses",))
         self.outputs = (*self.outputs, self.waiting)
 
     @abstractmethod
     def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
         """Count ``tables.answers``, the new answers of the ``asked`` respondents."""
 
+    def retry_waiting(self) -> None:
+        """Have the next batch try all waiting answers. Call it when an import ends while the stream runs."""
+        self._turns = count()
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        self.retry_waiting()
+        return super().start(stream, **trigger)
+
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        tables, waiting = self._current_tables(), transaction.read(self.waiting)
-        offered = batch.select(*ANSWER_COLUMNS).union(waiting.select(*ANSWER_COLUMNS))
+        turn, tables = next(self._turns), self._current_tables()
+        due = {(str(misses),) for misses in range(_MAX_MISSES + 1) if turn % 2**misses == 0}
+        offered = batch.select(*ANSWER_COLUMNS, F.lit(-1).alias("misses")).union(transaction.read(self.waiting, due))
         known = broadcast_if_small(contacts_named_in(tables, offered))
         asked = known.where("live").drop("live")
 
-        def unknown(rows: DataFrame) -> DataFrame:
-            return rows.join(known, RESPONDENT, "left_anti")
-
-        def update_waiting() -> None:
-            transaction.rewrite(self.waiting, waiting.join(known, RESPONDENT, "left_semi"), unknown)
-            transaction.append(self.waiting, unknown(batch))
-
+        misses = F.when(F.isnotnull(RESPONDENT), F.least(F.col("misses") + 1, F.lit(_MAX_MISSES)))
+        unknown = offered.join(known, RESPONDENT, "left_anti").withColumn("misses", misses)
         arrived = tables.replace(question_answer=offered.join(asked, RESPONDENT, "left_semi"))
-        concurrently(self.warehouse.spark, update_waiting, partial(self.apply, transaction, arrived, asked))
+        concurrently(
+            self.warehouse.spark,
+            partial(transaction.replace, self.waiting, unknown, due),
+            partial(self.apply, transaction, arrived, asked),
+        )
 
 
 class FieldworkProgress(RespondentStream):

@@ -94,6 +94,32 @@ def test_the_answers_of_a_respondent_imported_later_wait_and_then_count(spark, w
     assert not Path(warehouse.root.path, "_streams", job.name, "state").exists()
 
 
+def test_an_answer_that_keeps_waiting_is_opened_ever_more_rarely_and_counts_once(spark, warehouse):
+    class Recorder(answers.RespondentStream):
+        name, outputs = "recorder", ()
+
+        def apply(self, transaction, tables, asked):
+            counted.extend(row.answer for row in tables.answers.collect())
+
+    def misses_after(*rows) -> dict:
+        with warehouse.transaction() as transaction:
+            job.store(transaction, table(spark, "question_answer", rows))
+        return {row.answer: row.misses for row in warehouse.read(job.waiting).collect()}
+
+    counted, imported = [], [1]
+    job = Recorder(warehouse, lambda: survey_of(spark, QUESTIONS, imported, []))
+    assert misses_after((2, 1, "b"), (3, 1, "c"), (None, 1, "nobody's")) == {"b": 0, "c": 0, "nobody's": None}
+    assert [misses_after()["b"] for _ in range(2)] == [1, 2]
+    files = warehouse.read(job.waiting).inputFiles()
+    imported.append(2)
+    misses_after((1, 1, "a"))
+    assert counted == ["a"] and warehouse.read(job.waiting).inputFiles() == files
+    assert misses_after() == {"c": 3, "nobody's": None} and counted == ["a", "b"]
+    imported.append(3)
+    job.retry_waiting()
+    assert misses_after() == {"nobody's": None} and counted == ["a", "b", "c"]
+
+
 def test_an_arriving_detail_releases_its_waiting_answers(spark, warehouse, tmp_path):
     job = intake.AnswerIntake(warehouse, table(spark, "dj_record", [(7, 70)]))
 
@@ -158,13 +184,8 @@ def test_any_text_survives_the_trip_through_contact_files(spark, warehouse, tmp_
     def text():
         return rng.choice([None, *("".join(rng.choices('"\\,\n\r #\t+0ёN🙂', k=length)) for length in range(5))])
 
-    rows = table(
-        spark,
-        "import_phones",
-        [
-            [*(text() for _ in range(7)), rng.choice([1, None]), jan(1).replace(microsecond=n)] for n in range(600)
-        ] + [[None] * 9],
-    )
+    filled = [[*(text() for _ in range(7)), rng.choice([1, None]), jan(1).replace(microsecond=n)] for n in range(600)]
+    rows = table(spark, "import_phones", [*filled, [None] * 9])
     write_csv(rows, str(tmp_path / "files"))
     load_files(spark, warehouse, tmp_path / "files")
     assert bag(contacts.staging_verdicts(warehouse.snapshot()).drop("verdict")) == bag(rows)
