@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.errors import SchemaError
@@ -13,7 +13,7 @@ from dialframe.functions.dates import period_start
 from dialframe.jobs.activity_store import Layout
 from dialframe.operators.periods import RETENTION_MONTHS, Horizon, retention_cutoff
 from dialframe.operators.staging import concurrently
-from dialframe.sources.warehouse import Snapshot, Table, Warehouse
+from dialframe.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 RANGE_START = "range_start"
 
@@ -26,6 +26,36 @@ def _tables(snapshot: Snapshot, name: str) -> tuple[Table, Table]:
     return Table(f"{name}_period", f"{columns}, {RANGE_START} date", (RANGE_START,)), Table(f"{name}_reject", columns)
 
 
+def _starts(snapshot: Snapshot, name: str) -> set[date]:
+    return {start for table, start in Layout(snapshot).ranges() if table == name}
+
+
+def _range_start(snapshot: Snapshot, name: str, horizon: Horizon) -> Column:
+    return period_start(f"`{snapshot.properties['period_tables'][name]['time_column']}`", horizon.unit)
+
+
+def _route(transaction: Transaction, name: str, rows: DataFrame, horizon: Horizon) -> None:
+    placed, rejects = _tables(transaction, name)
+    rows = rows.withColumn(RANGE_START, _range_start(transaction, name, horizon))
+    fits = F.col(RANGE_START).isin(_starts(transaction, name))
+    concurrently(
+        rows.sparkSession,
+        partial(transaction.append, placed, rows.where(fits)),
+        partial(transaction.append, rejects, rows.where(~fits.eqNullSafe(True))),
+    )
+
+
+def _extend(transaction: Transaction, name: str, horizon: Horizon, anchor: date) -> None:
+    """The rejects are rewritten only if a new range takes one of them."""
+    (_, rejects), before = _tables(transaction, name), _starts(transaction, name)
+    Layout(transaction).cover(name, horizon, anchor)
+    if transaction.folders(rejects) and (added := _starts(transaction, name) - before):
+        waiting = transaction.read(rejects)
+        if not waiting.where(_range_start(transaction, name, horizon).isin(added)).isEmpty():
+            transaction.drop(rejects)
+            _route(transaction, name, waiting, horizon)
+
+
 class PeriodTables:
     """The warehouse remembers each table's schema and time column, so later calls need only its name."""
 
@@ -35,7 +65,7 @@ class PeriodTables:
     def lay_out(
         self, name: str, rows: DataFrame, time_column: str, horizon: Horizon, anchor: date, delivery: str | None = None
     ) -> None:
-        """Add the ranges that the horizon wants at the anchor, and append rows to them or else to the rejects.
+        """``extend`` a table, which may be new, and append rows to its ranges or else to its rejects.
 
         Rows need no id. Instead each ``delivery`` has a name, by default the anchor, and is loaded only once.
         """
@@ -52,15 +82,13 @@ class PeriodTables:
             if delivery in entry["loaded"]:
                 return
             entry["loaded"].append(delivery)
-            layout, (placed, rejects) = Layout(transaction), _tables(transaction, name)
-            layout.cover(name, horizon, anchor)
-            rows = rows.withColumn(RANGE_START, period_start(f"`{time_column}`", horizon.unit))
-            fits = F.col(RANGE_START).isin([start for table, start in layout.ranges() if table == name])
-            concurrently(
-                self.warehouse.spark,
-                partial(transaction.append, placed, rows.where(fits)),
-                partial(transaction.append, rejects, rows.where(~fits.eqNullSafe(True))),
-            )
+            _extend(transaction, name, horizon, anchor)
+            _route(transaction, name, rows, horizon)
+
+    def extend(self, name: str, horizon: Horizon, anchor: date) -> None:
+        """Add the ranges that the horizon wants at the anchor, and admit the rejects that were waiting for them."""
+        with self.warehouse.transaction() as transaction:
+            _extend(transaction, name, horizon, anchor)
 
     def expire(
         self, name: str, anchor: date, months: int = RETENTION_MONTHS, as_of: datetime | None = None

@@ -119,9 +119,9 @@ def questions_at(tables: Tables, sort_order: int) -> DataFrame:
 def answer_distribution(rows: DataFrame) -> DataFrame:
     """Count long rows by job, wording and answer. Unanswered rows form a group whose count is 0."""
     return rows.groupBy("dj_id", "descr", "answer").agg(
-        F.min("question_id").alias("id"), F.max("sort_order").alias("q_number"), F.count("answer").alias(
-            "answers_count"
-        )
+        F.min("question_id").alias("id"),
+        F.max("sort_order").alias("q_number"),
+        F.count("answer").alias("answers_count"),
     )
 
 

@@ -137,6 +137,23 @@ def test_any_table_can_be_laid_out_and_expired_repeatedly(spark, warehouse):
     assert set(store.rows("visit").inputFiles()) < files and warehouse.snapshot().version == 2
 
 
+def test_the_rejects_of_any_table_are_admitted_once_their_range_is_added(spark, warehouse):
+    visits = [(date(2024, 1, 5),), *[(date(2024, 3, 1),)] * 2, (date(2024, 4, 30),), (None,)]
+    rows, store = literal_rows(spark, visits, "day date"), PeriodTables(warehouse)
+    horizon = Horizon("month", forward=1, backward=1)
+    store.lay_out("visit", rows, "day", horizon, ANCHOR)
+    placed, waiting = store.rows("visit").inputFiles(), store.rejects("visit").inputFiles()
+    store.extend("visit", horizon, date(2024, 2, 1))
+    assert store.rejects("visit").inputFiles() == waiting
+
+    for _ in range(2):
+        store.extend("visit", horizon, date(2024, 3, 1))
+    assert bag(store.rows("visit"), "day") == bag(visits[:3]) and bag(store.rejects("visit")) == bag(visits[3:])
+    store.lay_out("visit", rows.limit(0), "day", horizon, date(2024, 4, 1))
+    assert bag(store.rows("visit"), "day") == bag(visits[:4]) and bag(store.rejects("visit")) == bag(visits[4:])
+    assert set(placed) < set(store.rows("visit").inputFiles())
+
+
 def test_a_range_read_opens_only_overlapping_periods(spark, store):
     store.merge(
         activity(spark, *((month, "stat_session", 2023, month) for month in range(1, 6)), (9, "operation", 2022, 1))
