@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``. As a script, it writes the sequences themselves: ``corpus_pipeline.py DATA OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from dialframe.llm.jaccard import drop_near_duplicates
 from dialframe.llm.language import fit_dictionaries, identify_language
 from dialframe.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from dialframe.llm.personal_data import redact
-from dialframe.llm.queries import SOURCE_WEIGHTS, held_out, packing_manifest, read
+from dialframe.llm.queries import SOURCE_WEIGHTS, held_out, packing_manifest, read, training_sequences
 from dialframe.llm.tasks import spread
 from dialframe.operators.staging import Scratch, stage_as_table
+from dialframe.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +60,34 @@ STAGES = [
 ]
 
 
+def _ready_to_pack(spark: SparkSession, sf_dir: str, scratch: Scratch) -> DataFrame:
+    (_, first), *middle, _ = STAGES
+    docs = scratch.stage(first(spark, read(spark, sf_dir, "documents"), sf_dir))
+    for _, stage in middle:
+        docs = scratch.replace(docs, stage(spark, docs, sf_dir))
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read again by the next."""
-    (_, first), *middle, (_, last) = STAGES
+    _, last = STAGES[-1]
+    with Scratch() as scratch:
+        return stage_as_table(last(spark, _ready_to_pack(spark, sf_dir, scratch), sf_dir))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the token ids that ``run`` places, one row per sequence, to a folder that doesn't exist yet."""
     with Scratch() as scratch:
-        docs = scratch.stage(first(spark, read(spark, sf_dir, "documents"), sf_dir))
-        for _, stage in middle:
-            docs = scratch.replace(docs, stage(spark, docs, sf_dir))
-        return stage_as_table(last(spark, docs, sf_dir))
+        training_sequences(spread(_ready_to_pack(spark, sf_dir, scratch))).write.parquet(output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    write_sequences(build_session("corpus-pipeline"), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,7 +9,7 @@ from dialframe.llm.jaccard import Similarity, similar_groups
 from dialframe.llm.language import fit_dictionaries, identify_language
 from dialframe.llm.mixing import cyclic_weights, plan_mix
 from dialframe.llm.neighbours import nearest_neighbours
-from dialframe.llm.packing import pack
+from dialframe.llm.packing import assemble, pack
 from dialframe.llm.personal_data import BASE_KINDS, find_personal_data
 from dialframe.llm.quality_model import fit_network, score_quality
 from dialframe.llm.quality_rules import judge_quality
@@ -33,10 +33,18 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
+def _tokenised(docs: DataFrame) -> DataFrame:
+    return tokenize(docs.select("doc_id", "text"), tokenizer_file(VOCABULARY), END_OF_DOCUMENT, by_word=True)
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    tokenised = tokenize(docs.select("doc_id", "text"), tokenizer_file(VOCABULARY), END_OF_DOCUMENT, by_word=True)
-    return pack(tokenised, SEQUENCE_TOKENS, payload={"ids_crc32": F.crc32("ids")})
+    return pack(_tokenised(docs), SEQUENCE_TOKENS, payload={"ids_crc32": F.crc32("ids")})
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``packing_manifest`` describes, with their token ids and the boundaries of their pieces."""
+    return assemble(pack(_tokenised(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import corpus_pipeline
 from dialframe.operators.staging import stage_as_table
@@ -32,6 +33,17 @@ def test_each_stages_decisions_reach_the_next(spark):
     assert bag(packed.where("start = 0"), "doc_id") == bag(mixed, "doc_id")
 
 
+def test_the_written_sequences_hold_exactly_the_pieces_of_the_manifest(spark, small_dir, tmp_path):
+    corpus_pipeline.write_sequences(spark, small_dir, f"{tmp_path}/sequences")
+    sequences = {row.sequence_id: row for row in spark.read.parquet(f"{tmp_path}/sequences").collect()}
+    pieces = corpus_pipeline.run(spark, small_dir).collect()
+    assert 0 < sum(piece.length for piece in pieces) == sum(row.n_tokens for row in sequences.values())
+    for piece in pieces:
+        sequence = sequences[piece.sequence_id]
+        assert piece.offset in sequence.boundaries
+        assert zlib.crc32(sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)]) == piece.ids_crc32
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
