@@ -175,13 +175,12 @@ class ActivityStore:
         """The rows from ``start``, included, to ``end``, excluded. Periods outside the range aren't opened."""
         snapshot = self.warehouse.snapshot()
         layout = Layout(snapshot)
-        overlapping = {
-            (table, first.isoformat())
-            for table, first in layout.ranges()
-            if max(start, datetime.combine(first, time())) < min(
-                end, datetime.combine(layout.end(table, first), time())
-            )
-        }
+
+        def overlaps(table: str, first: date) -> bool:
+            opens, closes = (datetime.combine(day, time()) for day in (first, layout.end(table, first)))
+            return max(start, opens) < min(end, closes)
+
+        overlapping = {(table, first.isoformat()) for table, first in layout.ranges() if overlaps(table, first)}
         return snapshot.read(ACTIVITY, overlapping).where(in_range("ts", start, end))
 
     def period_sizes(self, name: str = "row_count") -> DataFrame:

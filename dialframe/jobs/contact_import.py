@@ -182,10 +182,9 @@ class ContactImporter:
 
     def _import_lists(self, run: Run, job: Job, bar_everywhere: bool, transaction: Transaction) -> None:
         tables, records = self._tables, transaction.read(RECORDS)
-        statuses = status_ids(tables.code_book, QUEUE, BLACK_LIST)
         staged = of_job(tables.staged.dropna(subset="dj_id"), job)
-        zoned = resolve_zones(drop_known_phones(staged, records, tables.jobs), tables.code_book)
-        survivors = with_new_ids(transaction, self._with_status(zoned, statuses), "dj_record_id")
+        screened, statuses = self._screen(staged, records, tables.code_book)
+        survivors = with_new_ids(transaction, resolve_zones(screened, tables.code_book), "dj_record_id")
 
         jobs = staged if job == ALL_JOBS else literal_rows(tables.spark, [(job,)], "dj_id bigint")
         ambiguous = F.isnotnull("phone") & (F.col("matches") > 1)
@@ -215,16 +214,24 @@ class ContactImporter:
 
     def _import_numbers(self, run: Run, numbers: DataFrame, transaction: Transaction) -> None:
         complete = ensure_codes(transaction, self._tables, (STATUS, QUEUE), (STATUS, BLACK_LIST))
-        statuses = status_ids(complete, QUEUE, BLACK_LIST)
-        unknown = drop_known_phones(numbers, transaction.read(RECORDS), self._tables.jobs)
-        survivors = with_new_ids(transaction, self._with_status(unknown, statuses), "dj_record_id")
+        screened, _ = self._screen(numbers, transaction.read(RECORDS), complete)
+        survivors = with_new_ids(transaction, screened, "dj_record_id")
         outcomes = self._judge(transaction, run, numbers, survivors, ambiguous=F.lit(False))
         self._store(transaction, run, outcomes, _accepted(survivors, outcomes), details_of=lambda contacts: contacts)
 
-    def _with_status(self, contacts: DataFrame, statuses: Mapping[str, Column]) -> DataFrame:
-        """Screen contacts and give them the status that they start in."""
+    def _screen(
+        self, contacts: DataFrame, records: DataFrame, code_book: DataFrame
+    ) -> tuple[DataFrame, Mapping[str, Column]]:
+        """The contacts that their jobs don't hold yet, with the status that they start in; and the statuses' ids."""
+        tables = self._tables
+        statuses, blacklist, unknown = concurrently(
+            tables.spark,
+            partial(status_ids, code_book, QUEUE, BLACK_LIST),
+            partial(Blacklist, tables.black_list),
+            partial(drop_known_phones, contacts, records, tables.jobs),
+        )
         status = F.when(is_barred(), statuses[BLACK_LIST]).otherwise(statuses[QUEUE])
-        return Blacklist(self._tables.black_list).screen(contacts).withColumn("cause_codes_id", status)
+        return blacklist.screen(unknown).withColumn("cause_codes_id", status), statuses
 
     def _judge(
         self, transaction: Transaction, run: Run, jobs: DataFrame, survivors: DataFrame, ambiguous: Column

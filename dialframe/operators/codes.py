@@ -70,10 +70,8 @@ def resolve_zones(
     Adds the number of ``matches``, and the ``timezone_id`` and ``zone`` of the only match or else of the default zone.
     """
     known = zones(code_book)
-    spelled = (
-        known.withColumn("timezone", F.explode(F.array_distinct(F.array("zone", "utc_offset"))))
-        .dropna(subset="timezone")
-    )
+    spellings = F.array_distinct(F.array("zone", "utc_offset"))
+    spelled = known.withColumn("timezone", F.explode(spellings)).dropna(subset="timezone")
     unspelled = known.where((F.col("zone") == default_zone) | (F.col("utc_offset") == default_offset))
     lookup = (
         spelled.unionByName(unspelled, allowMissingColumns=True)
