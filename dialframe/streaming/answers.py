@@ -17,10 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dialframe.functions.dates import floor_minutes
 from dialframe.functions.text import is_blank
 from dialframe.jobs.answer_store import ANSWER_COLUMNS
-from dialframe.jobs.merging import add_counts, stored_for, upsert
+from dialframe.jobs.merging import add_counts, greatest_per_key, stored_for, stored_near, upsert
 from dialframe.operators.cohorts import SET_OPERATIONS, Filter, filter_flags, flag_names, is_member, questions_at
 from dialframe.operators.interviews import SESSION_GAP_MINUTES, answer_spans, merge_sittings
-from dialframe.operators.joins import broadcast_if_small, join_summary, mark_matching
+from dialframe.operators.joins import broadcast_if_small, join_summary
 from dialframe.operators.respondents import (
     RESPONDENT,
     answers_to,
@@ -79,6 +79,9 @@ class RespondentStream(WarehouseStream):
     them. An answer without a respondent id is kept there too, and never tried again.
     """
 
+    # A job that itself joins the answers to the ``asked`` respondents is handed all of them, which spares a shuffle.
+    joins_respondents = False
+
     def __init__(self, warehouse: Warehouse, tables: Source):
         super().__init__(warehouse)
         self._current_tables = tables if callable(tables) else tables.replace
@@ -106,8 +109,11 @@ class RespondentStream(WarehouseStream):
         asked = known.where("live").drop("live")
 
         misses = F.when(F.isnotnull(RESPONDENT), F.least(F.col("misses") + 1, F.lit(_MAX_MISSES)))
-        unknown = offered.join(known, RESPONDENT, "left_anti").withColumn("misses", misses)
-        arrived = tables.replace(question_answer=offered.join(asked, RESPONDENT, "left_semi"))
+        # The unknown ids are usually few even when the batch is large, so their answers are found without a shuffle.
+        missing = broadcast_if_small(offered.select(RESPONDENT).distinct().join(known, RESPONDENT, "left_anti"))
+        unknown = join_summary(offered, missing, [RESPONDENT], "left_semi").withColumn("misses", misses)
+        given = offered if self.joins_respondents else offered.join(asked, RESPONDENT, "left_semi")
+        arrived = tables.replace(question_answer=given)
         concurrently(
             self.warehouse.spark,
             partial(transaction.replace, self.waiting, unknown, due),
@@ -120,22 +126,23 @@ class FieldworkProgress(RespondentStream):
 
     name = "fieldwork_progress"
     outputs = (COUNTED_ANSWERS, FIELDWORK_HOURS)
+    joins_respondents = True
 
     def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
-        hour, presence = floor_minutes("createdate", 60).alias("hour_start"), [RESPONDENT, "hour_start"]
-        counted = stored_for(transaction, COUNTED_ANSWERS, asked, [RESPONDENT])
-        dated = tables.answers.dropna(subset="createdate").distinct()
-        new = stage(join_summary(dated, counted, ANSWER_COLUMNS, "left_anti"))
-        hours = new.groupBy(RESPONDENT, hour).agg(
-            F.count("*").alias("answer_rows"), F.count_if(is_blank("answer")).alias("blank_rows")
-        )
-        hours = mark_matching(hours, counted.select(RESPONDENT, hour), presence, "present")
-        changes = hours.join(asked, RESPONDENT).select(
-            "dj_id", "hour_start", "answer_rows", "blank_rows", (~F.col("present")).cast("int").alias("respondents")
+        dated, new = tables.answers.dropna(subset="createdate"), ~F.col("counted")
+        counted = stored_near(transaction, COUNTED_ANSWERS, dated, RESPONDENT).withColumn("counted", F.lit(True))
+        both = dated.withColumn("counted", F.lit(False)).unionByName(counted)
+        distinct = greatest_per_key(transaction, COUNTED_ANSWERS, both, ANSWER_COLUMNS, asked.drop("app_id"))
+        distinct = stage(distinct.where(F.size("matches") > 0))
+        hours = distinct.groupBy(RESPONDENT, "matches", floor_minutes("createdate", 60).alias("hour_start")).agg(
+            F.count_if(new).alias("answer_rows"),
+            F.count_if(new & is_blank("answer")).alias("blank_rows"),
+            F.bool_and(new).cast("int").alias("respondents"),
         )
+        changes = hours.where("answer_rows > 0").select(F.inline("matches"), "*").drop(RESPONDENT, "matches")
         concurrently(
             self.warehouse.spark,
-            partial(transaction.append, COUNTED_ANSWERS, new),
+            partial(transaction.append, COUNTED_ANSWERS, distinct.where(new), gathered=True),
             partial(add_counts, transaction, FIELDWORK_HOURS, changes, ["dj_id", "hour_start"]),
         )
 

@@ -6,8 +6,9 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dialframe import Tables
 from dialframe.operators.ordering import LARGE_GROUP_SETTING
@@ -106,3 +107,27 @@ def shuffled_rows(rows: DataFrame) -> int:
         if node.nodeName() == "Exchange":
             total += node.metrics().apply("shuffleRecordsWritten").value()
     return total
+
+
+@contextmanager
+def shuffles_of_stored_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """The ``shuffled_rows`` of each result that the block stages or writes."""
+    frame, counts = type(spark.range(0)), []
+    checkpoint, hint, parquet = frame.checkpoint, frame.hint, DataFrameWriter.parquet
+
+    def hinted(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        # Without adaptive execution, Spark would leave this shuffle out.
+        return rows.repartition(*columns) if name == "rebalance" else hint(rows, name, *columns)
+
+    def count(rows: DataFrame) -> None:
+        copy = rows.select("*")
+        copy.collect()
+        counts.append(shuffled_rows(copy))
+
+    with (
+        settings(spark, {"spark.sql.adaptive.enabled": "false"}),
+        patch.object(frame, "hint", hinted),
+        patch.object(frame, "checkpoint", lambda rows: count(rows) or checkpoint(rows)),
+        patch.object(DataFrameWriter, "parquet", lambda writer, path: count(writer._df) or parquet(writer, path)),
+    ):
+        yield counts
