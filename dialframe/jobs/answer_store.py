@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.jobs.merging import stored_for, unseen, upsert
+from dialframe.jobs.merging import greatest_per_key, stored_near, unseen
 from dialframe.operators.integrity import validate_answers
 from dialframe.operators.joins import join_summary
-from dialframe.operators.respondents import RESPONDENT, keep_latest, recency
+from dialframe.operators.respondents import RESPONDENT, recency
 from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Snapshot, Warehouse, by_id_range, by_month
+from dialframe.sources.warehouse import Partition, Snapshot, Transaction, Warehouse, by_id_range, by_month
 
 _ANSWER = SCHEMAS["question_answer"]
 _PAIR = (RESPONDENT, "question_id")
@@ -55,13 +55,32 @@ def load_answers(warehouse: Warehouse, tables: Tables) -> None:
         concurrently(tables.spark, lambda: transaction.append(CLEAN_ANSWERS, accepted), update_quarantine)
 
 
-def _newer_answers(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    """The rows of a batch that beat the stored ones, with their ``origin``."""
-    stored = stored_for(snapshot, LATEST_ANSWERS, batch, [RESPONDENT]).select(*_PAIR, recency().alias("stored"))
-    offered = keep_latest(batch.dropna(subset=list(_PAIR))).join(stored, list(_PAIR), "left")
+def _winners(snapshot: Snapshot, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each pair's latest row, gathered by id range, with its ``origin`` and whether it is ``newer`` than the stored."""
+    offered = batch.select(*_PAIR, recency().alias("offered"))
+    both = offered.unionByName(stored.select(*_PAIR, recency().alias("stored"), "origin"), allowMissingColumns=True)
     new_pair = "inserted" if snapshot.properties.get("latest_answers_started") else "first"
-    origin = F.when(F.isnull("stored"), new_pair).when(recency() > F.col("stored"), "updated")
-    return offered.withColumn("origin", origin).dropna(subset="origin")
+    change = F.when(F.isnull("stored"), new_pair).when(F.col("offered") > F.col("stored"), "updated")
+    winners = greatest_per_key(snapshot, LATEST_ANSWERS, both, _PAIR).withColumns(
+        {"latest": F.greatest("offered", "stored"), "origin": F.coalesce(change, "origin"), "newer": change.isNotNull()}
+    )
+    return winners.select(*_PAIR, "latest.*", "origin", "newer")
+
+
+def _in_ranges(partitions: set[Partition]) -> Column:
+    return F.col("id_range").isin([int(number) for (number,) in partitions])
+
+
+def _store_latest(transaction: Transaction, batch: DataFrame) -> None:
+    """Write the id ranges that are new or gain a newer row."""
+    batch = transaction.with_generated(LATEST_ANSWERS, batch)
+    touched, changed = transaction.partitions_for(LATEST_ANSWERS, batch), set()
+    if touched:
+        rivals = stored_near(transaction, LATEST_ANSWERS, batch, RESPONDENT)
+        newer = _winners(transaction, batch.where(_in_ranges(touched)), rivals).where("newer")
+        changed = transaction.partitions_for(LATEST_ANSWERS, newer)
+    rows = _winners(transaction, batch.where(~_in_ranges(touched - changed)), transaction.read(LATEST_ANSWERS, changed))
+    transaction.replace(LATEST_ANSWERS, rows, changed, gathered=True)
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -74,7 +93,7 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
     with warehouse.transaction() as transaction:
         concurrently(
             warehouse.spark,
-            lambda: upsert(transaction, LATEST_ANSWERS, _newer_answers(transaction, batch), _PAIR),
+            lambda: _store_latest(transaction, batch.dropna(subset=list(_PAIR))),
             lambda: transaction.append(KEYLESS_ANSWERS, unseen(transaction, KEYLESS_ANSWERS, keyless, ANSWER_COLUMNS)),
         )
         transaction.properties["latest_answers_started"] = True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dialframe.jobs import answer_store
 from dialframe.jobs.merging import TASK_ROWS_SETTING, greatest_per_key
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import by_id_range
@@ -37,3 +38,23 @@ def test_fieldwork_progress_shuffles_a_batch_once(spark, warehouse):
     assert bag(warehouse.read_values(answers.FIELDWORK_HOURS)) == bag([(1, jan(5), len(MANY), 0, 2)])
     assert bag(warehouse.read(job.waiting), "answer") == bag([("early",)])
     assert len(MANY) <= sum(shuffled) < 1.1 * len(MANY)
+
+
+def test_merging_current_answers_writes_them_from_the_shuffle_that_picks_them(spark, warehouse, at_scale):
+    with shuffles_of_stored_rows(spark) as shuffled:
+        answer_store.merge_latest(warehouse, table(spark, "question_answer", MANY))
+    assert bag(warehouse.read_values(answer_store.LATEST_ANSWERS)) == bag((*row, "first") for row in MANY)
+    assert len(MANY) <= sum(shuffled) < 1.1 * len(MANY)
+
+
+def test_only_ranges_with_a_newer_answer_are_written_however_crowded(spark, warehouse, at_scale):
+    stored, stale = answer_store.LATEST_ANSWERS, (20_000, 1, "same", jan(2))
+    first = [(1, 1, "old", jan(2)), (1, 2, None, None), (2, 1, "kept", None), stale]
+    second = [(1, 1, None, jan(3)), (1, 1, "older", jan(1)), (1, 2, None, None), (40_000, 1, None, None), stale]
+    with settings(spark, {TASK_ROWS_SETTING: "2"}):
+        answer_store.merge_latest(warehouse, table(spark, "question_answer", first))
+        untouched = warehouse.snapshot().folders(stored, {("1",)})
+        answer_store.merge_latest(warehouse, table(spark, "question_answer", second))
+    assert untouched and warehouse.snapshot().folders(stored, {("1",)}) == untouched
+    changed = [(1, 1, None, jan(3), "updated"), (40_000, 1, None, None, "inserted")]
+    assert bag(warehouse.read_values(stored)) == bag([*changed, *((*row, "first") for row in first[1:])])
