@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.jobs.answer_store import ANSWER_COLUMNS
-from dialframe.jobs.merging import unseen
+from dialframe.jobs.merging import greatest_per_key, stored_near, unseen
 from dialframe.operators.joins import with_ids_of
 from dialframe.operators.respondents import RESPONDENT
 from dialframe.operators.staging import concurrently, stage
@@ -42,9 +42,8 @@ class AnswerIntake(WarehouseStream):
         self._records = records.select(F.col("id").alias("dj_record_id"), "dj_id")
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        batch = stage(batch.distinct())
         answers = batch.where(F.isnull("detail")).drop("detail")
-        anonymous = unseen(transaction, REJECTED, answers.where(F.isnull(RESPONDENT)), ANSWER_COLUMNS)
+        anonymous = unseen(transaction, REJECTED, answers.where(F.isnull(RESPONDENT)).distinct(), ANSWER_COLUMNS)
         details, _ = concurrently(
             self.warehouse.spark,
             lambda: self._add_details(transaction, batch.select("detail.*").dropna(subset=RESPONDENT)),
@@ -54,18 +53,21 @@ class AnswerIntake(WarehouseStream):
         named = answers.dropna(subset=RESPONDENT)
         touched = named.select(RESPONDENT).union(details.select(RESPONDENT))
         reopened = transaction.partitions_for(WAITING, touched)
-        offered = unseen(transaction, ACCEPTED, named, ANSWER_COLUMNS)
-        offered = offered.union(transaction.read(WAITING, reopened).select(*ANSWER_COLUMNS)).distinct()
-        known = transaction.read_around(ARRIVED_DETAILS, touched).withColumnRenamed("id_range", "found_in")
-        judged = stage(offered.join(known, RESPONDENT, "left"))
+        offered = named.union(transaction.read(WAITING, reopened).select(*ANSWER_COLUMNS))
+        accepted = stored_near(transaction, ACCEPTED, named, RESPONDENT).select(*ANSWER_COLUMNS)
+        both = offered.withColumn("stored", F.lit(False)).union(accepted.withColumn("stored", F.lit(True)))
+        known = stored_near(transaction, ARRIVED_DETAILS, offered, RESPONDENT)
+        new = greatest_per_key(transaction, ACCEPTED, both, ANSWER_COLUMNS, known).where("NOT stored")
+        judged = stage(new.select(*ANSWER_COLUMNS, (F.size("matches") > 0).alias("found"), F.inline_outer("matches")))
         concurrently(
             self.warehouse.spark,
-            lambda: transaction.append(ACCEPTED, judged.where(F.isnotnull("found_in"))),
-            lambda: transaction.replace(WAITING, judged.where(F.isnull("found_in")), reopened),
+            lambda: transaction.append(ACCEPTED, judged.where("found"), gathered=True),
+            lambda: transaction.replace(WAITING, judged.where("NOT found"), reopened, gathered=True),
         )
 
     def _add_details(self, transaction: Transaction, details: DataFrame) -> DataFrame:
-        new = unseen(transaction, ARRIVED_DETAILS, details.dropDuplicates([RESPONDENT]), [RESPONDENT])
+        details = stage(details.dropDuplicates([RESPONDENT]))
+        new = unseen(transaction, ARRIVED_DETAILS, details, [RESPONDENT])
         records = with_ids_of(details, self._records, "dj_record_id")
         return transaction.append(ARRIVED_DETAILS, new.join(records, "dj_record_id", "left"))
 

@@ -8,7 +8,7 @@ from dialframe.jobs import answer_store
 from dialframe.jobs.merging import TASK_ROWS_SETTING, greatest_per_key
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import by_id_range
-from dialframe.streaming import answers
+from dialframe.streaming import answers, intake
 from tests.builders import bag, jan, settings, shuffles_of_stored_rows, survey_of, table
 
 QUESTIONS = [(number, f"q{number}", "", number) for number in range(1, 101)]
@@ -58,3 +58,13 @@ def test_only_ranges_with_a_newer_answer_are_written_however_crowded(spark, ware
     assert untouched and warehouse.snapshot().folders(stored, {("1",)}) == untouched
     changed = [(1, 1, None, jan(3), "updated"), (40_000, 1, None, None, "inserted")]
     assert bag(warehouse.read_values(stored)) == bag([*changed, *((*row, "first") for row in first[1:])])
+
+
+def test_the_intake_shuffles_a_batch_once(spark, warehouse, at_scale):
+    job = intake.AnswerIntake(warehouse, table(spark, "dj_record", [(7, 70)]))
+    batch = intake.answers_and_details(table(spark, "question_answer", MANY), table(spark, "dj_record_ext", [(1, 7)]))
+    with shuffles_of_stored_rows(spark) as shuffled, warehouse.transaction() as transaction:
+        job.store(transaction, batch)
+    states = bag(intake.answer_states(warehouse.snapshot()), "state", "dj_id")
+    assert states == {("accepted", 70): 1000, ("waiting", None): 1000}
+    assert len(MANY) <= sum(shuffled) < 1.1 * len(MANY)
