@@ -152,6 +152,7 @@ class RespondentAnswers(RespondentStream):
 
     name = "respondent_answers"
     outputs = (ANSWER_SHEETS,)
+    joins_respondents = True
 
     def apply(self, transaction: Transaction, tables: Tables, asked: DataFrame) -> None:
         sheets = stored_for(transaction, ANSWER_SHEETS, asked, [RESPONDENT])
@@ -200,6 +201,7 @@ class CohortCounts(RespondentStream):
 
     name = "cohort_counts"
     outputs = (COHORT_EVIDENCE, COHORT_COUNTS)
+    joins_respondents = True
 
     def __init__(self, warehouse: Warehouse, tables: Source, filters: Sequence[Filter], show: int):
         super().__init__(warehouse, tables)
@@ -218,13 +220,21 @@ class CohortCounts(RespondentStream):
         )
 
     def _evidence(self, tables: Tables, asked: DataFrame) -> DataFrame:
-        """The filters that the batch's respondents meet, and their counted shown answers."""
-        flags = asked.join(filter_flags(tables, self._filters), RESPONDENT)
-        met = flags.select(RESPONDENT, "dj_id", F.array(*flag_names(self._filters)).alias("met"))
-        questions = questions_at(tables, self._show)
-        shown = answers_to(asked, questions, only_to(questions, tables.answers.dropna(subset="answer")))
-        counted = shown.groupBy(RESPONDENT, "dj_id", "answer").agg(F.count("*").alias("copies"))
-        return met.unionByName(counted, allowMissingColumns=True)
+        """The filters that the batch's respondents meet, and their counted shown answers.
+
+        Both are picked out and counted first and meet the respondents in one join, so a task sorts only what counts.
+        """
+        met = filter_flags(tables, self._filters).select(RESPONDENT, F.array(*flag_names(self._filters)).alias("met"))
+        questions = questions_at(tables, self._show).select("app_id", "question_id", "sort_order")
+        shown = only_to(questions, tables.answers.dropna(subset="answer"))
+        counted = shown.groupBy(RESPONDENT, "question_id", "answer").agg(F.count("*").alias("copies"))
+        return (
+            met.unionByName(counted, allowMissingColumns=True)
+            .join(asked, RESPONDENT)
+            .join(questions, ["app_id", "question_id"], "left")
+            .where(F.isnotnull("met") | F.isnotnull("sort_order"))
+            .select(RESPONDENT, "dj_id", "met", "answer", "copies")
+        )
 
     def _contributions(self, states: DataFrame) -> DataFrame:
         names = flag_names(self._filters)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dialframe.jobs import answer_store
 from dialframe.jobs.merging import TASK_ROWS_SETTING, greatest_per_key
+from dialframe.operators.cohorts import Filter
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import by_id_range
 from dialframe.streaming import answers, intake
@@ -68,3 +69,20 @@ def test_the_intake_shuffles_a_batch_once(spark, warehouse, at_scale):
     states = bag(intake.answer_states(warehouse.snapshot()), "state", "dj_id")
     assert states == {("accepted", 70): 1000, ("waiting", None): 1000}
     assert len(MANY) <= sum(shuffled) < 1.1 * len(MANY)
+
+
+def test_live_cohorts_shuffle_no_answers_to_other_questions(spark, warehouse):
+    crowd = list(range(1, 301))
+    questions, links = [*QUESTIONS[:3], (4, "another survey's", "", 3)], [(1, 1), (2, 1), (3, 1), (4, 2)]
+    tables = survey_of(spark, questions, crowd, [], app_question_staff=links)
+    job = answers.CohortCounts(warehouse, tables, [Filter(1, "yes"), Filter(2, "no")], show=3)
+    others = [(respondent, number, "a") for respondent in crowd for number in range(1000, 1050)]
+    batch = table(spark, "question_answer", [*others, (1, 2, "no"), (1, 3, "sat1"), (1, 4, "not asked")])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}),
+        shuffles_of_stored_rows(spark) as shuffled,
+        warehouse.transaction() as transaction,
+    ):
+        job.store(transaction, batch)
+    assert bag(warehouse.read_values(answers.COHORT_COUNTS)) == bag([(1, "sat1", 1, 0, 1)])
+    assert 0 < sum(shuffled) < len(others) / 2
