@@ -5,14 +5,14 @@ They are SQL functions over temporary views, so Spark inlines each call and opti
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR
 from dialframe.operators.cohorts import CONDITION_PATTERN, MISSING_ARGUMENT
 from dialframe.operators.dictionary import LABEL_SEPARATOR, tag_labels
 from dialframe.operators.exports import EXPORT_WIDTH
-from dialframe.operators.joins import is_small
+from dialframe.operators.joins import broadcast_if_bounded, is_small
 from dialframe.operators.respondents import (
     ALL_JOBS,
     live_jobs,
@@ -63,7 +63,7 @@ RETURN if(year(moment) BETWEEN 1 AND 9999, moment, NULL)
 """
 
 # A join alone would shuffle every job's answers. So a bit set of the job's respondent ids, whose size is fixed, first
-# thins them out where they are read. The long rows are built in two halves, as in ``attach_answers``.
+# thins them out where they are read. The long rows come in two halves, given and skipped, as in ``attach_answers``.
 _SIEVE_WORDS = 1 << 15
 _SIEVE_WORD = f"CAST(pmod(shiftright(dj_record_ext_id, 6), {_SIEVE_WORDS}) AS INT)"
 _SIEVE_BIT = "CAST(pmod(dj_record_ext_id, 64) AS INT)"
@@ -79,39 +79,52 @@ asked AS (
   SELECT * FROM dialframe_answers
   WHERE job = '{ALL_JOBS}'
      OR getbit((SELECT sort_array(collect_list(struct(word, bits))).bits FROM sieve)[{_SIEVE_WORD}], {_SIEVE_BIT}) = 1
-), links AS (
-  SELECT * FROM dialframe_links WHERE {{questions}}
 ), given AS (
-  SELECT * FROM (SELECT * FROM answers LEFT SEMI JOIN links USING (question_id))
-  JOIN asked USING (dj_record_ext_id) JOIN links USING (app_id, question_id)
-), long_rows AS (
-  SELECT {{columns}}, answer, createdate FROM given
-  UNION ALL
-  SELECT {{columns}}, NULL, NULL
-  FROM asked
+  SELECT * FROM (SELECT * FROM answers LEFT SEMI JOIN {{links}} USING (question_id))
+  JOIN asked USING (dj_record_ext_id) JOIN {{links}} USING (app_id, question_id)
+), progress AS (
+  SELECT * FROM asked
   LEFT JOIN (SELECT dj_record_ext_id, collect_set(question_id) AS answered FROM given GROUP BY dj_record_ext_id)
     USING (dj_record_ext_id)
-  JOIN links USING (app_id)
-  WHERE answered IS NULL OR NOT array_contains(answered, question_id)
 )"""
+_SKIPPED = "answered IS NULL OR NOT array_contains(answered, question_id)"
+
+# These are written out at each join. Named in a WITH clause, small questionnaires would lose their broadcast hint, and
+# all respondents of one questionnaire would meet in one task.
+_EXPORTED_LINKS = "(SELECT * FROM dialframe_links WHERE exported)"
+_SHOWN_LINKS = "(SELECT * FROM dialframe_links WHERE sort_order = show)"
 
-_SLOTS = range(1, EXPORT_WIDTH + 1)
+_SLOTS = ", ".join(f"get(slots, {index}) AS q{index + 1}" for index in range(EXPORT_WIDTH))
 
-# Each task keeps only a respondent's first rows for the window, so that no respondent is too large for it.
+# Each task keeps only a respondent's first rows for the window, so that no respondent is too large for it. Skipped
+# questions are blanks in a respondent's slots, and become rows only after the last sort and shuffle. A question whose
+# answers all lie past the width gets a blank too, which also lies past the width.
 _SURVEY_EXPORT = f"""
 survey_export(job STRING DEFAULT '{ALL_JOBS}') RETURNS TABLE
-RETURN WITH {_JOB_ROWS.format(questions="exported", columns="dj_id, dj_record_ext_id, export_rank, name, modifydate")},
-slotted AS (
-  SELECT dj_record_ext_id AS respondent, answer, row_number() OVER (
-    PARTITION BY dj_record_ext_id ORDER BY export_rank, createdate NULLS LAST, answer NULLS LAST) AS slot
-  FROM long_rows WHERE name IS NOT NULL
+RETURN WITH {_JOB_ROWS.format(links=_EXPORTED_LINKS)},
+numbered AS (
+  SELECT dj_record_ext_id, export_rank, question_id, answer, row_number() OVER (
+    PARTITION BY dj_record_ext_id ORDER BY export_rank, createdate NULLS LAST, answer NULLS LAST) AS number
+  FROM given WHERE name IS NOT NULL
+), firsts AS (
+  SELECT dj_record_ext_id, collect_list(struct(export_rank, number, question_id, answer)) AS entries
+  FROM numbered WHERE number <= {EXPORT_WIDTH} GROUP BY dj_record_ext_id
+), gapped AS (
+  SELECT dj_record_ext_id, entries,
+         filter(blanks, blank -> NOT array_contains(entries.question_id, blank.question_id)) AS gaps
+  FROM firsts JOIN asked USING (dj_record_ext_id) JOIN dialframe_forms USING (app_id)
 ), pivoted AS (
-  SELECT respondent, map_from_entries(collect_list(struct(slot, answer))) AS slots
-  FROM slotted WHERE slot <= {EXPORT_WIDTH} GROUP BY respondent
+  SELECT dj_record_ext_id AS respondent, sort_array(concat(first(entries), flatten(collect_list(gaps)))).answer AS slots
+  FROM gapped GROUP BY dj_record_ext_id
+), long_rows AS (
+  SELECT dj_id, dj_record_ext_id, slots, greatest(createdate, modifydate) AS modifydate
+  FROM given LEFT JOIN pivoted ON dj_record_ext_id <=> respondent
+  UNION ALL
+  SELECT dj_id, dj_record_ext_id, slots, modifydate
+  FROM progress LEFT JOIN pivoted ON dj_record_ext_id <=> respondent
+  JOIN {_EXPORTED_LINKS} USING (app_id) WHERE {_SKIPPED}
 )
-SELECT dj_id, CAST(dj_record_ext_id AS STRING) AS dj_record_ext_id, {", ".join(f"slots[{n}] AS q{n}" for n in _SLOTS)},
-       greatest(createdate, modifydate) AS modifydate
-FROM long_rows JOIN pivoted ON dj_record_ext_id <=> respondent
+SELECT dj_id, CAST(dj_record_ext_id AS STRING) AS dj_record_ext_id, {_SLOTS}, modifydate FROM long_rows
 """
 
 _JOB_COUNTERS = f"""
@@ -130,14 +143,15 @@ CASE WHEN show IS NULL
      ELSE {_OF_JOB} END
 """
 
-_SHOWN_ROWS = _JOB_ROWS.format(
-    questions="sort_order = show", columns="dj_id, dj_record_ext_id, question_id, descr, sort_order"
-)
-
 _COHORT_STATS = f"""
 cohort_stats(job STRING, show INT, condition STRING, filters STRING, labels STRING) RETURNS TABLE
-RETURN WITH {_SHOWN_ROWS},
-wanted AS (
+RETURN WITH {_JOB_ROWS.format(links=_SHOWN_LINKS)},
+long_rows AS (
+  SELECT dj_id, dj_record_ext_id, question_id, descr, sort_order, answer FROM given
+  UNION ALL
+  SELECT dj_id, dj_record_ext_id, question_id, descr, sort_order, NULL
+  FROM progress JOIN {_SHOWN_LINKS} USING (app_id) WHERE {_SKIPPED}
+), wanted AS (
   SELECT number, CAST(place AS INT) AS sort_order, coalesce(min(tag), '') AS answer,
          if(count(rus_text) > 1, min(rus_text), NULL) AS ambiguous_label
   FROM (SELECT posexplode(split(filters, '{TOKEN_SEPARATOR}')) AS (number, place))
@@ -198,6 +212,14 @@ def register_scalar_functions(tables: Tables) -> None:
     _create(tables.spark, _IN_CALENDAR, _SHIFT_TIME)
 
 
+def _blank_forms(tables: Tables) -> DataFrame:
+    """Each questionnaire's named questions as ``blanks``, which sort behind any answer of the same rank."""
+    number, answer = F.lit(EXPORT_WIDTH + 1).alias("number"), F.lit(None).cast("string").alias("answer")
+    blanks = F.collect_list(F.struct("export_rank", number, "question_id", answer)).alias("blanks")
+    forms = once_per_link(questionnaires(tables)).dropna(subset="name").groupBy("app_id").agg(blanks)
+    return broadcast_if_bounded(forms, tables.question_links, tables.questions)
+
+
 def register_table_functions(tables: Tables, remote: RemoteView | None = None) -> None:
     """Register ``survey_export(job)``, ``cohort_stats(job, show, condition, filters, labels)`` and, given its source,
     ``job_counters(job)``. ``job`` is an id or ``'all'``. Registering reads no rows.
@@ -209,6 +231,7 @@ def register_table_functions(tables: Tables, remote: RemoteView | None = None) -
         "respondents": respondent_jobs(tables),
         "questions": live_questions(tables),
         "links": once_per_link(questionnaires(tables)),
+        "forms": _blank_forms(tables),
         "answers": tables.answers,
         "dictionary": tables.dictionary,
     }

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from dialframe import Tables, sql_api
 from dialframe.jobs import answer_store
 from dialframe.jobs.merging import TASK_ROWS_SETTING, greatest_per_key
 from dialframe.operators.cohorts import Filter
+from dialframe.operators.exports import wide_export
 from dialframe.operators.staging import literal_rows
 from dialframe.sources.warehouse import by_id_range
 from dialframe.streaming import answers, intake
-from tests.builders import bag, jan, settings, shuffles_of_stored_rows, survey_of, table
+from tests.builders import bag, jan, plan_of, settings, shuffled_rows, shuffles_of_stored_rows, survey_of, table
 
 QUESTIONS = [(number, f"q{number}", "", number) for number in range(1, 101)]
 MANY = [(respondent, number, "a", jan(5)) for respondent in (1, 2) for number in range(1000, 2000)]
@@ -86,3 +89,27 @@ def test_live_cohorts_shuffle_no_answers_to_other_questions(spark, warehouse):
         job.store(transaction, batch)
     assert bag(warehouse.read_values(answers.COHORT_COUNTS)) == bag([(1, "sat1", 1, 0, 1)])
     assert 0 < sum(shuffled) < len(others) / 2
+
+
+def test_the_sql_export_shuffles_no_skipped_questions_and_no_respondents_by_questionnaire(spark):
+    spark, respondents = spark.newSession(), list(range(100))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        sql_api.register_table_functions(survey_of(spark, QUESTIONS, respondents, [(1, 2, "a", jan(5))]))
+        export = spark.sql("SELECT * FROM survey_export()")
+        rows = export.collect()
+    assert len(rows) == len(respondents) * len(QUESTIONS)
+    assert shuffled_rows(export) < len(rows) / 4
+    assert "SortMergeJoin [app_id" not in plan_of(export)
+
+
+@pytest.mark.parametrize("repeated_links", [False, True])
+def test_the_sql_export_puts_blanks_where_the_ordinary_one_does(spark, odd_dir, repeated_links):
+    spark = spark.newSession()
+    tables = Tables(spark, odd_dir)
+    if repeated_links:
+        given = [(1, 2, "a"), (2, 3, "b"), *((3, 1, f"c{number}") for number in range(25)), (3, 2, "d"), (4, 0, "e")]
+        links = [(0, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
+        questions = [(0, None, "", 0), *QUESTIONS[:3]]
+        tables = survey_of(spark, questions, [1, 2, 3, 4, 5], given, app_question_staff=links)
+    sql_api.register_table_functions(tables)
+    assert bag(spark.sql("SELECT * FROM survey_export()")) == bag(wide_export(tables))
