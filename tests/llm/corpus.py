@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+import tracemalloc
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +50,15 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], more: str = "", cla
     """A table of ``doc_id``, ``text`` and ``more`` columns, plus useless ones with ``clashing`` names."""
     table = literal_rows(spark, rows, f"doc_id long, text string{more and ', '}{more}")
     return table.withColumns({name: F.lit("clash") for name in clashing})
+
+
+def memory_of(action: Callable[[], object]) -> tuple[int, int]:
+    """The bytes that an action leaves allocated, Arrow's included, and the peak of its Python and NumPy objects."""
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        action()
+        left, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    return left + pa.total_allocated_bytes() - arrow, peak

@@ -3,14 +3,16 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dialframe.llm import jaccard
 from dialframe.llm.jaccard import Similarity, drop_near_duplicates, similar_groups
-from tests.builders import bag
+from tests.builders import bag, shuffles_of_stored_rows
 from tests.llm import brute_force
-from tests.llm.corpus import documents, edited, odd_rows, prose
+from tests.llm.corpus import documents, edited, memory_of, odd_rows, prose
 
 
 def families(seed: int) -> list[tuple[int, str]]:
@@ -56,5 +58,43 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert bag(kept, "doc_id", "text") == bag(set(rows[1:]))
 
 
+def test_unrelated_texts_are_screened_without_a_row_for_each_subset(spark):
+    rows = [(number, " ".join(f"w{number}x{place}" for place in range(3000))) for number in range(10)]
+    with shuffles_of_stored_rows(spark) as shuffled:
+        found = similar_groups(documents(spark, rows))
+    assert bag(found, "doc_id", "component_id") == bag((number, number) for number, _ in rows)
+    subsets = len(rows) * sum(map(Similarity().segments, Similarity().bands(2996)))
+    assert sum(shuffled) < subsets / 10
+
+
+def test_partners_meet_across_tasks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BUCKET_SUBSETS", 100)
+    rows = [*families(7), *odd_rows(100)]
+    found = similar_groups(documents(spark, rows).repartition(5))
+    expected = brute_force.similar_groups(rows, 5, Fraction(4, 5))
+    assert bag(found, "doc_id", "n_shingles", "component_id") == bag(expected)
+
+
+def test_a_crowds_index_entries_grow_with_its_size_and_come_in_small_batches():
+    common = " ".join(f"w{number}" for number in range(1000))
+
+    def batch_sizes(crowd: int) -> list[int]:
+        sets = pa.record_batch({"node": range(crowd), "text": [f"{common} own{node}" for node in range(crowd)]})
+        return [len(batch["node"]) for batch in jaccard._index_entries(iter([sets]), Similarity(), deletions=True)]
+
+    few, many = batch_sizes(60), batch_sizes(300)
+    assert sum(many) == 5 * sum(few) == 300 * 997 * len(Similarity().bands(997))
+    assert max(many) < 100_000
+
+
+def test_a_full_tile_is_verified_in_little_memory():
+    words = [f"w{number}" for number in range(100_000)]
+    sets = [(True, 1, words), (False, 2, words[::-1]), (False, 3, words[10_000:])]
+    tile = [(b"", left, group, " ".join(own)) for left, group, own in sets]
+    assert list(jaccard._verify_tiles(iter(tile), Similarity())) == [(1, 3)]
+    _, peak = memory_of(lambda: list(jaccard._verify_tiles(iter(tile), Similarity())))
+    assert peak < 100 * sum(len(own) for _, _, own in sets)
+
+
 def test_no_documents_give_no_groups(spark):
     assert similar_groups(documents(spark, [])).collect() == []

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,10 +15,10 @@ from tokenizers import Tokenizer
 from dialframe.llm import queries
 from dialframe.llm.cutting_stock import plan_cuts, price_patterns, solve_relaxation
 from dialframe.llm.packing import assemble, pack
-from dialframe.llm.tokens import ID_TYPE, tokenize, tokenizer_file
+from dialframe.llm.tokens import ID_TYPE, _Encoder, tokenize, tokenizer_file
 from dialframe.operators.staging import literal_rows
 from tests.builders import bag
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, memory_of, odd_rows, prose
 
 
 def as_bytes(ids) -> bytes:
@@ -67,6 +69,18 @@ def test_token_ids_are_those_of_the_whole_text(spark, name, by_word):
     assert bag(found, "doc_id", "ids") == bag(zip((doc_id for doc_id, _ in rows), expected, strict=True))
 
 
+def test_remembered_words_take_little_memory_and_keep_their_ids():
+    rng, encoder = random.Random(2), _Encoder(Path(tokenizer_file(queries.VOCABULARY)).read_text("utf-8"))
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(20_000)]
+    encoder.by_word(pa.array(["first"]))
+    left, _ = memory_of(lambda: encoder.by_word(pa.array([" ".join(words)])))
+    assert left < 50 * len(words)
+    mixed = " ".join(rng.sample([*words[:3000], *prose(rng, 3000).split(), "long" * 20], 6001))
+    for texts in (["", " "], ["", mixed, "first"], [mixed], [text or "" for _, text in odd_rows(100)]):
+        found, expected = encoder.by_word(pa.array(texts)), encoder.by_text(pa.array(texts))
+        assert [ids.tobytes() for ids in found] == [ids.tobytes() for ids in expected]
+
+
 def test_every_token_of_odd_rows_lies_in_exactly_one_piece(spark):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(queries.VOCABULARY))
     rows = [*odd_rows(), *((number, prose(rng, rng.randint(1, 900))) for number in range(300))]
