latest_answers_upsert: size up a batch in one pass

Symptom: Each merge read its batch up to eight times to find its ranges, count them and pick out rows with a null id, and merged fresh answers twice.
Evidence: On 5.5 million answers, three merges read 128,535,290 rows in 27 file scans and 47 stages and shuffled 495 MB; the largest task held 201 MB.
Fix: One tally gives the range sizes, newest dates and rows to quarantine. Ranges sure to change skip the trial merge, and a replay skips the write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 729 s, shuffle 5.43 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 5.53 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3713 -> 3031 s, shuffle 34.69 -> 26.69 GB, spill 0.00 -> 0.00 GB, read 75.45 -> 34.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 794 -> 641 s, shuffle 4.30 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 14.95 -> 7.57 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialframe.jobs.merging import greatest_per_key, stored_near, unseen
+from dialframe.jobs.merging import greatest_per_key, range_partitions, stored_near, tally, unseen
 from dialframe.operators.integrity import validate_answers
 from dialframe.operators.joins import join_summary
 from dialframe.operators.respondents import RESPONDENT, recency
 from dialframe.operators.staging import concurrently, stage
 from dialframe.sources.schemas import SCHEMAS
 from dialframe.sources.tables import Tables
-from dialframe.sources.warehouse import Partition, Snapshot, Transaction, Warehouse, by_id_range, by_month
+from dialframe.sources.warehouse import Snapshot, Transaction, Warehouse, by_id_range, by_month
 
 _ANSWER = SCHEMAS["question_answer"]
 _PAIR = (RESPONDENT, "question_id")
@@ -55,32 +58,53 @@ def load_answers(warehouse: Warehouse, tables: Tables) -> None:
         concurrently(tables.spark, lambda: transaction.append(CLEAN_ANSWERS, accepted), update_quarantine)
 
 
-def _winners(snapshot: Snapshot, batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _winners(snapshot: Snapshot, batch: DataFrame, stored: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Each pair's latest row, gathered by id range, with its ``origin`` and whether it is ``newer`` than the stored."""
     offered = batch.select(*_PAIR, recency().alias("offered"))
     both = offered.unionByName(stored.select(*_PAIR, recency().alias("stored"), "origin"), allowMissingColumns=True)
     new_pair = "inserted" if snapshot.properties.get("latest_answers_started") else "first"
     change = F.when(F.isnull("stored"), new_pair).when(F.col("offered") > F.col("stored"), "updated")
-    winners = greatest_per_key(snapshot, LATEST_ANSWERS, both, _PAIR).withColumns(
+    winners = greatest_per_key(snapshot, LATEST_ANSWERS, both, _PAIR, sizes=sizes).withColumns(
         {"latest": F.greatest("offered", "stored"), "origin": F.coalesce(change, "origin"), "newer": change.isNotNull()}
     )
     return winners.select(*_PAIR, "latest.*", "origin", "newer")
 
 
-def _in_ranges(partitions: set[Partition]) -> Column:
-    return F.col("id_range").isin([int(number) for (number,) in partitions])
-
+def _held_ranges(snapshot: Snapshot, summary: DataFrame, ranges: set[int]) -> tuple[Counter[int], set[int]]:
+    """The stored rows in each of a batch's id ranges, and the ranges in which the batch may be all stale.
 
-def _store_latest(transaction: Transaction, batch: DataFrame) -> None:
-    """Write the id ranges that are new or gain a newer row."""
+    An answer that is later than everything in its range is new or a correction, so that range is sure to change.
+    Any date is later than none.
+    """
+    touched = range_partitions(ranges) & snapshot.partitions(LATEST_ANSWERS)
+    if not touched:
+        return Counter(), set()
+    stored = snapshot.read(LATEST_ANSWERS, touched).select("id_range", "createdate", F.lit(True).alias("stored"))
+    both = stored.unionByName(summary.select("id_range", "newest"), allowMissingColumns=True)
+    overtaken = F.coalesce(F.max("newest") > F.max("createdate"), F.max("newest").isNotNull())
+    held = both.groupBy("id_range").agg(F.count("stored").alias("size"), overtaken.alias("overtaken"))
+    found = held.where("size > 0").collect()
+    return Counter({row.id_range: row.size for row in found}), {row.id_range for row in found if not row.overtaken}
+
+
+def _store_latest(transaction: Transaction, batch: DataFrame, summary: DataFrame, offered: Counter[int]) -> None:
+    """Write the id ranges that are new or gain a newer row. ``summary`` and ``offered`` are the batch's ``tally``."""
     batch = transaction.with_generated(LATEST_ANSWERS, batch)
-    touched, changed = transaction.partitions_for(LATEST_ANSWERS, batch), set()
-    if touched:
-        rivals = stored_near(transaction, LATEST_ANSWERS, batch, RESPONDENT)
-        newer = _winners(transaction, batch.where(_in_ranges(touched)), rivals).where("newer")
-        changed = transaction.partitions_for(LATEST_ANSWERS, newer)
-    rows = _winners(transaction, batch.where(~_in_ranges(touched - changed)), transaction.read(LATEST_ANSWERS, changed))
-    transaction.replace(LATEST_ANSWERS, rows, changed, gathered=True)
+    held, doubtful = _held_ranges(transaction, summary, set(offered))
+
+    def winners_in(ranges: set[int], stored: DataFrame) -> DataFrame:
+        sizes = {number: offered[number] + held[number] for number in ranges}
+        return _winners(transaction, batch.where(F.col("id_range").isin(ranges)), stored, sizes)
+
+    changed = set(offered) - doubtful
+    if doubtful:
+        rivals = stored_near(transaction, LATEST_ANSWERS, batch, RESPONDENT, range_partitions(doubtful))
+        newer = winners_in(doubtful, rivals).where("newer")
+        changed |= {int(number) for (number,) in transaction.partitions_for(LATEST_ANSWERS, newer)}
+    if changed:
+        partitions = range_partitions(changed)
+        rows = winners_in(changed, transaction.read(LATEST_ANSWERS, partitions))
+        transaction.replace(LATEST_ANSWERS, rows, partitions, gathered=True)
 
 
 def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -88,12 +112,13 @@ def merge_latest(warehouse: Warehouse, batch: DataFrame) -> None:
 
     ``origin`` is ``first`` for rows of the initial batch, and ``inserted`` or ``updated`` for those of later ones.
     """
-    keyless = batch.where(F.isnull(RESPONDENT) | F.isnull("question_id"))
-    keyless = keyless.groupBy(*ANSWER_COLUMNS).agg(F.count("*").alias("copies"))
+    batch = batch.select(*ANSWER_COLUMNS)
     with warehouse.transaction() as transaction:
+        summary, sizes = tally(transaction, LATEST_ANSWERS, batch, _PAIR, F.max("createdate").alias("newest"))
+        keyless = summary.where(F.isnull("id_range")).select(*ANSWER_COLUMNS, "copies")
         concurrently(
             warehouse.spark,
-            lambda: _store_latest(transaction, batch.dropna(subset=list(_PAIR))),
+            lambda: _store_latest(transaction, batch.dropna(subset=list(_PAIR)), summary, sizes),
             lambda: transaction.append(KEYLESS_ANSWERS, unseen(transaction, KEYLESS_ANSWERS, keyless, ANSWER_COLUMNS)),
         )
         transaction.properties["latest_answers_started"] = True

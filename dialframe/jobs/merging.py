@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialframe.operators.joins import delete_matching, is_small, join_summary, relevant_to
 from dialframe.operators.staging import stage
 from dialframe.session import shuffle_partitions
-from dialframe.sources.warehouse import Snapshot, Table, Transaction
+from dialframe.sources.warehouse import Partition, Snapshot, Table, Transaction
 
 TASK_ROWS_SETTING = "spark.dialframe.mergeTaskRows"
 _DEFAULT_TASK_ROWS = 2_500_000
@@ -23,14 +26,45 @@ def stored_for(snapshot: Snapshot, table: Table, batch: DataFrame, keys: Sequenc
     return relevant_to(batch, stored, keys) if partitions else stored
 
 
-def stored_near(snapshot: Snapshot, table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """Like ``stored_for``, but never shuffled: a batch too large to broadcast gets its partitions' other rows too."""
-    stored = snapshot.read_around(table, batch).drop(*table.generated)
+def stored_near(
+    snapshot: Snapshot, table: Table, batch: DataFrame, key: str, partitions: Collection[Partition] | None = None
+) -> DataFrame:
+    """Like ``stored_for``, but never shuffled: a batch too large to broadcast gets its partitions' other rows too.
+
+    Naming the ``partitions`` that the batch falls in spares a pass over it.
+    """
+    stored = snapshot.read_around(table, batch) if partitions is None else snapshot.read(table, partitions)
+    stored = stored.drop(*table.generated)
     return stored.join(F.broadcast(batch.select(key).distinct()), key, "left_semi") if is_small(batch) else stored
 
 
+def range_partitions(ranges: Iterable[int]) -> set[Partition]:
+    """The partitions of a table split ``by_id_range`` that have these numbers."""
+    return {(str(number),) for number in ranges}
+
+
+def tally(
+    snapshot: Snapshot, table: Table, batch: DataFrame, keys: Sequence[str], *measures: Column
+) -> tuple[DataFrame, Counter[int]]:
+    """Size up a batch for a table split ``by_id_range``, whose id is among the ``keys``, in one pass.
+
+    Returns a staged summary, and the number of rows in each id range. The summary has a row for each ``id_range``,
+    and one with a null range for each distinct row that lacks a key, all with their ``copies`` and ``measures``.
+    """
+    keyed = reduce(operator.and_, map(F.isnotnull, keys))
+    groups = [F.when(keyed, F.col("id_range")).alias("id_range")]
+    groups += [F.when(~keyed, F.col(name)).alias(name) for name in batch.columns]
+    summary = stage(snapshot.with_generated(table, batch).groupBy(*groups).agg(F.count("*").alias("copies"), *measures))
+    return summary, Counter(dict(summary.select("id_range", "copies").dropna().collect()))
+
+
 def greatest_per_key(
-    snapshot: Snapshot, table: Table, rows: DataFrame, keys: Sequence[str], lookup: DataFrame | None = None
+    snapshot: Snapshot,
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    lookup: DataFrame | None = None,
+    sizes: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """One row per key, with the greatest value of each other column, *gathered* for a table split ``by_id_range``.
 
@@ -38,7 +72,8 @@ def greatest_per_key(
     ``lookup``, each row also gets ``matches``, a list with the other columns of the lookup's rows for its id.
 
     One shuffle by id range serves the grouping, the lookup and the write. A range that is too large for a task is
-    reduced first and then dealt to several *lanes*, each with a copy of the range's part of the lookup.
+    reduced first and then dealt to several *lanes*, each with a copy of the range's part of the lookup. The rows are
+    counted for that, unless ``sizes`` says how many each range has at most.
     """
     spark, id_column = rows.sparkSession, keys[0]
     values = [name for name in rows.columns if name not in keys]
@@ -46,7 +81,8 @@ def greatest_per_key(
     rows = snapshot.with_generated(table, rows.where(F.isnotnull(id_column)))
 
     limit = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
-    sizes = dict(rows.groupBy("id_range").count().collect())
+    if sizes is None:
+        sizes = dict(rows.groupBy("id_range").count().collect())
     lanes = F.lit(1)
     if crowded := {number: -(-size // limit) for number, size in sizes.items() if size > limit}:
         lane_counts = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
