stream_answer_intake: read a batch three times, not eight

Symptom: Every search for the partitions to open read all files of the stream's batch again, up to eight times per batch.
Evidence: On sf0.01 the job read 810,739 rows in 63 file scans and 97 stages, shuffled 2.6 MB, and its largest task held 18 MB.
Fix: One tally finds the anonymous answers and the size of each id range; the partitions to open and the task counts come from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1722 -> 1106 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.70 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7407 -> 5446 s, shuffle 20.75 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 50.63 -> 29.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1475 -> 1367 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 9.59 -> 6.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialframe.jobs.answer_store import ANSWER_COLUMNS
-from dialframe.jobs.merging import greatest_per_key, stored_near, unseen
+from dialframe.jobs.merging import greatest_per_key, range_partitions, stored_near, tally, unseen
 from dialframe.operators.joins import with_ids_of
 from dialframe.operators.respondents import RESPONDENT
 from dialframe.operators.staging import concurrently, stage
@@ -43,21 +45,24 @@ class AnswerIntake(WarehouseStream):
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
         answers = batch.where(F.isnull("detail")).drop("detail")
-        anonymous = unseen(transaction, REJECTED, answers.where(F.isnull(RESPONDENT)).distinct(), ANSWER_COLUMNS)
-        details, _ = concurrently(
+        details, sizes = concurrently(
             self.warehouse.spark,
             lambda: self._add_details(transaction, batch.select("detail.*").dropna(subset=RESPONDENT)),
-            lambda: transaction.append(REJECTED, anonymous),
+            lambda: self._reject_anonymous(transaction, answers),
         )
 
-        named = answers.dropna(subset=RESPONDENT)
-        touched = named.select(RESPONDENT).union(details.select(RESPONDENT))
-        reopened = transaction.partitions_for(WAITING, touched)
-        offered = named.union(transaction.read(WAITING, reopened).select(*ANSWER_COLUMNS))
-        accepted = stored_near(transaction, ACCEPTED, named, RESPONDENT).select(*ANSWER_COLUMNS)
+        # Every action on a batch reads all of its files again, so the partitions to open come from its sizes.
+        named, answered = answers.dropna(subset=RESPONDENT), range_partitions(sizes)
+        reopened = (answered & transaction.partitions(WAITING)) | transaction.partitions_for(WAITING, details)
+        waiting = transaction.read(WAITING, reopened).select(*ANSWER_COLUMNS)
+        accepted = stored_near(transaction, ACCEPTED, named, RESPONDENT, answered).select(*ANSWER_COLUMNS)
+        held = transaction.with_generated(ACCEPTED, waiting.union(accepted))
+        sizes += Counter(dict(held.groupBy("id_range").count().collect()))
+
+        offered = named.union(waiting)
         both = offered.withColumn("stored", F.lit(False)).union(accepted.withColumn("stored", F.lit(True)))
-        known = stored_near(transaction, ARRIVED_DETAILS, offered, RESPONDENT)
-        new = greatest_per_key(transaction, ACCEPTED, both, ANSWER_COLUMNS, known).where("NOT stored")
+        known = stored_near(transaction, ARRIVED_DETAILS, offered, RESPONDENT, answered | reopened)
+        new = greatest_per_key(transaction, ACCEPTED, both, ANSWER_COLUMNS, known, sizes).where("NOT stored")
         judged = stage(new.select(*ANSWER_COLUMNS, (F.size("matches") > 0).alias("found"), F.inline_outer("matches")))
         concurrently(
             self.warehouse.spark,
@@ -65,6 +70,13 @@ class AnswerIntake(WarehouseStream):
             lambda: transaction.replace(WAITING, judged.where("NOT found"), reopened, gathered=True),
         )
 
+    def _reject_anonymous(self, transaction: Transaction, answers: DataFrame) -> Counter[int]:
+        """Store the answers without a respondent id, and count the others by id range in the same pass."""
+        summary, sizes = tally(transaction, ACCEPTED, answers, [RESPONDENT])
+        anonymous = summary.where(F.isnull("id_range")).select(*ANSWER_COLUMNS)
+        transaction.append(REJECTED, unseen(transaction, REJECTED, anonymous, ANSWER_COLUMNS))
+        return sizes
+
     def _add_details(self, transaction: Transaction, details: DataFrame) -> DataFrame:
         details = stage(details.dropDuplicates([RESPONDENT]))
         new = unseen(transaction, ARRIVED_DETAILS, details, [RESPONDENT])

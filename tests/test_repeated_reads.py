@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from dialframe.jobs import answer_store
-from tests.builders import bag, jan, table
+from dialframe.jobs.merging import TASK_ROWS_SETTING
+from dialframe.streaming import intake
+from tests.builders import bag, jan, settings, table
 
 
 def watched(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
@@ -45,3 +47,25 @@ def test_late_undated_repeated_and_keyless_answers_are_merged_or_quarantined(spa
     assert bag(warehouse.read_values(answer_store.KEYLESS_ANSWERS)) == bag([(*keyless[0], 1), (*keyless[1], 2)])
     assert untouched and warehouse.snapshot().folders(answer_store.LATEST_ANSWERS, {("3",)}) == untouched
     assert warehouse.snapshot().version == 2
+
+
+def test_the_intake_reads_a_batch_three_times_and_once_more_for_crowded_ranges(spark, warehouse, at_scale):
+    job = intake.AnswerIntake(warehouse, table(spark, "dj_record", [(7, 70)]))
+
+    def states_after(answers: list, details: list, reads: int = 3):
+        arrivals = table(spark, "question_answer", answers), table(spark, "dj_record_ext", details)
+        batch, passes = watched(intake.answers_and_details(*arrivals))
+        with warehouse.transaction() as transaction:
+            job.store(transaction, batch)
+        assert passes() == reads
+        return bag(intake.answer_states(warehouse.snapshot()), "dj_record_ext_id", "state", "dj_id")
+
+    given = 2 * [(1, 1, "a", jan(1)), (20_000, None, None), (-40_000, 1, ""), (None, None, None)]
+    others = [(1, "accepted", 70), (-40_000, "waiting", None), (None, "rejected", None)]
+    assert states_after(given, [(1, 7), (1, 7), (None, 7)]) == bag([*others, (20_000, "waiting", None)])
+    released = bag([*others, (20_000, "accepted", None)])
+    assert states_after([], [(20_000, None)]) == released
+    assert states_after(given, []) == released
+    # Only together with its stored row does a range exceed this limit.
+    with settings(spark, {TASK_ROWS_SETTING: "2"}):
+        assert states_after(given, [], reads=4) == released
