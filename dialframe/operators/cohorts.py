@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dialframe.functions.text import TOKEN_SEPARATOR, is_blank
 from dialframe.operators.dictionary import with_answer_name, with_tag
-from dialframe.operators.joins import broadcast_if_small, join_summary, relevant_to
+from dialframe.operators.joins import broadcast_if_small, is_small, join_summary, relevant_to
 from dialframe.operators.respondents import (
     ALL_JOBS,
     RESPONDENT,
@@ -87,11 +87,13 @@ def filter_flags(tables: Tables, filters: Sequence[Filter]) -> DataFrame:
     return candidates.where(is_member("union", tests)).groupBy(RESPONDENT).agg(*flags)
 
 
-def cohort(tables: Tables, condition: str, filters: Sequence[Filter], job: Job = ALL_JOBS) -> DataFrame:
+def cohort(
+    tables: Tables, condition: str, filters: Sequence[Filter], job: Job = ALL_JOBS, roster: DataFrame | None = None
+) -> DataFrame:
     """The respondents that the condition picks from the filters."""
     met = [F.col(name) for name in flag_names(filters)]
     members = filter_flags(narrowed_to(tables, job), filters).where(is_member(set_operator(condition), met))
-    return respondents(tables, job).join(members, RESPONDENT, "left_semi")
+    return respondents(tables, job, roster).join(members, RESPONDENT, "left_semi")
 
 
 def memberships(tables: Tables, filters: Sequence[Filter], job: Job = ALL_JOBS) -> DataFrame:
@@ -138,8 +140,23 @@ def _resolve_filters(tables: Tables, places: list[int], labels: list[str]) -> tu
     return resolved, sorted(label for label, row in found.items() if row.dictionary_rows > 1)
 
 
+def _deciding_answers(tables: Tables, filters: Sequence[Filter], show: int) -> DataFrame:
+    """The answers that meet a filter or are shown. Their dates don't matter to the statistics and are left null."""
+    places = live_questions(tables).where(F.col("sort_order").isin([show, *(f.sort_order for f in filters)]))
+    places = places.select(F.col("question_id").alias("placed_id"), "sort_order")
+    tests = [(F.col("sort_order") == f.sort_order) & (F.col("answer") == f.tag) for f in filters]
+    wanted = (F.col("question_id") == F.col("placed_id")) & reduce(operator.or_, tests, F.col("sort_order") == show)
+    return tables.answers.join(places, wanted, "left_semi").withColumn("createdate", F.lit(None).cast("timestamp_ntz"))
+
+
 def answer_stats(
-    tables: Tables, job: Job, show: int, condition: str, filters: str | Sequence[int], labels: str | Sequence[str]
+    tables: Tables,
+    job: Job,
+    show: int,
+    condition: str,
+    filters: str | Sequence[int],
+    labels: str | Sequence[str],
+    roster: DataFrame | None = None,
 ) -> Answered:
     """Count a cohort's answers to the question at place ``show``, for one job or ``ALL_JOBS``.
 
@@ -151,7 +168,10 @@ def answer_stats(
     condition = set_operator(condition)
     resolved, ambiguous_labels = _resolve_filters(tables, list(map(int, _items(filters))), _items(labels))
 
-    members = cohort(tables, condition, resolved, job).where(F.lit(not ambiguous_labels))
+    if job == ALL_JOBS and is_small(tables.questions):
+        # One scan without a shuffle serves the filters, the shown answers and the search for skipped ones.
+        tables = tables.replace(question_answer=stage(_deciding_answers(tables, resolved, show)))
+    members = cohort(tables, condition, resolved, job, roster).where(F.lit(not ambiguous_labels))
     asked = stage(members.select(RESPONDENT, "dj_id", "app_id"))
     shown = once_per_link(questions_at(tables, show))
     given = only_to(shown, tables.answers).drop("createdate")

@@ -24,9 +24,15 @@ from dialframe.sources.tables import Tables
 CALLING_HOURS = (9, 20)
 
 
-def dial_queue(tables: Tables, now: datetime, job: Job = ALL_JOBS, hours: tuple[int, int] = CALLING_HOURS) -> DataFrame:
+def dial_queue(
+    tables: Tables,
+    now: datetime,
+    job: Job = ALL_JOBS,
+    hours: tuple[int, int] = CALLING_HOURS,
+    roster: DataFrame | None = None,
+) -> DataFrame:
     """Each job's numbers that may be called now, once each, numbered from the longest overdue."""
-    contacts = with_zone(with_status(respondents(tables, job), tables.code_book), tables.code_book)
+    contacts = with_zone(with_status(respondents(tables, job, roster), tables.code_book), tables.code_book)
     due = contacts.withColumn("local_time", F.timestamp_add("HOUR", offset_hours(), instant(now))).where(
         (F.col("status") == QUEUE)
         & F.col("in_queue")

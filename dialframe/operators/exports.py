@@ -38,7 +38,9 @@ def long_rows(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     return attach_answers(respondent_jobs(tables, job), links, narrowed_to(tables, job).answers)
 
 
-def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
+def slotted_rows(
+    tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH, roster: DataFrame | None = None
+) -> DataFrame:
     """The long rows with their ``slot`` and ``modifydate``. An unnamed question takes no slot.
 
     Each row also has its respondent's ``leading`` answers, the first ``width``, and its ``last_change``. Respondents
@@ -46,7 +48,8 @@ def slotted_rows(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH)
     """
     if width < 1:
         raise ValueError("The width must be at least 1")
-    asked, questions, answers = respondent_jobs(tables, job), questionnaires(tables), narrowed_to(tables, job).answers
+    asked = respondent_jobs(tables, job, roster)
+    questions, answers = questionnaires(tables), narrowed_to(tables, job).answers
     links = once_per_link(questions).withColumn("named", F.isnotnull("name"))
     large = large_groups(answers, [RESPONDENT])
     if large is None:
@@ -124,12 +127,14 @@ def long_export(tables: Tables, job: Job = ALL_JOBS) -> DataFrame:
     return slotted_rows(tables, job).select("dj_id", RESPONDENT, *question, "answer", "modifydate", "slot")
 
 
-def wide_export(tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH) -> DataFrame:
+def wide_export(
+    tables: Tables, job: Job = ALL_JOBS, width: int = EXPORT_WIDTH, roster: DataFrame | None = None
+) -> DataFrame:
     """Each respondent's first answers as ``q1``, ``q2``, ..., repeated per long row with that row's ``modifydate``.
 
     A column is a position, not a question: a repeated answer pushes the later ones to the right.
     """
-    rows = slotted_rows(tables, job, width).where("exported")
+    rows = slotted_rows(tables, job, width, roster).where("exported")
     return rows.select("dj_id", F.col(RESPONDENT).cast("string"), *_answer_columns(width), "modifydate")
 
 

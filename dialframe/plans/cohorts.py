@@ -38,8 +38,8 @@ def cohort_answer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return yes_then_no_stats(Tables(spark, data_dir))
 
 
-def yes_then_no_stats(tables: Tables) -> DataFrame:
-    return reporting_failures(cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect all", "1;2", "Да;Нет"))
+def yes_then_no_stats(tables: Tables, roster: DataFrame | None = None) -> DataFrame:
+    return reporting_failures(cohorts.answer_stats(tables, ALL_JOBS, 3, "intersect all", "1;2", "Да;Нет", roster))
 
 
 COHORT_ANSWER_STATS_SQL = answer_stats_sql(3, "INTERSECT ALL", {1: "Да", 2: "Нет"})

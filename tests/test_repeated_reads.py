@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 
 from dialframe.jobs import answer_store
 from dialframe.jobs.merging import TASK_ROWS_SETTING
+from dialframe.operators.cohorts import answer_stats
+from dialframe.operators.contacts import dial_queue
+from dialframe.operators.exports import wide_export
+from dialframe.operators.respondents import ALL_JOBS, staged_roster
 from dialframe.streaming import intake
-from tests.builders import bag, jan, settings, table
+from tests.builders import QUEUE_ID, bag, jan, settings, survey_of, table
 
 
 def watched(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
@@ -69,3 +73,21 @@ def test_the_intake_reads_a_batch_three_times_and_once_more_for_crowded_ranges(s
     # Only together with its stored row does a range exceed this limit.
     with settings(spark, {TASK_ROWS_SETTING: "2"}):
         assert states_after(given, [], reads=4) == released
+
+
+def test_reports_share_one_read_of_the_details_and_cohorts_read_the_answers_once(spark):
+    questions = [(number, f"q{number}", "", number) for number in (1, 2)]
+    given = [(1, 1, "r"), (1, 2, "a"), (1, 2, "a"), (2, 1, "r"), (3, 1, "r"), (None, 2, "a"), (1, None, None)]
+    ids = [(1, 1), (2, 2), (2, 2), (3, None)]
+    due = [(detail, record, False, QUEUE_ID, jan(1)) for detail, record in ids]
+    plain = survey_of(spark, questions, [1, 2], given, dj_record_ext=due)
+    (details, detail_passes), (answers, answer_passes) = watched(plain.details), watched(plain.answers)
+    tables = plain.replace(dj_record_ext=details, question_answer=answers)
+
+    roster = staged_roster(tables)
+    stats = answer_stats(tables, ALL_JOBS, 2, "union", "1", "Да", roster).rows
+    assert bag(stats, "answer", "answers_count") == bag([("a", 2), (None, 0)])
+    assert answer_passes() == 1
+    assert bag(wide_export(tables, roster=roster)) == bag(wide_export(plain))
+    assert bag(dial_queue(tables, jan(2, 10), roster=roster), "dj_record_ext_id", "position") == bag([(1, 1), (2, 2)])
+    assert detail_passes() == 1
